@@ -17,14 +17,18 @@ def pack(n: Column, mean: Column, squares: Column) -> Column:
     return F.struct(n.alias("n"), mean.alias("mean"), squares.alias("squares"))
 
 
-def of(value: ColumnOrName, frame: WindowSpec | None = None) -> Column:
-    """Moments of the non-null values of a group or, if given, of a window frame."""
-    n, mean, variance, least, greatest = (
-        aggregate(value) if frame is None else aggregate(value).over(frame)
-        for aggregate in (F.count, F.avg, F.var_pop, F.min, F.max)
-    )
-    constant = least == greatest
-    return pack(n, F.when(constant, least).otherwise(mean), F.when(constant, 0.0).otherwise(variance * n))
+def of(value: ColumnOrName) -> Column:
+    """Aggregate: the moments of a group's non-null values."""
+    # Spark's partial aggregates of one repeated value can differ in their last digit, so constancy is tested directly.
+    constant = F.min(value) == F.max(value)
+    mean = F.when(constant, F.max(value)).otherwise(F.avg(value))
+    return pack(F.count(value), mean, F.when(constant, 0.0).otherwise(F.var_pop(value) * F.count(value)))
+
+
+def over(value: ColumnOrName, frame: WindowSpec) -> Column:
+    """The moments of the non-null values in a window frame."""
+    n, mean, variance, greatest = (aggregate(value).over(frame) for aggregate in (F.count, F.avg, F.var_pop, F.max))
+    return pack(n, F.when(variance == 0, greatest).otherwise(mean), variance * n)
 
 
 def merge(a: Column, b: Column) -> Column:

@@ -46,5 +46,5 @@ class StoredNetwork:
         """The outputs for windows of unscaled readings."""
         w = self.weights
         sequences = (windows.transpose(1, 0, 2) - w["input_mean"]) / w["input_scale"]
-        states, _ = lstm(sequences, [w["lstm_kernel"], w["lstm_recurrent"], w["lstm_bias"]])
+        states = lstm(sequences, np.vstack([w["lstm_recurrent"], w["lstm_kernel"], w["lstm_bias"]]))
         return np.maximum(states[-1] @ w["dense_kernel"] + w["dense_bias"], 0) @ w["output_kernel"] + w["output_bias"]

@@ -39,13 +39,13 @@ def asof_join(
     is ever paired with more than one event. Every row is kept; without a match the added columns are null.
     """
     events = union_all(_timeline_entries(name, lookup, segments) for name, lookup in lookups.items())
-    timeline = union_all([segments.assign(rows).withColumn("_side", F.lit(_ROW)), segments.assign(events)])
+    timeline = segments.spread(rows.withColumn("_side", F.lit(_ROW)), events)
     matched = running(
         timeline,
         segments,
         {name: Nearest(F.col(name)) for name in lookups},
         descending=forward,
-        ties=[F.col("_side")],
+        ties=["_side"],
         contributors=events,
     )
     columns = {}

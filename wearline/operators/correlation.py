@@ -20,10 +20,14 @@ def pairwise_correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]], key
     Each pair uses the `n` rows in which both are non-null, and has a null correlation if either is constant on them.
     Without keys every pair has a row, even if there is no input.
     """
-    cells = []
-    for number, pair in enumerate(pairs):
-        cells += [F.lit(number), *(F.when(all_present(pair), F.col(name).cast("double")) for name in pair)]
-    points = rows.select(*keys, F.stack(F.lit(len(pairs)), *cells).alias("pair", "x", "y"))
+    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+    # Looping over a constant list of positions keeps the generated code small enough for the JVM to compile.
+    places = (f"struct({number}, {columns.index(a)}, {columns.index(b)})" for number, (a, b) in enumerate(pairs))
+    points = (
+        rows.select(*keys, F.array(*columns).cast("array<double>").alias("v"))
+        .selectExpr("*", f"inline(array({', '.join(places)})) AS (pair, i, j)")
+        .selectExpr(*keys, "pair", "if(v[j] IS NULL, NULL, v[i]) AS x", "if(v[i] IS NULL, NULL, v[j]) AS y")
+    )
     if not keys:
         every_pair = rows.sparkSession.range(len(pairs), numPartitions=1).select(F.col("id").cast("int").alias("pair"))
         points = points.unionByName(every_pair, allowMissingColumns=True)

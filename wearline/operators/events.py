@@ -48,15 +48,33 @@ def collapse(logs: Mapping[Log, DataFrame]) -> DataFrame:
     return stack_logs(logs).where(F.col(TIME).isNotNull()).groupBy(*KEY).agg(*named(columns))
 
 
-def attach_events(readings: DataFrame, logs: Mapping[Log, DataFrame]) -> DataFrame:
-    """Add the columns of `collapse` to each reading, 0 where nothing happened. No reading is multiplied."""
-    collapsed = collapse(logs)
-    return readings.join(collapsed, KEY, "left").fillna(0, [name for name in collapsed.columns if name not in KEY])
+def attach_events(readings: DataFrame, logs: Mapping[Log, DataFrame], segments: Segments | None = None) -> DataFrame:
+    """Add the columns of `collapse` to distinct readings, 0 where nothing happened. No reading is multiplied.
 
-
-def attach_flags(readings: DataFrame, logs: Mapping[Log, DataFrame]) -> DataFrame:
-    """Add a 0/1 flag per log that says whether it has a row at the reading's machine and time."""
-    return attach_events(readings, logs).select(*readings.columns, *(log.flag for log in logs))
+    Pass the `segments` of readings that are spread by them, and they stay where they are.
+    """
+    return _attach(readings, collapse(logs), segments)
+
+
+def attach_flags(readings: DataFrame, logs: Mapping[Log, DataFrame], segments: Segments | None = None) -> DataFrame:
+    """Like `attach_events`, with only each log's 0/1 flag."""
+    return _attach(readings, collapse(logs).select(*KEY, *(log.flag for log in logs)), segments)
+
+
+def _attach(readings: DataFrame, moments: DataFrame, segments: Segments | None) -> DataFrame:
+    names = [name for name in moments.columns if name not in KEY]
+    if segments is None:
+        return readings.join(moments, KEY, "left").fillna(0, names)
+    # A join would shuffle the readings by time as well. Sorted into the series, an event lies just before its reading.
+    timeline = segments.spread(readings, moments.select(*KEY, F.struct(TIME, *names).alias("_event")))
+    is_reading, event = F.col("_event").isNull(), F.col("_before")
+    rows = (
+        timeline.withColumn("_before", F.lag("_event").over(segments.window(ties=[is_reading])))
+        .where(is_reading)
+        .withColumn("_before", F.when(event[TIME] == F.col(TIME), event))
+        .selectExpr("*", *(f"coalesce(_before.{name}, 0) AS {name}" for name in names))
+    )
+    return segments.tidy(rows.drop("_event", "_before"), readings)
 
 
 def number_occurrences(events: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from wearline.functions import times
 from wearline.schema import TIME
+from wearline.session import shuffle_partitions
 
 COPIES = "copies"
 _COPIES_PER_CHUNK = 10_000
@@ -46,8 +47,9 @@ def restore_copies(rows: DataFrame) -> DataFrame:
     last = F.col(COPIES) - 1
     first = F.col("_first_copy")
     chunks = rows.withColumn("_first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_CHUNK))))
+    # The chunks are tiny until they are expanded, so without a fixed count Spark would merge them into one partition.
     return (
-        chunks.repartition(*chunks.columns)
+        chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
         .withColumn("copy_no", F.explode(F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, last))))
         .drop(COPIES, "_first_copy")
     )

@@ -33,56 +33,35 @@ def rolling_row_means(
     return segments.tidy(extended.withColumns(added).where(~F.col(BORROWED)).drop(BORROWED), rows)
 
 
-def mean_and_deviation(name: str, summary: Column) -> dict[str, Column]:
-    """The columns `<name>_mean` and `<name>_std` (sample deviation, 0 below two values) of a moments struct."""
-    return {f"{name}_mean": summary.mean, f"{name}_std": moments.sample_deviation(summary)}
+def mean_and_deviation(name: str) -> list[Column]:
+    """The columns `<name>_mean` and `<name>_std` (sample deviation, 0 below two values) of a column of moments."""
+    return [F.col(name).mean.alias(f"{name}_mean"), moments.sample_deviation(F.col(name)).alias(f"{name}_std")]
 
 
 def rolling_time_moments(
-    rows: DataFrame,
-    columns: Sequence[str],
-    width: timedelta,
-    *,
-    key: str = MACHINE,
-    time: str = TIME,
-    outline: DataFrame | None = None,
+    rows: DataFrame, columns: Sequence[str], width: timedelta, *, key: str = MACHINE, time: str = TIME
 ) -> DataFrame:
-    """Add `<column>_mean` and `<column>_std` over the series' rows in (time - width, time]. Times must be unique.
+    """Per distinct key and time: `<column>_mean` and `<column>_std` over the series' rows in (time - width, time].
 
     A sliding range frame costs each row as much as its window holds, which is quadratic for a machine that reports
     many times a second. Instead time is cut into blocks of one width. A window is then the end of the previous block
     plus the start of the row's own, and both are running aggregates: two passes, whatever the density.
-
-    `outline` is a cheaper frame with about the same keys and times, from which overfull blocks are recognised.
     """
-    segments = Segments.plan(
-        _overlay_blocks(rows if outline is None else outline, time, width), keys=[key, "_block"], order="_offset"
-    )
-    blocks = segments.assign(_overlay_blocks(rows, time, width))
-    earlier = F.col("_blocks_back") == 1
-    # At equal offsets the row sorts first, which leaves out the value that is exactly one width old.
-    ends = running(
-        blocks,
-        segments,
-        {f"_end_{name}": Moments(F.when(earlier, F.col(name))) for name in columns},
-        descending=True,
-        ties=[F.col("_blocks_back")],
+    span, block, offset = width // times.MICROSECOND, F.col("_block"), F.col("_offset")
+    placed = (
+        rows.select(key, time, *columns, times.epoch_micros(time).alias("_block"))
+        .withColumn("_offset", F.pmod(block, F.lit(span)))
+        .withColumn("_block", block - offset)
     )
-    halves = running(ends.where(~earlier), segments, {f"_start_{name}": Moments(F.col(name)) for name in columns})
-    added = {}
-    for name in columns:
-        added.update(mean_and_deviation(name, moments.merge(F.col(f"_end_{name}"), F.col(f"_start_{name}"))))
-    return halves.withColumns(added).select(*rows.columns, *added)
+    segments = Segments.plan(placed, placed.withColumn("_block", block + span), keys=[key, "_block"], order="_offset")
+    # Each row also lies at the same offset in the next block, if a window there can reach it.
+    blocks = placed.withColumn("_shift", F.explode(F.sequence(F.lit(0), (offset > 0).cast("int"))))
+    blocks = blocks.withColumn("_block", block + F.col("_shift") * span)
+    earlier, ties = F.col("_shift") == 1, ["_shift"]
 
-
-def _overlay_blocks(rows: DataFrame, time: str, width: timedelta) -> DataFrame:
-    """Place each row in its own block and, at the same offset, in the next one if a window there can reach it."""
-    span = F.lit(width // times.MICROSECOND).cast("bigint")
-    micros, offset = F.col("_micros"), F.col("_offset")
-    return (
-        rows.withColumn("_micros", times.epoch_micros(time))
-        .withColumn("_offset", F.pmod(micros, span))
-        .withColumn("_blocks_back", F.explode(F.sequence(F.lit(0), (offset > 0).cast("int"))))
-        .withColumn("_block", micros - offset + F.col("_blocks_back") * span)
-        .drop("_micros")
-    )
+    # At equal offsets the row sorts first, which leaves out the value that is exactly one width old.
+    ends = {f"_end_{name}": Moments(F.when(earlier, F.col(name))) for name in columns}
+    result = running(segments.distinct(blocks, ties), segments, ends, descending=True, ties=ties)
+    result = running(result.where(~earlier), segments, {name: Moments(F.col(name)) for name in columns})
+    result = result.withColumns({name: moments.merge(F.col(f"_end_{name}"), F.col(name)) for name in columns})
+    return result.select(key, time, *(figure for name in columns for figure in mean_and_deviation(name)))

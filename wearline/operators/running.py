@@ -75,7 +75,7 @@ class Moments:
     value: Column
 
     def over(self, frame: WindowSpec) -> Column:
-        return moments.of(self.value, frame)
+        return moments.over(self.value, frame)
 
     def total(self, order: Column, descending: bool) -> Column:
         return moments.of(self.value)
@@ -100,13 +100,14 @@ def running(
     *,
     descending: bool = False,
     inclusive: bool = True,
-    ties: Sequence[Column] = (),
+    ties: Sequence[str] = (),
     contributors: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per fold: its value over the series up to this row, or from this row on if `descending`.
 
     `inclusive` says whether the row itself counts, and `ties` orders rows that are equal in the order column.
-    If only some rows give the folds a value, naming them as `contributors` saves a second pass over the others.
+    Long series are read once more for their segments' totals; `contributors` can name a cheaper frame for that, which
+    must hold every row that gives the folds a value.
     """
     frame = segments.window(descending, ties).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     result = segments.assign(rows).withColumns({name: fold.over(frame) for name, fold in folds.items()})
@@ -140,20 +141,13 @@ def _carried(rows: DataFrame, segments: Segments, folds: Mapping[str, Fold], des
 
 
 def number_rows(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    name: str,
-    *,
-    start: int = 1,
-    keys: Sequence[str] = (),
-    outline: DataFrame | None = None,
+    rows: DataFrame, order: Sequence[Column | str], name: str, *, start: int = 1, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Number rows without gaps by a unique order, within `keys` or over the whole table.
+    """Number stored rows without gaps by a unique order, within `keys` or over the whole table.
 
-    `outline` is a cheaper frame with about the same distribution, such as the stored table, to choose the cuts from.
+    Without keys the result also lies in that order, partition by partition.
     """
-    position = F.struct(*order)
-    sampled = rows if outline is None else outline
-    segments = Segments.plan(sampled.withColumn("_position", position), keys=keys, order="_position")
-    counted = running(rows.withColumn("_position", position), segments, {name: Sum(F.lit(1))}, inclusive=False)
-    return counted.withColumn(name, F.col(name) + start).drop("_position")
+    placed = rows.withColumn("_position", F.struct(*order))
+    segments = Segments.plan(placed, keys=keys, order="_position")
+    counted = running(segments.spread(placed), segments, {name: Sum(F.lit(1))}, inclusive=False, contributors=placed)
+    return counted.select(*rows.columns, (F.col(name) + start).alias(name))

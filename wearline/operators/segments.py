@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wearline.functions.numbers import uniform_draw
+from wearline.functions.numbers import SEED
 from wearline.operators.frames import union_all
 from wearline.schema import MACHINE, TIME
 from wearline.session import shuffle_partitions
@@ -31,7 +31,6 @@ MAX_CUTS = 65_536
 _SAMPLES_PER_SEGMENT = 32
 _SEGMENTS_PER_TASK = 4
 _MIN_SEGMENT_ROWS = 2_500
-_SAMPLE_SEED = 7
 _CUTS = "_cuts"
 
 
@@ -45,15 +44,18 @@ def _rows_per_segment(spark: SparkSession, total: int) -> int:
 class Segments:
     """Where each long series is cut. A series is the rows with equal, non-null `keys`, sorted by `order`.
 
-    Operators add the segment column when they need it and drop it again. To chain several operators on a single
-    shuffle, call `assign` first: a segment column that was there already is kept.
+    Operators add the segment column when they need it and drop it again. To chain any number of them on a single
+    shuffle, start with `spread` or `distinct`: a segment column that was there already is kept.
     """
 
     keys: list[str]
     order: str
+    tasks: int
     cuts: DataFrame | None = None
     most_cuts: int = 0
     long_keys: dict[str, list] = field(default_factory=dict)
+    # Whether so many rows share one key and order value that no cut can part them.
+    crowded: bool = False
     column: str = field(default_factory=lambda: f"_segment_{uuid.uuid4().hex[:8]}")
 
     @classmethod
@@ -66,26 +68,33 @@ class Segments:
         points = union_all(frame.select(*keys, order) for frame in frames)
         spark, total = points.sparkSession, points.count()
         segment_rows = _rows_per_segment(spark, total)
-        if total <= segment_rows * _SEGMENTS_PER_TASK:
-            return cls(keys, order)
+        task_rows = min(segment_rows, _MIN_SEGMENT_ROWS) * _SEGMENTS_PER_TASK
+        tasks = max(min(math.ceil(total / task_rows), shuffle_partitions(spark)), 1)
+        if tasks == 1:
+            return cls(keys, order, tasks)
 
         stride = min(_SAMPLES_PER_SEGMENT, segment_rows)
-        cuts = (
-            points.where(uniform_draw([*keys, order], _SAMPLE_SEED) < stride / segment_rows)
+        quantiles = F.filter("sample", lambda _, i: (i > 0) & (i % stride == 0))
+        long_series = (
+            points.sample(stride / segment_rows, SEED)
+            .dropna()
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(order)).alias("sample"))
-            .where(F.size("sample") > stride * _SEGMENTS_PER_TASK)
-            .select(*keys, F.filter("sample", lambda _, i: (i > 0) & (i % stride == 0)).alias(_CUTS))
+            .agg(F.sort_array(F.collect_list(order)).alias("sample"))
+            .where(F.size("sample") > stride * (_SEGMENTS_PER_TASK if keys else 1))
+            .select(*keys, F.array_distinct(quantiles).alias(_CUTS), F.size(quantiles).alias("wanted"))
         )
-        found = cuts.toArrow()
+        found = long_series.toArrow()
         if not found.num_rows:
-            return cls(keys, order)
+            return cls(keys, order, tasks)
+        sizes = [len(cuts) for cuts in found[_CUTS]]
         return cls(
             keys,
             order,
-            cuts=spark.createDataFrame(found, cuts.schema),
-            most_cuts=max(map(len, found[_CUTS])),
+            tasks,
+            cuts=spark.createDataFrame(found, long_series.schema).drop("wanted"),
+            most_cuts=max(sizes),
             long_keys={key: found[key].unique().to_pylist() for key in keys},
+            crowded=sizes != found["wanted"].to_pylist(),
         )
 
     @property
@@ -95,36 +104,54 @@ class Segments:
     @property
     def partition(self) -> list[str]:
         """The columns that name one segment."""
-        return [*self.keys, self.column]
+        return [*self.keys, self.column] if self.is_cut else self.keys
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the segment column: the number of the series' cuts at or before the row, found by binary search."""
-        if self.column in rows.columns:
+        if not self.is_cut or self.column in rows.columns:
             return rows
-        located = rows.withColumn(self.column, F.lit(0))
-        if not self.is_cut:
-            return located
         if self.keys:
-            located, cuts = located.join(F.broadcast(self.cuts), self.keys, "left"), F.col(_CUTS)
+            located, cuts = rows.join(F.broadcast(self.cuts), self.keys, "left"), _CUTS
         else:
-            cuts = self.cuts.scalar()
-        segment = F.col(self.column)
+            located, cuts = rows, self.cuts.scalar()
+        segment = F.lit(0)
         for power in reversed(range(self.most_cuts.bit_length())):
             passed = F.get(cuts, segment + (2**power - 1)) <= F.col(self.order)
             located = located.withColumn(self.column, segment + F.when(passed, 2**power).otherwise(0))
+            segment = F.col(self.column)
         return located.select(*rows.columns, self.column)
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Assign segments and shuffle them over every task, for work that is heavy for the size of its rows."""
-        return self.assign(rows).repartition(shuffle_partitions(rows.sparkSession), *self.partition)
+    def spread(self, *frames: DataFrame) -> DataFrame:
+        """Stack frames with each segment's rows in one task. Spark does not move a frame that lies so already.
+
+        Without keys the whole table is one series, and its segments become the partitions in order.
+        """
+        if not self.keys:
+            whole = union_all(map(self.assign, frames))
+            return whole.repartitionById(self.most_cuts + 1, self.column) if self.is_cut else whole
+        return union_all(self.assign(frame).repartition(self.tasks, *self.partition) for frame in frames)
+
+    def distinct(self, rows: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
+        """`spread` rows and keep one of those that agree in keys, order and `ties`.
+
+        Copies meet in the sort that ordered work needs anyway. They get a shuffle of their own, which folds them on the
+        map side, only if the sample has shown a crowd of them.
+        """
+        if self.crowded:
+            return self.spread(rows.dropDuplicates([*self.keys, self.order, *ties]))
+        place = F.struct(self.order, *ties) if ties else F.col(self.order)
+        repeated = F.lag(place).over(self.window(ties=ties)).eqNullSafe(place)
+        return self.spread(rows).withColumn("_repeated", repeated).where("NOT _repeated").drop("_repeated")
 
     def tidy(self, result: DataFrame, rows: DataFrame) -> DataFrame:
         """Drop the segment column from an operator's result unless its input had one."""
-        return result if self.column in rows.columns else result.drop(self.column)
+        return result.drop(self.column) if self.is_cut and self.column not in rows.columns else result
 
-    def window(self, descending: bool = False, ties: Sequence[Column] = (), within: Sequence[str] = ()) -> WindowSpec:
+    def window(
+        self, descending: bool = False, ties: Sequence[Column | str] = (), within: Sequence[str] = ()
+    ) -> WindowSpec:
         """The rows of one segment in order, optionally divided further by the columns `within`."""
-        order = F.desc(self.order) if descending else F.asc(self.order)
+        order = F.desc(self.order) if descending else self.order
         return Window.partitionBy(*self.partition, *within).orderBy(order, *ties)
 
     def long_rows(self, rows: DataFrame) -> DataFrame:
@@ -139,19 +166,18 @@ class Segments:
 
     def attach(self, rows: DataFrame, per_series: DataFrame) -> DataFrame:
         """Left-join a table that has one row per series, with the segment as the salt of long series."""
-        if not self.is_cut:
-            return rows.join(per_series, self.keys, "left")
-        salted = per_series.join(F.broadcast(self.listing()), self.keys, "left").fillna(0, [self.column])
-        return self.tidy(self.assign(rows).join(salted, self.partition, "left"), rows)
+        if self.is_cut:
+            per_series = per_series.join(F.broadcast(self.listing()), self.keys, "left").fillna(0, [self.column])
+        return self.tidy(self.assign(rows).join(per_series, self.partition, "left"), rows)
 
     def with_history(self, rows: DataFrame, length: int) -> DataFrame:
-        """Assign segments, and lend each one copies of the `length` rows before it, marked as `BORROWED`.
+        """`spread` rows, and lend each segment copies of the `length` rows before it, marked as `BORROWED`.
 
         A frame that looks back at most `length` rows then sees the same within the segment as in the whole series.
         """
-        own = self.assign(rows).withColumn(BORROWED, F.lit(False))
+        own = rows.withColumn(BORROWED, F.lit(False))
         if not self.is_cut or length == 0:
-            return own
+            return self.spread(own)
         tails = (
             self.long_rows(rows)
             .withColumn("_from_end", F.row_number().over(self.window(descending=True)))
@@ -165,4 +191,4 @@ class Segments:
             .withColumn(self.column, F.explode(F.array_except("_borrowers", F.array(self.column))))
             .drop("_borrowers")
         )
-        return own.unionByName(materialize(lent).withColumn(BORROWED, F.lit(True)))
+        return self.spread(own, materialize(lent).withColumn(BORROWED, F.lit(True)))

@@ -11,6 +11,7 @@ from wearline.functions import times
 from wearline.functions.numbers import SEED, uniform_draw
 from wearline.operators.running import number_rows
 from wearline.schema import KEY, MACHINE, TIME
+from wearline.storage import materialize
 
 SPLIT = "split"
 SPLITS = TRAIN, VALIDATION, TEST = ("train", "validation", "test")
@@ -57,17 +58,27 @@ def split_before_latest(rows: DataFrame, validation_months: int = 6, test_months
     return rows.withColumn(SPLIT, _first_that_holds(reached))
 
 
-def split_by_row_number(
-    rows: DataFrame, shares: Sequence[Fraction] = POSITION_SHARES, outline: DataFrame | None = None
-) -> DataFrame:
-    """Number distinct readings from 0 by time and machine (`row_no`) and split at exact shares of their count.
+def split_by_row_number(rows: DataFrame, shares: Sequence[Fraction] = POSITION_SHARES) -> DataFrame:
+    """The distinct machines and times, numbered from 0 by time and machine (`row_no`) and split at exact shares.
 
-    Rows beyond the last share are dropped. For `outline`, see `number_rows`.
+    Those beyond the last share are dropped.
     """
-    total = rows.count()
+    keys = materialize(rows.select(*KEY).distinct())
+    total = keys.count()
     split = _first_that_holds([F.col("row_no") < int(total * share) for share in shares])
-    numbered = number_rows(rows, [TIME, MACHINE], "row_no", start=0, outline=outline)
-    return numbered.withColumn(SPLIT, split).where(F.col(SPLIT).isNotNull())
+    return number_rows(keys, [TIME, MACHINE], "row_no", start=0).withColumn(SPLIT, split).dropna(subset=SPLIT)
+
+
+def split_like(rows: DataFrame, example: DataFrame) -> DataFrame:
+    """Split where an example's splits end in time and machine order, which takes no shuffle of the rows."""
+    last = F.max(F.struct(TIME, MACHINE))
+    ends = example.groupBy(SPLIT).agg(last[TIME].cast("string"), last[MACHINE]).collect()
+    reached = {
+        split: (F.col(TIME) < times.moment(time)) | ((F.col(TIME) == times.moment(time)) & (F.col(MACHINE) <= machine))
+        for split, time, machine in ends
+    }
+    split = _first_that_holds([reached.get(name, F.lit(False)) for name in SPLITS])
+    return rows.withColumn(SPLIT, split).dropna(subset=SPLIT)
 
 
 def split_at_random(rows: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:

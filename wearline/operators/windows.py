@@ -41,7 +41,7 @@ def sliding_windows(
     """
     step = F.when(_fit_for_window(columns, usable), F.array(*(F.col(name).cast("double") for name in columns)))
     window = F.collect_list("_step").over(segments.window(within=within).rowsBetween(-steps, -1))
-    windows = segments.spread(segments.with_history(rows, steps)).withColumn("_step", step).withColumn(FEATURES, window)
+    windows = segments.with_history(rows, steps).withColumn("_step", step).withColumn(FEATURES, window)
     return windows.where(~F.col(BORROWED) & (F.size(FEATURES) == steps)).select(*rows.columns, FEATURES)
 
 
@@ -84,7 +84,7 @@ def map_windows(
 
     needed = dict.fromkeys([*stretch, segments.order, *columns, *keep])
     narrow = segments.assign(rows).select(*needed, _fit_for_window(columns, usable).alias("_fit"))
-    ordered = segments.spread(segments.with_history(narrow, steps)).sortWithinPartitions(*segments.partition, segments.order)
+    ordered = segments.with_history(narrow, steps).sortWithinPartitions(*segments.partition, segments.order)
     return ordered.mapInArrow(slide, _result_schema(ordered, keep, outputs))
 
 

@@ -10,6 +10,7 @@ from wearline.functions import text, times
 from wearline.functions.numbers import flag
 from wearline.operators.asof import Lookup, asof_join
 from wearline.operators.events import attach_flags, collapse, stack_logs
+from wearline.operators.frames import count_copies, restore_copies
 from wearline.schema import ERRORS, FAILURES, KEY, LOGS, MACHINE, MAINTENANCE, SENSORS, TIME, Log
 from wearline.sources.fleet import Fleet, tidy_telemetry
 from wearline.storage import materialize
@@ -24,7 +25,10 @@ DEFAULT_COHORTS = (("model4", 10, 15), ("model3", 7, 7))
 
 def at_events(fleet: Fleet, logs: Sequence[Log] = FAULT_LOGS) -> DataFrame:
     """Each log row that has a reading at its machine and time, with that reading."""
-    return stack_logs(fleet.logs(*logs)).join(fleet.readings, KEY).select("log_name", "category", *KEY, *SENSORS)
+    events = count_copies(stack_logs(fleet.logs(*logs)))
+    # Few readings match, so their copies are dropped after the join rather than all readings' copies before it.
+    matched = events.join(tidy_telemetry(fleet.telemetry), KEY).dropDuplicates(events.columns)
+    return restore_copies(matched).select("log_name", "category", *KEY, *SENSORS)
 
 
 def without_events(fleet: Fleet) -> DataFrame:
@@ -86,7 +90,8 @@ def asof_within(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its machine's latest failure and error within 12 hours and replacement within 14 days."""
     fleet = Fleet.open(spark, data_dir)
     lookups = {f"{log.name}_time": Lookup(fleet.log(log), within=log.recent, value=log.category) for log in LOGS}
-    matched = asof_join(fleet.readings.select(*KEY), fleet.segments_with(*LOGS), lookups)
+    segments = fleet.segments_with(*LOGS)
+    matched = asof_join(fleet.series(segments), segments, lookups)
     return matched.select(*KEY, *(column for name, lookup in lookups.items() for column in (name, lookup.value)))
 
 
@@ -98,7 +103,8 @@ def hours_since_last_event(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet.open(spark, data_dir)
     logs = (MAINTENANCE, ERRORS)
     lookups = {f"last_{log.name}": Lookup(fleet.log(log), strict=True) for log in logs}
-    return asof_join(fleet.readings.select(*KEY), fleet.segments_with(*logs), lookups).select(
+    segments = fleet.segments_with(*logs)
+    return asof_join(fleet.series(segments), segments, lookups).select(
         *KEY,
         "last_maint",
         hours_since("last_maint").alias("hours_since_maint"),

@@ -9,6 +9,7 @@ from wearline.models.isolation import IsolationForest
 from wearline.operators.asof import Lookup, asof_join
 from wearline.operators.distributions import exact_quantile
 from wearline.operators.events import attach_flags
+from wearline.operators.segments import Segments
 from wearline.plans.features import ROLLING_MEANS, asof_features
 from wearline.schema import FAILURES, KEY, LOGS, MACHINE, MAINTENANCE, SENSORS, TIME
 from wearline.sources.fleet import Fleet
@@ -27,15 +28,17 @@ def beyond(limit: float) -> Column:
     return F.greatest(*map(F.abs, Z_COLUMNS)) > limit
 
 
-def _anomalies(fleet: Fleet, limit: float) -> DataFrame:
+def _anomalies(fleet: Fleet, limit: float, segments: Segments | None = None) -> DataFrame:
     """The readings with a sensor more than `limit` deviations from its machine's mean, with their z-scores."""
-    history = fleet.readings.groupBy(MACHINE).agg(*named({f"{sensor}_history": moments.of(sensor) for sensor in SENSORS}))
+    segments = segments or fleet.segments
+    readings = fleet.series(segments)
+    history = readings.groupBy(MACHINE).agg(*named({f"{sensor}_history": moments.of(sensor) for sensor in SENSORS}))
     scores = {}
     for sensor, name in zip(SENSORS, Z_COLUMNS, strict=True):
         past = F.col(f"{sensor}_history")
         deviation = moments.population_deviation(past)
         scores[name] = (F.col(sensor) - past.mean) / F.when(deviation > 0, deviation).otherwise(1.0)
-    return fleet.segments.attach(fleet.readings, history).select(*KEY, *SENSORS, *named(scores)).where(beyond(limit))
+    return segments.attach(readings, history).select(*KEY, *SENSORS, *named(scores)).where(beyond(limit))
 
 
 def _count_by_grain(anomalies: DataFrame) -> DataFrame:
@@ -87,7 +90,8 @@ def anomalies_before_failure(spark: SparkSession, data_dir: str, limit: float =
     """The early warnings: z-score anomalies that came at most 24 hours before a failure of the same machine."""
     fleet = Fleet.open(spark, data_dir)
     upcoming = {"failure_time": Lookup(fleet.log(FAILURES), within=horizon_hours * times.HOUR)}
-    rows = asof_join(_anomalies(fleet, limit).drop(*Z_COLUMNS), fleet.segments_with(FAILURES), upcoming, forward=True)
+    segments = fleet.segments_with(FAILURES)
+    rows = asof_join(_anomalies(fleet, limit, segments).drop(*Z_COLUMNS), segments, upcoming, forward=True)
     return rows.dropna(subset="failure_time").withColumn("hours_to_failure", times.hours_between(TIME, "failure_time"))
 
 

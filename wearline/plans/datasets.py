@@ -21,10 +21,11 @@ from wearline.operators.splits import (
     split_before_latest,
     split_by_dates,
     split_by_row_number,
+    split_like,
 )
 from wearline.operators.windows import FEATURES, WindowFunction, map_windows, sliding_windows
 from wearline.plans.features import exact_features
-from wearline.schema import ERRORS, FAILURES, KEY, MACHINE, MAINTENANCE, MODELS, SENSORS, TIME
+from wearline.schema import ERRORS, FAILURES, KEY, MACHINE, MAINTENANCE, MODELS, SENSORS, TIME, Log
 from wearline.sources.fleet import Fleet
 from wearline.storage import materialize, scratch_folder
 
@@ -73,8 +74,7 @@ class Dataset:
 
 def store_windows(windows: DataFrame, path: str) -> DataFrame:
     """Write windows as shards in one folder per split, and return them all as read back."""
-    # Neighbouring windows repeat each other's values, which compression catches at less cost than a dictionary.
-    windows.write.option("parquet.enable.dictionary", "false").partitionBy(SPLIT).parquet(path)
+    windows.write.partitionBy(SPLIT).parquet(path)
     return windows.sparkSession.read.schema(windows.schema).parquet(path).select(*windows.columns)
 
 
@@ -105,24 +105,26 @@ def past_only_dataset(fleet: Fleet) -> Dataset:
     return rul_dataset(split_before_latest(rul_inputs(rows, HOURS_BEHIND)), segments, HOURS_BEHIND)
 
 
-def failure_dataset(fleet: Fleet, periods: Periods = WHOLE_HISTORY) -> Dataset:
-    """Standardised sensors in windows of 24 readings, with the target of whether the next reading is a failure."""
-    rows, scaler = _standardised(fleet, periods)
-    flagged = attach_flags(rows, fleet.logs(FAILURES)).withColumnRenamed(FAILURES.flag, TARGET)
-    return Dataset(flagged, fleet.segments, list(SENSORS), FAILURE_STEPS, scaler)
+def failure_dataset(fleet: Fleet, periods: Periods, *also: Log) -> Dataset:
+    """Standardised sensors in windows of 24 readings, with the target of whether the next reading is a failure.
+
+    The rows also carry the flags of any further logs.
+    """
+    scaler = _fit_standard(fleet, periods)
+    flagged = attach_flags(fleet.series(), fleet.logs(FAILURES, *also), fleet.segments)
+    rows = scaler.transform(split_by_dates(flagged, periods)).withColumnRenamed(FAILURES.flag, TARGET)
+    return Dataset(rows, fleet.segments, list(SENSORS), FAILURE_STEPS, scaler)
 
 
 def forecast_dataset(fleet: Fleet) -> Dataset:
     """Unscaled sensors in windows of four readings, with the next reading's sensors as the target."""
-    rows = split_by_row_number(fleet.readings, outline=fleet.telemetry)
+    rows = split_like(fleet.series(), split_by_row_number(fleet.telemetry))
     rows = rows.withColumn(TARGET, F.when(all_present(SENSORS), F.array(*SENSORS)))
     return Dataset(rows, fleet.segments, list(SENSORS), FORECAST_STEPS)
 
 
-def _standardised(fleet: Fleet, periods: Periods) -> tuple[DataFrame, Scaler]:
-    rows = split_by_dates(fleet.readings, periods)
-    scaler = Scaler.standard(rows.where(in_split(TRAIN)), SENSORS)
-    return scaler.transform(rows).select(*KEY, SPLIT, *SENSORS), scaler
+def _fit_standard(fleet: Fleet, periods: Periods) -> Scaler:
+    return Scaler.standard(split_by_dates(fleet.readings, periods).where(in_split(TRAIN)), SENSORS)
 
 
 def split_random(spark: SparkSession, data_dir: str, test_share: float = 0.2) -> DataFrame:
@@ -132,8 +134,7 @@ def split_random(spark: SparkSession, data_dir: str, test_share: float = 0.2) ->
 
 def split_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the readings, ordered by time and machine, into train, validation and test sets of exact sizes."""
-    fleet = Fleet.open(spark, data_dir)
-    return split_by_row_number(fleet.readings.select(*KEY), outline=fleet.telemetry)
+    return split_by_row_number(Fleet.open(spark, data_dir).telemetry)
 
 
 def standard_scale(
@@ -143,9 +144,10 @@ def standard_scale(
 
     Saves the fitted means and deviations as `scaling.json`.
     """
-    rows, scaler = _standardised(Fleet.open(spark, data_dir), periods)
+    fleet = Fleet.open(spark, data_dir)
+    scaler = _fit_standard(fleet, periods)
     scaler.save(spark, f"{output or scratch_folder(spark)}/scaling.json")
-    return rows
+    return scaler.transform(split_by_dates(fleet.readings, periods)).select(*KEY, SPLIT, *SENSORS)
 
 
 def minmax_scale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -162,10 +164,8 @@ def minmax_scale(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def sequences_without_maintenance(spark: SparkSession, data_dir: str, periods: Periods = WHOLE_HISTORY) -> DataFrame:
     """Windows of 24 standardised readings with a failure target, leaving out those disturbed by maintenance."""
-    fleet = Fleet.open(spark, data_dir)
-    data = failure_dataset(fleet, periods)
-    rows = attach_flags(data.rows, fleet.logs(MAINTENANCE))
-    return replace(data, rows=rows, usable=F.col(MAINTENANCE.flag) == 0).windows()
+    data = failure_dataset(Fleet.open(spark, data_dir), periods, MAINTENANCE)
+    return replace(data, usable=F.col(MAINTENANCE.flag) == 0).windows()
 
 
 def forecast_sequences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

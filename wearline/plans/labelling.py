@@ -12,7 +12,7 @@ from wearline.operators.running import Nearest, running
 from wearline.operators.segments import Segments
 from wearline.plans.alignment import NEVER_HOURS
 from wearline.plans.features import asof_features
-from wearline.schema import FAILURES, KEY, MACHINE, MAINTENANCE, TIME
+from wearline.schema import FAILURES, KEY, MACHINE, MAINTENANCE, SENSORS, TIME
 from wearline.sources.fleet import Fleet
 from wearline.storage import materialize
 
@@ -21,17 +21,21 @@ _AUDITED_COLUMNS = (*KEY, RUL.hours, RUL.imputed, FAILURES.flag, MAINTENANCE.fla
 _UNITS = {"hours": F.col, "log": F.log1p}
 
 
+def failure_series(fleet: Fleet) -> DataFrame:
+    """The readings with their `failure_flag`, spread by the fleet's segments."""
+    return attach_flags(fleet.series(), fleet.logs(FAILURES), fleet.segments)
+
+
 def labelled(fleet: Fleet) -> DataFrame:
     """The readings with `rul` and `rul_imputed`."""
-    flagged = attach_flags(fleet.readings, fleet.logs(FAILURES))
-    rows = label(flagged, fleet.segments, [RUL], fleet.machines, fleet.cohort_rules)
-    return rows.select(*fleet.readings.columns, RUL.hours, RUL.imputed)
+    rows = label(failure_series(fleet), fleet.segments, [RUL], fleet.machines, fleet.cohort_rules)
+    return rows.select(*KEY, *SENSORS, RUL.hours, RUL.imputed)
 
 
 def with_actual_rul(fleet: Fleet) -> DataFrame:
     """The readings with their real label as `actual_rul`, null where no failure lies ahead, spread by segment."""
-    flagged = fleet.segments.spread(attach_flags(fleet.readings, fleet.logs(FAILURES)))
-    return look_ahead(flagged, fleet.segments, [RUL]).withColumn("actual_rul", times.hours_between(TIME, RUL.next_time))
+    ahead = look_ahead(failure_series(fleet), fleet.segments, [RUL])
+    return ahead.withColumn("actual_rul", times.hours_between(TIME, RUL.next_time))
 
 
 def audit(labels: DataFrame) -> DataFrame:

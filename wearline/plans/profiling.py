@@ -88,7 +88,7 @@ def sensor_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> Data
     ranges = tidy_telemetry(fleet.telemetry).groupBy(MACHINE).agg(*named({f"{s}_range": value_range(s) for s in SENSORS}))
     cells = [cell for sensor in SENSORS for cell in (F.lit(sensor), F.col(sensor), F.col(f"{sensor}_range"))]
     values = (
-        fleet.segments.attach(fleet.readings, ranges)
+        fleet.segments.attach(fleet.series(), ranges)
         .select(MACHINE, F.stack(F.lit(len(SENSORS)), *cells).alias("sensor", "value", "range"))
         .where(F.col("value").isNotNull())
         .select(MACHINE, "sensor", "value", "range.*")
@@ -175,10 +175,8 @@ def sort_series(spark: SparkSession, data_dir: str, output: str | None = None) -
     Writes `readings`, whose files follow that order, and a report of the repeated rows removed.
     """
     output = output or scratch_folder(spark)
-    telemetry = Fleet.open(spark, data_dir).telemetry
-    distinct = count_copies(tidy_telemetry(telemetry))
-    numbered = number_rows(distinct, KEY, "row_no", outline=telemetry)
-    stored = store(numbered.select("row_no", *distinct.columns).orderBy("row_no"), f"{output}/readings")
+    distinct = materialize(count_copies(tidy_telemetry(Fleet.open(spark, data_dir).telemetry)))
+    stored = store(number_rows(distinct, KEY, "row_no").select("row_no", *distinct.columns), f"{output}/readings")
     kept, removed = stored.agg(F.count("*"), F.zeroifnull(F.sum(F.col(COPIES) - 1))).first()
     report(spark, output, readings=kept, repeated_rows_removed=removed)
     return stored

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from wearline.functions import named, times
 from wearline.functions.numbers import all_present, cross_entropy_of_logit, flag
 from wearline.models.stored import StoredNetwork
-from wearline.operators.events import attach_flags
 from wearline.operators.metrics import classification_report, error_measures
 from wearline.operators.windows import latest_windows, map_stored_windows, map_windows
-from wearline.plans.labelling import with_actual_rul
+from wearline.plans.labelling import failure_series, with_actual_rul
 from wearline.schema import COMPONENTS, FAILURES, KEY, MACHINE, SENSORS, TIME
 from wearline.sources.fleet import Fleet
 from wearline.storage import scratch_folder, store
@@ -28,7 +27,7 @@ def _rul_predictions(fleet: Fleet) -> DataFrame:
 
 
 def _forecasts(fleet: Fleet) -> DataFrame:
-    return _score(fleet, fleet.readings, "forecast", PREDICTED_SENSORS, [*KEY, *SENSORS])
+    return _score(fleet, fleet.series(), "forecast", PREDICTED_SENSORS, [*KEY, *SENSORS])
 
 
 def rul_batch_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -44,7 +43,7 @@ def latest_rul_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every machine's most recent predicted remaining useful life, in hours. Only that one window is scored."""
     fleet = Fleet.open(spark, data_dir)
     network = StoredNetwork.load(fleet.table("networks"), "rul", outputs=1)
-    windows = latest_windows(fleet.readings, fleet.segments, SENSORS, network.steps)
+    windows = latest_windows(fleet.series(), fleet.segments, SENSORS, network.steps)
     scored = map_stored_windows(windows, network.predict, ["predicted_log"], keep=KEY)
     return scored.select(*KEY, F.expm1("predicted_log").alias("predicted_rul"))
 
@@ -73,7 +72,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stored failure network tells, from 24 readings, whether the next one is a failure."""
     fleet = Fleet.open(spark, data_dir)
-    cases = _score(fleet, attach_flags(fleet.readings, fleet.logs(FAILURES)), "failure", ["logit"], [FAILURES.flag])
+    cases = _score(fleet, failure_series(fleet), "failure", ["logit"], [FAILURES.flag])
     cases = cases.withColumn("alarm", flag(F.col("logit") > 0))
     return classification_report(cases, FAILURES.flag, "alarm", cross_entropy_of_logit("logit", FAILURES.flag))
 

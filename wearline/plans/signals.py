@@ -9,7 +9,7 @@ from wearline.operators.rolling import backfill, rolling_row_means, rolling_time
 from wearline.operators.running import Nearest, running
 from wearline.operators.segments import Segments
 from wearline.schema import KEY, MACHINE, SENSORS, TIME
-from wearline.sources.fleet import Fleet
+from wearline.sources.fleet import Fleet, tidy_telemetry
 from wearline.storage import materialize
 
 SLOW_SENSORS = ("pressure", "vibration")
@@ -19,15 +19,15 @@ def gap_to_next_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's time minus that of the machine's next one, in hours: -1 in an unbroken hourly series."""
     fleet = Fleet.open(spark, data_dir)
     following = {"next_time": Nearest(F.col(TIME))}
-    rows = running(fleet.readings.select(*KEY), fleet.segments, following, descending=True, inclusive=False)
-    return rows.withColumn("gap_hours", times.hours_between("next_time", TIME))
+    rows = running(fleet.series(), fleet.segments, following, descending=True, inclusive=False)
+    return rows.select(*KEY, "next_time", times.hours_between("next_time", TIME).alias("gap_hours"))
 
 
 def backfill_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each missing sensor value with the machine's next known one; `filled` counts the values a row gained."""
     fleet = Fleet.open(spark, data_dir)
     missing = sum(flag(F.col(sensor).isNull()) for sensor in SENSORS)
-    rows = backfill(fleet.readings.withColumn("missing_before", missing), fleet.segments, SENSORS)
+    rows = backfill(fleet.series().withColumn("missing_before", missing), fleet.segments, SENSORS)
     return rows.select(*KEY, *SENSORS, (F.col("missing_before") - missing).alias("filled"))
 
 
@@ -41,8 +41,7 @@ def rolling_time_stats(spark: SparkSession, data_dir: str, hours: float = 2) ->
 
     A reading that is exactly that old is outside the window.
     """
-    fleet = Fleet.open(spark, data_dir)
-    return rolling_time_moments(fleet.readings, SENSORS, hours * times.HOUR, outline=fleet.telemetry).drop(*SENSORS)
+    return rolling_time_moments(tidy_telemetry(Fleet.open(spark, data_dir).telemetry), SENSORS, hours * times.HOUR)
 
 
 def fleet_average(spark: SparkSession, data_dir: str, hours: float = 2) -> DataFrame:

@@ -24,9 +24,13 @@ def tidy_telemetry(telemetry: DataFrame) -> DataFrame:
     return telemetry.select(*KEY, *(nan_to_null(sensor).alias(sensor) for sensor in SENSORS))
 
 
-def distinct_readings(telemetry: DataFrame) -> DataFrame:
-    """One tidy row per machine and time. Rows that share both are taken to be resent copies."""
-    return tidy_telemetry(telemetry).dropDuplicates(KEY)
+def _read_export(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
+    columns = TABLES[table]
+    # The CSV reader knows one spelling of NaN and a cast knows them all. Only tables with text can hold line breaks.
+    doubles = [name for name, kind in columns.items() if kind == "double"]
+    reader = spark.read.schema(ddl(columns | dict.fromkeys(doubles, "string"))).options(**EXPORT_FORMAT)
+    rows = reader.csv(paths, enforceSchema=False, mode="FAILFAST", multiLine="string" in columns.values())
+    return rows.withColumns({name: F.col(name).cast("double") for name in doubles})
 
 
 class Fleet:
@@ -64,13 +68,7 @@ class Fleet:
             file_name = path.rsplit("/", 1)[1].lower()
             paths[next((table for word, table in words.items() if word in file_name), None)].append(path)
 
-        def find(name: str) -> DataFrame | None:
-            if name not in paths:
-                return None
-            reader = spark.read.schema(ddl(TABLES[name])).options(**EXPORT_FORMAT, enforceSchema=False, mode="FAILFAST")
-            return materialize(reader.csv(paths[name], multiLine="string" in TABLES[name].values()))
-
-        return cls(spark, find)
+        return cls(spark, lambda name: materialize(_read_export(spark, name, paths[name])) if name in paths else None)
 
     @classmethod
     def of(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> "Fleet":
@@ -118,8 +116,12 @@ class Fleet:
 
     @cached_property
     def readings(self) -> DataFrame:
-        """The readings as jobs use them: each once, with NaN as null."""
-        return distinct_readings(self.telemetry)
+        """One row per machine and time, with NaN as null. Rows that share both are taken to be resent copies."""
+        return tidy_telemetry(self.telemetry).dropDuplicates(KEY)
+
+    def series(self, segments: Segments | None = None) -> DataFrame:
+        """The same readings for ordered work: spread by `segments`, or by the fleet's own, in a single shuffle."""
+        return (segments or self.segments).distinct(tidy_telemetry(self.telemetry))
 
     @cached_property
     def segments(self) -> Segments:

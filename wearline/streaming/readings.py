@@ -67,7 +67,7 @@ class RollingStats(StreamJob[Fleet]):
         self.windows.commit(both.select(*keys, *named(merged)), version)
 
     def result(self) -> DataFrame:
-        figures = [column for sensor in SENSORS for column in named(mean_and_deviation(sensor, F.col(sensor)))]
+        figures = [column for sensor in SENSORS for column in mean_and_deviation(sensor)]
         return self.windows.read().select(*self.windows.keys, "readings", *figures)
 
 
