@@ -24,7 +24,7 @@ def _apply(spark, function, cases: dict, kind: str = "string") -> dict:
         (text.parse_timestamp, {"2015-02-29 00:00:00": None, "2015-01-01 24:00:00": None, "2015-1-1 0:00:00": None}),
         (text.parse_timestamp, {"2015-03-08 02:30:00": datetime(2015, 3, 8, 2, 30), "2015-03-08T02:30:00": None}),
         (text.identifier, {"A-b c": "ab_c", " Temp (°C)": "_temp_c", "%": "", "İK": "k"}),
-        (lambda x: text.number_after("model", x), {"model3": 3, "model3 ": None, "model": None, "model1234567890": None}),
+        (lambda x: text.number_after("m", x), {"m3": 3, "m3 ": None, "M3": None, "m": None, "m1234567890": None}),
     ],
 )
 def test_strict_parsing(spark, function, cases):
@@ -38,7 +38,7 @@ def test_fields_are_split_outside_quotes_and_never_trimmed(spark):
         '"a,b","say ""hi""","",x"y': ["a,b", 'say "hi"', "", 'x"y'],
         '"{}",1'.format(long_note.replace('"', '""')): [long_note, "1"],
     }
-    assert _apply(spark, lambda line: F.transform(text.split_fields(line), text.unquote), cases) == cases
+    assert _apply(spark, text.split_fields, cases) == cases
 
 
 @pytest.mark.parametrize(

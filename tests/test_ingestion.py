@@ -6,7 +6,10 @@ import zipfile
 from datetime import date, datetime
 from pathlib import Path
 
+import pytest
+
 from tests.support import assert_same_rows, hour, reading, rows_of, settings, write_fleet
+from wearline.operators.cleaning import with_inferred_types, with_standard_names
 from wearline.plans import ingestion
 from wearline.sources.delimited import parse, read_text
 from wearline.sources.inbox import stamped_name
@@ -74,11 +77,12 @@ def test_csv_scan_survives_odd_headers_and_quarantines_bad_lines(spark, tmp_path
 def test_a_large_file_is_shared_among_tasks_and_reads_the_same(spark, tmp_path):
     content = "﻿\n" + _telemetry(*((at, at) for at in range(300))) + "too,short\n"
     inbox = _deliver(tmp_path, 1, "telemetry.csv", content.replace("\n", "\r\n"))
-    _deliver(tmp_path, 2, "telemetry.csv", "vibration,pressure,rotate,volt,machineid,datetime\n4,3,2,1,7,2015-01-01 00:00:00")
+    reversed_header = "vibration,pressure,rotate,volt,machineid,datetime\n"
+    _deliver(tmp_path, 2, "telemetry.csv", reversed_header + "4,3,2,1,7,2015-01-01 00:00:00")
     whole = parse(read_text(spark.read, inbox), ["telemetry"]).toArrow()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
         pieces = read_text(spark.read, inbox, whole_bytes=10)
-        assert pieces.select("block_start").distinct().count() > 3
+        assert pieces.select("file_block_start").distinct().count() > 3
         assert_same_rows(parse(pieces, ["telemetry"]), whole)
     assert whole.num_rows == 302
 
@@ -105,6 +109,19 @@ def test_column_names_and_types_of_any_text_file(spark, tmp_path):
     ]
 
 
+def test_a_table_without_a_schema_gets_standard_names_and_inferred_types(spark, tmp_path):
+    content = "DateTime,Shift No.,Temp,Note,Crew\n2015-01-01 01:00:00,1,1,1,1\nsoon,2.0,2.5,x,\n"
+    (tmp_path / "notes.csv").write_text(content)
+    notes = spark.read.csv(str(tmp_path), header=True)
+    typed = with_inferred_types(with_standard_names(notes))
+    assert typed.schema.simpleString() == (
+        "struct<datetime:timestamp_ntz,shift_no:bigint,temp:double,note:string,crew:bigint>"
+    )
+    assert rows_of(typed) == [(None, 2, 2.5, "x", None), (hour(1), 1, 1, "1", 1)]
+    with pytest.raises(ValueError, match="unusable"):
+        with_standard_names(notes.withColumnRenamed("Note", "temp!"))
+
+
 def test_clean_and_load_adds_up_files_and_loads_repeated_rows_once(spark, tmp_path):
     inbox = _deliver(tmp_path / "in", 1, "telemetry.csv", _telemetry((0, "2"), (0, "2.0"), (0, 3)))
     _deliver(tmp_path / "in", 2, "telemetry.csv", _telemetry((0, 2)))
@@ -123,7 +140,7 @@ def test_clean_and_load_adds_up_files_and_loads_repeated_rows_once(spark, tmp_pa
 
 
 def test_upserts_apply_the_latest_delivery_and_can_be_repeated(spark, tmp_path):
-    fleet = write_fleet(tmp_path / "fleet", telemetry=[reading(1, at, 5, 1) for at in range(3)] + [reading(1, 3, None, 1)])
+    fleet = write_fleet(tmp_path / "fleet", telemetry=[reading(1, at, 5 if at < 3 else None, 1) for at in range(4)])
     inbox = _deliver(tmp_path / "in", 1, "telemetry.csv", _telemetry((1, ""), (2, 5), (3, "NaN"), (4, 7), (4, 8)), at=9)
     _deliver(tmp_path / "in", 2, "telemetry.csv", _telemetry((1, 6), (2, 6)), at=8)
     expected = [
@@ -182,7 +199,8 @@ def test_the_first_sheet_of_each_readable_workbook_is_typed(spark, tmp_path, cap
         <row r="2"><c r="A2"><v>9007199254740993</v></c><c><v>42005.04166666</v></c><c><v>2.5E2</v></c>
             <c r="AB2" t="s"><v>1</v></c></row>
         <row r="4"><c r="A4" s="1"/></row>
-        <row><c r="A5"><v>7.5</v></c>{words("B5", "2015-01-02 03:04:05")}{words("C5", "12")}<c r="AB5"><v>3</v></c></row>
+        <row><c r="A5"><v>7.5</v></c>{words("B5", "2015-01-02 03:04:05")}{words("C5", "12")}
+            <c r="AB5"><v>3</v></c></row>
         <row r="9"><c r="B9"><v>1e300</v></c><c r="C9" t="b"><v>1</v></c></row>""",
         "<si><t>DATETIME</t></si><si><r><t> Comp</t></r><r><t>１</t></r><rPh><t>hint</t></rPh></si>",
     )

@@ -57,7 +57,8 @@ def test_an_autoregression_recovers_a_linear_rule_despite_a_stuck_sensor():
     windows[:, :, 2] = 6.1
     targets = np.stack([0.5 * windows[:, 1, 0] + 7, windows[:, 0, 0] - windows[:, 1, 1], windows[:, 1, 2]], axis=1)
     values = np.hstack([np.ones((300, 1)), windows.reshape(300, -1), targets])
-    full, own = (fit_autoregression(name, values.T @ values, 3) for name in ("history of all sensors", "own last value"))
+    products = values.T @ values
+    full, own = (fit_autoregression(name, products, 3) for name in ("history of all sensors", "own last value"))
     assert full.predict(windows) == pytest.approx(targets, abs=1e-6)
     assert np.flatnonzero(np.array(own.weights)[:, 1]).tolist() == [0, 5]
 

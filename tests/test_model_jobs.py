@@ -1,4 +1,4 @@
-"""The training jobs on the sample fleet: they must beat simple baselines on held-out data, and keep what they learnt."""
+"""The training jobs on the sample fleet: they must beat simple baselines on held-out data and save their models."""
 
 import json
 from pathlib import Path
@@ -28,11 +28,14 @@ def _evaluation(folder: Path, split: str) -> dict:
     return next(line for line in _report(folder)["evaluation"] if line["split"] == split)
 
 
+def _mean_huber(error) -> float:
+    return np.where(abs(error) <= 1, error**2 / 2, abs(error) - 0.5).mean()
+
+
 def _huber_loss(model, statement: str, split: str, folder: str) -> float:
     """A model's loss on windows that were built by plain SQL."""
     (batch,) = run_sql(f"FROM ({statement}) WHERE split = '{split}'", folder).combine_chunks().to_batches()
-    error = abs(model.predict(as_windows(batch))[:, 0] - batch["target"].to_numpy())
-    return np.where(error <= 1, error**2 / 2, error - 0.5).mean()
+    return _mean_huber(model.predict(as_windows(batch))[:, 0] - batch["target"].to_numpy())
 
 
 def _distance_from_centre(features):
@@ -42,7 +45,8 @@ def _distance_from_centre(features):
 def test_from_exports_to_an_evaluated_model(spark, sample, tmp_path):
     for word, table in {**FILE_WORDS, "cohort_rules": "cohort_rules"}.items():
         csv.write_csv(pq.read_table(f"{sample}/{table}.parquet"), tmp_path / f"Plant_{word}.csv")
-    lines = {row.split: row for row in rul_models.rul_train_and_evaluate(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+    result = rul_models.rul_train_and_evaluate(spark, str(tmp_path), f"{tmp_path}/out")
+    lines = {row.split: row for row in result.collect()}
     sizes = run_sql(f"SELECT split, count(*) AS n FROM ({RUL_TRAINING_SET}) GROUP BY ALL", sample).to_pylist()
     assert {split: line.windows for split, line in lines.items()} == {size["split"]: size["n"] for size in sizes}
     for line in lines.values():
@@ -60,8 +64,15 @@ def test_validated_training_stops_early_and_saves_the_kept_model(spark, sample,
     assert history.round_no.tolist() == list(range(min(kept + 5, 50) + 1))
     assert kept == history.validation_loss.idxmin() > 0
     assert history.train_loss[kept] < history.train_loss[0]
-    model = load_model(spark, str(*tmp_path.glob("model_*")), AdditiveModel)
-    assert _huber_loss(model, PAST_ONLY_TRAINING_SET, "validation", sample) == pytest.approx(history.validation_loss[kept])
+    path = str(*tmp_path.glob("model_*"))
+    model = load_model(spark, path, AdditiveModel)
+    loss = _huber_loss(model, PAST_ONLY_TRAINING_SET, "validation", sample)
+    assert loss == pytest.approx(history.validation_loss[kept])
+
+    scored = rul_models.saved_model_score(spark, sample, path).toPandas()
+    held_out = f"SELECT machineid, datetime FROM ({PAST_ONLY_TRAINING_SET}) WHERE split = 'validation'"
+    scored = run_sql(held_out, sample).to_pandas().merge(scored, how="left")
+    assert _mean_huber(np.log1p(scored.predicted_rul) - np.log1p(scored.actual_rul)) == pytest.approx(loss)
 
 
 def test_the_calendar_year_model_predicts_november_and_december(spark, sample, tmp_path):
@@ -84,6 +95,9 @@ def test_the_asof_model_scores_every_complete_test_window(spark, sample, tmp_pat
     stored = pq.read_table(tmp_path / "windows/split=test")
     assert np.shape(stored["features"][0].as_py()) == (36, len(_report(tmp_path)["selected_features"]))
 
+    again = rul_models.saved_model_score(spark, sample, _report(tmp_path)["model"]).toPandas()
+    assert rows[KEY].merge(again, how="left").predicted_rul.to_numpy() == pytest.approx(rows.predicted_rul.to_numpy())
+
 
 def test_the_recurrent_network_learns_and_can_be_scored_from_its_saved_weights(spark, sample, tmp_path):
     history = rul_models.recurrent_network_training(spark, sample, str(tmp_path)).toPandas()

@@ -24,7 +24,8 @@ def _assert_equal(actual, expected: pd.DataFrame) -> None:
 @pytest.fixture(scope="module")
 def predictions(awkward):
     rows = brute_force.scored(awkward, "rul", ["predicted_log"])
-    return rows.assign(predicted_rul=np.expm1(rows.predicted_log))[[*KEY, "predicted_log", "predicted_rul", "actual_rul"]]
+    rows["predicted_rul"] = np.expm1(rows.predicted_log)
+    return rows[[*KEY, "predicted_log", "predicted_rul", "actual_rul"]]
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +43,8 @@ def test_latest_rul_prediction(spark, awkward, predictions):
 
 
 def test_prediction_comparison(spark, awkward, predictions):
-    known = predictions.dropna().assign(date=lambda r: r.datetime.dt.date, mae=lambda r: abs(r.predicted_rul - r.actual_rul))
+    known = predictions.dropna()
+    known = known.assign(date=known.datetime.dt.date, mae=abs(known.predicted_rul - known.actual_rul))
     means = {name: (name, "mean") for name in ("actual_rul", "predicted_rul", "mae")}
     daily = known.groupby(["machineid", "date"], as_index=False).agg(n=("mae", "size"), **means)
     _assert_equal(scoring.prediction_comparison(spark, awkward), daily)
@@ -87,7 +89,8 @@ def test_sensor_forecast_score(spark, awkward, forecasts):
 
 
 def test_forecast_error_before_failure(spark, awkward, forecasts):
-    statement = f"SELECT DISTINCT machineid, failure, datetime AS failed_at FROM failure_log WHERE failure IN {COMPONENTS}"
+    statement = f"""SELECT DISTINCT machineid, failure, datetime AS failed_at
+                    FROM failure_log WHERE failure IN {COMPONENTS}"""
     pairs = forecasts.merge(run_sql(statement, awkward).to_pandas().dropna())
     pairs["hours_before"] = ((pairs.failed_at - pairs.datetime) // pd.Timedelta(hours=1)).astype("int32")
     near = pairs[pairs.hours_before.between(0, 23)]

@@ -23,7 +23,8 @@ from wearline.sources.fleet import MissingTableError
 
 
 def _series(spark, rows):
-    return small_frame(spark, [(m, hour(at), x) for m, at, x in rows], "machineid bigint, datetime timestamp_ntz, x double")
+    schema = "machineid bigint, datetime timestamp_ntz, x double"
+    return small_frame(spark, [(machine, hour(at), x) for machine, at, x in rows], schema)
 
 
 def test_labels_count_down_after_the_last_failure_and_borrow_from_a_cohort(spark, tmp_path):
@@ -96,7 +97,7 @@ _MOMENTS = st.lists(st.tuples(st.integers(1, 2), st.integers(0, 60), st.just(0.0
 
 @pytest.mark.usefixtures("tiny_segments")
 @pytest.mark.parametrize("forward", [False, True])
-@search_settings(max_examples=3, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@search_settings(max_examples=3, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(moments=_MOMENTS, event_moments=_MOMENTS, hours=st.integers(1, 9))
 def test_asof_join_agrees_with_pandas(spark, forward, moments, event_moments, hours):
     rows, events, limit = _series(spark, moments), _series(spark, event_moments), timedelta(hours=hours)

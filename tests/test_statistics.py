@@ -1,4 +1,4 @@
-"""The statistics that have no exact SQL, against NumPy and their stated error bounds; and scaling, splits and metrics."""
+"""Statistics that have no exact SQL, against NumPy and their error bounds; also scaling, splits and metrics."""
 
 import json
 from datetime import datetime
@@ -67,7 +67,8 @@ def test_an_empty_fleet_has_a_total_of_no_machines(spark, empty):
 
 def test_the_random_split_is_even_and_does_not_depend_on_layout(spark, sample):
     result = split_random(spark, sample).toArrow()
-    assert_same_rows(split_at_random(Fleet.open(spark, sample).telemetry.select(*KEY).repartition(5)).distinct(), result)
+    shuffled_with_copies = Fleet.open(spark, sample).telemetry.select(*KEY).repartition(5)
+    assert_same_rows(split_at_random(shuffled_with_copies).distinct(), result)
     rows = result.to_pandas()
     for group in (rows.machineid, rows.datetime.dt.to_period("M"), np.zeros(len(rows))):
         counts = (rows.split == "test").groupby(group).agg(["sum", "size"])

@@ -42,7 +42,6 @@ def test_rows_doubled_by_a_retried_task_never_reach_the_table(spark, monkeypatch
         monkeypatch.undo()
         save(writer)
         save(writer.mode("append"))
-        writer.mode("overwrite")
 
     monkeypatch.setattr(DataFrameWriter, "save", save_twice_once)
     database.write(rows, "readings")
@@ -62,7 +61,8 @@ def test_the_login_stays_out_of_logs_and_plans(spark, tmp_path, monkeypatch, cap
     password = "made-up-for-this-test"
     monkeypatch.setenv("WEARLINE_DATABASE_PASSWORD", password)
     Database.of(spark)
-    with caplog.at_level(logging.DEBUG, "wearline"), settings(spark, {URL_SETTING: f"jdbc:derby:{tmp_path}/db;create=true"}):
+    url = f"jdbc:derby:{tmp_path}/database;create=true"
+    with caplog.at_level(logging.DEBUG, "wearline"), settings(spark, {URL_SETTING: url}):
         database = Database.of(spark)
         database.write(_rows(spark, (1, 0, 1.0)), "readings")
         database.read("readings", "machineid").explain("extended")

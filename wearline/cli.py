@@ -68,8 +68,8 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.annotation is bool:
                 command.add_argument(option, action="store_true")
             elif parameter.annotation in _PARSERS:
-                usage = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
-                command.add_argument(option, type=_PARSERS[parameter.annotation], **usage)
+                usage = {} if required else {"default": parameter.default, "help": "default: %(default)s"}
+                command.add_argument(option, type=_PARSERS[parameter.annotation], required=required, **usage)
         if name in STREAM_JOBS:
             command.add_argument("--source", required=True, help="the folder in which new input arrives")
             command.add_argument("--every", help='keep running at an interval such as "1 minute"; default: catch up')

@@ -1,7 +1,7 @@
 """Pearson correlations and variance inflation."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -49,13 +49,17 @@ def complete_correlations(rows: DataFrame, features: Sequence[str]) -> tuple[int
 
     There is no matrix if the features and a constant are linearly dependent.
     """
-    found = pairwise_correlations(rows.where(all_present(features)), list(combinations(features, 2))).collect()
-    matrix, n = np.eye(len(features)), found[0].n
-    if n <= len(features) or any(pair.correlation is None for pair in found):
+    covariances = [F.covar_pop(a, b) for a, b in combinations_with_replacement(features, 2)]
+    varies = [F.min(name) < F.max(name) for name in features]
+    complete = rows.where(all_present(features))
+    n, varying, triangle = complete.agg(F.count("*"), F.array(*varies), F.array(*covariances)).first()
+    if n <= len(features) or not all(varying):
         return n, None
-    for pair in found:
-        a, b = features.index(pair.a), features.index(pair.b)
-        matrix[a, b] = matrix[b, a] = pair.correlation
+    matrix = np.empty((len(features), len(features)))
+    upper = np.triu_indices_from(matrix)
+    matrix[upper] = matrix.T[upper] = triangle
+    deviations = np.sqrt(np.diag(matrix))
+    matrix /= np.outer(deviations, deviations)
     return n, matrix if np.linalg.eigvalsh(matrix)[0] > _LEAST_EIGENVALUE else None
 
 

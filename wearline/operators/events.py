@@ -94,7 +94,9 @@ def number_occurrences(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, condition: Column, tile_rows: int = _TILE_ROWS) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, condition: Column, tile_rows: int = _TILE_ROWS
+) -> DataFrame:
     """Many-to-many inner join on a key and a further condition, for results that are the pairs themselves.
 
     Both sides of a key are dealt into bands of about `tile_rows` rows, and each band meets each band of the other side

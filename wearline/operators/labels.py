@@ -121,7 +121,8 @@ def borrow_from_cohorts(summary: DataFrame, machines: DataFrame, rules: DataFram
         .agg((F.sum("label_total") / F.sum("readings")).alias("cohort_mean"))
     )
     offered = members.join(means, cohort).select(MACHINE, "cohort_mean")
-    return summary.join(offered, MACHINE, "left").withColumn(RUL.start, F.coalesce(start, "cohort_mean"))[summary.columns]
+    borrowed = summary.join(offered, MACHINE, "left").withColumn(RUL.start, F.coalesce(start, "cohort_mean"))
+    return borrowed.drop("cohort_mean")
 
 
 def _label_total() -> Column:

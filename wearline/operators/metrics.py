@@ -13,9 +13,8 @@ from wearline.operators.segments import Segments
 
 def error_measures(error: Column) -> list[Column]:
     """Aggregates of prediction errors: `n`, `mae`, `mse` and `huber_loss`."""
-    return named(
-        {"n": F.count(error), "mae": F.avg(F.abs(error)), "mse": F.avg(error * error), "huber_loss": F.avg(huber(error))}
-    )
+    losses = {"mae": F.abs(error), "mse": error * error, "huber_loss": huber(error)}
+    return named({"n": F.count(error), **{name: F.avg(loss) for name, loss in losses.items()}})
 
 
 def classification_report(cases: DataFrame, truth: str, prediction: str, loss: Column) -> DataFrame:
@@ -41,9 +40,10 @@ def classification_report(cases: DataFrame, truth: str, prediction: str, loss: C
         "recall": ratio_or_zero("tally.correct", "tally.support"),
         "f1": ratio_or_zero(2 * F.col("tally.correct"), F.col("tally.predicted") + F.col("tally.support")),
     }
+    lines = F.array(F.col("class").cast("string"), F.lit("macro"), F.lit("weighted"))
     weight = F.when(F.col("label") == "weighted", F.col("tally.support")).otherwise(1)
     return (
-        classes.withColumn("label", F.explode(F.array(F.col("class").cast("string"), F.lit("macro"), F.lit("weighted"))))
+        classes.withColumn("label", F.explode(lines))
         .groupBy("label")
         .agg(
             *named({name: F.sum(f"tally.{name}") for name in ("support", "predicted", "correct")}),
@@ -62,4 +62,5 @@ def area_under_curve(cases: DataFrame, keys: Sequence[str], truth: str, score: s
     segments = Segments.plan(cases, keys=keys, order=score)
     ranked = running(ties, segments, {"negative_below": Sum(F.col("negative"))}, inclusive=False)
     wins = F.sum(F.col("positive") * (F.col("negative_below") + F.col("negative") / 2))
-    return ranked.groupBy(*keys).agg(F.try_divide(F.try_divide(wins, F.sum("positive")), F.sum("negative")).alias("auc"))
+    pairs = F.sum("positive").cast("double") * F.sum("negative")
+    return ranked.groupBy(*keys).agg(F.try_divide(wins, pairs).alias("auc"))

@@ -51,7 +51,7 @@ def split_by_dates(rows: DataFrame, periods: Periods) -> DataFrame:
 
 
 def split_before_latest(rows: DataFrame, validation_months: int = 6, test_months: int = 2) -> DataFrame:
-    """Split at whole calendar months before the latest time in the rows. A row on a boundary takes the earlier split."""
+    """Split at whole calendar months before the rows' latest time. A row on a boundary takes the earlier split."""
     (latest,) = rows.agg(F.max(TIME).cast("string")).first()
     end = F.lit(latest).cast("timestamp_ntz")
     reached = [F.col(TIME) <= end - F.make_ym_interval(months=F.lit(n)) for n in (validation_months, test_months, 0)]

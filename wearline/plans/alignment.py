@@ -124,9 +124,10 @@ def cohort_rows(
 
 
 def forecast_input_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading with its machine's age and numeric model code, and whether a known component failed or was replaced."""
+    """Each reading with its machine's age and model number, and whether a known component failed or was replaced."""
     fleet = Fleet.open(spark, data_dir)
-    known = {log: fleet.log(log).where(F.col(log.category).isin(*log.known_categories)) for log in (FAILURES, MAINTENANCE)}
+    logs = fleet.logs(FAILURES, MAINTENANCE)
+    known = {log: events.where(F.col(log.category).isin(*log.known_categories)) for log, events in logs.items()}
     register = fleet.machines.withColumn("model", text.number_after("model", F.col("model")))
     return (
         attach_flags(fleet.readings, known)

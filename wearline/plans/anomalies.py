@@ -21,11 +21,13 @@ ISOLATION_FEATURES = (
     *(MACHINE, *SENSORS, *(log.flag for log in LOGS)),
     *("age", "hours_since_maint", "hours_to_next_error", *ROLLING_MEANS),
 )
+# One odd value among ten scores exactly 3, which rounding must not push over the limit.
+_ROUNDING = 1e-12
 
 
 def beyond(limit: float) -> Column:
     """True where any of the `Z_COLUMNS` exceeds the limit in absolute value."""
-    return F.greatest(*map(F.abs, Z_COLUMNS)) > limit
+    return F.greatest(*map(F.abs, Z_COLUMNS)) > limit + _ROUNDING
 
 
 def _anomalies(fleet: Fleet, limit: float, segments: Segments | None = None) -> DataFrame:
@@ -86,7 +88,9 @@ def anomaly_cooccurrence(spark: SparkSession, data_dir: str, limit: float = 3) -
     return _count_at_events(attach_flags(_anomalies(fleet, limit), fleet.logs(FAILURES, MAINTENANCE)))
 
 
-def anomalies_before_failure(spark: SparkSession, data_dir: str, limit: float = 3, horizon_hours: float = 24) -> DataFrame:
+def anomalies_before_failure(
+    spark: SparkSession, data_dir: str, limit: float = 3, horizon_hours: float = 24
+) -> DataFrame:
     """The early warnings: z-score anomalies that came at most 24 hours before a failure of the same machine."""
     fleet = Fleet.open(spark, data_dir)
     upcoming = {"failure_time": Lookup(fleet.log(FAILURES), within=horizon_hours * times.HOUR)}
@@ -95,7 +99,9 @@ def anomalies_before_failure(spark: SparkSession, data_dir: str, limit: float =
     return rows.dropna(subset="failure_time").withColumn("hours_to_failure", times.hours_between(TIME, "failure_time"))
 
 
-def isolation_anomalies(spark: SparkSession, data_dir: str, output: str | None = None, share: float = 0.05) -> DataFrame:
+def isolation_anomalies(
+    spark: SparkSession, data_dir: str, output: str | None = None, share: float = 0.05
+) -> DataFrame:
     """Score every complete reading by an isolation forest on its sensors, and flag the most unusual 5%.
 
     Writes the flagged rows per machine, day and month as `counts`, and reports those at failures and maintenance.

@@ -40,4 +40,5 @@ FROM_HERE_ON = f"({BY_MACHINE} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
 
 def sensor_values(rows: str) -> str:
     """The rows once per non-null sensor, with its name in `sensor` and its value in `x`."""
-    return "({})".format(each(f"SELECT *, '$' AS sensor, $ AS x FROM {rows} WHERE $ IS NOT NULL", separator=" UNION ALL "))
+    one_sensor = f"SELECT *, '$' AS sensor, $ AS x FROM {rows} WHERE $ IS NOT NULL"
+    return f"({each(one_sensor, separator=' UNION ALL ')})"

@@ -62,7 +62,8 @@ class Dataset:
 
     def windows(self, *also: str) -> DataFrame:
         """One row per window that has a target: machine, time, split, `features`, `target` and the columns `also`."""
-        windows = sliding_windows(self.rows, self.segments, self.features, self.steps, within=[SPLIT], usable=self.usable)
+        options = {"within": [SPLIT], "usable": self.usable}
+        windows = sliding_windows(self.rows, self.segments, self.features, self.steps, **options)
         return windows.where(F.col(TARGET).isNotNull()).select(*KEY, SPLIT, FEATURES, TARGET, *also)
 
     def map(self, function: WindowFunction, outputs: list[str], *also: str) -> DataFrame:
@@ -95,14 +96,18 @@ def rul_inputs(features: DataFrame, durations: tuple[str, str] = HOURS_AHEAD) ->
     return materialize(features.select(TIME, *_IDENTITY, *durations, *SENSORS, *_INDICATORS, RUL.hours, RUL.imputed))
 
 
-def past_only_dataset(fleet: Fleet) -> Dataset:
-    """The RUL dataset with the hours since the last maintenance and error in place of the hours until the next."""
+def past_features(fleet: Fleet) -> DataFrame:
+    """The feature table with `HOURS_BEHIND`: the hours since the last earlier maintenance and error, else null."""
     logs = dict(zip(HOURS_BEHIND, (MAINTENANCE, ERRORS), strict=True))
-    segments = fleet.segments_with(*logs.values())
     lookups = {name: Lookup(fleet.log(log), strict=True) for name, log in logs.items()}
-    rows = asof_join(exact_features(fleet), segments, lookups)
-    rows = rows.withColumns({name: times.hours_between(name, TIME) for name in lookups})
-    return rul_dataset(split_before_latest(rul_inputs(rows, HOURS_BEHIND)), segments, HOURS_BEHIND)
+    rows = asof_join(exact_features(fleet), fleet.segments_with(*logs.values()), lookups)
+    return rows.withColumns({name: times.hours_between(name, TIME) for name in lookups})
+
+
+def past_only_dataset(fleet: Fleet) -> Dataset:
+    """The RUL dataset with the hours since the last maintenance and error in place of the hours until the next."""
+    rows = split_before_latest(rul_inputs(past_features(fleet), HOURS_BEHIND))
+    return rul_dataset(rows, fleet.segments, HOURS_BEHIND)
 
 
 def failure_dataset(fleet: Fleet, periods: Periods, *also: Log) -> Dataset:

@@ -15,7 +15,9 @@ _MIN_MAX = f"($ - min($) {_ON_TRAIN}) / coalesce(nullif(max($) {_ON_TRAIN} - min
 _STANDARD = f"($ - avg($) {_ON_TRAIN}) / if(min($) {_ON_TRAIN} = max($) {_ON_TRAIN}, 1, stddev_pop($) {_ON_TRAIN}) AS $"
 
 
-def windows(rows: str, columns: Sequence[str], steps: int, series: str = "machineid, split", usable: str = "true") -> str:
+def windows(
+    rows: str, columns: Sequence[str], steps: int, series: str = "machineid, split", usable: str = "true"
+) -> str:
     """The rows whose `steps` predecessors are all there, complete and usable, with these as `features`."""
     complete = each("$ IS NOT NULL", columns, " AND ")
     return f"""(

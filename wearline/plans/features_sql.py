@@ -4,11 +4,12 @@ from wearline.plans.alignment_sql import ASOF_WITHIN, COLLAPSE_EVENTS, HOURS_SIN
 from wearline.plans.common_sql import BY_MACHINE, FROM_HERE_ON, READINGS, SENSOR_LIST, each, hours
 from wearline.schema import LOGS, MODELS
 
+_ROLLING_MEANS = ("pressure_mean_6", "vibration_mean_12")
 _REGISTER = f"(SELECT machineid, age, {each('''(model IS NOT DISTINCT FROM '$')::INT AS $''', MODELS)} FROM machines)"
 
 
 def countdown(rows: str, flag: str) -> str:
-    """Per reading: the next flagged time `ahead`, the `known` hours to it, and the `label` filled within its machine."""
+    """Per reading: the next flagged time `ahead`, the `known` hours to it, and the `label` with countdowns."""
     return f"""(
     SELECT *, coalesce(known, m - k % (floor(m) + 1)) AS label
     FROM (SELECT *, avg(epoch_us(ahead) - epoch_us(datetime)) OVER (PARTITION BY machineid) / 3600000000 AS m,
@@ -19,7 +20,7 @@ def countdown(rows: str, flag: str) -> str:
 
 
 def remaining_life(rows: str, flag: str) -> str:
-    """Per reading: `datetime_failure`, `rul` and `rul_imputed`, with cohorts standing in for machines that never fail."""
+    """Per reading: `datetime_failure`, `rul` and `rul_imputed`, with cohorts for machines that never fail."""
     return f"""(
     WITH own AS MATERIALIZED {countdown(rows, flag)},
     cohorts AS (
@@ -75,7 +76,7 @@ derived AS (
     FROM flagged)
 SELECT flagged.*, age, {each("$", MODELS)}, rul, rul_imputed, hours_since_maint,
        {hours("datetime", "coalesce(next_error, TIMESTAMP '2099-01-01')")} AS hours_to_next_error,
-       {each(f"coalesce(first_value($ IGNORE NULLS) OVER {FROM_HERE_ON}, 0) AS $", ["pressure_mean_6", "vibration_mean_12"])}
+       {each(f"coalesce(first_value($ IGNORE NULLS) OVER {FROM_HERE_ON}, 0) AS $", _ROLLING_MEANS)}
 FROM flagged
 JOIN derived USING (machineid, datetime)
 JOIN {remaining_life("flagged", "failure_flag")} USING (machineid, datetime)

@@ -43,7 +43,9 @@ def probability_of_one() -> Column:
 
 
 def _fit_rul_forest(train: DataFrame, features: Sequence[str], trees: int, depth: int) -> RandomForestRegressionModel:
-    forest = RandomForestRegressor(labelCol=RUL.hours, numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=SEED)
+    forest = RandomForestRegressor(
+        labelCol=RUL.hours, numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=SEED
+    )
     return forest.fit(vectorised(train, features))
 
 
@@ -122,7 +124,9 @@ def forest_failure_classifier(
         return rows.select(*columns, F.lit(None).cast("double").alias("probability"), F.lit(0).alias("predicted"))
 
     weighted = train.withColumn("weight", n / (2 * F.when(truth == 1, failing).otherwise(n - failing)))
-    forest = RandomForestClassifier(labelCol=FAILURES.flag, weightCol="weight", numTrees=trees, maxDepth=depth, seed=SEED)
+    forest = RandomForestClassifier(
+        labelCol=FAILURES.flag, weightCol="weight", numTrees=trees, maxDepth=depth, seed=SEED
+    )
     scored = forest.fit(vectorised(weighted, SENSORS)).transform(vectorised(rows, SENSORS))
     predictions = scored.select(*columns, probability_of_one().alias("probability"))
     predictions = predictions.withColumn("predicted", flag(F.col("probability") > 0.5))

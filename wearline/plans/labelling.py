@@ -91,7 +91,8 @@ def rul_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFra
 def rul_density_curve(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
     """Smooth density curves of the RUL label in hours and in log units, estimated from every label."""
     counts = materialize(count_copies(rul_labels(spark, data_dir).select(RUL.hours).dropna()))
-    return union_all(
-        density_curve(counts.select(convert(RUL.hours).alias("value"), COPIES), points).select(F.lit(unit).alias("unit"), "*")
+    curves = {
+        unit: density_curve(counts.select(convert(RUL.hours).alias("value"), COPIES), points)
         for unit, convert in _UNITS.items()
-    )
+    }
+    return union_all(curve.select(F.lit(unit).alias("unit"), "*") for unit, curve in curves.items())

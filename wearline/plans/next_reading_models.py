@@ -60,10 +60,8 @@ def _forecast_losses(windows: DataFrame, models: list) -> dict[str, list[float]]
     forecasts = map_stored_windows(
         windows, lambda x: np.hstack([model.predict(x) for model in models]), sum(outputs, []), keep=[SPLIT, *SENSORS]
     )
-    losses = [
-        F.avg(sum(huber(F.col(name) - F.col(sensor)) for name, sensor in zip(names, SENSORS, strict=True))) / len(SENSORS)
-        for names in outputs
-    ]
+    totals = [sum(huber(F.col(a) - F.col(b)) for a, b in zip(names, SENSORS, strict=True)) for names in outputs]
+    losses = [F.avg(total) / len(SENSORS) for total in totals]
     return dict(forecasts.groupBy(SPLIT).agg(F.array(*losses)).collect())
 
 

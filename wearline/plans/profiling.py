@@ -85,7 +85,8 @@ def describe_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """A histogram of each sensor for every machine, between that machine's own extremes."""
     fleet = Fleet.open(spark, data_dir)
-    ranges = tidy_telemetry(fleet.telemetry).groupBy(MACHINE).agg(*named({f"{s}_range": value_range(s) for s in SENSORS}))
+    extremes = {f"{sensor}_range": value_range(sensor) for sensor in SENSORS}
+    ranges = tidy_telemetry(fleet.telemetry).groupBy(MACHINE).agg(*named(extremes))
     cells = [cell for sensor in SENSORS for cell in (F.lit(sensor), F.col(sensor), F.col(f"{sensor}_range"))]
     values = (
         fleet.segments.attach(fleet.series(), ranges)
@@ -145,7 +146,7 @@ def reporting_machines_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         {"row_count": F.zeroifnull(F.sum("n")), "machine_count": F.hll_sketch_estimate(F.hll_union_agg("sketch"))}
     )
     periods = {"day": times.day_label("day"), "month": times.month_label("day")}
-    grains = [days.groupBy(F.lit(g).alias("grain"), period.alias("period")).agg(*counts) for g, period in periods.items()]
+    grains = [days.groupBy(F.lit(name).alias("grain"), periods[name].alias("period")).agg(*counts) for name in periods]
     return union_all([*grains, days.agg(F.lit("total").alias("grain"), F.lit("all").alias("period"), *counts)])
 
 

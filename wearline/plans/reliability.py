@@ -97,11 +97,11 @@ def component_age_trend(spark: SparkSession, data_dir: str, smoothing: int = 30)
     segments = Segments.plan(ages, keys=[MACHINE, "comp"], order="occurrence")
     smoothed = rolling_row_means(ages, segments, {"smoothed": ("days", smoothing)})
     summary = F.col("summary")
-    margin = _BAND_WIDTH * moments.sample_deviation(summary) / F.sqrt(summary.n)
+    margin = F.when(summary.n > 1, _BAND_WIDTH * moments.sample_deviation(summary) / F.sqrt(summary.n))
     return (
         smoothed.groupBy("comp", TIME)
         .agg(moments.of("smoothed").alias("summary"))
-        .select("comp", TIME, *named({"n": summary.n, "mean_days": summary.mean, "margin_days": F.when(summary.n > 1, margin)}))
+        .select("comp", TIME, *named({"n": summary.n, "mean_days": summary.mean, "margin_days": margin}))
     )
 
 
@@ -218,18 +218,22 @@ def machine_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
         fleet.log(log).dropna(subset=TIME).distinct() for log in (ERRORS, FAILURES, MAINTENANCE)
     )
     repairs = failures.select(*KEY, F.col("failure").alias("comp"), F.lit(True).alias("reactive"))
-    mean_gap = F.try_divide(times.hours_between(F.min(TIME), F.max(TIME)), F.count_distinct(TIME) - 1)
+    failure_times = {
+        "last_failure": F.max(TIME),
+        "mean_hours_between_failures": F.try_divide(
+            times.hours_between(F.min(TIME), F.max(TIME)), F.count_distinct(TIME) - 1
+        ),
+    }
+    reactive = F.count("reactive")
+    replacements = {"reactive_replacements": reactive, "planned_replacements": F.count("*") - reactive}
     figures = [
         (fleet.readings, {"readings": F.count("*")}),
         (errors, {"error_count": F.count("*")}),
-        (failures, {"failure_count": F.count("*"), "last_failure": F.max(TIME), "mean_hours_between_failures": mean_gap}),
-        (
-            services.join(repairs, [*KEY, "comp"], "left"),
-            {"reactive_replacements": F.count("reactive"), "planned_replacements": F.count("*") - F.count("reactive")},
-        ),
+        (failures, {"failure_count": F.count("*"), **failure_times}),
+        (services.join(repairs, [*KEY, "comp"], "left"), replacements),
     ]
     lines = fleet.machines
     for table, aggregates in figures:
         lines = lines.join(table.groupBy(MACHINE).agg(*named(aggregates)), MACHINE, "left")
-    counts = ["readings", "error_count", "failure_count", "reactive_replacements", "planned_replacements"]
-    return lines.fillna(0, counts).select(MACHINE, "model", "age", *counts, "last_failure", "mean_hours_between_failures")
+    counts = ["readings", "error_count", "failure_count", *replacements]
+    return lines.fillna(0, counts).select(MACHINE, "model", "age", *counts, *failure_times)

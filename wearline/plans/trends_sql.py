@@ -35,7 +35,8 @@ _COUNTS = ", ".join(
 
 ALIGN_EVENT_SERIES = f"""
 SELECT period, {_COUNTS}
-FROM (SELECT DISTINCT strftime(calendar_day, '%Y-%m') AS period FROM (SELECT {_EVERY_DAY} AS calendar_day FROM {EVENTS}))
+FROM (SELECT DISTINCT strftime(calendar_day, '%Y-%m') AS period
+      FROM (SELECT {_EVERY_DAY} AS calendar_day FROM {EVENTS}))
 LEFT JOIN {EVENTS} ON strftime(datetime, '%Y-%m') = period
 GROUP BY period
 """

@@ -19,6 +19,7 @@ _LOGIN_VARIABLES = {"user": "WEARLINE_DATABASE_USER", "password": "WEARLINE_DATA
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]{0,62}")
 _WRITE_ATTEMPTS = 3
 _ROWS_PER_TRIP = 10_000
+_DERBY_BULK_LOAD = {"derby.storage.pageSize": "32768", "derby.storage.logBufferSize": "1048576"}
 
 
 class Database:
@@ -46,7 +47,8 @@ class Database:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")
         folder = urlparse(scratch_folder(spark)).path
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+        for name, value in {"derby.stream.error.file": f"{folder}/derby.log", **_DERBY_BULK_LOAD}.items():
+            spark._jvm.System.getProperties().putIfAbsent(name, value)
         return cls(spark, f"jdbc:derby:{folder}/database;create=true")
 
     def write(
@@ -59,10 +61,10 @@ class Database:
         """
         expected = rows.count()
         if not self.exists(table) or overwrite:
-            self._create(rows, table, expected, column_types or {})
+            self._create(rows, table, expected, column_types, overwrite)
         else:
             staging = f"staging_{uuid.uuid4().hex}"
-            self._create(rows, staging, expected, column_types or {})
+            self._create(rows, staging, expected, column_types, overwrite=False)
             columns = ", ".join(map(self._dialect().quoteIdentifier, rows.columns))
             try:
                 self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
@@ -86,14 +88,16 @@ class Database:
         with self._connection(_checked(table)) as (connection, options):
             return self._jdbc_package().JdbcUtils.tableExists(connection, options)
 
-    def _create(self, rows: DataFrame, table: str, expected: int, column_types: Mapping[str, str]) -> None:
-        writer = rows.repartition(self._connections).write.format("jdbc").mode("overwrite")
+    def _create(
+        self, rows: DataFrame, table: str, expected: int, column_types: Mapping[str, str] | None, overwrite: bool
+    ) -> None:
+        writer = rows.coalesce(self._connections).write.format("jdbc")
         writer = writer.options(**self._options, dbtable=table, batchsize=_ROWS_PER_TRIP)
         if column_types:
             writer = writer.option("createTableColumnTypes", ", ".join(map(" ".join, column_types.items())))
         # Every task commits on its own, so one that is lost just after its commit runs again and doubles its rows.
-        for _ in range(_WRITE_ATTEMPTS):
-            writer.save()
+        for attempt in range(_WRITE_ATTEMPTS):
+            writer.mode("overwrite" if overwrite or attempt else "errorifexists").save()
             if self._count(table) == expected:
                 return
             logger.warning("A retried task repeated rows in %s; writing the table again", table)

@@ -5,7 +5,6 @@ order, case and quoting, so they are read as text and parsed strictly against th
 Quoted fields may hold commas and doubled quotes, but no line breaks.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,15 +15,12 @@ from pyspark.sql.streaming import DataStreamReader
 from wearline.functions import named, text
 from wearline.operators.frames import union_all
 from wearline.schema import FILE_WORDS, MACHINE, TABLES, TIME
-from wearline.sources.inbox import DELIVERY, delivery_columns, list_files, table_of
+from wearline.sources.inbox import DELIVERY, FILE, file_columns, list_files, table_word, warn_of, with_delivery
 from wearline.storage import materialize
 
-logger = logging.getLogger(__name__)
-
 # Files up to this size are read in one piece, and larger ones are shared among tasks.
 WHOLE_FILE_BYTES = 16 * 2**20
 QUARANTINE = "quarantine"
-_LOGGED_NAMES = 20
 _PARSERS = {
     "timestamp_ntz": text.parse_timestamp,
     "bigint": text.parse_identifier,
@@ -34,43 +30,33 @@ _PARSERS = {
 }
 
 
-def read_text(reader: DataFrameReader | DataStreamReader, folder: str, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """A folder's files as pieces of `text`, for `split_lines`: a small file whole, and a large one line by line.
-
-    A filter on `file_name` keeps the other files from being opened.
-    """
+def read_text(
+    reader: DataFrameReader | DataStreamReader, folder: str, whole_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """A folder's files as pieces of `text`, for `split_lines`: a small file whole, and a large one line by line."""
     is_small = F.col("_metadata.file_size") <= whole_bytes
-    columns = named(
-        {
-            **delivery_columns(),
-            "text": F.make_valid_utf8("value"),
-            "whole": is_small,
-            "block_start": F.col("_metadata.file_block_start"),
-        }
-    )
-    small = reader.text(folder, wholetext=True).where(is_small)
-    large = reader.text(folder, wholetext=False, lineSep="\n").where(~is_small)
-    return small.select(*columns).unionByName(large.select(*columns))
+    columns = [*file_columns(), "_metadata.file_block_start", F.make_valid_utf8("value").alias("text")]
+    small = reader.text(folder, wholetext=True).where(is_small).select(*columns)
+    large = reader.text(folder, wholetext=False, lineSep="\n").where(~is_small).select(*columns)
+    return small.withColumn("whole", F.lit(True)).unionByName(large.withColumn("whole", F.lit(False)))
 
 
-def split_lines(pieces: DataFrame, describe: Callable[[Column], Column] = lambda names: names) -> DataFrame:
+def split_lines(pieces: DataFrame, per_file: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
     """One row per non-empty `line` with its delivery, `is_header`, and its file's column names as `header`.
 
-    `describe` can turn those names into something else, once per file. In a large file every exact repeat of the header
-    counts as a header, because its lines have no common numbering.
+    `per_file` sees one row per file, and may drop files or replace `header`. In a large file every exact repeat of the
+    header counts as a header, because its lines have no common numbering.
     """
-    line = F.col("line")
+    line, content = F.col("line"), F.regexp_replace("text", r"\A\x{FEFF}|\r\z", "")
 
-    def with_header(files: DataFrame) -> DataFrame:
-        names = F.transform(text.split_fields(F.col("first_line")), text.unquote)
-        return files.withColumn("header", names).withColumn("header", describe(F.col("header")))
+    def describe(files: DataFrame) -> DataFrame:
+        return per_file(with_delivery(files).withColumn("header", text.split_fields(F.col("first_line"))))
 
-    content = F.regexp_replace("text", r"\A\x{FEFF}|\r\z", "")
     small = (
         pieces.where("whole")
-        .select(*DELIVERY, F.array_remove(F.split(content, r"\r?\n"), "").alias("lines"))
+        .select(*FILE, F.array_remove(F.split(content, r"\r?\n"), "").alias("lines"))
         .withColumn("first_line", F.get("lines", 0))
-        .transform(with_header)
+        .transform(describe)
         .select(*DELIVERY, "header", F.posexplode("lines").alias("position", "line"))
         .select(*DELIVERY, "header", line, (F.col("position") == 0).alias("is_header"))
     )
@@ -81,16 +67,16 @@ def split_lines(pieces: DataFrame, describe: Callable[[Column], Column] = lambda
     large = large.withColumn("line", content).where(line != "")
     first_lines = (
         large.withColumn("position", F.monotonically_increasing_id())
-        .groupBy(*DELIVERY)
-        .agg(F.min_by(line, F.struct("block_start", "position")).alias("first_line"))
+        .groupBy(*FILE)
+        .agg(F.min_by(line, F.struct("file_block_start", "position")).alias("first_line"))
     )
-    headed = large.join(materialize(with_header(first_lines)), DELIVERY)
+    headed = large.join(materialize(describe(first_lines)), FILE)
     return small.unionByName(headed.withColumn("is_header", line == F.col("first_line")).select(*small.columns))
 
 
 def is_csv_of(words: Sequence[str]) -> Column:
     """True where `file_name` is that of a CSV file for one of these tables, named as in `FILE_WORDS`."""
-    return F.col("file_name").endswith(".csv") & table_of(F.col("file_name")).isin(*words)
+    return F.col("file_name").endswith(".csv") & table_word(F.col("file_name")).isin(*words)
 
 
 def parse(pieces: DataFrame, words: Sequence[str]) -> DataFrame:
@@ -101,25 +87,29 @@ def parse(pieces: DataFrame, words: Sequence[str]) -> DataFrame:
     """
     schemas = {word: TABLES[FILE_WORDS[word]] for word in words}
     columns = {name: kind for schema in schemas.values() for name, kind in schema.items()}
-    table, header = table_of(F.col("file_name")), F.col("header")
+    header = F.col("header")
 
-    def layout(names: Column) -> Column:
-        """Each column's position from 1; 0 if the file lacks it and null if its table does."""
-        lowered = F.transform(names, lambda name: F.lower(name))
+    def find_columns(files: DataFrame) -> DataFrame:
+        """Each column's position from 1; 0 if the file lacks it, and null if its table does."""
+        table, lowered = F.col("table"), F.transform(header, lambda name: F.lower(name))
         positions = [
-            F.when(table.isin([word for word in words if name in schemas[word]]), F.array_position(lowered, name))
+            F.when(table.isin([word for word in words if name in schemas[word]]), F.array_position(header, name))
             for name in columns
         ]
-        return F.struct(*named({"table": table, "width": F.size(names), "at": F.array(*positions).cast("array<int>")}))
+        layout = {"table": table, "width": F.size(header), "at": F.array(*positions).cast("array<int>")}
+        return (
+            files.where(is_csv_of(words))
+            .withColumns({"table": table_word(F.col("file_name")), "header": lowered})
+            .withColumn("header", F.struct(*named(layout)))
+        )
 
     position = {name: header.at[number] for number, name in enumerate(columns)}
     unreadable = F.array_min(header.at) == 0
     lines = (
-        split_lines(pieces.where(is_csv_of(words)), layout)
+        split_lines(pieces, find_columns)
         .where(F.col("is_header") == unreadable)
         .withColumn("fields", text.split_fields(F.col("line")))
         .withColumns({name: F.get("fields", position[name] - 1) for name in columns})
-        .withColumns({name: text.unquote(F.col(name)) for name in columns})
         .withColumns({name: _PARSERS[kind](F.col(name)) for name, kind in columns.items()})
     )
     reason = F.when(unreadable, "file lacks a column").when(F.size("fields") != header.width, "wrong number of fields")
@@ -145,13 +135,12 @@ class Load:
     def run(cls, spark: SparkSession, folder: str, words: Sequence[str], path: str) -> "Load":
         """Parse these tables' files in one pass into `path`, with a subfolder per table and one for the quarantine."""
         parsed = parse(read_text(spark.read, folder), words)
-        empty = list_files(spark, folder).where(is_csv_of(words) & (F.col("size_bytes") == 0)).drop("size_bytes")
+        empty = list_files(spark, folder).where(F.col("size_bytes") == 0).where(is_csv_of(words)).select(*DELIVERY)
         empty = empty.withColumns({"reason": F.lit("file is empty"), "destination": F.lit(QUARANTINE)})
         union_all([parsed, empty]).write.partitionBy("destination").parquet(path)
 
         load = cls(spark.read.schema(parsed.schema).parquet(path))
-        for file in load.quarantine().where(F.col("reason").startswith("file ")).take(_LOGGED_NAMES):
-            logger.warning("Skipped %r: %s. All skipped files and rejected lines are in %s", file.file_name, file.reason, path)
+        warn_of(load.quarantine().where(F.col("reason").startswith("file ")), f"Skipped and quarantined in {path}")
         return load
 
     def table(self, word: str) -> DataFrame:

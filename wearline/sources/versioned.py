@@ -9,7 +9,9 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,12 +44,14 @@ class Days:
 
     def cover(self, time: str) -> Column:
         """True at least for the times on these days, as a few ranges that Parquet checks against its statistics."""
-        days = sorted(self.dates)
+        days, covered = sorted(self.dates), F.lit(False)
+        if not days:
+            return covered
         gaps = [i for i in range(1, len(days)) if (days[i] - days[i - 1]).days > 1]
-        widest = sorted(sorted(gaps, key=lambda i: days[i - 1] - days[i])[: _MOST_STRETCHES - 1])
-        covered = F.lit(False)
-        for first, beyond in zip([0, *widest], [*widest, len(days)], strict=True) if days else ():
-            covered |= F.col(time).between(times.moment(days[first]), times.moment(f"{days[beyond - 1]} 23:59:59.999999"))
+        widest = sorted(nlargest(_MOST_STRETCHES - 1, gaps, key=lambda i: days[i] - days[i - 1]))
+        for first, beyond in pairwise([0, *widest, len(days)]):
+            last_moment = datetime.combine(days[beyond - 1], datetime.max.time())
+            covered |= F.col(time).between(times.moment(days[first]), times.moment(last_moment))
         return covered
 
 
@@ -80,11 +84,13 @@ class VersionedTable:
         """Commit, once each, the rows whose key no earlier version holds. `days` are those of the rows, if known."""
         seen = self.read(before=version, days=days or Days.of(rows, self.time)).alias("seen")
         same_key = [F.col(f"offered.{key}").eqNullSafe(F.col(f"seen.{key}")) for key in self.keys]
-        return self.commit(rows.dropDuplicates(list(self.keys)).alias("offered").join(seen, same_key, "left_anti"), version)
+        offered = rows.dropDuplicates(list(self.keys)).alias("offered")
+        return self.commit(offered.join(seen, same_key, "left_anti"), version)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version added or replaced."""
-        return self._load([path for number, path in self._folders("changes").items() if number == version])[[*self.columns]]
+        path = self._folders("changes").get(version)
+        return self._load([path] if path else []).select(*self.columns)
 
     def read(self, before: float = float("inf"), days: Days | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table as it stood before a version.

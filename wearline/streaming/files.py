@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wearline.schema import READING_COLUMNS
 from wearline.sources.delimited import QUARANTINE, is_csv_of, parse, read_text
-from wearline.sources.inbox import DELIVERY
+from wearline.sources.inbox import FILE, with_delivery
 from wearline.storage import materialize
 from wearline.streaming.job import StreamJob
 
@@ -15,24 +15,31 @@ _WORDS = ["telemetry"]
 class FileIngest(StreamJob[str]):
     """Read each telemetry file name in an input folder exactly once, across runs and restarts.
 
-    Only a name's first delivery with content counts; the table `ledger` records it, and a changed file under an old name
-    is ignored. Lines are typed as in `csv_scan`, and rejected ones are kept in the table `quarantine`.
+    Only a name's first delivery with content counts; the table `ledger` records it, and a changed file under an old
+    name is ignored. Lines are typed as in `csv_scan`, and rejected ones are kept in the table `quarantine`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         name = {"file_name": "string"}
-        self.ledger = self._table("ledger", {**name, "file_id": "bigint", "arrived_at": "timestamp_ntz"}, [], time=None)
+        delivery = {**name, "file_id": "bigint", "arrived_at": "timestamp_ntz", "stored_as": "string"}
+        self.ledger = self._table("ledger", delivery, ["file_name"], time=None)
         self.quarantine = self._table("quarantine", {**name, "reason": "string", "line": "string"}, [], time=None)
         self.readings = self._table("readings", name | READING_COLUMNS, [])
 
     def prepare(self, source: str) -> DataFrame:
-        return read_text(self.spark.readStream, source).where(is_csv_of(_WORDS))
+        return read_text(self.spark.readStream.option("pathGlobFilter", "*.csv"), source)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        earliest = batch.groupBy("file_name").agg(F.min(F.struct("arrived_at", "file_id")).alias("first"))
-        unseen = earliest.join(self.ledger.read(before=version), "file_name", "left_anti").select("file_name", "first.*")
-        lines = materialize(parse(batch.join(self.ledger.commit(unseen, version), DELIVERY, "left_semi"), _WORDS))
+        unseen = (
+            with_delivery(batch.select(*FILE).distinct())
+            .where(is_csv_of(_WORDS))
+            .groupBy("file_name")
+            .agg(F.min(F.struct("arrived_at", "file_id", "stored_as")).alias("first"))
+            .join(self.ledger.read(before=version), "file_name", "left_anti")
+        )
+        accepted = self.ledger.commit(unseen.select("file_name", "first.*"), version)
+        lines = materialize(parse(batch.join(accepted, "stored_as", "left_semi"), _WORDS))
         rejected = F.col("destination") == QUARANTINE
         self.quarantine.commit(lines.where(rejected), version)
         self.readings.commit(lines.where(~rejected), version)

@@ -33,8 +33,9 @@ class LabelRefresh(StreamJob[Fleet]):
         super().__init__(spark, folder)
         self.register = history
         self.failures = self._table("failures", {**KEY_COLUMNS, FAILURES.category: "string"}, KEY, time=None)
-        self.summaries = self._table("summaries", {**_SUMMARY, "own_start": "double"}, [MACHINE], time=None, upserts=True)
-        self.labels = self._table("labels", {**KEY_COLUMNS, RUL.hours: "double", RUL.imputed: "int"}, KEY, time=None, upserts=True)
+        by_machine = {"time": None, "upserts": True}
+        self.summaries = self._table("summaries", {**_SUMMARY, "own_start": "double"}, [MACHINE], **by_machine)
+        self.labels = self._table("labels", {**KEY_COLUMNS, RUL.hours: "double", RUL.imputed: "int"}, KEY, **by_machine)
 
     def prepare(self, source: Fleet) -> DataFrame:
         failures = source.log(FAILURES).dropna(subset=TIME).withColumn("failed", F.lit(True))
@@ -58,15 +59,17 @@ class LabelRefresh(StreamJob[Fleet]):
         rows = materialize(series_of(affected.select(MACHINE)))
         segments = Segments.plan(rows)
         labels = fill(look_ahead(segments.assign(rows), segments, [RUL]), segments, affected, [RUL])
-        self.labels.commit(labels.where(_differs(RUL.hours, "held_rul") | _differs(RUL.imputed, "held_imputed")), version)
+        changed = _differs(RUL.hours, "held_rul") | _differs(RUL.imputed, "held_imputed")
+        self.labels.commit(labels.where(changed), version)
 
     def _changed_summaries(self, fresh: DataFrame, version: int) -> DataFrame:
         """The fresh summaries, and those of the other machines whose cohort mean has moved."""
         others = self.summaries.read(before=version).join(fresh, MACHINE, "left_anti")
-        others = others.withColumns({"held_start": F.col(RUL.start), RUL.start: F.col("own_start"), "named": F.lit(False)})
-        everyone = materialize(union_all([others, fresh.withColumns({"own_start": F.col(RUL.start), "named": F.lit(True)})]))
+        others = others.withColumns({"held_start": F.col(RUL.start), RUL.start: F.col("own_start")})
+        fresh = fresh.withColumns({"own_start": F.col(RUL.start), "is_fresh": F.lit(True)})
+        everyone = materialize(union_all([others, fresh]))
         current = borrow_from_cohorts(everyone, self.register.machines, self.register.cohort_rules)
-        return current.where(F.col("named") | _differs(RUL.start, "held_start"))
+        return current.where(F.col("is_fresh") | _differs(RUL.start, "held_start"))
 
     def result(self) -> DataFrame:
         """The current labels, with each row's label in the first version as `first_rul`."""

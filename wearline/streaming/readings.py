@@ -100,7 +100,8 @@ class ZscoreAlerts(StreamJob[Fleet]):
         return tidy_telemetry(source.telemetry).select(*KEY, *named(scores)).where(beyond(self.limit))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.alerts.append_new(batch.dropDuplicates(KEY).join(self.maintenance.distinct(), KEY, "left_anti"), version, Days.of(batch))
+        unexplained = batch.dropDuplicates(KEY).join(self.maintenance.distinct(), KEY, "left_anti")
+        self.alerts.append_new(unexplained, version, Days.of(batch))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
