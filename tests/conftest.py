@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_fleet
-from tests.support import sample_folder, settings, write_fleet
+from tests.support import sample_folder, write_fleet
 from wearline.operators.segments import SEGMENT_ROWS_SETTING
-from wearline.session import build_session
+from wearline.session import build_session, settings
 
 
 @pytest.fixture(scope="session")

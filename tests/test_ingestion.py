@@ -8,9 +8,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, hour, reading, rows_of, settings, write_fleet
+from tests.support import assert_same_rows, hour, reading, rows_of, write_fleet
 from wearline.operators.cleaning import with_inferred_types, with_standard_names
 from wearline.plans import ingestion
+from wearline.session import settings
 from wearline.sources.delimited import parse, read_text
 from wearline.sources.inbox import stamped_name
 from wearline.streaming.files import FileIngest

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 from wearline.functions import moments
 from wearline.operators.frames import count_copies, restore_copies
 from wearline.operators.running import Moments, Nearest, Sum, number_rows, running
 from wearline.operators.segments import BORROWED, SEGMENT_ROWS_SETTING, Segments
 from wearline.plans.features import asof_features, exact_features
+from wearline.session import settings
 from wearline.sources.fleet import Fleet
 
 ROWS = 240_000

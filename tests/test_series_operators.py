@@ -10,7 +10,7 @@ from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column_of, hour, reading, rows_of, settings, write_fleet
+from tests.support import assert_same_rows, column_of, hour, reading, rows_of, write_fleet
 from wearline.operators.asof import Lookup, asof_join
 from wearline.operators.events import tiled_join
 from wearline.operators.frames import small_frame
@@ -19,6 +19,7 @@ from wearline.operators.segments import Segments
 from wearline.operators.windows import map_windows, sliding_windows
 from wearline.plans.features import rul_feature_table
 from wearline.plans.labelling import label_audit, rul_labels
+from wearline.session import settings
 from wearline.sources.fleet import MissingTableError
 
 

@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
-from tests.support import hour, rows_of, settings
+from tests.support import hour, rows_of
 from wearline.operators.frames import small_frame
 from wearline.schema import KEY, KEY_COLUMNS, ddl
+from wearline.session import settings
 from wearline.sources.database import URL_SETTING, Database
 from wearline.sources.versioned import Days, VersionedTable
 from wearline.storage import materialize, scratch_folder, scratch_scope, store

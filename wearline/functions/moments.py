@@ -33,9 +33,14 @@ def over(value: ColumnOrName, frame: WindowSpec) -> Column:
 
 def merge(a: Column, b: Column) -> Column:
     """Moments of two disjoint sets together. Either may be empty or null."""
-    n = a.n + b.n
-    shift = b.mean - a.mean
-    both = pack(n, a.mean + shift * b.n / n, a.squares + b.squares + shift * shift * a.n * b.n / n)
+    # Inlined, a few merges make Spark's generated method too long for the JVM to compile. A lambda keeps them out.
+    return F.aggregate(F.array(b), a, _merged)
+
+
+def _merged(a: Column, b: Column) -> Column:
+    n, shift = a.n + b.n, b.mean - a.mean
+    pull = shift * b.n / n
+    both = pack(n, a.mean + pull, a.squares + b.squares + a.n * shift * pull)
     return F.when(a.mean.isNull(), b).when(b.mean.isNull(), a).otherwise(both)
 
 

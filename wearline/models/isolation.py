@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from wearline.functions.numbers import SEED, all_present, uniform_draw
 from wearline.operators.windows import as_matrix
 from wearline.schema import KEY
-from wearline.session import shuffle_partitions
 
 # A tree is offered this many standard deviations more rows than it needs, so that it never runs short.
 _SPARE_DEVIATIONS = 10
@@ -58,7 +57,7 @@ class IsolationForest:
             .withColumn("offer", F.explode(F.sequence(F.lit(1), offers)))
             .withColumn("tree", (F.floor(uniform_draw(KEY, seed + 1) * trees) + F.col("offer")) % trees)
             .select("tree", uniform_draw([*KEY, "tree"], seed).alias("draw"), *features)
-            .repartition(min(trees, shuffle_partitions(rows.sparkSession)), "tree")
+            .repartition(min(trees, rows.sparkSession.sparkContext.defaultParallelism), "tree")
         )
 
         def grow(key: tuple, offer: pa.Table) -> pa.Table:

@@ -1,5 +1,6 @@
 """Lining readings up with the event logs and the machine register."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,7 +11,7 @@ from wearline.functions import text, times
 from wearline.functions.numbers import flag
 from wearline.operators.asof import Lookup, asof_join
 from wearline.operators.events import attach_flags, collapse, stack_logs
-from wearline.operators.frames import count_copies, restore_copies
+from wearline.operators.frames import COPIES, count_copies, restore_copies
 from wearline.schema import ERRORS, FAILURES, KEY, LOGS, MACHINE, MAINTENANCE, SENSORS, TIME, Log
 from wearline.sources.fleet import Fleet, tidy_telemetry
 from wearline.storage import materialize
@@ -55,11 +56,21 @@ def attach_events_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is collapsed, so two failures and three replacements at one time make six rows.
     """
     fleet = Fleet.open(spark, data_dir)
-    rows = tidy_telemetry(fleet.telemetry).join(fleet.machines, MACHINE, "left")
-    for log in LOGS:
-        rows = rows.join(fleet.log(log).withColumn(log.flag, F.lit(1)), KEY, "left")
+    counted = [count_copies(fleet.log(log).dropna(subset=TIME)).withColumnRenamed(COPIES, log.flag) for log in LOGS]
     flags = [log.flag for log in LOGS]
-    return rows.select(*KEY, *SENSORS, "model", "age", *(log.category for log in LOGS), *flags).fillna(0, flags)
+    # Combining the logs among themselves first leaves the readings one join by time, which Spark can split if skewed.
+    combinations = (
+        reduce(lambda a, b: a.join(b, KEY, "full"), counted)
+        .withColumn(COPIES, math.prod(F.coalesce(name, F.lit(1)) for name in flags))
+        .withColumns({name: flag(F.col(name).isNotNull()) for name in flags})
+    )
+    return (
+        tidy_telemetry(fleet.telemetry)
+        .join(fleet.machines, MACHINE, "left")
+        .join(materialize(restore_copies(combinations)), KEY, "left")
+        .select(*KEY, *SENSORS, "model", "age", *(log.category for log in LOGS), *flags)
+        .fillna(0, flags)
+    )
 
 
 def readings_at_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +131,7 @@ def cohort_rows(
     fleet = Fleet.open(spark, data_dir)
     tests = [(F.col("model") == model) & F.col("age").between(low, high) for model, low, high in cohorts]
     members = fleet.machines.where(reduce(lambda a, b: a | b, tests, F.lit(False)))
-    return tidy_telemetry(fleet.telemetry).join(members, MACHINE, "left_semi").dropDuplicates(KEY)
+    return fleet.readings.join(members, MACHINE, "left_semi")
 
 
 def forecast_input_table(spark: SparkSession, data_dir: str) -> DataFrame:

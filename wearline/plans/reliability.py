@@ -72,9 +72,11 @@ def component_life(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet.open(spark, data_dir)
     per_model = materialize(
         _component_ages(fleet)
+        .groupBy(MACHINE, "comp")
+        .agg(F.count("*").alias("replacements"), F.sum("days").alias("days"))
         .join(fleet.machines, MACHINE, "left")
         .groupBy("model", "comp")
-        .agg(F.count("*").alias("replacements"), F.sum("days").alias("days"))
+        .agg(F.sum("replacements").alias("replacements"), F.sum("days").alias("days"))
     )
     whole_fleet = per_model.groupBy("comp").agg(
         F.sum("replacements").alias("fleet_replacements"),

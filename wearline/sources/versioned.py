@@ -9,7 +9,7 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from heapq import nlargest
 from itertools import pairwise
 
@@ -44,15 +44,16 @@ class Days:
 
     def cover(self, time: str) -> Column:
         """True at least for the times on these days, as a few ranges that Parquet checks against its statistics."""
-        days, covered = sorted(self.dates), F.lit(False)
+        days = sorted(self.dates)
         if not days:
-            return covered
+            return F.lit(False)
         gaps = [i for i in range(1, len(days)) if (days[i] - days[i - 1]).days > 1]
         widest = sorted(nlargest(_MOST_STRETCHES - 1, gaps, key=lambda i: days[i] - days[i - 1]))
-        for first, beyond in pairwise([0, *widest, len(days)]):
-            last_moment = datetime.combine(days[beyond - 1], datetime.max.time())
-            covered |= F.col(time).between(times.moment(days[first]), times.moment(last_moment))
-        return covered
+        stretches = (
+            f"{time} >= TIMESTAMP_NTZ '{days[first]}' AND {time} < TIMESTAMP_NTZ '{days[beyond - 1]}' + INTERVAL 1 DAY"
+            for first, beyond in pairwise([0, *widest, len(days)])
+        )
+        return F.expr(" OR ".join(stretches))
 
 
 @dataclass(frozen=True, eq=False)
@@ -92,12 +93,8 @@ class VersionedTable:
         path = self._folders("changes").get(version)
         return self._load([path] if path else []).select(*self.columns)
 
-    def read(self, before: float = float("inf"), days: Days | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table as it stood before a version.
-
-        With `days`, rows of other days may be left out. `among` holds some of the key columns, and only the rows that
-        match one of its rows are read. Both apply before versions are merged.
-        """
+    def read(self, before: float = float("inf"), days: Days | None = None) -> DataFrame:
+        """The table as it stood before a version. With `days`, rows of other days may be left out."""
         snapshots = {number: path for number, path in self._folders("snapshot").items() if number < before}
         base = max(snapshots, default=-1)
         later = [path for number, path in self._folders("changes").items() if base < number < before]
@@ -105,8 +102,6 @@ class VersionedTable:
         rows = self._load(paths)
         if days is not None:
             rows = rows.where(F.col("month").isin(days.months()) & days.cover(self.time))
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
         if self.upserts and len(paths) > 1:
             newest = {name: F.max_by(name, "version") for name in self.columns if name not in self.keys}
             rows = rows.groupBy(*self.keys).agg(*named(newest))

@@ -13,6 +13,7 @@ from wearline.plans.alignment import FAULT_LOGS
 from wearline.schema import KEY, KEY_COLUMNS, LOGS, MACHINE, READING_COLUMNS, TIME
 from wearline.sources.fleet import Fleet, tidy_telemetry
 from wearline.sources.versioned import Days
+from wearline.storage import materialize
 from wearline.streaming.job import StreamJob
 
 _KIND = {"log_name": "string", "category": "string"}
@@ -92,13 +93,16 @@ class RecentEventFlags(StreamJob[Fleet]):
         known = self.events.read(before=version + 1, days=days.widened(back=reach, ahead=reach))
         stored = self.flags.read(before=version, days=days.widened(ahead=reach))
 
-        candidates = union_all([readings, stored.join(events.select(MACHINE).distinct(), MACHINE, "left_semi")])
-        held = stored.select(*KEY, F.array(*_FLAGS).alias("held"))
-        rows = candidates.select(*KEY).distinct().join(held, KEY, "left")
+        concerned = materialize(batch.select(MACHINE).distinct())
+        rows = materialize(
+            union_all([readings, stored.join(concerned, MACHINE, "left_semi")])
+            .groupBy(*KEY)
+            .agg(F.array(*map(F.max, _FLAGS)).alias("held"))
+        )
         lookups = {log.flag: Lookup(known.where(from_log(log)), within=log.recent) for log in LOGS}
-        flagged = asof_join(rows, Segments.plan(batch, stored, known), lookups)
+        flagged = asof_join(rows, Segments.plan(rows, known), lookups)
         flagged = flagged.withColumns({name: flag(F.col(name).isNotNull()) for name in _FLAGS})
-        self.flags.commit(flagged.where(~F.array(*_FLAGS).eqNullSafe(F.col("held"))), version)
+        self.flags.commit(flagged.where(F.array(*_FLAGS) != F.col("held")), version)
 
     def result(self) -> DataFrame:
         return self.flags.read()

@@ -11,9 +11,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wearline.session import settings
 from wearline.sources.versioned import VersionedTable
 from wearline.storage import materialize, scratch_scope
 
+# What little state Spark keeps for these jobs is counters, and every partition of it costs a file per batch.
+_STATE_PARTITIONS = 4
+
 
 class StreamJob[Source](ABC):
     """A job whose checkpoint and tables live in one `folder`. Building it again on that folder resumes it."""
@@ -39,7 +43,9 @@ class StreamJob[Source](ABC):
         """Start the job with a trigger such as `processingTime="1 minute"`, or without one batch after batch."""
         writer = self.prepare(source).writeStream.outputMode("update").foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query keeps the settings it starts with. They govern only its state store; `apply` runs in the job's session.
+        with settings(self.spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, source: Source) -> DataFrame:
         """Process whatever has arrived since the last run, stop, and return the result."""

@@ -13,6 +13,7 @@ from wearline.storage import materialize
 from wearline.streaming.job import StreamJob
 
 _SUMMARY = {MACHINE: "bigint", "readings": "bigint", RUL.start: "double", RUL.unknown: "bigint"}
+_HELD = ("held_rul", "held_imputed")
 # Sums taken in another order differ in their last digits, which is no reason to rewrite a label.
 _SAME_HOURS = 1e-10
 
@@ -45,26 +46,28 @@ class LabelRefresh(StreamJob[Fleet]):
         self.failures.commit(batch.where("failed").distinct(), version)
         failures = {FAILURES: self.failures.read(before=version + 1)}
         offered = batch.where("NOT failed").select(*KEY)
-
-        def series_of(machines: DataFrame) -> DataFrame:
-            """The old and new readings of these machines, with the labels that the old ones hold."""
-            held = self.labels.read(before=version, among=machines).toDF(*KEY, "held_rul", "held_imputed")
-            rows = union_all([held, offered]).groupBy(*KEY).agg(*(F.max(name).alias(name) for name in held.columns[2:]))
-            return attach_flags(rows, failures)
-
-        named = materialize(series_of(batch.select(MACHINE).distinct()))
-        fresh = summarise(look_ahead(named, Segments.plan(named), [RUL]), [RUL])
-        affected = self.summaries.commit(self._changed_summaries(fresh, version), version).select(*_SUMMARY)
-
-        rows = materialize(series_of(affected.select(MACHINE)))
+        stored = self.labels.read(before=version).toDF(*KEY, *_HELD)
+
+        # The machines that the batch names: all their readings, with the labels that the old ones hold.
+        named = materialize(batch.select(MACHINE).distinct())
+        old_and_new = union_all([stored.join(named, MACHINE, "left_semi"), offered])
+        merged = old_and_new.groupBy(*KEY).agg(*(F.max(name).alias(name) for name in _HELD))
+        rows = materialize(attach_flags(merged, failures))
+        fresh = summarise(look_ahead(rows, Segments.plan(rows), [RUL]), [RUL])
+        affected = self.summaries.commit(self._changed_summaries(fresh, named, version), version).select(*_SUMMARY)
+
+        # Any other machine that is affected borrows from a cohort, so none of its readings is a failure.
+        borrowers = materialize(affected.select(MACHINE).join(named, MACHINE, "left_anti"))
+        if not borrowers.isEmpty():
+            rows = union_all([rows, materialize(stored.join(borrowers, MACHINE, "left_semi"))])
         segments = Segments.plan(rows)
         labels = fill(look_ahead(segments.assign(rows), segments, [RUL]), segments, affected, [RUL])
         changed = _differs(RUL.hours, "held_rul") | _differs(RUL.imputed, "held_imputed")
         self.labels.commit(labels.where(changed), version)
 
-    def _changed_summaries(self, fresh: DataFrame, version: int) -> DataFrame:
+    def _changed_summaries(self, fresh: DataFrame, named: DataFrame, version: int) -> DataFrame:
         """The fresh summaries, and those of the other machines whose cohort mean has moved."""
-        others = self.summaries.read(before=version).join(fresh, MACHINE, "left_anti")
+        others = self.summaries.read(before=version).join(named, MACHINE, "left_anti")
         others = others.withColumns({"held_start": F.col(RUL.start), RUL.start: F.col("own_start")})
         fresh = fresh.withColumns({"own_start": F.col(RUL.start), "is_fresh": F.lit(True)})
         everyone = materialize(union_all([others, fresh]))
