@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_fleet
-from tests.support import sample_folder, write_fleet
-from wearline.operators.segments import SEGMENT_ROWS_SETTING
+from tests.support import TINY_SEGMENTS, sample_folder, write_fleet
 from wearline.session import build_session, settings
 
 
@@ -30,8 +29,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def tiny_segments(spark: SparkSession) -> Iterator[None]:
-    """Cut every series of more than a dozen rows into pieces of three, so that most windows cross several cuts."""
-    with settings(spark, {SEGMENT_ROWS_SETTING: 3, "spark.sql.shuffle.partitions": 3}):
+    with settings(spark, TINY_SEGMENTS):
         yield
 
 

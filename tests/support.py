@@ -1,7 +1,9 @@
 """Helpers for the tests: small fleets, DuckDB over the same folder, and comparing results."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,8 +14,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from wearline.operators.segments import SEGMENT_ROWS_SETTING
 from wearline.schema import TABLES
 
+# These cut every series of more than a dozen rows into pieces of three, so that most windows cross several cuts.
+TINY_SEGMENTS = {SEGMENT_ROWS_SETTING: 3, "spark.sql.shuffle.partitions": 3}
 START = datetime(2015, 1, 1)
 _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
@@ -77,6 +82,20 @@ def column_of(frame: DataFrame, name: str, order: Sequence[str] = ("machineid",
     return [row[name] for row in frame.orderBy(*order).collect()]
 
 
+@contextmanager
+def run_ahead[Case, Result](
+    work: Callable[[Case], Result], cases: Iterable[Case]
+) -> Iterator[Callable[[Case], Result]]:
+    """Work on cases in the background, and yield a function that waits for one case's result or raises its error.
+
+    On small tables a job mostly waits for Spark's planner, so running a few at once saves most of the time.
+    """
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = {case: pool.submit(work, case) for case in cases}
+        yield lambda case: work(case) if futures[case].cancel() else futures[case].result()
+        pool.shutdown(cancel_futures=True)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal names, types and rows, in any order. Doubles may differ by rounding."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))

@@ -4,11 +4,12 @@ import json
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow.csv as csv
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import run_sql
+from tests.support import run_ahead, run_sql
 from wearline.models.additive import AdditiveModel
 from wearline.models.recurrent import RecurrentNetwork
 from wearline.models.store import load_model, load_scaler
@@ -19,6 +20,29 @@ from wearline.plans.datasets_sql import FORECAST_SEQUENCES, PAST_ONLY_TRAINING_S
 from wearline.plans.features_sql import ASOF_FEATURE_TABLE
 from wearline.schema import FILE_WORDS, KEY, SENSORS
 
+JOBS_WITH_OUTPUT = (
+    rul_models.validated_training,
+    rul_models.calendar_year_rul_model,
+    rul_models.asof_rul_model,
+    rul_models.recurrent_network_training,
+    next_reading_models.telemetry_forecast,
+    forests.forest_rul_regression,
+    forests.forest_failure_classifier,
+    anomalies.isolation_anomalies,
+)
+
+
+@pytest.fixture(scope="module")
+def trained(spark, sample, tmp_path_factory):
+    """The rows and the output folder of a job on the sample fleet."""
+    root = tmp_path_factory.mktemp("outputs")
+
+    def train(job) -> tuple[pd.DataFrame, Path]:
+        return job(spark, sample, str(root / job.__name__)).toPandas(), root / job.__name__
+
+    with run_ahead(train, JOBS_WITH_OUTPUT) as wait:
+        yield wait
+
 
 def _report(folder: Path) -> dict:
     return json.loads((folder / "report.json").read_text())
@@ -58,13 +82,13 @@ def test_from_exports_to_an_evaluated_model(spark, sample, tmp_path):
     assert _huber_loss(reloaded, RUL_TRAINING_SET, "test", sample) == pytest.approx(lines["test"].huber_loss)
 
 
-def test_validated_training_stops_early_and_saves_the_kept_model(spark, sample, tmp_path):
-    history = rul_models.validated_training(spark, sample, str(tmp_path)).toPandas()
+def test_validated_training_stops_early_and_saves_the_kept_model(spark, sample, trained):
+    history, output = trained(rul_models.validated_training)
     (kept,) = history.index[history.kept == 1]
     assert history.round_no.tolist() == list(range(min(kept + 5, 50) + 1))
     assert kept == history.validation_loss.idxmin() > 0
     assert history.train_loss[kept] < history.train_loss[0]
-    path = str(*tmp_path.glob("model_*"))
+    path = str(*output.glob("model_*"))
     model = load_model(spark, path, AdditiveModel)
     loss = _huber_loss(model, PAST_ONLY_TRAINING_SET, "validation", sample)
     assert loss == pytest.approx(history.validation_loss[kept])
@@ -75,47 +99,47 @@ def test_validated_training_stops_early_and_saves_the_kept_model(spark, sample,
     assert _mean_huber(np.log1p(scored.predicted_rul) - np.log1p(scored.actual_rul)) == pytest.approx(loss)
 
 
-def test_the_calendar_year_model_predicts_november_and_december(spark, sample, tmp_path):
-    rows = rul_models.calendar_year_rul_model(spark, sample, str(tmp_path)).toPandas()
+def test_the_calendar_year_model_predicts_november_and_december(trained):
+    rows, output = trained(rul_models.calendar_year_rul_model)
     assert set(rows.datetime.dt.strftime("%Y-%m")) == {"2015-11", "2015-12"}
     assert (rows.is_latest == (rows.datetime == rows.groupby("machineid").datetime.transform("max"))).all()
     error = abs(np.log1p(rows.predicted_rul) - np.log1p(rows.actual_rul)).mean()
-    assert error == pytest.approx(_evaluation(tmp_path, "test")["mae"])
-    assert error < 0.8 * _evaluation(tmp_path, "test")["baseline_mae"]
+    assert error == pytest.approx(_evaluation(output, "test")["mae"])
+    assert error < 0.8 * _evaluation(output, "test")["baseline_mae"]
 
 
-def test_the_asof_model_scores_every_complete_test_window(spark, sample, tmp_path):
-    rows = rul_models.asof_rul_model(spark, sample, str(tmp_path)).toPandas()
+def test_the_asof_model_scores_every_complete_test_window(spark, sample, trained):
+    rows, output = trained(rul_models.asof_rul_model)
     period = f"FROM ({ASOF_FEATURE_TABLE}) WHERE datetime >= '2015-11-01' AND datetime < '2016-01-01'"
     complete = windows(period, [*SENSORS, "age"], 36, series="machineid")
     expected = run_sql(f"SELECT machineid, datetime, rul FROM {complete} WHERE rul IS NOT NULL", sample).to_pandas()
     both = rows.merge(expected, how="outer", on=KEY)
     assert both.actual_rul.to_numpy() == pytest.approx(both.rul.to_numpy())
-    assert _evaluation(tmp_path, "test")["mae"] < 0.9 * _evaluation(tmp_path, "test")["baseline_mae"]
-    stored = pq.read_table(tmp_path / "windows/split=test")
-    assert np.shape(stored["features"][0].as_py()) == (36, len(_report(tmp_path)["selected_features"]))
+    assert _evaluation(output, "test")["mae"] < 0.9 * _evaluation(output, "test")["baseline_mae"]
+    stored = pq.read_table(output / "windows/split=test")
+    assert np.shape(stored["features"][0].as_py()) == (36, len(_report(output)["selected_features"]))
 
-    again = rul_models.saved_model_score(spark, sample, _report(tmp_path)["model"]).toPandas()
+    again = rul_models.saved_model_score(spark, sample, _report(output)["model"]).toPandas()
     assert rows[KEY].merge(again, how="left").predicted_rul.to_numpy() == pytest.approx(rows.predicted_rul.to_numpy())
 
 
-def test_the_recurrent_network_learns_and_can_be_scored_from_its_saved_weights(spark, sample, tmp_path):
-    history = rul_models.recurrent_network_training(spark, sample, str(tmp_path)).toPandas()
+def test_the_recurrent_network_learns_and_can_be_scored_from_its_saved_weights(spark, sample, trained):
+    history, output = trained(rul_models.recurrent_network_training)
     assert history.validation_loss[history.kept == 1].item() < 0.7 * history.validation_loss[0]
-    tested = _evaluation(tmp_path, "test")
+    tested = _evaluation(output, "test")
     assert tested["mae"] < 0.85 * tested["baseline_mae"]
-    network = load_model(spark, _report(tmp_path)["model"], RecurrentNetwork)
+    network = load_model(spark, _report(output)["model"], RecurrentNetwork)
     assert _huber_loss(network, RUL_TRAINING_SET, "test", sample) == pytest.approx(tested["huber_loss"], rel=1e-4)
 
 
-def test_the_forecast_beats_repeating_the_last_reading(spark, sample, tmp_path):
-    rows = next_reading_models.telemetry_forecast(spark, sample, str(tmp_path)).toPandas()
+def test_the_forecast_beats_repeating_the_last_reading(sample, trained):
+    rows, output = trained(next_reading_models.telemetry_forecast)
     statement = f"SELECT machineid, datetime, features[4] AS newest FROM ({FORECAST_SEQUENCES}) WHERE split = 'test'"
     rows = rows.merge(run_sql(statement, sample).to_pandas(), how="outer", on=KEY)
     assert not rows.isna().any(axis=None)
     for sensor, repeated in zip(SENSORS, np.stack(rows.newest).T, strict=True):
         assert ((rows[f"predicted_{sensor}"] - rows[sensor]) ** 2).mean() < ((repeated - rows[sensor]) ** 2).mean()
-    report = _report(tmp_path)
+    report = _report(output)
     assert report["chosen"] == min(report["candidates"], key=lambda line: line["validation_loss"])["candidate"]
 
 
@@ -125,22 +149,23 @@ def test_every_failure_model_ranks_failing_windows_high(spark, sample):
     assert (rows.test_auc > 0.75).all() and np.isfinite(rows.test_loss).all()
 
 
-def test_the_rul_forest_beats_the_mean(spark, sample, tmp_path):
-    rows = forests.forest_rul_regression(spark, sample, str(tmp_path)).toPandas()
+def test_the_rul_forest_beats_the_mean(trained):
+    rows, output = trained(forests.forest_rul_regression)
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert 0.19 < len(test) / len(rows) < 0.21
     assert rows.predicted_rul.between(train.rul.min(), train.rul.max()).all()
     error = abs(test.predicted_rul - test.rul).mean()
     assert error < abs(train.rul.mean() - test.rul).mean()
-    assert error == pytest.approx(_report(tmp_path)["test_mae_hours"])
-    assert len(_report(tmp_path)["importances"]) == 10
+    assert error == pytest.approx(_report(output)["test_mae_hours"])
+    assert len(_report(output)["importances"]) == 10
 
 
-def test_the_failure_forest_recalls_both_classes(spark, sample, tmp_path):
-    test = forests.forest_failure_classifier(spark, sample, str(tmp_path)).where("split = 'test'").toPandas()
+def test_the_failure_forest_recalls_both_classes(trained):
+    rows, output = trained(forests.forest_failure_classifier)
+    test = rows[rows.split == "test"]
     assert (test.predicted == test.failure_flag).groupby(test.failure_flag).mean().mean() > 0.7
     confusion = test.groupby(["failure_flag", "predicted"]).size().unstack(fill_value=0)
-    assert _report(tmp_path)["test_confusion_matrix"] == confusion.to_numpy().tolist()
+    assert _report(output)["test_confusion_matrix"] == confusion.to_numpy().tolist()
 
 
 def test_feature_selection_shares_out_all_importance(spark, awkward):
@@ -152,12 +177,12 @@ def test_feature_selection_shares_out_all_importance(spark, awkward):
     assert rows.importance[rows.feature == "model1"].item() == 0
 
 
-def test_isolation_flags_the_most_unusual_twentieth(spark, sample, tmp_path):
-    rows = anomalies.isolation_anomalies(spark, sample, str(tmp_path)).toPandas()
+def test_isolation_flags_the_most_unusual_twentieth(sample, trained):
+    rows, output = trained(anomalies.isolation_anomalies)
     rows = rows.merge(run_sql(f"FROM {READINGS}", sample).to_pandas().dropna(), how="outer", on=KEY)
     assert (rows.anomaly_flag == (rows.score > rows.score.quantile(0.95))).all()
     assert rows.score.corr(_distance_from_centre(rows[list(SENSORS)])) > 0.7
-    assert _report(tmp_path)["at_failure"] == (rows.anomaly_flag & rows.failure_flag).sum()
+    assert _report(output)["at_failure"] == (rows.anomaly_flag & rows.failure_flag).sum()
 
 
 def test_isolation_on_all_features_flags_a_minority(spark, sample):

@@ -7,13 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import TINY_SEGMENTS, assert_same_rows, rows_of, run_ahead, run_sql
+from wearline.cli import batch_jobs
 from wearline.models.stored import StoredNetwork
 from wearline.plans import scoring
 from wearline.schema import COMPONENTS, KEY, SENSORS
+from wearline.session import settings
 from wearline.sources.fleet import Fleet
 
-pytestmark = pytest.mark.usefixtures("tiny_segments")
+
+@pytest.fixture(scope="module")
+def result(spark, awkward):
+    """The rows of a scoring job on the awkward fleet, with every series cut."""
+    jobs = [job for job in batch_jobs().values() if job.__module__ == scoring.__name__]
+    with settings(spark, TINY_SEGMENTS), run_ahead(lambda job: job(spark, awkward).toArrow(), jobs) as wait:
+        yield wait
 
 
 def _assert_equal(actual, expected: pd.DataFrame) -> None:
@@ -33,24 +41,24 @@ def forecasts(awkward):
     return brute_force.scored(awkward, "forecast", scoring.PREDICTED_SENSORS).drop(columns=["failed", "actual_rul"])
 
 
-def test_rul_batch_score(spark, awkward, predictions):
-    _assert_equal(scoring.rul_batch_score(spark, awkward), predictions)
+def test_rul_batch_score(result, predictions):
+    _assert_equal(result(scoring.rul_batch_score), predictions)
 
 
-def test_latest_rul_prediction(spark, awkward, predictions):
+def test_latest_rul_prediction(result, predictions):
     latest = predictions.groupby("machineid").tail(1)
-    _assert_equal(scoring.latest_rul_prediction(spark, awkward), latest[[*KEY, "predicted_rul"]])
+    _assert_equal(result(scoring.latest_rul_prediction), latest[[*KEY, "predicted_rul"]])
 
 
-def test_prediction_comparison(spark, awkward, predictions):
+def test_prediction_comparison(result, predictions):
     known = predictions.dropna()
     known = known.assign(date=known.datetime.dt.date, mae=abs(known.predicted_rul - known.actual_rul))
     means = {name: (name, "mean") for name in ("actual_rul", "predicted_rul", "mae")}
     daily = known.groupby(["machineid", "date"], as_index=False).agg(n=("mae", "size"), **means)
-    _assert_equal(scoring.prediction_comparison(spark, awkward), daily)
+    _assert_equal(result(scoring.prediction_comparison), daily)
 
 
-def test_regression_metrics(spark, awkward, predictions):
+def test_regression_metrics(result, predictions):
     known = predictions.dropna()
     errors = {"log": known.predicted_log - np.log1p(known.actual_rul), "hours": known.predicted_rul - known.actual_rul}
     lines = [
@@ -58,10 +66,10 @@ def test_regression_metrics(spark, awkward, predictions):
         for unit, e in errors.items()
     ]
     expected = pd.DataFrame(lines, columns=["unit", "n", "mae", "mse", "huber_loss"])
-    _assert_equal(scoring.regression_metrics(spark, awkward), expected)
+    _assert_equal(result(scoring.regression_metrics), expected)
 
 
-def test_classification_metrics(spark, awkward):
+def test_classification_metrics(result, awkward):
     cases = brute_force.scored(awkward, "failure", ["logit"])
     probability = 1 / (1 + np.exp(-cases.logit))
     truth, alarm = cases.failed == 1, probability > 0.5
@@ -76,7 +84,8 @@ def test_classification_metrics(spark, awkward):
         "macro": [*counts.sum(axis=0), *ratios.mean(axis=0)],
         "weighted": [*counts.sum(axis=0), *np.average(ratios, axis=0, weights=support)],
     }
-    actual = {label: figures for label, *figures in scoring.classification_metrics(spark, awkward).collect()}
+    lines = result(scoring.classification_metrics).to_pandas().itertuples(index=False)
+    actual = {label: figures for label, *figures in lines}
     assert actual == {label: pytest.approx([*figures, *overall]) for label, figures in expected.items()}
 
 
@@ -84,11 +93,11 @@ def test_classification_metrics_without_cases(spark, empty):
     assert {row[1:] for row in rows_of(scoring.classification_metrics(spark, empty))} == {(0,) * 6 + (None, None)}
 
 
-def test_sensor_forecast_score(spark, awkward, forecasts):
-    _assert_equal(scoring.sensor_forecast_score(spark, awkward), forecasts)
+def test_sensor_forecast_score(result, forecasts):
+    _assert_equal(result(scoring.sensor_forecast_score), forecasts)
 
 
-def test_forecast_error_before_failure(spark, awkward, forecasts):
+def test_forecast_error_before_failure(result, awkward, forecasts):
     statement = f"""SELECT DISTINCT machineid, failure, datetime AS failed_at
                     FROM failure_log WHERE failure IN {COMPONENTS}"""
     pairs = forecasts.merge(run_sql(statement, awkward).to_pandas().dropna())
@@ -101,7 +110,7 @@ def test_forecast_error_before_failure(spark, awkward, forecasts):
         .groupby(["failure", "hours_before", "sensor"], as_index=False)
         .agg(n=("x", "size"), mean_actual=("x", "mean"), mean_predicted=("forecast", "mean"), mae=("error", "mean"))
     )
-    _assert_equal(scoring.forecast_error_before_failure(spark, awkward), expected)
+    _assert_equal(result(scoring.forecast_error_before_failure), expected)
 
 
 def test_a_misshapen_or_absent_network_is_refused(spark, awkward):

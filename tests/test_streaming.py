@@ -1,8 +1,7 @@
 """Each streaming job ends with what a batch over the whole input gives, despite disorder, restarts and a crash."""
 
-import random
-from collections.abc import Callable
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -12,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests import awkward_fleet, brute_force
-from tests.support import assert_same_rows, column_of, hour, reading, rows_of, run_sql, write_fleet, write_table
+from tests.support import assert_same_rows, column_of, hour, reading, run_ahead, run_sql, write_fleet, write_table
+from wearline.cli import STREAM_JOBS
 from wearline.plans.alignment_sql import READINGS_AT_EVENTS
 from wearline.plans.common_sql import READINGS, logged
 from wearline.plans.features_sql import RECENT_EVENT_FLAGS
@@ -22,6 +22,7 @@ from wearline.schema import KEY, LOGS, SENSORS
 from wearline.sources.fleet import Fleet
 from wearline.sources.versioned import VersionedTable
 from wearline.streaming.events import DailyEventCounts, ReadingsAtEvents, RecentEventFlags
+from wearline.streaming.files import FileIngest
 from wearline.streaming.job import StreamJob
 from wearline.streaming.labels import LabelRefresh
 from wearline.streaming.readings import CleanReadings, LatestRul, RollingStats, ZscoreAlerts
@@ -34,29 +35,36 @@ def _arrive(folder: Path, number: int, **tables: list[tuple]) -> None:
         write_table(folder / f"{name}.parquet/{number}.parquet", name, tables.get(name, []))
 
 
-@pytest.fixture
-def replay(spark, tmp_path, monkeypatch) -> Callable[..., DataFrame]:
-    """Stream the awkward fleet in two random halves. The second crashes just after its first commit and runs again."""
+@pytest.fixture(scope="module")
+def replayed(spark, awkward, tmp_path_factory):
+    """A job's result on the awkward fleet in two halves. The second crashes after its first commit and runs again."""
+    root, doomed, commit = tmp_path_factory.mktemp("streams"), set(), VersionedTable.commit
 
-    def run(kind: type[StreamJob], *arguments: object) -> DataFrame:
-        def catch_up() -> DataFrame:
-            return kind(spark, str(tmp_path / "job"), *arguments).catch_up(Fleet.stream(spark, str(tmp_path)))
-
-        def commit_and_crash(*arguments: object) -> None:
-            monkeypatch.undo()
-            VersionedTable.commit(*arguments)
+    def commit_or_crash(table: VersionedTable, rows: DataFrame, version: int) -> DataFrame:
+        committed, job_folder = commit(table, rows, version), Path(table.folder).parent
+        if job_folder in doomed:
+            doomed.remove(job_folder)
             raise RuntimeError("made-up crash")
+        return committed
 
-        tables = {name: random.Random(0).sample(rows, len(rows)) for name, rows in awkward_fleet.tables().items()}
-        _arrive(tmp_path, 0, **{name: rows[::2] for name, rows in tables.items()})
+    def replay(kind: type[StreamJob]) -> pa.Table:
+        folder, tables = root / kind.__name__, awkward_fleet.tables()
+        history = [Fleet.open(spark, awkward)] if kind in (LabelRefresh, LatestRul, ZscoreAlerts) else []
+
+        def catch_up() -> DataFrame:
+            return kind(spark, str(folder / "job"), *history).catch_up(Fleet.stream(spark, str(folder)))
+
+        _arrive(folder, 0, **{name: rows[::2] for name, rows in tables.items()})
         catch_up()
-        _arrive(tmp_path, 1, **{name: rows[1::2] for name, rows in tables.items()})
-        monkeypatch.setattr(VersionedTable, "commit", commit_and_crash)
+        _arrive(folder, 1, **{name: rows[1::2] for name, rows in tables.items()})
+        doomed.add(folder / "job")
         with pytest.raises(StreamingQueryException, match="made-up crash"):
             catch_up()
-        return catch_up()
+        return catch_up().toArrow()
 
-    return run
+    kinds = [kind for kind in STREAM_JOBS.values() if kind is not FileIngest]
+    with patch.object(VersionedTable, "commit", commit_or_crash), run_ahead(replay, kinds) as wait:
+        yield wait
 
 
 @pytest.mark.parametrize(
@@ -73,40 +81,45 @@ def replay(spark, tmp_path, monkeypatch) -> Callable[..., DataFrame]:
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_the_final_table_equals_the_batch_result(replay, awkward, kind, statement):
-    assert_same_rows(replay(kind), run_sql(statement, awkward))
+def test_the_final_table_equals_the_batch_result(replayed, awkward, kind, statement):
+    assert_same_rows(replayed(kind), run_sql(statement, awkward))
 
 
-def test_refreshed_labels_equal_labels_built_at_once(spark, replay, awkward):
-    assert_same_rows(replay(LabelRefresh, Fleet.open(spark, awkward)).drop("first_rul"), run_sql(RUL_LABELS, awkward))
+def test_refreshed_labels_equal_labels_built_at_once(replayed, awkward):
+    assert_same_rows(replayed(LabelRefresh).drop("first_rul"), run_sql(RUL_LABELS, awkward))
 
 
-def test_rolling_stats_count_every_reading_in_two_windows(replay, awkward):
+def test_rolling_stats_count_every_reading_in_two_windows(replayed, awkward):
     rows = brute_force.readings(awkward)
     twice = pd.concat(rows.assign(window_end=rows.datetime.dt.ceil("h") + pd.Timedelta(hours=n)) for n in (0, 1))
     figures = {f"{sensor}_{figure}": (sensor, figure) for sensor in SENSORS for figure in ("mean", "std")}
     expected = twice.groupby(["machineid", "window_end"], as_index=False).agg(readings=("datetime", "size"), **figures)
     expected = expected.fillna({f"{sensor}_std": 0 for sensor in SENSORS}).astype({"window_end": "datetime64[us]"})
-    assert_same_rows(replay(RollingStats), pa.Table.from_pandas(expected))
+    assert_same_rows(replayed(RollingStats), pa.Table.from_pandas(expected))
 
 
-def test_alerts_are_raised_once_and_not_during_maintenance(spark, replay, awkward, tmp_path):
+def test_alerts_are_raised_once_and_not_during_maintenance(replayed, awkward):
     rows = run_sql(f"SELECT *, {logged('maint_log')} AS serviced FROM {READINGS} r", awkward).to_pandas()
     normal = rows[rows.datetime < "2015-09-01"][list(SENSORS)]
     scores = ((rows[list(SENSORS)] - normal.mean()) / normal.std(ddof=0)).add_suffix("_z")
     expected = rows[KEY].join(scores)[(scores.abs() > 3).any(axis=1) & ~rows.serviced]
-    alerts = replay(ZscoreAlerts, Fleet.open(spark, awkward))
-    assert_same_rows(alerts, pa.Table.from_pandas(expected, preserve_index=False))
-    assert len(expected) and (tmp_path / "job/baseline.json").exists()
+    assert len(expected)
+    assert_same_rows(replayed(ZscoreAlerts), pa.Table.from_pandas(expected, preserve_index=False))
+
+
+def test_the_alert_baseline_is_saved_before_the_stream_starts_and_then_kept(spark, awkward, empty, tmp_path):
+    learnt = ZscoreAlerts(spark, str(tmp_path), Fleet.open(spark, awkward)).baseline
+    assert (tmp_path / "baseline.json").exists()
+    assert ZscoreAlerts(spark, str(tmp_path), Fleet.open(spark, empty)).baseline == learnt
 
 
-def test_live_rul_uses_the_latest_complete_readings(spark, replay, awkward):
+def test_live_rul_uses_the_latest_complete_readings(replayed, awkward):
     network, expected = brute_force.network(awkward, "rul"), []
     for machine, series in brute_force.readings(awkward).dropna(subset=list(SENSORS)).groupby("machineid"):
         if len(window := series.tail(24)) == 24:
             (predicted,) = np.expm1(brute_force.output(network, window[list(SENSORS)].to_numpy()))
             expected.append((machine, window.datetime.min(), window.datetime.max(), pytest.approx(predicted)))
-    assert rows_of(replay(LatestRul, Fleet.open(spark, awkward))) == expected
+    assert sorted(tuple(row.values()) for row in replayed(LatestRul).to_pylist()) == expected
 
 
 def test_a_new_failure_rewrites_only_its_machine_and_those_that_borrow_from_it(spark, tmp_path):

@@ -101,7 +101,7 @@ def asof_within(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its machine's latest failure and error within 12 hours and replacement within 14 days."""
     fleet = Fleet.open(spark, data_dir)
     lookups = {f"{log.name}_time": Lookup(fleet.log(log), within=log.recent, value=log.category) for log in LOGS}
-    segments = fleet.segments_with(*LOGS)
+    segments = fleet.segments(*LOGS)
     matched = asof_join(fleet.series(segments), segments, lookups)
     return matched.select(*KEY, *(column for name, lookup in lookups.items() for column in (name, lookup.value)))
 
@@ -114,7 +114,7 @@ def hours_since_last_event(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet.open(spark, data_dir)
     logs = (MAINTENANCE, ERRORS)
     lookups = {f"last_{log.name}": Lookup(fleet.log(log), strict=True) for log in logs}
-    segments = fleet.segments_with(*logs)
+    segments = fleet.segments(*logs)
     return asof_join(fleet.series(segments), segments, lookups).select(
         *KEY,
         "last_maint",

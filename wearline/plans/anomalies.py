@@ -9,7 +9,6 @@ from wearline.models.isolation import IsolationForest
 from wearline.operators.asof import Lookup, asof_join
 from wearline.operators.distributions import exact_quantile
 from wearline.operators.events import attach_flags
-from wearline.operators.segments import Segments
 from wearline.plans.features import ROLLING_MEANS, asof_features
 from wearline.schema import FAILURES, KEY, LOGS, MACHINE, MAINTENANCE, SENSORS, TIME
 from wearline.sources.fleet import Fleet
@@ -30,9 +29,9 @@ def beyond(limit: float) -> Column:
     return F.greatest(*map(F.abs, Z_COLUMNS)) > limit + _ROUNDING
 
 
-def _anomalies(fleet: Fleet, limit: float, segments: Segments | None = None) -> DataFrame:
+def _anomalies(fleet: Fleet, limit: float) -> DataFrame:
     """The readings with a sensor more than `limit` deviations from its machine's mean, with their z-scores."""
-    segments = segments or fleet.segments
+    segments = fleet.segments()
     readings = fleet.series(segments)
     history = readings.groupBy(MACHINE).agg(*named({f"{sensor}_history": moments.of(sensor) for sensor in SENSORS}))
     scores = {}
@@ -94,8 +93,8 @@ def anomalies_before_failure(
     """The early warnings: z-score anomalies that came at most 24 hours before a failure of the same machine."""
     fleet = Fleet.open(spark, data_dir)
     upcoming = {"failure_time": Lookup(fleet.log(FAILURES), within=horizon_hours * times.HOUR)}
-    segments = fleet.segments_with(FAILURES)
-    rows = asof_join(_anomalies(fleet, limit, segments).drop(*Z_COLUMNS), segments, upcoming, forward=True)
+    segments = fleet.segments(FAILURES)
+    rows = asof_join(_anomalies(fleet, limit).drop(*Z_COLUMNS), segments, upcoming, forward=True)
     return rows.dropna(subset="failure_time").withColumn("hours_to_failure", times.hours_between(TIME, "failure_time"))
 
 

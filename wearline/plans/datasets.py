@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions import times
 from wearline.functions.numbers import all_present
-from wearline.operators.asof import Lookup, asof_join
+from wearline.operators.asof import Lookup
 from wearline.operators.events import attach_flags
 from wearline.operators.labels import NEXT_ERROR, NEXT_MAINTENANCE, RUL
 from wearline.operators.scaling import Scaler
@@ -100,14 +100,14 @@ def past_features(fleet: Fleet) -> DataFrame:
     """The feature table with `HOURS_BEHIND`: the hours since the last earlier maintenance and error, else null."""
     logs = dict(zip(HOURS_BEHIND, (MAINTENANCE, ERRORS), strict=True))
     lookups = {name: Lookup(fleet.log(log), strict=True) for name, log in logs.items()}
-    rows = asof_join(exact_features(fleet), fleet.segments_with(*logs.values()), lookups)
+    rows = exact_features(fleet, lookups)
     return rows.withColumns({name: times.hours_between(name, TIME) for name in lookups})
 
 
 def past_only_dataset(fleet: Fleet) -> Dataset:
     """The RUL dataset with the hours since the last maintenance and error in place of the hours until the next."""
     rows = split_before_latest(rul_inputs(past_features(fleet), HOURS_BEHIND))
-    return rul_dataset(rows, fleet.segments, HOURS_BEHIND)
+    return rul_dataset(rows, fleet.segments(), HOURS_BEHIND)
 
 
 def failure_dataset(fleet: Fleet, periods: Periods, *also: Log) -> Dataset:
@@ -116,16 +116,18 @@ def failure_dataset(fleet: Fleet, periods: Periods, *also: Log) -> Dataset:
     The rows also carry the flags of any further logs.
     """
     scaler = _fit_standard(fleet, periods)
-    flagged = attach_flags(fleet.series(), fleet.logs(FAILURES, *also), fleet.segments)
+    segments = fleet.segments(FAILURES, *also)
+    flagged = attach_flags(fleet.series(segments), fleet.logs(FAILURES, *also), segments)
     rows = scaler.transform(split_by_dates(flagged, periods)).withColumnRenamed(FAILURES.flag, TARGET)
-    return Dataset(rows, fleet.segments, list(SENSORS), FAILURE_STEPS, scaler)
+    return Dataset(rows, segments, list(SENSORS), FAILURE_STEPS, scaler)
 
 
 def forecast_dataset(fleet: Fleet) -> Dataset:
     """Unscaled sensors in windows of four readings, with the next reading's sensors as the target."""
-    rows = split_like(fleet.series(), split_by_row_number(fleet.telemetry))
+    segments = fleet.segments()
+    rows = split_like(fleet.series(segments), split_by_row_number(fleet.telemetry))
     rows = rows.withColumn(TARGET, F.when(all_present(SENSORS), F.array(*SENSORS)))
-    return Dataset(rows, fleet.segments, list(SENSORS), FORECAST_STEPS)
+    return Dataset(rows, segments, list(SENSORS), FORECAST_STEPS)
 
 
 def _fit_standard(fleet: Fleet, periods: Periods) -> Scaler:
@@ -186,7 +188,7 @@ def rul_training_set(spark: SparkSession, data_dir: str, output: str | None = No
     that runs on live data use `past_only_training_set`. Writes `windows` and the fitted ranges as `scaling.json`.
     """
     fleet = Fleet.open(spark, data_dir)
-    data = rul_dataset(split_before_latest(rul_inputs(exact_features(fleet))), fleet.segments)
+    data = rul_dataset(split_before_latest(rul_inputs(exact_features(fleet))), fleet.segments())
     return _publish(data, output or scratch_folder(spark))
 
 

@@ -23,18 +23,19 @@ _UNITS = {"hours": F.col, "log": F.log1p}
 
 def failure_series(fleet: Fleet) -> DataFrame:
     """The readings with their `failure_flag`, spread by the fleet's segments."""
-    return attach_flags(fleet.series(), fleet.logs(FAILURES), fleet.segments)
+    segments = fleet.segments(FAILURES)
+    return attach_flags(fleet.series(segments), fleet.logs(FAILURES), segments)
 
 
 def labelled(fleet: Fleet) -> DataFrame:
     """The readings with `rul` and `rul_imputed`."""
-    rows = label(failure_series(fleet), fleet.segments, [RUL], fleet.machines, fleet.cohort_rules)
+    rows = label(failure_series(fleet), fleet.segments(FAILURES), [RUL], fleet.machines, fleet.cohort_rules)
     return rows.select(*KEY, *SENSORS, RUL.hours, RUL.imputed)
 
 
 def with_actual_rul(fleet: Fleet) -> DataFrame:
     """The readings with their real label as `actual_rul`, null where no failure lies ahead, spread by segment."""
-    ahead = look_ahead(failure_series(fleet), fleet.segments, [RUL])
+    ahead = look_ahead(failure_series(fleet), fleet.segments(FAILURES), [RUL])
     return ahead.withColumn("actual_rul", times.hours_between(TIME, RUL.next_time))
 
 

@@ -85,11 +85,12 @@ def describe_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """A histogram of each sensor for every machine, between that machine's own extremes."""
     fleet = Fleet.open(spark, data_dir)
+    segments = fleet.segments()
     extremes = {f"{sensor}_range": value_range(sensor) for sensor in SENSORS}
     ranges = tidy_telemetry(fleet.telemetry).groupBy(MACHINE).agg(*named(extremes))
     cells = [cell for sensor in SENSORS for cell in (F.lit(sensor), F.col(sensor), F.col(f"{sensor}_range"))]
     values = (
-        fleet.segments.attach(fleet.series(), ranges)
+        segments.attach(fleet.series(segments), ranges)
         .select(MACHINE, F.stack(F.lit(len(SENSORS)), *cells).alias("sensor", "value", "range"))
         .where(F.col("value").isNotNull())
         .select(MACHINE, "sensor", "value", "range.*")

@@ -18,7 +18,7 @@ PREDICTED_SENSORS = [f"predicted_{sensor}" for sensor in SENSORS]
 
 def _score(fleet: Fleet, rows: DataFrame, name: str, outputs: list[str], keep: list[str]) -> DataFrame:
     network = StoredNetwork.load(fleet.table("networks"), name, len(outputs))
-    return map_windows(rows, fleet.segments, SENSORS, network.steps, network.predict, outputs, keep=keep)
+    return map_windows(rows, fleet.segments(), SENSORS, network.steps, network.predict, outputs, keep=keep)
 
 
 def _rul_predictions(fleet: Fleet) -> DataFrame:
@@ -27,7 +27,7 @@ def _rul_predictions(fleet: Fleet) -> DataFrame:
 
 
 def _forecasts(fleet: Fleet) -> DataFrame:
-    return _score(fleet, fleet.series(), "forecast", PREDICTED_SENSORS, [*KEY, *SENSORS])
+    return _score(fleet, fleet.series(fleet.segments()), "forecast", PREDICTED_SENSORS, [*KEY, *SENSORS])
 
 
 def rul_batch_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -43,7 +43,8 @@ def latest_rul_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every machine's most recent predicted remaining useful life, in hours. Only that one window is scored."""
     fleet = Fleet.open(spark, data_dir)
     network = StoredNetwork.load(fleet.table("networks"), "rul", outputs=1)
-    windows = latest_windows(fleet.series(), fleet.segments, SENSORS, network.steps)
+    segments = fleet.segments()
+    windows = latest_windows(fleet.series(segments), segments, SENSORS, network.steps)
     scored = map_stored_windows(windows, network.predict, ["predicted_log"], keep=KEY)
     return scored.select(*KEY, F.expm1("predicted_log").alias("predicted_rul"))
 

@@ -18,8 +18,8 @@ SLOW_SENSORS = ("pressure", "vibration")
 def gap_to_next_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's time minus that of the machine's next one, in hours: -1 in an unbroken hourly series."""
     fleet = Fleet.open(spark, data_dir)
-    following = {"next_time": Nearest(F.col(TIME))}
-    rows = running(fleet.series(), fleet.segments, following, descending=True, inclusive=False)
+    segments, following = fleet.segments(), {"next_time": Nearest(F.col(TIME))}
+    rows = running(fleet.series(segments), segments, following, descending=True, inclusive=False)
     return rows.select(*KEY, "next_time", times.hours_between("next_time", TIME).alias("gap_hours"))
 
 
@@ -27,7 +27,8 @@ def backfill_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each missing sensor value with the machine's next known one; `filled` counts the values a row gained."""
     fleet = Fleet.open(spark, data_dir)
     missing = sum(flag(F.col(sensor).isNull()) for sensor in SENSORS)
-    rows = backfill(fleet.series().withColumn("missing_before", missing), fleet.segments, SENSORS)
+    segments = fleet.segments()
+    rows = backfill(fleet.series(segments).withColumn("missing_before", missing), segments, SENSORS)
     return rows.select(*KEY, *SENSORS, (F.col("missing_before") - missing).alias("filled"))
 
 

@@ -40,6 +40,7 @@ class Fleet:
     def __init__(self, spark: SparkSession, find: Callable[[str], DataFrame | None]):
         self.spark = spark
         self._find = cache(find)
+        self._plans: dict[frozenset[Log], Segments] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Fleet":
@@ -120,15 +121,13 @@ class Fleet:
         """One row per machine and time, with NaN as null. Rows that share both are taken to be resent copies."""
         return tidy_telemetry(self.telemetry).dropDuplicates(KEY)
 
-    def series(self, segments: Segments | None = None) -> DataFrame:
-        """The same readings for ordered work: spread by `segments`, or by the fleet's own, in a single shuffle."""
-        return (segments or self.segments).distinct(tidy_telemetry(self.telemetry))
+    def series(self, segments: Segments) -> DataFrame:
+        """The same readings for ordered work: spread by segments, in a single shuffle."""
+        return segments.distinct(tidy_telemetry(self.telemetry))
 
-    @cached_property
-    def segments(self) -> Segments:
-        """Cuts for ordered work on the readings."""
-        return Segments.plan(self.telemetry)
-
-    def segments_with(self, *logs: Log) -> Segments:
-        """Cuts for ordered work on the readings merged with these logs."""
-        return Segments.plan(self.telemetry, *map(self.log, logs))
+    def segments(self, *logs: Log) -> Segments:
+        """Cuts for ordered work on the readings merged with these logs. An earlier plan that covers them is reused."""
+        for covered, plan in self._plans.items():
+            if covered >= set(logs):
+                return plan
+        return self._plans.setdefault(frozenset(logs), Segments.plan(self.telemetry, *map(self.log, logs)))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wearline.functions import times
 from wearline.functions.numbers import flag
@@ -11,6 +12,7 @@ from wearline.operators.frames import union_all
 from wearline.operators.segments import Segments
 from wearline.plans.alignment import FAULT_LOGS
 from wearline.schema import KEY, KEY_COLUMNS, LOGS, MACHINE, READING_COLUMNS, TIME
+from wearline.session import settings
 from wearline.sources.fleet import Fleet, tidy_telemetry
 from wearline.sources.versioned import Days
 from wearline.storage import materialize
@@ -18,6 +20,7 @@ from wearline.streaming.job import StreamJob
 
 _KIND = {"log_name": "string", "category": "string"}
 _FLAGS = [log.flag for log in LOGS]
+_STATE_PARTITIONS = 4
 
 
 def _readings_and_events(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -40,6 +43,11 @@ class DailyEventCounts(StreamJob[Fleet]):
         events = stack_logs(source.logs(*LOGS)).dropna()
         return events.groupBy(*_KIND, times.day_of(TIME).alias("date")).agg(F.count("*").alias("events"))
 
+    def start(self, source: Fleet, **trigger: object) -> StreamingQuery:
+        # A query keeps the partition count it starts with, and each partition of the state costs a file per batch.
+        with settings(self.spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
+            return super().start(source, **trigger)
+
     def apply(self, batch: DataFrame, version: int) -> None:
         self.counts.commit(batch, version)
 
