@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, run_sql
 from wearline.operators.correlation import variance_inflation_factors
+from wearline.operators.distributions import exact_quantile
 from wearline.operators.frames import small_frame
 from wearline.operators.metrics import area_under_curve
 from wearline.operators.scaling import Scaler
@@ -61,6 +62,13 @@ def test_approximations_keep_their_bounds(spark, request, fleet):
         assert row.machine_count == pytest.approx(periods[row.period].machineid.nunique(), rel=0.05, abs=2)
 
 
+@pytest.mark.parametrize(("n", "probability"), [(1, 0.5), (7, 0.95), (100_003, 0.95), (100_003, 0.0)])
+def test_a_bracketed_quantile_is_exact(spark, n, probability):
+    rows = spark.range(n).selectExpr("if(id % 3 = 0, 0.5, sin(id)) AS x")
+    expected = np.quantile(rows.toArrow()["x"], probability)
+    assert exact_quantile(rows, "x", probability) == pytest.approx(expected, rel=1e-13)
+
+
 def test_an_empty_fleet_has_a_total_of_no_machines(spark, empty):
     assert rows_of(reporting_machines_approx(spark, empty)) == [("total", "all", 0, 0)]
 

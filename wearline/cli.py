@@ -39,6 +39,16 @@ _PARSERS = {
     Fleet: str,
     Periods: lambda dates: Periods(*dates.split(",")),
 }
+_HELP = {
+    "data_dir": "the folder of the fleet's Parquet tables",
+    "exports": "the folder of the fleet's CSV exports",
+    "inbox": "the folder of delivered files",
+    "output": "where to keep tables, models and reports; default: a new folder under spark.checkpoint.dir",
+    "model": "the folder of a saved model",
+    "periods": "four dates with commas between: the first days of train, validation and test, and the day after test",
+    "folder": "where the job keeps its checkpoint and tables",
+    "history": "the folder of the fleet's stored Parquet tables",
+}
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -68,8 +78,13 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.annotation is bool:
                 command.add_argument(option, action="store_true")
             elif parameter.annotation in _PARSERS:
-                usage = {} if required else {"default": parameter.default, "help": "default: %(default)s"}
-                command.add_argument(option, type=_PARSERS[parameter.annotation], required=required, **usage)
+                command.add_argument(
+                    option,
+                    type=_PARSERS[parameter.annotation],
+                    required=required,
+                    default=None if required else parameter.default,
+                    help=_HELP.get(parameter.name, "default: %(default)s"),
+                )
         if name in STREAM_JOBS:
             command.add_argument("--source", required=True, help="the folder in which new input arrives")
             command.add_argument("--every", help='keep running at an interval such as "1 minute"; default: catch up')

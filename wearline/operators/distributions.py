@@ -23,6 +23,7 @@ _EDGE_TOLERANCE = 1e-9
 _LEAST_DENSITY = 1e-12
 # Beyond this many bandwidths a Gaussian kernel is below 1e-36, far under the last digit of the least density.
 _KERNEL_REACH = 13
+_SKETCH_ACCURACY = 2_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,10 +84,21 @@ class Distribution:
 
 
 def exact_quantile(rows: DataFrame, column: str, probability: float) -> float | None:
-    """One interpolated quantile of a whole column; None if it has no values."""
-    values = rows.select(F.lit(column).alias("column"), F.col(column).alias("value"))
-    found = Distribution.of(values, ["column"]).summary({"quantile": probability}).collect()
-    return found[0].quantile if found else None
+    """One interpolated quantile of a whole column of stored rows; None if it has no values.
+
+    A sketch first brackets the quantile. Moving all other values to the bracket's ends changes no rank within it, and
+    leaves very few distinct values to shuffle.
+    """
+    rows = rows.dropna(subset=column)
+    n = rows.count()
+    if not n:
+        return None
+    slack = 3 / _SKETCH_ACCURACY + 3 / n
+    bracket = [max(probability - slack, 0.0), min(probability + slack, 1.0)]
+    ((low, high),) = rows.agg(F.percentile_approx(column, bracket, _SKETCH_ACCURACY)).first()
+    clamped = F.least(F.greatest(column, F.lit(low)), F.lit(high))
+    values = rows.select(F.lit(column).alias("column"), clamped.alias("value"))
+    return Distribution.of(values, ["column"]).summary({"quantile": probability}).first().quantile
 
 
 def value_range(value: str) -> Column:

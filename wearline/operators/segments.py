@@ -27,7 +27,7 @@ BORROWED = "_borrowed"
 
 # Whatever the size of the data, there are at most about this many cuts. That bounds everything which this module and
 # `running` collect or broadcast, and the sample holds at most about MAX_CUTS * _SAMPLES_PER_SEGMENT values.
-MAX_CUTS = 65_536
+MAX_CUTS = 2**18
 _SAMPLES_PER_SEGMENT = 32
 _SEGMENTS_PER_TASK = 4
 _MIN_SEGMENT_ROWS = 2_500
@@ -119,7 +119,9 @@ class Segments:
             passed = F.get(cuts, segment + (2**power - 1)) <= F.col(self.order)
             located = located.withColumn(self.column, segment + F.when(passed, 2**power).otherwise(0))
             segment = F.col(self.column)
-        return located.select(*rows.columns, self.column)
+        # Optimizer rules that trace a join key to its source would inline every step into the next, doubling the
+        # expression each time. They stop at a generator.
+        return located.select(*rows.columns, F.explode(F.array(segment)).alias(self.column))
 
     def spread(self, *frames: DataFrame) -> DataFrame:
         """Stack frames with each segment's rows in one task. Spark does not move a frame that lies so already.

@@ -1,7 +1,7 @@
 """Batch jobs, grouped by subject.
 
 A job takes a session and the folder of the fleet's tables and returns its result. Jobs that also store things take an
-`output` folder, which must be new; without one they write to scratch space that lasts as long as the application.
+`output` folder and never overwrite anything in it; without one they make a new folder under `spark.checkpoint.dir`.
 
 "Readings" always means the telemetry without resent copies and with NaN read as null. Categories are compared exactly
 as written. The `*_sql` modules state the same results in plain DuckDB SQL, which the tests compare the jobs with.

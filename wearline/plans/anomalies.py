@@ -12,7 +12,7 @@ from wearline.operators.events import attach_flags
 from wearline.plans.features import ROLLING_MEANS, asof_features
 from wearline.schema import FAILURES, KEY, LOGS, MACHINE, MAINTENANCE, SENSORS, TIME
 from wearline.sources.fleet import Fleet
-from wearline.storage import materialize, report, scratch_folder
+from wearline.storage import materialize, output_folder, report
 
 ANOMALY_FLAG = "anomaly_flag"
 Z_COLUMNS = [f"{sensor}_z" for sensor in SENSORS]
@@ -105,7 +105,7 @@ def isolation_anomalies(
 
     Writes the flagged rows per machine, day and month as `counts`, and reports those at failures and maintenance.
     """
-    output = output or scratch_folder(spark)
+    output = output_folder(spark, output)
     fleet = Fleet.open(spark, data_dir)
     rows = materialize(attach_flags(fleet.readings.dropna(), fleet.logs(FAILURES, MAINTENANCE)))
     scored = materialize(IsolationForest.fit(rows, SENSORS).transform(rows).drop(*SENSORS))

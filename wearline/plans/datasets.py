@@ -27,7 +27,7 @@ from wearline.operators.windows import FEATURES, WindowFunction, map_windows, sl
 from wearline.plans.features import exact_features
 from wearline.schema import ERRORS, FAILURES, KEY, MACHINE, MAINTENANCE, MODELS, SENSORS, TIME, Log
 from wearline.sources.fleet import Fleet
-from wearline.storage import materialize, scratch_folder
+from wearline.storage import materialize, output_folder
 
 TARGET = "target"
 RUL_STEPS = FAILURE_STEPS = 24
@@ -153,7 +153,7 @@ def standard_scale(
     """
     fleet = Fleet.open(spark, data_dir)
     scaler = _fit_standard(fleet, periods)
-    scaler.save(spark, f"{output or scratch_folder(spark)}/scaling.json")
+    scaler.save(spark, f"{output_folder(spark, output)}/scaling.json")
     return scaler.transform(split_by_dates(fleet.readings, periods)).select(*KEY, SPLIT, *SENSORS)
 
 
@@ -165,7 +165,7 @@ def minmax_scale(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     rows = split_before_latest(Fleet.open(spark, data_dir).readings).select(*KEY, SPLIT, *SENSORS)
     scaler = Scaler.min_max(rows.where(in_split(TRAIN)), SENSORS)
-    scaler.save(spark, f"{output or scratch_folder(spark)}/scaling.json")
+    scaler.save(spark, f"{output_folder(spark, output)}/scaling.json")
     return scaler.transform(rows)
 
 
@@ -178,7 +178,7 @@ def sequences_without_maintenance(spark: SparkSession, data_dir: str, periods: P
 def forecast_sequences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Windows of four readings whose target is the next reading, split by position. Writes them as `windows`."""
     windows = forecast_dataset(Fleet.open(spark, data_dir)).windows()
-    return store_windows(windows, f"{output or scratch_folder(spark)}/windows")
+    return store_windows(windows, f"{output_folder(spark, output)}/windows")
 
 
 def rul_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -189,7 +189,7 @@ def rul_training_set(spark: SparkSession, data_dir: str, output: str | None = No
     """
     fleet = Fleet.open(spark, data_dir)
     data = rul_dataset(split_before_latest(rul_inputs(exact_features(fleet))), fleet.segments())
-    return _publish(data, output or scratch_folder(spark))
+    return _publish(data, output_folder(spark, output))
 
 
 def past_only_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -197,7 +197,7 @@ def past_only_training_set(spark: SparkSession, data_dir: str, output: str | Non
 
     `rul_imputed` marks the windows whose target is invented, so that training can leave them out.
     """
-    return _publish(past_only_dataset(Fleet.open(spark, data_dir)), output or scratch_folder(spark), RUL.imputed)
+    return _publish(past_only_dataset(Fleet.open(spark, data_dir)), output_folder(spark, output), RUL.imputed)
 
 
 def _publish(data: Dataset, output: str, *also: str) -> DataFrame:

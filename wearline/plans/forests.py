@@ -23,7 +23,7 @@ from wearline.plans.features import asof_features
 from wearline.plans.labelling import labelled
 from wearline.schema import ERRORS, FAILURES, KEY, MAINTENANCE, MODELS, SENSORS
 from wearline.sources.fleet import Fleet
-from wearline.storage import materialize, report, scratch_folder
+from wearline.storage import materialize, output_folder, report
 
 CANDIDATE_FEATURES = (*ISOLATION_FEATURES, *MODELS, ANOMALY_FLAG)
 ALWAYS_SELECTED = (MAINTENANCE.flag, ERRORS.flag)
@@ -103,7 +103,7 @@ def forest_rul_regression(
     predictions = forest.transform(vectorised(rows, features)).select(*columns, "predicted_rul")
     (error,) = predictions.where(in_split(TEST)).agg(F.avg(F.abs(F.col("predicted_rul") - F.col(RUL.hours)))).first()
     importances = _largest_first(features, forest.featureImportances.toArray())
-    report(spark, output or scratch_folder(spark), importances=importances, test_mae_hours=error)
+    report(spark, output_folder(spark, output), importances=importances, test_mae_hours=error)
     return predictions
 
 
@@ -136,5 +136,5 @@ def forest_failure_classifier(
     by_label = {line.label: line.asDict() for line in lines}
     (sound, sound_right), (failed, failed_right) = ((by_label[k]["support"], by_label[k]["correct"]) for k in "01")
     confusion = [[sound_right, sound - sound_right], [failed - failed_right, failed_right]]
-    report(spark, output or scratch_folder(spark), test_confusion_matrix=confusion, test_classes=by_label)
+    report(spark, output_folder(spark, output), test_confusion_matrix=confusion, test_classes=by_label)
     return predictions

@@ -20,7 +20,7 @@ from wearline.plans.forests import probability_of_one, vectorised
 from wearline.plans.scoring import PREDICTED_SENSORS
 from wearline.schema import KEY, SENSORS
 from wearline.sources.fleet import Fleet
-from wearline.storage import materialize, report, scratch_folder
+from wearline.storage import materialize, output_folder, report
 
 _COMPARISON = (
     "candidate int, family string, test_windows bigint, test_failures bigint, "
@@ -34,7 +34,7 @@ def telemetry_forecast(spark: SparkSession, data_dir: str, output: str | None =
     Three autoregressions are fitted on train and compared by Huber loss on validation; the best is refitted on both.
     Writes the `windows` and the refitted model, and reports every candidate's losses.
     """
-    output = output or scratch_folder(spark)
+    output = output_folder(spark, output)
     data = forecast_dataset(Fleet.open(spark, data_dir))
     windows = store_windows(data.windows(), f"{output}/windows")
     windows = windows.withColumns({sensor: F.col(TARGET)[number] for number, sensor in enumerate(SENSORS)})

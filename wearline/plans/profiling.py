@@ -11,7 +11,7 @@ from wearline.operators.running import number_rows
 from wearline.plans.alignment import QUIET_LABEL, at_events, without_events
 from wearline.schema import KEY, LOGS, MACHINE, SENSORS, TABLES, TIME
 from wearline.sources.fleet import Fleet, tidy_telemetry
-from wearline.storage import materialize, report, scratch_folder, store
+from wearline.storage import materialize, output_folder, report, store
 
 PROFILED_TABLES = ("telemetry", *(log.table for log in LOGS), "machines")
 
@@ -63,7 +63,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every error code, component and model as spelt, ranked by frequency, to judge balance and spot misspellings."""
+    """Every error code, component and model as spelt, ranked by frequency, to see balance and spot misspellings."""
     fleet = Fleet.open(spark, data_dir)
     columns = {**{log.table: log.category for log in LOGS}, "machines": "model"}
     spellings = union_all(
@@ -176,7 +176,7 @@ def sort_series(spark: SparkSession, data_dir: str, output: str | None = None) -
 
     Writes `readings`, whose files follow that order, and a report of the repeated rows removed.
     """
-    output = output or scratch_folder(spark)
+    output = output_folder(spark, output)
     distinct = materialize(count_copies(tidy_telemetry(Fleet.open(spark, data_dir).telemetry)))
     stored = store(number_rows(distinct, KEY, "row_no").select("row_no", *distinct.columns), f"{output}/readings")
     kept, removed = stored.agg(F.count("*"), F.zeroifnull(F.sum(F.col(COPIES) - 1))).first()

@@ -63,12 +63,12 @@ def _box_plot(rows: str, group: str) -> str:
     return f"""
     WITH source AS ({rows}), points AS {sensor_values("source")},
     boxes AS (SELECT {group}, count(*) AS n, avg(x) AS mean, {each(_QUARTILES, ["x"])} FROM points GROUP BY ALL),
-    judged AS (
+    fenced AS (
         SELECT boxes.*, x, x BETWEEN q1 - 1.5 * (q3 - q1) - 1e-9 AND q3 + 1.5 * (q3 - q1) + 1e-9 AS inside
         FROM points JOIN boxes USING ({group}))
     SELECT {group}, n, mean, q1, q2, q3, min(x) FILTER (inside) AS whisker_low,
            max(x) FILTER (inside) AS whisker_high, count(*) FILTER (NOT inside) AS outliers
-    FROM judged GROUP BY ALL"""
+    FROM fenced GROUP BY ALL"""
 
 
 SENSOR_BOX_STATS = _box_plot(f"FROM {READINGS}", "machineid, sensor")

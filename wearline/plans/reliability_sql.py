@@ -91,7 +91,7 @@ FROM counted
 
 MACHINE_RELIABILITY = f"""
 WITH logs AS (SELECT DISTINCT * FROM {EVENTS} WHERE datetime IS NOT NULL),
-judged AS (
+marked AS (
     SELECT *, EXISTS (FROM failure_log f WHERE f.machineid = l.machineid AND f.datetime = l.datetime
                       AND f.failure = l.category) AS failed
     FROM logs l),
@@ -106,6 +106,6 @@ SELECT m.machineid, model, age,
        count(*) FILTER (log_name = 'maint' AND NOT failed) AS planned_replacements,
        max(datetime) FILTER (log_name = 'failure') AS last_failure,
        (SELECT avg(gap) FROM gaps g WHERE g.machineid = m.machineid) AS mean_hours_between_failures
-FROM machines m LEFT JOIN judged j ON j.machineid = m.machineid
+FROM machines m LEFT JOIN marked j ON j.machineid = m.machineid
 GROUP BY m.machineid, model, age
 """

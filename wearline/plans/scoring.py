@@ -1,4 +1,4 @@
-"""Scoring the fleet with the networks in the `networks` table, and judging their predictions."""
+"""Scoring the fleet with the networks in the `networks` table, and measuring their errors."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from wearline.operators.windows import latest_windows, map_stored_windows, map_w
 from wearline.plans.labelling import failure_series, with_actual_rul
 from wearline.schema import COMPONENTS, FAILURES, KEY, MACHINE, SENSORS, TIME
 from wearline.sources.fleet import Fleet
-from wearline.storage import scratch_folder, store
+from wearline.storage import output_folder, store
 
 PREDICTED_SENSORS = [f"predicted_{sensor}" for sensor in SENSORS]
 
@@ -36,7 +36,7 @@ def rul_batch_score(spark: SparkSession, data_dir: str, output: str | None = Non
     `actual_rul` is null where no failure lies ahead. Writes `predictions`; each file is in machine and time order, so
     a filter on either skips most of it.
     """
-    return store(_rul_predictions(Fleet.open(spark, data_dir)), f"{output or scratch_folder(spark)}/predictions")
+    return store(_rul_predictions(Fleet.open(spark, data_dir)), f"{output_folder(spark, output)}/predictions")
 
 
 def latest_rul_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def sensor_forecast_score(spark: SparkSession, data_dir: str, output: str | None
 
     Writes `forecasts`; each file is in machine and time order.
     """
-    return store(_forecasts(Fleet.open(spark, data_dir)), f"{output or scratch_folder(spark)}/forecasts")
+    return store(_forecasts(Fleet.open(spark, data_dir)), f"{output_folder(spark, output)}/forecasts")
 
 
 def forecast_error_before_failure(spark: SparkSession, data_dir: str, horizon_hours: int = 24) -> DataFrame:

@@ -9,7 +9,7 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from heapq import nlargest
 from itertools import pairwise
 
@@ -37,7 +37,8 @@ class Days:
 
     def widened(self, back: int = 0, ahead: int = 0) -> "Days":
         """With so many days before and after each."""
-        return Days(frozenset(day + timedelta(days=n) for day in self.dates for n in range(-back, ahead + 1)))
+        numbers = {day.toordinal() + shift for day in self.dates for shift in range(-back, ahead + 1)}
+        return Days(frozenset(date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()))
 
     def months(self) -> list[str]:
         return sorted({day.isoformat()[:7] for day in self.dates})

@@ -79,6 +79,14 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def output_folder(spark: SparkSession, output: str | None = None) -> str:
+    """Where a job keeps what it produces: the folder given, else a new one under `spark.checkpoint.dir` that stays."""
+    if not output:
+        output = f"{_shared_folder(spark)}/{new_name('wearline-output')}_{uuid.uuid4().hex[:8]}"
+        logger.info("Writing to %s", output)
+    return output
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under `spark.checkpoint.dir` that lasts until the application or the `scratch_scope` ends."""
     folder = f"{_shared_folder(spark)}/wearline-{uuid.uuid4().hex}"

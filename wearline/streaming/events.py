@@ -101,12 +101,13 @@ class RecentEventFlags(StreamJob[Fleet]):
         known = self.events.read(before=version + 1, days=days.widened(back=reach, ahead=reach))
         stored = self.flags.read(before=version, days=days.widened(ahead=reach))
 
-        concerned = materialize(batch.select(MACHINE).distinct())
-        rows = materialize(
-            union_all([readings, stored.join(concerned, MACHINE, "left_semi")])
-            .groupBy(*KEY)
-            .agg(F.array(*map(F.max, _FLAGS)).alias("held"))
-        )
+        # A reading concerns its machine's stored rows of the same day, and an event also those of the days it reaches.
+        day = times.day_of(TIME)
+        later = F.explode(F.sequence(F.lit(0), F.when(F.col("log_name").isNull(), 0).otherwise(reach)))
+        concerned = batch.withColumn("later", later).select(MACHINE, F.date_add(day, "later").alias("day")).distinct()
+        stored = stored.withColumn("day", day).join(materialize(concerned), [MACHINE, "day"], "left_semi")
+        rows = materialize(union_all([readings, stored]).groupBy(*KEY).agg(F.array(*map(F.max, _FLAGS)).alias("held")))
+
         lookups = {log.flag: Lookup(known.where(from_log(log)), within=log.recent) for log in LOGS}
         flagged = asof_join(rows, Segments.plan(rows, known), lookups)
         flagged = flagged.withColumns({name: flag(F.col(name).isNotNull()) for name in _FLAGS})
