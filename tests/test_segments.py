@@ -39,6 +39,13 @@ def test_no_task_gets_a_whole_busy_machine(spark, rig_time):
     assert _largest(segments.spread(rows), F.spark_partition_id()) < ROWS / 4
 
 
+def test_a_few_copies_are_dropped_within_the_segments(spark):
+    rows = _fleet_with_rig(spark, "id div 9")
+    segments = Segments.plan(rows)
+    assert segments.is_cut and not segments.crowded
+    assert_same_rows(segments.distinct(rows).select(*rows.columns), rows.distinct())
+
+
 def test_a_crowd_of_copies_is_folded_before_it_is_shuffled(spark):
     rows = _fleet_with_rig(spark, "7")
     segments = Segments.plan(rows)
