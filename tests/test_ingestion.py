@@ -5,8 +5,10 @@ import json
 import zipfile
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, hour, reading, rows_of, write_fleet
 from wearline.operators.cleaning import with_inferred_types, with_standard_names
@@ -170,6 +172,16 @@ def test_each_name_is_ingested_once_across_restarts(spark, tmp_path):
     assert ingest() == ingest() == [("a_telemetry.csv", 1)] * 2 + [("b_telemetry.csv", 2)]
 
 
+def test_a_crash_after_a_name_is_recorded_loses_none_of_its_rows(spark, tmp_path):
+    inbox = _deliver(tmp_path / "in", 1, "telemetry.csv", _telemetry((0, 1), (1, 2)))
+    crash = patch("wearline.streaming.files.parse", side_effect=RuntimeError("made-up crash"))
+    with crash, pytest.raises(StreamingQueryException, match="made-up crash"):
+        FileIngest(spark, str(tmp_path / "job")).catch_up(inbox)
+    job = FileIngest(spark, str(tmp_path / "job"))
+    assert job.ledger.versions() == [0] and job.result().isEmpty()
+    assert rows_of(job.catch_up(inbox), "volt") == [(1,), (2,)]
+
+
 def _workbook(rows: str, shared: str) -> bytes:
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"

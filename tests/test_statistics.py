@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, reading, rows_of, run_sql, write_fleet
 from wearline.operators.correlation import variance_inflation_factors
 from wearline.operators.distributions import exact_quantile
 from wearline.operators.frames import small_frame
 from wearline.operators.metrics import area_under_curve
 from wearline.operators.scaling import Scaler
 from wearline.operators.splits import split_at_random, split_before_latest
+from wearline.plans.anomalies import zscore_anomalies
 from wearline.plans.common_sql import PRODUCT_LIST, READINGS, SENSOR_LIST
 from wearline.plans.correlations import variance_inflation
 from wearline.plans.datasets import split_random
@@ -69,6 +70,14 @@ def test_a_bracketed_quantile_is_exact(spark, n, probability):
     assert exact_quantile(rows, "x", probability) == pytest.approx(expected, rel=1e-13)
 
 
+def test_a_score_of_exactly_three_is_no_anomaly(spark, tmp_path):
+    """One odd value among ten scores exactly 3 whatever its size, and among eleven it scores more."""
+    odd_values = {machine: 0.1 + 0.37 * machine for machine in range(1, 31)}
+    telemetry = [reading(machine, at, 0.1 if at else odd) for machine, odd in odd_values.items() for at in range(10)]
+    folder = write_fleet(tmp_path, telemetry=[*telemetry, reading(30, 10, 0.1)])
+    assert rows_of(zscore_anomalies(spark, folder), "machineid", "volt_z") == [(30, pytest.approx(10**0.5))]
+
+
 def test_an_empty_fleet_has_a_total_of_no_machines(spark, empty):
     assert rows_of(reporting_machines_approx(spark, empty)) == [("total", "all", 0, 0)]
 
