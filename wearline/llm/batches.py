@@ -84,6 +84,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def probe(ascending: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Binary search in a non-empty array: a valid place for each value, and whether the value is there."""
+    places = np.minimum(np.searchsorted(ascending, values), len(ascending) - 1)
+    return places, ascending[places] == values
+
+
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Runs of numbers as one binary value each, which Spark shuffles without touching the numbers."""
     offsets = pa.array(np.asarray(bounds) * values.itemsize, pa.int32()).buffers()[1]

@@ -11,7 +11,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 
-from wearline.llm.batches import bounds_of, ranges, run_starts, scramble
+from wearline.llm.batches import bounds_of, probe, ranges, run_starts, scramble
 
 # The paper's cost of a binary probe relative to a merge step, which decides how many lists count as long.
 _PROBE_COST = 0.0085
@@ -44,7 +44,7 @@ class InvertedIndex:
         if not wanted.any():
             return nothing
         threshold = int(required[wanted].min())
-        places, known = _probe(self._elements, query)
+        places, known = probe(self._elements, query)
         if known.sum() < threshold:
             return nothing
         lists, weights = np.unique(self._list_of[places[known]], return_counts=True)
@@ -61,7 +61,7 @@ class InvertedIndex:
         ids, counts = ranges(starts, lengths), np.repeat(counts, lengths)
         hopeful = wanted[ids] & (counts + weights[long].sum() >= required[ids])
         ids, counts = ids[hopeful], counts[hopeful]
-        _, present = _probe(self._entries, lists[long, None] * self._stride + ids)
+        _, present = probe(self._entries, lists[long, None] * self._stride + ids)
         return ids[counts + weights[long] @ present >= required[ids]]
 
     def _merge_skip(self, weights: dict[int, int], threshold: int, at: int) -> Iterator[tuple[int, int, int]]:
@@ -87,9 +87,3 @@ class InvertedIndex:
                 stop = min(popped[0][0], waiting[0][0]) if waiting else popped[0][0]
                 yield at, stop - at, weight
                 at = stop
-
-
-def _probe(ascending: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Binary search: where each value belongs, and whether it is there."""
-    places = np.searchsorted(ascending, values)
-    return places, ascending.take(places, mode="clip") == values
