@@ -1,11 +1,65 @@
-"""Each operator applied to the whole tables of a corpus folder."""
+"""The operators on documents, each applied to the whole tables of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wearline.llm import pii, secret_scan
+from wearline.llm.decontamination import Decontaminator
 from wearline.llm.frames import read_table
 from wearline.llm.jaccard import JaccardJoin
+from wearline.llm.language import fit_languages
+from wearline.llm.packing import MixturePacker
+from wearline.llm.pii_examples import planted_examples
+from wearline.llm.quality import fit_quality
+from wearline.llm.spans import span_summary
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of `doc_id` as text leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the credentials in every document."""
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    return span_summary(read_table(spark, data_dir, "documents"), secret_scan.secret_spans("text"), kinds)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, with a quarter of them held out from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    found = fit_languages(docs.where(~held_out)).predict("text")
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.bits"
+    )
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
     return JaccardJoin().components(read_table(spark, data_dir, "documents"))
+
+
+def pii_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the personal data in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return span_summary(docs, pii.fit_pii(planted_examples(docs)).spans("text"), pii.BASE_KINDS)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into windows of 2048 tokens that mirror the mixture of sources, and list the pieces."""
+    pieces = MixturePacker().pieces(read_table(spark, data_dir, "documents"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, with a third of the labels held out from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the benchmark items that each document contains."""
+    return Decontaminator().report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
