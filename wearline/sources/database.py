@@ -10,11 +10,14 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from wearline.session import is_single_process
 from wearline.storage import scratch_folder
 
 logger = logging.getLogger(__name__)
 
 URL_SETTING = "spark.wearline.database.url"
+CONNECTIONS_SETTING = "spark.wearline.database.connections"
+_CONNECTIONS = 8
 _LOGIN_VARIABLES = {"user": "WEARLINE_DATABASE_USER", "password": "WEARLINE_DATABASE_PASSWORD"}
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]{0,62}")
 _WRITE_ATTEMPTS = 3
@@ -29,7 +32,7 @@ class Database:
     Spark's JDBC source; for integrated security leave them out and say so in the URL.
     """
 
-    def __init__(self, spark: SparkSession, url: str, connections: int = 8, **options: str):
+    def __init__(self, spark: SparkSession, url: str, connections: int = _CONNECTIONS, **options: str):
         self._spark = spark
         self._connections = connections
         self._options = {"url": url, **options}
@@ -39,17 +42,19 @@ class Database:
         """The database that `spark.wearline.database.url` names, with the login from the environment.
 
         Without the setting, a local session gets a new embedded Derby database that only its own process can see.
+        `spark.wearline.database.connections` says how many tasks the database can serve at once.
         """
+        connections = int(spark.conf.get(CONNECTIONS_SETTING, None) or _CONNECTIONS)
         url = spark.conf.get(URL_SETTING, None)
         if url:
             login = {option: os.environ[name] for option, name in _LOGIN_VARIABLES.items() if name in os.environ}
-            return cls(spark, url, **login)
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            return cls(spark, url, connections, **login)
+        if not is_single_process(spark):
             raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")
         folder = urlparse(scratch_folder(spark)).path
         for name, value in {"derby.stream.error.file": f"{folder}/derby.log", **_DERBY_BULK_LOAD}.items():
             spark._jvm.System.getProperties().putIfAbsent(name, value)
-        return cls(spark, f"jdbc:derby:{folder}/database;create=true")
+        return cls(spark, f"jdbc:derby:{folder}/database;create=true", connections)
 
     def write(
         self, rows: DataFrame, table: str, *, overwrite: bool = False, column_types: Mapping[str, str] | None = None
