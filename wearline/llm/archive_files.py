@@ -2,31 +2,21 @@
 
 import gzip
 import io
-import os
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem, LocalFileSystem
+from wearline.tasks import locate
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_LEVEL = 1
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """The file system and inner path of a path as Spark writes it."""
-    if not re.match(r"\w+:/", path):
-        return LocalFileSystem(), os.path.abspath(path)
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
-
-
 @contextmanager
 def open_archive(path: str) -> Iterator[BinaryIO]:
     """The content of a plain or gzipped file. Errors in reading it name the file."""
-    file_system, location = _locate(path)
+    file_system, location = locate(path)
     with io.BufferedReader(file_system.open_input_stream(location, compression=None), 1 << 20) as stream:
         try:
             yield gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
@@ -39,7 +29,7 @@ def write_archive(path: str, records: Iterable[bytes]) -> int:
 
     The file gets its name only when it is complete, so a task that is lost or run twice leaves no half archive.
     """
-    file_system, location = _locate(path)
+    file_system, location = locate(path)
     folder = location.rpartition("/")[0]
     file_system.create_dir(folder)
     draft, written = f"{folder}/.{uuid.uuid4().hex}.partial", 0

@@ -28,10 +28,10 @@ from wearline.llm.archive_formats import (
     split_http,
     write_warc,
 )
-from wearline.llm.batches import stream_rows
 from wearline.llm.frames import salted_lookup, stored
 from wearline.session import shuffle_partitions
-from wearline.storage import exists
+from wearline.storage import exists, qualified
+from wearline.tasks import stream_rows
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CAPTURES = "path string, offset long, digest string, rank long, date string, record_id string, uri string"
@@ -66,7 +66,7 @@ def convert_arc_files(
     work = files.unionByName(revisits.select("path", "offset", "original"), allowMissingColumns=True)
     work = work.repartition(shuffle_partitions(spark), "path").sortWithinPartitions("path")
     returns = "source string, target string, records long, revisits long"
-    return stored(stream_rows(work, partial(_convert, target=target), returns))
+    return stored(stream_rows(work, partial(_convert, target=qualified(spark, target)), returns))
 
 
 def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
