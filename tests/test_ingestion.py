@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import zipfile
 from datetime import date, datetime
 from pathlib import Path
@@ -10,12 +11,13 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, hour, reading, rows_of, write_fleet
+from tests.support import hour, reading, rows_of, write_fleet
 from wearline.operators.cleaning import with_inferred_types, with_standard_names
 from wearline.plans import ingestion
 from wearline.session import settings
-from wearline.sources.delimited import parse, read_text
-from wearline.sources.inbox import stamped_name
+from wearline.sources.delimited import BLOCK_BYTES_SETTING, parse, read_blocks
+from wearline.sources.fleet import MissingTableError
+from wearline.sources.inbox import list_files, stamped_name
 from wearline.streaming.files import FileIngest
 
 HEADER = "datetime,machineID,volt,rotate,pressure,vibration\n"
@@ -77,17 +79,65 @@ def test_csv_scan_survives_odd_headers_and_quarantines_bad_lines(spark, tmp_path
     assert "short_telemetry.csv" in caplog.text and "empty_telemetry.csv" in caplog.text
 
 
-def test_a_large_file_is_shared_among_tasks_and_reads_the_same(spark, tmp_path):
-    content = "﻿\n" + _telemetry(*((at, at) for at in range(300))) + "too,short\n"
+@pytest.mark.parametrize("block_bytes", [1, 37, 2_000, 2**24])
+def test_a_file_reads_the_same_in_one_block_or_many(spark, tmp_path, block_bytes):
+    later_mark = f"\ufeff{hour(0)},1,1,1,1,1\n"
+    content = "\ufeff\n" + _telemetry(*((at, at) for at in range(300))) + HEADER + later_mark + "\ntoo,shört\n"
     inbox = _deliver(tmp_path, 1, "telemetry.csv", content.replace("\n", "\r\n"))
     reversed_header = "vibration,pressure,rotate,volt,machineid,datetime\n"
     _deliver(tmp_path, 2, "telemetry.csv", reversed_header + "4,3,2,1,7,2015-01-01 00:00:00")
-    whole = parse(read_text(spark.read, inbox), ["telemetry"]).toArrow()
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
-        pieces = read_text(spark.read, inbox, whole_bytes=10)
-        assert pieces.select("file_block_start").distinct().count() > 3
-        assert_same_rows(parse(pieces, ["telemetry"]), whole)
-    assert whole.num_rows == 302
+    with settings(spark, {BLOCK_BYTES_SETTING: block_bytes}):
+        files = list_files(spark, inbox)
+        assert (read_blocks(files).count() == 2) == (block_bytes == 2**24)
+        rows = rows_of(parse(files, ["telemetry"]), "reason", "file_id", "volt", "line")
+    assert rows == [
+        *((None, 1, volt, None) for volt in range(300)),
+        (None, 2, 1, None),
+        ("bad datetime", 1, None, HEADER.strip()),
+        ("bad datetime", 1, 1, later_mark.strip()),
+        ("wrong number of fields", 1, None, "too,shört"),
+    ]
+
+
+def test_no_name_hides_a_file_or_picks_a_decompressor(spark, tmp_path):
+    inbox = _deliver(tmp_path / "in", 1, "notes.csv.gz", "a\n1\n")
+    for volt, name in enumerate(["_telemetry.csv", ".telemetry.csv", "telemetry [1].csv", "plain.csv.gz"]):
+        (tmp_path / "in" / name).write_text(_telemetry((0, volt)))
+    assert ingestion.folder_catalog(spark, inbox).count() == 5
+    assert ingestion.infer_types(spark, inbox).count() == ingestion.standardize_names(spark, inbox).count() == 25
+    assert rows_of(ingestion.csv_scan(spark, inbox), "volt") == [(0,), (1,), (2,)]
+    assert rows_of(FileIngest(spark, str(tmp_path / "job")).catch_up(inbox), "volt") == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("block_bytes", [50, 2**24])
+def test_files_of_no_known_table_become_typed_cells_with_distinct_names(spark, tmp_path, caplog, block_bytes):
+    lines = ["DateTime,a b,A B,a_b_2,%,a b", "2015-01-01 01:00:00,1,1.5, x,n/a,1e30", "short", "soon,2.0,1e999,7,,3"]
+    inbox = _deliver(tmp_path / "in", 1, "Shift Notes.csv", "\n".join(lines))
+    _deliver(tmp_path / "in", 2, "telemetry.csv", _telemetry((0, 1)))
+    _deliver(tmp_path / "in", 3, "notes.txt", "a\n1\n")
+    _deliver(tmp_path / "in", 4, "blank.csv", "\n")
+    with settings(spark, {BLOCK_BYTES_SETTING: block_bytes}):
+        cells = ingestion.shift_notes_scan(spark, inbox, str(tmp_path / "out"))
+        table = ingestion.delivered_table(spark, inbox, 1)
+    assert set(rows_of(cells, "file_id", "table_name")) == {(1, "shift notes")}
+    assert rows_of(cells.drop("file_id", "table_name")) == [
+        (1, "a_b", "A B", "double", None, None, 1.5, None),
+        (1, "a_b_2", "a_b_2", "string", None, None, None, " x"),
+        (1, "a_b_3", "a b", "bigint", None, 1, None, None),
+        (1, "a_b_4", "a b", "bigint", None, None, None, None),
+        (1, "datetime", "DateTime", "timestamp", hour(1), None, None, None),
+        (1, "unnamed", "%", "string", None, None, None, None),
+        (2, "a_b", "A B", "double", None, None, None, None),
+        (2, "a_b_2", "a_b_2", "string", None, None, None, "7"),
+        (2, "a_b_3", "a b", "bigint", None, 2, None, None),
+        (2, "a_b_4", "a b", "bigint", None, 3, None, None),
+        (2, "datetime", "DateTime", "timestamp", None, None, None, None),
+        (2, "unnamed", "%", "string", None, None, None, None),
+    ]
+    assert table.columns == ["datetime", "a_b_3", "a_b", "a_b_2", "unnamed", "a_b_4"]
+    assert rows_of(table) == [(None, 2, None, "7", None, 3), (hour(1), 1, 1.5, " x", None, None)]
+    assert spark.read.parquet(f"{tmp_path}/out/columns").count() == 6
+    assert "without a line: ['blank.csv']" in caplog.text and "notes.txt" in caplog.text
 
 
 def test_column_names_and_types_of_any_text_file(spark, tmp_path):
@@ -172,6 +222,16 @@ def test_each_name_is_ingested_once_across_restarts(spark, tmp_path):
     assert ingest() == ingest() == [("a_telemetry.csv", 1)] * 2 + [("b_telemetry.csv", 2)]
 
 
+def test_a_file_that_looks_a_year_old_is_still_ingested_once(spark, tmp_path):
+    inbox = _deliver(tmp_path / "in", 1, "a_telemetry.csv", _telemetry((0, 1)))
+    FileIngest(spark, str(tmp_path / "job")).catch_up(inbox)
+    moved = tmp_path / "in/b_telemetry.csv"
+    moved.write_text(_telemetry((0, 2)))
+    os.utime(moved, (0, moved.stat().st_mtime - 365 * 86_400))
+    for _ in range(2):
+        assert rows_of(FileIngest(spark, str(tmp_path / "job")).catch_up(inbox), "volt") == [(1,), (2,)]
+
+
 def test_a_crash_after_a_name_is_recorded_loses_none_of_its_rows(spark, tmp_path):
     inbox = _deliver(tmp_path / "in", 1, "telemetry.csv", _telemetry((0, 1), (1, 2)))
     crash = patch("wearline.streaming.files.parse", side_effect=RuntimeError("made-up crash"))
@@ -226,3 +286,46 @@ def test_the_first_sheet_of_each_readable_workbook_is_typed(spark, tmp_path, cap
         (9, None, None, None, None, None),
     ]
     assert "cut off.xlsx" in caplog.text and "empty.xlsx" in caplog.text and "any name" not in caplog.text
+
+
+def _sheet(*rows: list) -> bytes:
+    def cell(value: object) -> str:
+        return f'<c t="inlineStr"><is><t>{value}</t></is></c>' if isinstance(value, str) else f"<c><v>{value}</v></c>"
+
+    return _workbook("".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows), "")
+
+
+def test_csv_files_and_workbooks_are_reconciled_into_the_feature_table(spark, tmp_path, caplog):
+    def readings(*volts_by_hour: tuple[int, int]) -> list[list]:
+        return [HEADER.strip().split(","), *([str(hour(at)), 1, volt, 1, 1, 1] for at, volt in volts_by_hour)]
+
+    folder, failure = tmp_path / "in", [["failure", "MACHINEID", "datetime"], ["comp2", 1, str(hour(2))]]
+    inbox = _deliver(folder, 1, "telemetry.csv", _telemetry((0, 1), (1, 1), (2, 1), (3, ""), (3, 0)), at=5)
+    _deliver(folder, 2, "telemetry.csv", _telemetry((2, -2)), at=5)
+    _deliver(folder, 3, "telemetry.xlsx", _sheet(*readings((0, 3), (4, 3)), ["soon", 1]), at=5)
+    _deliver(folder, 0, "telemetry.xls", _sheet(*readings((1, -4))), at=6)
+    with pytest.raises(MissingTableError, match="machines"):
+        ingestion.delivered_feature_table(spark, inbox)
+    _deliver(folder, 4, "machines.xlsx", _sheet(["machineID", "model", "age"], [1, "model2", 3], [1, "model1", 9]))
+    _deliver(folder, 5, "failures.xlsx", _sheet(*failure))
+    _deliver(folder, 6, "failures.csv", f"datetime,machineID,failure\n{hour(2)},1,comp2\n")
+    _deliver(folder, 7, "maint.xlsx", _sheet(["datetime", "machineID"], [str(hour(0)), 1]))
+    _deliver(folder, 8, "cut off maint.xlsx", _sheet(*failure)[:99])
+    _deliver(folder, 9, "canteen.csv", "a\n1\n")
+
+    table = ingestion.delivered_feature_table(spark, inbox, output=str(tmp_path / "out"))
+    assert rows_of(table, "datetime", "volt", "fail_comp2", "rul", "rul_imputed") == [
+        (hour(0), 1, 0, 2, 0),
+        (hour(1), -4, 0, 1, 0),
+        (hour(2), -2, 1, 0, 0),
+        (hour(3), 0, 0, 1, 1),
+        (hour(4), 3, 0, 0, 1),
+    ]
+    assert set(rows_of(table, "model2", "age", "maint_indicator", "error_indicator")) == {(1, 3, 0, 0)}
+    quarantine = spark.read.parquet(f"{tmp_path}/out/lines/destination=quarantine")
+    assert rows_of(quarantine, "file_id", "reason", "line") == [
+        (3, "bad datetime", '{"row_no":4,"cells":{"datetime":"soon","machineid":"1"}}'),
+        (7, "file lacks a column", None),
+        (8, "file is unreadable", None),
+    ]
+    assert all(words in caplog.text for words in ("no errors file", "canteen.csv", "cut off maint.xlsx"))

@@ -76,7 +76,7 @@ def test_versions_upsert_once_and_ignore_unfinished_attempts(spark, tmp_path):
     assert table.read().isEmpty()
     table.commit(_rows(spark, (1, 0, 1.0), (2, 0, 2.0)), 0)
     unfinished = _rows(spark, (3, 0, 9.0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.parquet(f"{tmp_path}/version=1/attempt=changes-lost/month=2015-01")
+    unfinished.parquet(f"{tmp_path}/version=1/attempt=changes-lost/part=2015-01")
     assert table.versions() == [0]
     table.commit(_rows(spark, (1, 0, None)), 1)
     table.commit(_rows(spark, (1, 0, 7.0)), 1)
@@ -89,6 +89,23 @@ def test_versions_upsert_once_and_ignore_unfinished_attempts(spark, tmp_path):
     assert rows_of(table.read(before=1), "machineid", "x") == [(1, 1), (2, 2)]
 
 
+def test_a_batch_opens_only_its_own_bucket_and_recent_versions_however_long_the_history(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), COLUMNS, KEY, time=None, upserts=True, buckets=8)
+    table.commit(_rows(spark, *((machine, 0, 0.0) for machine in range(40))), 0)
+    table.compact(0)
+    for version in range(1, 21):
+        batch = _rows(spark, (version, 0, 1.0))
+        held = table.read(before=version, near=batch)
+        assert len(held.inputFiles()) <= 4
+        assert (version, 0) in rows_of(held, "machineid", "x")
+        table.commit(batch, version)
+        if version % 4 == 0:
+            table.compact(version)
+            table.compact(version)
+            assert 1 <= len(list(tmp_path.glob(f"version={version}/attempt=snapshot-*/part=*"))) <= 4
+    assert rows_of(table.read(), "machineid", "x") == [(machine, 1 <= machine <= 20) for machine in range(40)]
+
+
 def test_reading_some_days_skips_others_but_never_loses_one(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), COLUMNS, KEY)
     table.commit(_rows(spark, *((day, 24 * day + 23.9, 0.0) for day in range(365))), 0)

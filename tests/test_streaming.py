@@ -1,5 +1,6 @@
 """Each streaming job ends with what a batch over the whole input gives, despite disorder, restarts and a crash."""
 
+import os
 from pathlib import Path
 from unittest.mock import patch
 
@@ -19,11 +20,12 @@ from wearline.plans.features_sql import RECENT_EVENT_FLAGS
 from wearline.plans.labelling_sql import RUL_LABELS
 from wearline.plans.trends_sql import RESAMPLE_COUNTS
 from wearline.schema import KEY, LOGS, SENSORS
+from wearline.session import settings
 from wearline.sources.fleet import Fleet
 from wearline.sources.versioned import VersionedTable
 from wearline.streaming.events import DailyEventCounts, ReadingsAtEvents, RecentEventFlags
 from wearline.streaming.files import FileIngest
-from wearline.streaming.job import StreamJob
+from wearline.streaming.job import COMPACT_SETTING, StreamJob
 from wearline.streaming.labels import LabelRefresh
 from wearline.streaming.readings import CleanReadings, LatestRul, RollingStats, ZscoreAlerts
 
@@ -133,3 +135,14 @@ def test_a_new_failure_rewrites_only_its_machine_and_those_that_borrow_from_it(s
     assert column_of(labels, "first_rul") == [0] * 8 + [3, 2, 1, 0]
     assert column_of(labels, "rul") == [0, 2, 1, 0] + [0.75] * 4 + [3, 2, 1, 0]
     assert column_of(job.labels.changes(1), "machineid") == [1] * 3 + [2] * 4
+
+
+def test_files_that_look_ever_older_all_land_once_and_the_job_compacts_itself(spark, tmp_path):
+    with settings(spark, {COMPACT_SETTING: 2}):
+        for number in range(5):
+            _arrive(tmp_path, number, telemetry=[reading(1, number), reading(1, 0)])
+            file = tmp_path / f"telemetry.parquet/{number}.parquet"
+            os.utime(file, (0, file.stat().st_mtime - number * 365 * 86_400))
+            landed = CleanReadings(spark, str(tmp_path / "job")).catch_up(Fleet.stream(spark, str(tmp_path)))
+            assert column_of(landed, "datetime") == [hour(at) for at in range(number + 1)]
+            assert len(landed.inputFiles()) <= 2

@@ -5,21 +5,21 @@ order, case and quoting, so they are read as text and parsed strictly against th
 Quoted fields may hold commas and doubled quotes, but no line breaks.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import codecs
+import io
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from wearline.functions import named, text
-from wearline.operators.frames import union_all
 from wearline.schema import FILE_WORDS, MACHINE, TABLES, TIME
-from wearline.sources.inbox import DELIVERY, FILE, file_columns, list_files, table_word, warn_of, with_delivery
-from wearline.storage import materialize
+from wearline.session import shuffle_partitions
+from wearline.sources.inbox import DELIVERY, table_word
+from wearline.tasks import locate, stream_rows
 
-# Files up to this size are read in one piece, and larger ones are shared among tasks.
-WHOLE_FILE_BYTES = 16 * 2**20
+BLOCK_BYTES_SETTING = "spark.wearline.csvBlockBytes"
+_BLOCK_BYTES = 16 << 20
 QUARANTINE = "quarantine"
 _PARSERS = {
     "timestamp_ntz": text.parse_timestamp,
@@ -30,48 +30,56 @@ _PARSERS = {
 }
 
 
-def read_text(
-    reader: DataFrameReader | DataStreamReader, folder: str, whole_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """A folder's files as pieces of `text`, for `split_lines`: a small file whole, and a large one line by line."""
-    is_small = F.col("_metadata.file_size") <= whole_bytes
-    columns = [*file_columns(), "_metadata.file_block_start", F.make_valid_utf8("value").alias("text")]
-    small = reader.text(folder, wholetext=True).where(is_small).select(*columns)
-    large = reader.text(folder, wholetext=False, lineSep="\n").where(~is_small).select(*columns)
-    return small.withColumn("whole", F.lit(True)).unionByName(large.withColumn("whole", F.lit(False)))
+def read_blocks(files: DataFrame) -> DataFrame:
+    """Listed files in blocks that tasks read on their own: the delivery, its `header` fields, `block` and `lines`.
 
-
-def split_lines(pieces: DataFrame, per_file: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
-    """One row per non-empty `line` with its delivery, `is_header`, and its file's column names as `header`.
-
-    `per_file` sees one row per file, and may drop files or replace `header`. In a large file every exact repeat of the
-    header counts as a header, because its lines have no common numbering.
+    The header is a file's first non-empty line after any byte-order mark, and is also the first of the lines of block
+    0. Every other non-empty line belongs to the block in which it starts. A file without a line has no blocks.
     """
-    line, content = F.col("line"), F.regexp_replace("text", r"\A\x{FEFF}|\r\z", "")
-
-    def describe(files: DataFrame) -> DataFrame:
-        return per_file(with_delivery(files).withColumn("header", text.split_fields(F.col("first_line"))))
-
-    small = (
-        pieces.where("whole")
-        .select(*FILE, F.array_remove(F.split(content, r"\r?\n"), "").alias("lines"))
-        .withColumn("first_line", F.get("lines", 0))
-        .transform(describe)
-        .select(*DELIVERY, "header", F.posexplode("lines").alias("position", "line"))
-        .select(*DELIVERY, "header", line, (F.col("position") == 0).alias("is_header"))
-    )
-    large = pieces.where("NOT whole")
-    if large.isEmpty():
-        return small
-
-    large = large.withColumn("line", content).where(line != "")
-    first_lines = (
-        large.withColumn("position", F.monotonically_increasing_id())
-        .groupBy(*FILE)
-        .agg(F.min_by(line, F.struct("file_block_start", "position")).alias("first_line"))
+    spark = files.sparkSession
+    size = int(spark.conf.get(BLOCK_BYTES_SETTING, None) or _BLOCK_BYTES)
+    starts = F.posexplode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(size))).alias("block", "start")
+    ranges = files.where("size_bytes > 0").select("*", starts).withColumn("stop", F.col("start") + size)
+    returns = "file_id long, file_name string, arrived_at timestamp_ntz, block int, first_line string, text string"
+    blocks = stream_rows(ranges.repartition(shuffle_partitions(spark)), _read_ranges, returns)
+    header, lines = text.split_fields(F.col("first_line")), F.array_remove(F.split("text", "\n"), "")
+    return blocks.select(*DELIVERY, header.alias("header"), "block", lines.alias("lines"))
+
+
+def _read_ranges(ranges: Iterator[dict]) -> Iterator[tuple]:
+    for part in ranges:
+        file_system, location = locate(part["path"])
+        with io.BufferedReader(file_system.open_input_file(location)) as file:
+            first_line = file.readline().removeprefix(codecs.BOM_UTF8)
+            while first_line in (b"\n", b"\r\n", b"\r"):
+                first_line = file.readline()
+            if part["start"] > file.tell():
+                file.seek(part["start"] - 1)
+                file.readline()
+            content = file.read(max(min(part["stop"], part["size_bytes"]) - file.tell(), 0))
+            if content and not content.endswith(b"\n"):
+                content += file.readline()
+        if first_line:
+            lines = content if part["block"] else first_line + content
+            yield *map(part.get, DELIVERY), part["block"], _decoded(first_line), _decoded(lines)
+
+
+def _decoded(lines: bytes) -> str:
+    """Whole lines with line feeds between them and no line end after the last."""
+    return lines.removesuffix(b"\n").removesuffix(b"\r").replace(b"\r\n", b"\n").decode(errors="replace")
+
+
+def split_lines(files: DataFrame, per_block: Callable[[DataFrame], DataFrame] = lambda blocks: blocks) -> DataFrame:
+    """One row per `line` of listed files, with its `position` in its block, its `fields` and whether it `is_header`.
+
+    `per_block` sees the rows of `read_blocks`, and may replace `header` by something that is cheaper to repeat.
+    """
+    return (
+        per_block(read_blocks(files))
+        .select(*DELIVERY, "header", "block", F.posexplode("lines").alias("position", "line"))
+        .withColumn("is_header", (F.col("block") == 0) & (F.col("position") == 0))
+        .withColumn("fields", text.split_fields(F.col("line")))
     )
-    headed = large.join(materialize(describe(first_lines)), FILE)
-    return small.unionByName(headed.withColumn("is_header", line == F.col("first_line")).select(*small.columns))
 
 
 def is_csv_of(words: Sequence[str]) -> Column:
@@ -79,8 +87,8 @@ def is_csv_of(words: Sequence[str]) -> Column:
     return F.col("file_name").endswith(".csv") & table_word(F.col("file_name")).isin(*words)
 
 
-def parse(pieces: DataFrame, words: Sequence[str]) -> DataFrame:
-    """Type the lines of these tables' files by their declared schemas, with the columns of all the tables.
+def parse(files: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Type the lines of these tables' listed files by their declared schemas, with the columns of all the tables.
 
     An accepted line has its table as `destination`. A rejected one, or the header of a file that lacks a column, has
     `QUARANTINE` with the `line` and a `reason`.
@@ -89,7 +97,7 @@ def parse(pieces: DataFrame, words: Sequence[str]) -> DataFrame:
     columns = {name: kind for schema in schemas.values() for name, kind in schema.items()}
     header = F.col("header")
 
-    def find_columns(files: DataFrame) -> DataFrame:
+    def find_columns(blocks: DataFrame) -> DataFrame:
         """Each column's position from 1; 0 if the file lacks it, and null if its table does."""
         table, lowered = F.col("table"), F.transform(header, lambda name: F.lower(name))
         positions = [
@@ -97,18 +105,14 @@ def parse(pieces: DataFrame, words: Sequence[str]) -> DataFrame:
             for name in columns
         ]
         layout = {"table": table, "width": F.size(header), "at": F.array(*positions).cast("array<int>")}
-        return (
-            files.where(is_csv_of(words))
-            .withColumns({"table": table_word(F.col("file_name")), "header": lowered})
-            .withColumn("header", F.struct(*named(layout)))
-        )
+        blocks = blocks.withColumns({"table": table_word(F.col("file_name")), "header": lowered})
+        return blocks.withColumn("header", F.struct(*named(layout)))
 
     position = {name: header.at[number] for number, name in enumerate(columns)}
     unreadable = F.array_min(header.at) == 0
     lines = (
-        split_lines(pieces, find_columns)
+        split_lines(files.where(is_csv_of(words)), find_columns)
         .where(F.col("is_header") == unreadable)
-        .withColumn("fields", text.split_fields(F.col("line")))
         .withColumns({name: F.get("fields", position[name] - 1) for name in columns})
         .withColumns({name: _PARSERS[kind](F.col(name)) for name, kind in columns.items()})
     )
@@ -123,30 +127,3 @@ def parse(pieces: DataFrame, words: Sequence[str]) -> DataFrame:
         F.when(rejected, F.col("line")).alias("line"),
         F.when(rejected, QUARANTINE).otherwise(header.table).alias("destination"),
     )
-
-
-@dataclass(frozen=True, eq=False)
-class Load:
-    """The stored outcome of reading a folder of CSV files."""
-
-    rows: DataFrame
-
-    @classmethod
-    def run(cls, spark: SparkSession, folder: str, words: Sequence[str], path: str) -> "Load":
-        """Parse these tables' files in one pass into `path`, with a subfolder per table and one for the quarantine."""
-        parsed = parse(read_text(spark.read, folder), words)
-        empty = list_files(spark, folder).where(F.col("size_bytes") == 0).where(is_csv_of(words)).select(*DELIVERY)
-        empty = empty.withColumns({"reason": F.lit("file is empty"), "destination": F.lit(QUARANTINE)})
-        union_all([parsed, empty]).write.partitionBy("destination").parquet(path)
-
-        load = cls(spark.read.schema(parsed.schema).parquet(path))
-        warn_of(load.quarantine().where(F.col("reason").startswith("file ")), f"Skipped and quarantined in {path}")
-        return load
-
-    def table(self, word: str) -> DataFrame:
-        """The accepted rows of one table, each with its delivery."""
-        return self.rows.where(F.col("destination") == word).select(*DELIVERY, *TABLES[FILE_WORDS[word]])
-
-    def quarantine(self) -> DataFrame:
-        """The rejected lines and skipped files, each with its delivery and reason."""
-        return self.rows.where(F.col("destination") == QUARANTINE).select(*DELIVERY, "reason", "line")

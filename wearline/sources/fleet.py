@@ -14,6 +14,8 @@ from wearline.schema import FILE_WORDS, KEY, SENSORS, TABLES, TIME, Log, ddl
 from wearline.storage import exists, glob, materialize
 
 EXPORT_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# By default a stream ignores files modified a week before the newest. A moved or restored file keeps its old time.
+ANY_FILE_AGE = {"maxFileAge": "3650000d"}
 
 
 class MissingTableError(LookupError):
@@ -25,12 +27,13 @@ def tidy_telemetry(telemetry: DataFrame) -> DataFrame:
     return telemetry.select(*KEY, *(nan_to_null(sensor).alias(sensor) for sensor in SENSORS))
 
 
-def _read_export(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
+def _read_export(spark: SparkSession, table: str, paths: list[str], line_breaks: bool) -> DataFrame:
     columns = TABLES[table]
     # The CSV reader knows one spelling of NaN and a cast knows them all. Only tables with text can hold line breaks.
     doubles = [name for name, kind in columns.items() if kind == "double"]
     reader = spark.read.schema(ddl(columns | dict.fromkeys(doubles, "string"))).options(**EXPORT_FORMAT)
-    rows = reader.csv(paths, enforceSchema=False, mode="FAILFAST", multiLine="string" in columns.values())
+    whole_files = line_breaks and "string" in columns.values()
+    rows = reader.csv(paths, enforceSchema=False, mode="FAILFAST", multiLine=whole_files)
     return rows.withColumns({name: F.col(name).cast("double") for name in doubles})
 
 
@@ -54,15 +57,21 @@ class Fleet:
 
     @classmethod
     def stream(cls, spark: SparkSession, folder: str) -> "Fleet":
-        """Streams of the Parquet files that keep arriving in the folders `<table>.parquet`."""
-        return cls(spark, lambda name: spark.readStream.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet"))
+        """Streams of the Parquet files that keep arriving in the folders `<table>.parquet`, however old they look."""
+
+        def find(name: str) -> DataFrame:
+            reader = spark.readStream.schema(ddl(TABLES[name])).options(**ANY_FILE_AGE)
+            return reader.parquet(f"{folder}/{name}.parquet")
+
+        return cls(spark, find)
 
     @classmethod
-    def from_exports(cls, spark: SparkSession, folder: str) -> "Fleet":
+    def from_exports(cls, spark: SparkSession, folder: str, line_breaks: bool = False) -> "Fleet":
         """The fleet in a folder of well-formed CSV exports, which `FILE_WORDS` or the name `cohort_rules` assign.
 
         Headers must follow the declared schemas, and a malformed line stops the job; for files of doubtful quality use
-        `wearline.sources.delimited`. Each table is parsed once, however often the job reads it.
+        `wearline.sources.loading`. Each table is parsed once, however often the job reads it. Files are split among
+        tasks unless quoted fields may hold `line_breaks`.
         """
         words = {"cohort_rules": "cohort_rules", **FILE_WORDS}
         paths = defaultdict(list)
@@ -70,19 +79,22 @@ class Fleet:
             file_name = path.rsplit("/", 1)[1].lower()
             paths[next((table for word, table in words.items() if word in file_name), None)].append(path)
 
-        return cls(spark, lambda name: materialize(_read_export(spark, name, paths[name])) if name in paths else None)
+        def find(name: str) -> DataFrame | None:
+            return materialize(_read_export(spark, name, paths[name], line_breaks)) if name in paths else None
+
+        return cls(spark, find)
 
     @classmethod
     def of(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> "Fleet":
         """A fleet made of DataFrames from any source."""
         return cls(spark, tables.get)
 
-    def during(self, period: Column) -> "Fleet":
-        """The same fleet with only the readings and events whose time meets a condition."""
+    def where(self, condition: Column) -> "Fleet":
+        """The same fleet with only the readings and events whose machine and time meet a condition."""
 
         def find(name: str) -> DataFrame | None:
             table = self._find(name)
-            return table.where(period) if table is not None and TIME in TABLES[name] else table
+            return table.where(condition) if table is not None and TIME in TABLES[name] else table
 
         return Fleet(self.spark, find)
 

@@ -3,11 +3,14 @@
 Each batch is written to a new folder, `version=<n>/attempt=<id>`, and counts once Spark has marked that folder with
 `_SUCCESS`. Writing a version again does nothing, a half-written attempt is never read, and nothing is renamed or
 deleted, so the table is safe on object stores and can be read as of any version. There is one writer at a time.
+
+Rows are divided into parts, by month or by a hash. A snapshot rewrites the parts changed since the snapshot before and
+notes where the others lie, so that a read opens only the parts it asks for and the few versions since.
 """
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from heapq import nlargest
@@ -19,9 +22,11 @@ from pyspark.sql import functions as F
 from wearline.functions import named, times
 from wearline.operators.frames import small_frame
 from wearline.schema import TIME, ddl
-from wearline.storage import glob
+from wearline.storage import glob, read_json, write_json
 
-_MARKER = re.compile(r"(.*/version=(\d+)/attempt=(changes|snapshot)-\w+)/_SUCCESS")
+_MARKER = re.compile(r".*/(version=(\d+)/attempt=(changes|snapshot)-\w+)/_SUCCESS")
+_PARTS_FILE = "_parts.json"
+_VERSIONS_PER_LOOK = 16
 _MOST_STRETCHES = 16
 
 
@@ -62,7 +67,7 @@ class VersionedTable:
     """Rows with the given `columns` (name to type), identified by `keys`.
 
     With `upserts`, a key's row in a later version replaces the earlier one; otherwise versions simply add up. If `time`
-    names a column, files are divided by its month and sorted by it.
+    names a column, the parts are its months and files are sorted by it; else they are `buckets` of the first key.
     """
 
     spark: SparkSession
@@ -71,15 +76,16 @@ class VersionedTable:
     keys: Sequence[str]
     time: str | None = TIME
     upserts: bool = False
+    buckets: int = 1
 
     def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
-        return sorted(self._folders("changes"))
+        """All committed versions, oldest first."""
+        return sorted(version for version, kind in self._attempts(["*"]) if kind == "changes")
 
     def commit(self, rows: DataFrame, version: int) -> DataFrame:
         """Write rows as a version unless it is there already, and return what that version holds."""
-        if version not in self.versions():
-            self._write(rows, version, "changes")
+        if (version, "changes") not in self._attempts([version]):
+            self._write(rows, _new_attempt(version, "changes"))
         return self.changes(version)
 
     def append_new(self, rows: DataFrame, version: int, days: Days | None = None) -> DataFrame:
@@ -91,45 +97,82 @@ class VersionedTable:
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version added or replaced."""
-        path = self._folders("changes").get(version)
+        path = self._attempts([version]).get((version, "changes"))
         return self._load([path] if path else []).select(*self.columns)
 
-    def read(self, before: float = float("inf"), days: Days | None = None) -> DataFrame:
-        """The table as it stood before a version. With `days`, rows of other days may be left out."""
-        snapshots = {number: path for number, path in self._folders("snapshot").items() if number < before}
-        base = max(snapshots, default=-1)
-        later = [path for number, path in self._folders("changes").items() if base < number < before]
-        paths = [snapshots[base], *later] if snapshots else later
-        rows = self._load(paths)
+    def read(self, before: int | None = None, days: Days | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before a version.
+
+        With `days`, rows of other days may be left out; with `near`, rows whose first key that frame does not hold.
+        """
+        snapshot, later = self._history(before)
         if days is not None:
-            rows = rows.where(F.col("month").isin(days.months()) & days.cover(self.time))
-        if self.upserts and len(paths) > 1:
+            return self._merge(snapshot, later, days.months(), days.cover(self.time))
+        return self._merge(snapshot, later, self._parts_of(near) if near is not None and (snapshot or later) else None)
+
+    def compact(self, version: int | None = None) -> None:
+        """Snapshot the table as of a committed version, by default the latest. Repeating this does nothing."""
+        version = max(self.versions(), default=-1) if version is None else version
+        snapshot, later = self._history(version + 1)
+        if later:
+            attempt, changed = _new_attempt(version, "snapshot"), self._parts_of(self._load(later))
+            places = snapshot | {part: f"{attempt}/part={part}" for part in changed}
+            write_json(self.spark, f"{self.folder}/{attempt}/{_PARTS_FILE}", places)
+            self._write(self._merge(snapshot, later, changed), attempt)
+
+    def _part(self) -> Column:
+        if self.time:
+            return F.coalesce(times.month_label(self.time), F.lit("undated"))
+        key = F.col(self.keys[0]).cast(self.columns[self.keys[0]])
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("string")
+
+    def _parts_of(self, rows: DataFrame) -> list[str]:
+        return [part for (part,) in rows.select(self._part()).distinct().collect()]
+
+    def _merge(
+        self, snapshot: Mapping[str, str], later: list[str], parts: Collection[str] | None, wanted: Column | None = None
+    ) -> DataFrame:
+        rows = self._load([path for part, path in snapshot.items() if parts is None or part in parts] + later)
+        if parts is not None:
+            rows = rows.where(F.col("part").isin(parts))
+        if wanted is not None:
+            rows = rows.where(wanted)
+        if self.upserts and bool(snapshot) + len(later) > 1:
             newest = {name: F.max_by(name, "version") for name in self.columns if name not in self.keys}
             rows = rows.groupBy(*self.keys).agg(*named(newest))
         return rows.select(*self.columns)
 
-    def compact(self) -> None:
-        """Write the current rows as a snapshot, from which later reads start instead of from the first version."""
-        versions = self.versions()
-        if versions and versions[-1] not in self._folders("snapshot"):
-            self._write(self.read(before=versions[-1] + 1), versions[-1], "snapshot")
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, attempt: str) -> None:
         rows = rows.selectExpr(*(f"CAST({name} AS {type_}) AS {name}" for name, type_ in self.columns.items()))
-        writer = rows.write
-        if self.time:
-            by_month = rows.withColumn("month", times.month_label(self.time)).hint("rebalance", "month")
-            writer = by_month.sortWithinPartitions("month", self.time).write.partitionBy("month")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.folder}/version={version}/attempt={kind}-{uuid.uuid4().hex}"
-        )
-
-    def _folders(self, kind: str) -> dict[int, str]:
-        markers = glob(self.spark, f"{self.folder}/version=*/attempt={kind}-*/_SUCCESS")
-        return {int(found[2]): found[1] for found in map(_MARKER.fullmatch, markers)}
+        in_parts = rows.withColumn("part", self._part()).hint("rebalance", "part")
+        writer = in_parts.sortWithinPartitions("part", self.time or self.keys[0]).write.partitionBy("part")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.folder}/{attempt}", mode="append")
+
+    def _history(self, before: int | None) -> tuple[dict[str, str], list[str]]:
+        """Where each part of the last snapshot before a version lies, and the versions since. No older one is listed."""
+        before, later = max(self.versions(), default=-1) + 1 if before is None else before, []
+        for stop in range(before, 0, -_VERSIONS_PER_LOOK):
+            attempts = self._attempts(range(max(stop - _VERSIONS_PER_LOOK, 0), stop))
+            for (_, kind), path in sorted(attempts.items(), reverse=True):
+                if kind == "snapshot":
+                    return read_json(self.spark, f"{self.folder}/{path}/{_PARTS_FILE}"), later
+                later.append(path)
+        return {}, later
+
+    def _attempts(self, versions: Iterable[int | str]) -> dict[tuple[int, str], str]:
+        """The finished attempts at some versions, by version and kind."""
+        wanted = ",".join(f"version={version}/attempt=*" for version in versions)
+        markers = glob(self.spark, f"{self.folder}/{{{wanted}}}/_SUCCESS")
+        return {(int(found[2]), found[3]): found[1] for found in map(_MARKER.fullmatch, markers)}
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
-        schema = ddl({**self.columns, "version": "bigint", "attempt": "string", "month": "string"})
+        schema = ddl({**self.columns, "version": "bigint", "attempt": "string", "part": "string"})
         if not paths:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*(f"{self.folder}/{path}" for path in paths))
+
+
+def _new_attempt(version: int, kind: str) -> str:
+    return f"version={version}/attempt={kind}-{uuid.uuid4().hex}"

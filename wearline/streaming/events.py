@@ -20,7 +20,6 @@ from wearline.streaming.job import StreamJob
 
 _KIND = {"log_name": "string", "category": "string"}
 _FLAGS = [log.flag for log in LOGS]
-_STATE_PARTITIONS = 4
 
 
 def _readings_and_events(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -31,13 +30,15 @@ def _readings_and_events(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 class DailyEventCounts(StreamJob[Fleet]):
     """Daily counts of errors, failures and replacements per category. A late row counts on its own date.
 
-    The state is one counter per day and category, small enough to keep for ever, so there is no watermark.
+    The state is one counter per day and category, small enough to keep for ever, so there is no watermark. Raise
+    `state_partitions` before the first start if categories are free text.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = 4):
         super().__init__(spark, folder)
+        self.state_partitions = state_partitions
         columns = {**_KIND, "date": "date", "events": "bigint"}
-        self.counts = self._table("counts", columns, [*_KIND, "date"], time=None, upserts=True)
+        self.counts = self._table("counts", columns, [*_KIND, "date"], time="date", upserts=True)
 
     def prepare(self, source: Fleet) -> DataFrame:
         events = stack_logs(source.logs(*LOGS)).dropna()
@@ -45,7 +46,7 @@ class DailyEventCounts(StreamJob[Fleet]):
 
     def start(self, source: Fleet, **trigger: object) -> StreamingQuery:
         # A query keeps the partition count it starts with, and each partition of the state costs a file per batch.
-        with settings(self.spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
+        with settings(self.spark, {"spark.sql.shuffle.partitions": self.state_partitions}):
             return super().start(source, **trigger)
 
     def apply(self, batch: DataFrame, version: int) -> None:

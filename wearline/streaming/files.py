@@ -4,42 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.schema import READING_COLUMNS
-from wearline.sources.delimited import QUARANTINE, is_csv_of, parse, read_text
-from wearline.sources.inbox import FILE, with_delivery
+from wearline.sources.delimited import QUARANTINE, is_csv_of, parse
+from wearline.sources.fleet import ANY_FILE_AGE
+from wearline.sources.inbox import describe_files, list_files
 from wearline.storage import materialize
 from wearline.streaming.job import StreamJob
 
 _WORDS = ["telemetry"]
+_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 class FileIngest(StreamJob[str]):
     """Read each telemetry file name in an input folder exactly once, across runs and restarts.
 
     Only a name's first delivery with content counts; the table `ledger` records it, and a changed file under an old
-    name is ignored. Lines are typed as in `csv_scan`, and rejected ones are kept in the table `quarantine`.
+    name is ignored. Lines are typed as in `csv_scan`, and rejected ones are kept in the table `quarantine`. Spark
+    starts no batch for a file stored under a name that begins with `_` or `.`, so such a file joins the next batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         name = {"file_name": "string"}
-        delivery = {**name, "file_id": "bigint", "arrived_at": "timestamp_ntz", "stored_as": "string"}
-        self.ledger = self._table("ledger", delivery, ["file_name"], time=None)
-        self.quarantine = self._table("quarantine", {**name, "reason": "string", "line": "string"}, [], time=None)
+        delivery = {**name, "file_id": "bigint", "arrived_at": "timestamp_ntz", "size_bytes": "bigint", "path": "string"}
+        self.ledger = self._bucketed("ledger", delivery, ["file_name"], upserts=False)
+        rejected = {**name, "reason": "string", "line": "string"}
+        self.quarantine = self._table("quarantine", rejected, ["file_name"], time=None)
         self.readings = self._table("readings", name | READING_COLUMNS, [])
+        self._inbox: str | None = None
 
     def prepare(self, source: str) -> DataFrame:
-        return read_text(self.spark.readStream.option("pathGlobFilter", "*.csv"), source)
+        self._inbox = source
+        reader = self.spark.readStream.options(pathGlobFilter="*.csv", **ANY_FILE_AGE)
+        files = reader.load(source, "binaryFile", _FILES)
+        return describe_files(files.withColumnsRenamed({"modificationTime": "modified", "length": "size_bytes"}))
 
     def apply(self, batch: DataFrame, version: int) -> None:
+        hidden = list_files(self.spark, self._inbox).where(F.col("path").rlike(r"/[_.][^/]*\z"))
+        offered = batch.unionByName(hidden).where(is_csv_of(_WORDS) & (F.col("size_bytes") > 0))
         unseen = (
-            with_delivery(batch.select(*FILE).distinct())
-            .where(is_csv_of(_WORDS))
-            .groupBy("file_name")
-            .agg(F.min(F.struct("arrived_at", "file_id", "stored_as")).alias("first"))
-            .join(self.ledger.read(before=version), "file_name", "left_anti")
+            offered.groupBy("file_name")
+            .agg(F.min(F.struct("arrived_at", "file_id", "path", "size_bytes")).alias("first"))
+            .join(self.ledger.read(before=version, near=offered), "file_name", "left_anti")
         )
         accepted = self.ledger.commit(unseen.select("file_name", "first.*"), version)
-        lines = materialize(parse(batch.join(accepted, "stored_as", "left_semi"), _WORDS))
+        lines = materialize(parse(accepted, _WORDS))
         rejected = F.col("destination") == QUARANTINE
         self.quarantine.commit(lines.where(rejected), version)
         self.readings.commit(lines.where(~rejected), version)

@@ -1,7 +1,9 @@
 """What every streaming job shares: a checkpoint, exactly-once batches and a result table.
 
 Readings come weeks late and are resent at any time, so a watermark would lose rows, and a state store without one would
-grow for ever. The jobs use their own tables as memory instead: a batch looks only at the days or machines it touches.
+grow for ever. The jobs use their own tables as memory instead: a batch opens only the months or the buckets of machines
+that it touches, in the last snapshot and the few versions since.
+
 Batch n reads those tables as they stood before version n and writes version n, so replaying it changes nothing.
 """
 
@@ -12,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wearline.sources.versioned import VersionedTable
-from wearline.storage import materialize, scratch_scope
+from wearline.storage import exists, materialize, read_json, scratch_scope, write_json
+
+BUCKETS_SETTING = "spark.wearline.stream.buckets"
+COMPACT_SETTING = "spark.wearline.stream.compactEvery"
+_BUCKETS = _COMPACT_EVERY = 16
 
 
 class StreamJob[Source](ABC):
@@ -46,16 +52,25 @@ class StreamJob[Source](ABC):
         self.start(source, availableNow=True).awaitTermination()
         return self.result()
 
-    def compact(self) -> None:
-        """Snapshot the job's tables, so that reads need not open every past batch. Worth doing now and then."""
+    def compact(self, version: int | None = None) -> None:
+        """Snapshot the job's tables. The job does so itself every `spark.wearline.stream.compactEvery` batches."""
         for table in self._tables:
-            table.compact()
+            table.compact(version)
 
     def _table(self, name: str, columns: Mapping[str, str], keys: Sequence[str], **options: object) -> VersionedTable:
         self._tables.append(VersionedTable(self.spark, f"{self.folder}/{name}", columns, keys, **options))
         return self._tables[-1]
 
+    def _bucketed(self, name: str, columns: Mapping[str, str], keys: Sequence[str], upserts: bool) -> VersionedTable:
+        """A table divided by a hash of its first key. A job keeps the number of buckets that it first started with."""
+        layout = f"{self.folder}/layout.json"
+        if not exists(self.spark, layout):
+            write_json(self.spark, layout, {"buckets": int(self.spark.conf.get(BUCKETS_SETTING, None) or _BUCKETS)})
+        return self._table(name, columns, keys, time=None, upserts=upserts, **read_json(self.spark, layout))
+
     def _on_batch(self, batch: DataFrame, version: int) -> None:
         # Read back through the job's own session, the batch is computed once and planned adaptively like any table.
         with scratch_scope(self.spark):
             self.apply(materialize(batch, self.spark), version)
+        if (version + 1) % int(self.spark.conf.get(COMPACT_SETTING, None) or _COMPACT_EVERY) == 0:
+            self.compact(version)

@@ -33,10 +33,10 @@ class LabelRefresh(StreamJob[Fleet]):
     def __init__(self, spark: SparkSession, folder: str, history: Fleet):
         super().__init__(spark, folder)
         self.register = history
-        self.failures = self._table("failures", {**KEY_COLUMNS, FAILURES.category: "string"}, KEY, time=None)
-        by_machine = {"time": None, "upserts": True}
-        self.summaries = self._table("summaries", {**_SUMMARY, "own_start": "double"}, [MACHINE], **by_machine)
-        self.labels = self._table("labels", {**KEY_COLUMNS, RUL.hours: "double", RUL.imputed: "int"}, KEY, **by_machine)
+        self.failures = self._bucketed("failures", {**KEY_COLUMNS, FAILURES.category: "string"}, KEY, upserts=False)
+        summary, label = {**_SUMMARY, "own_start": "double"}, {**KEY_COLUMNS, RUL.hours: "double", RUL.imputed: "int"}
+        self.summaries = self._table("summaries", summary, [MACHINE], time=None, upserts=True)
+        self.labels = self._bucketed("labels", label, KEY, upserts=True)
 
     def prepare(self, source: Fleet) -> DataFrame:
         failures = source.log(FAILURES).dropna(subset=TIME).withColumn("failed", F.lit(True))
@@ -44,13 +44,11 @@ class LabelRefresh(StreamJob[Fleet]):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.failures.commit(batch.where("failed").distinct(), version)
-        failures = {FAILURES: self.failures.read(before=version + 1)}
-        offered = batch.where("NOT failed").select(*KEY)
-        stored = self.labels.read(before=version).toDF(*KEY, *_HELD)
 
         # The machines that the batch names: all their readings, with the labels that the old ones hold.
         named = materialize(batch.select(MACHINE).distinct())
-        old_and_new = union_all([stored.join(named, MACHINE, "left_semi"), offered])
+        failures = {FAILURES: self.failures.read(before=version + 1, near=named)}
+        old_and_new = union_all([self._held(named, version), batch.where("NOT failed").select(*KEY)])
         merged = old_and_new.groupBy(*KEY).agg(*(F.max(name).alias(name) for name in _HELD))
         rows = materialize(attach_flags(merged, failures))
         fresh = summarise(look_ahead(rows, Segments.plan(rows), [RUL]), [RUL])
@@ -59,12 +57,16 @@ class LabelRefresh(StreamJob[Fleet]):
         # Any other machine that is affected borrows from a cohort, so none of its readings is a failure.
         borrowers = materialize(affected.select(MACHINE).join(named, MACHINE, "left_anti"))
         if not borrowers.isEmpty():
-            rows = union_all([rows, materialize(stored.join(borrowers, MACHINE, "left_semi"))])
+            rows = union_all([rows, materialize(self._held(borrowers, version))])
         segments = Segments.plan(rows)
         labels = fill(look_ahead(segments.assign(rows), segments, [RUL]), segments, affected, [RUL])
         changed = _differs(RUL.hours, "held_rul") | _differs(RUL.imputed, "held_imputed")
         self.labels.commit(labels.where(changed), version)
 
+    def _held(self, machines: DataFrame, version: int) -> DataFrame:
+        """The stored labels of these machines, read from their buckets alone."""
+        return self.labels.read(before=version, near=machines).toDF(*KEY, *_HELD).join(machines, MACHINE, "left_semi")
+
     def _changed_summaries(self, fresh: DataFrame, named: DataFrame, version: int) -> DataFrame:
         """The fresh summaries, and those of the other machines whose cohort mean has moved."""
         others = self.summaries.read(before=version).join(named, MACHINE, "left_anti")

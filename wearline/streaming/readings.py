@@ -100,8 +100,9 @@ class ZscoreAlerts(StreamJob[Fleet]):
         return tidy_telemetry(source.telemetry).select(*KEY, *named(scores)).where(beyond(self.limit))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        unexplained = batch.dropDuplicates(KEY).join(self.maintenance.distinct(), KEY, "left_anti")
-        self.alerts.append_new(unexplained, version, Days.of(batch))
+        days = Days.of(batch)
+        serviced = self.maintenance.where(days.cover(TIME)).distinct()
+        self.alerts.append_new(batch.dropDuplicates(KEY).join(serviced, KEY, "left_anti"), version, days)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -118,13 +119,14 @@ class LatestRul(StreamJob[Fleet]):
         self.network = StoredNetwork.load(history.table("networks"), "rul", outputs=1)
         recent = f"array<struct<{TIME}: timestamp_ntz, sensors: array<double>>>"
         columns = {MACHINE: "bigint", "recent": recent, "predicted_log": "double"}
-        self.machines = self._table("machines", columns, [MACHINE], time=None, upserts=True)
+        self.machines = self._bucketed("machines", columns, [MACHINE], upserts=True)
 
     def prepare(self, source: Fleet) -> DataFrame:
         return source.telemetry.dropna()
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        held = self.machines.read(before=version).join(batch.select(MACHINE).distinct(), MACHINE, "left_semi")
+        reporting = batch.select(MACHINE).distinct()
+        held = self.machines.read(before=version, near=batch).join(reporting, MACHINE, "left_semi")
         offered = batch.select(*KEY, F.array(*SENSORS).alias("sensors"))
         # Spark applies this limit before the shuffle too, so a busy machine's readings never gather in one task.
         newest_first = F.row_number().over(Window.partitionBy(MACHINE).orderBy(F.desc(TIME)))
