@@ -52,23 +52,40 @@ NEXT_MAINTENANCE = Countdown(MAINTENANCE, "hours_to_next_maint", "maint_imputed"
 
 
 def label(
-    flagged: DataFrame, segments: Segments, countdowns: Sequence[Countdown], machines: DataFrame, rules: DataFrame
+    flagged: DataFrame,
+    segments: Segments,
+    countdowns: Sequence[Countdown],
+    machines: DataFrame,
+    rules: DataFrame,
+    backfilled: Sequence[str] = (),
 ) -> DataFrame:
     """Add each countdown's `next_time`, `hours` and `imputed` to distinct readings that carry its log's flag.
 
-    Only RUL is filled from cohorts; other labels stay null on machines that never had the event.
+    Only RUL is filled from cohorts; other labels stay null on machines that never had the event. A cohort's mean depends
+    on all machines, so the sorted readings are stored once, summarised, and then read again to be filled.
     """
-    ahead = look_ahead(flagged, segments, countdowns)
+    ahead = look_ahead(flagged, segments, countdowns, backfilled, store=True)
     summary = summarise(ahead, countdowns)
     if RUL in countdowns:
         summary = borrow_from_cohorts(materialize(summary), machines, rules)
-    return fill(ahead, segments, summary, countdowns)
+    return fill(ahead, segments, materialize(summary), countdowns)
 
 
-def look_ahead(flagged: DataFrame, segments: Segments, countdowns: Sequence[Countdown]) -> DataFrame:
-    """Find each reading's next events, and how many readings its machine has left, in one backward pass."""
+def look_ahead(
+    flagged: DataFrame,
+    segments: Segments,
+    countdowns: Sequence[Countdown],
+    backfilled: Sequence[str] = (),
+    *,
+    store: bool = False,
+) -> DataFrame:
+    """Find each reading's next events, and how many readings its machine has left, in one backward pass.
+
+    The same pass replaces the nulls of the columns `backfilled` by their next known value.
+    """
     folds = {each.next_time: Nearest(F.when(F.col(each.log.flag) == 1, F.col(TIME))) for each in countdowns}
-    return running(flagged, segments, {**folds, _READINGS_LEFT: Sum(F.lit(1))}, descending=True)
+    folds |= {name: Nearest(F.col(name)) for name in backfilled}
+    return running(flagged, segments, {**folds, _READINGS_LEFT: Sum(F.lit(1))}, descending=True, store=store)
 
 
 def summarise(ahead: DataFrame, countdowns: Sequence[Countdown]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions import moments, named
 from wearline.operators.segments import Segments
+from wearline.storage import materialize
 
 
 class Fold(Protocol):
@@ -102,20 +103,26 @@ def running(
     inclusive: bool = True,
     ties: Sequence[str] = (),
     contributors: DataFrame | None = None,
+    store: bool = False,
 ) -> DataFrame:
     """Add one column per fold: its value over the series up to this row, or from this row on if `descending`.
 
     `inclusive` says whether the row itself counts, and `ties` orders rows that are equal in the order column.
     Long series are read once more for their segments' totals; `contributors` can name a cheaper frame for that, which
-    must hold every row that gives the folds a value.
+    must hold every row that gives the folds a value. With `store` the segments' own results are written first, so that
+    neither the totals nor any number of readers of the result compute `rows` again.
     """
     frame = segments.window(descending, ties).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    result = segments.assign(rows).withColumns({name: fold.over(frame) for name, fold in folds.items()})
+    placed = segments.assign(rows)
+    result = placed.withColumns({f"_local_{name}": fold.over(frame) for name, fold in folds.items()})
+    if store:
+        result = contributors = materialize(result)
+    values = {name: F.col(f"_local_{name}") for name in folds}
     if segments.is_cut:
         carried = _carried(rows if contributors is None else contributors, segments, folds, descending)
-        combined = {name: fold.combine(F.col("_carried")[name], F.col(name)) for name, fold in folds.items()}
-        result = result.join(F.broadcast(carried), segments.partition, "left").withColumns(combined)[result.columns]
-    return segments.tidy(result, rows)
+        values = {name: fold.combine(F.col("_carried")[name], values[name]) for name, fold in folds.items()}
+        result = result.join(F.broadcast(carried), segments.partition, "left")
+    return segments.tidy(result.withColumns(values).select(*dict.fromkeys([*placed.columns, *folds])), rows)
 
 
 def _carried(rows: DataFrame, segments: Segments, folds: Mapping[str, Fold], descending: bool) -> DataFrame:

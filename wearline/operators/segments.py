@@ -167,7 +167,7 @@ class Segments:
         return self.cuts.select(*self.keys, F.explode(F.sequence(F.lit(0), F.size(_CUTS))).alias(self.column))
 
     def attach(self, rows: DataFrame, per_series: DataFrame) -> DataFrame:
-        """Left-join a table that has one row per series, with the segment as the salt of long series."""
+        """Left-join a table that has one row or a few per series, with the segment as the salt of long series."""
         if self.is_cut:
             per_series = per_series.join(F.broadcast(self.listing()), self.keys, "left").fillna(0, [self.column])
         return self.tidy(self.assign(rows).join(per_series, self.partition, "left"), rows)

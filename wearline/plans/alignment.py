@@ -12,6 +12,7 @@ from wearline.functions.numbers import flag
 from wearline.operators.asof import Lookup, asof_join
 from wearline.operators.events import attach_flags, collapse, stack_logs
 from wearline.operators.frames import COPIES, count_copies, restore_copies
+from wearline.operators.segments import Segments
 from wearline.schema import ERRORS, FAILURES, KEY, LOGS, MACHINE, MAINTENANCE, SENSORS, TIME, Log
 from wearline.sources.fleet import Fleet, tidy_telemetry
 from wearline.storage import materialize
@@ -65,8 +66,8 @@ def attach_events_raw(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({name: flag(F.col(name).isNotNull()) for name in flags})
     )
     return (
-        tidy_telemetry(fleet.telemetry)
-        .join(fleet.machines, MACHINE, "left")
+        fleet.segments()
+        .attach(tidy_telemetry(fleet.telemetry), fleet.machines)
         .join(materialize(restore_copies(combinations)), KEY, "left")
         .select(*KEY, *SENSORS, "model", "age", *(log.category for log in LOGS), *flags)
         .fillna(0, flags)
@@ -84,9 +85,9 @@ def quiet_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     `fleet_quiet` is 1 if no other machine logged one at that time either.
     """
     fleet = Fleet.open(spark, data_dir)
-    # Stored, this side has a known size: Spark broadcasts it if it is small, and splits crowded times if it is not.
+    # Stored, this side has a known size, so that Spark broadcasts it if it is small.
     eventful = materialize(stack_logs(fleet.logs(*FAULT_LOGS)).select(TIME, F.lit(True).alias("eventful")).distinct())
-    quiet = without_events(fleet).join(eventful, TIME, "left")
+    quiet = Segments.plan(fleet.telemetry, keys=[TIME], order=MACHINE).attach(without_events(fleet), eventful)
     return quiet.select(*KEY, *SENSORS, flag(F.col("eventful").isNull()).alias("fleet_quiet"))
 
 
@@ -131,7 +132,8 @@ def cohort_rows(
     fleet = Fleet.open(spark, data_dir)
     tests = [(F.col("model") == model) & F.col("age").between(low, high) for model, low, high in cohorts]
     members = fleet.machines.where(reduce(lambda a, b: a | b, tests, F.lit(False)))
-    return fleet.readings.join(members, MACHINE, "left_semi")
+    chosen = fleet.segments().attach(tidy_telemetry(fleet.telemetry), members).where(F.col("model").isNotNull())
+    return chosen.select(*KEY, *SENSORS).dropDuplicates(KEY)
 
 
 def forecast_input_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +142,6 @@ def forecast_input_table(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = fleet.logs(FAILURES, MAINTENANCE)
     known = {log: events.where(F.col(log.category).isin(*log.known_categories)) for log, events in logs.items()}
     register = fleet.machines.withColumn("model", text.number_after("model", F.col("model")))
-    return (
-        attach_flags(fleet.readings, known)
-        .join(register, MACHINE, "left")
-        .select(*KEY, *SENSORS, "model", "age", MAINTENANCE.flag, F.col(FAILURES.flag).alias("fail_flag"))
-    )
+    segments = fleet.segments(*logs)
+    rows = segments.attach(attach_flags(fleet.series(segments), known, segments), register)
+    return rows.select(*KEY, *SENSORS, "model", "age", MAINTENANCE.flag, F.col(FAILURES.flag).alias("fail_flag"))

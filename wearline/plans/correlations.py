@@ -24,7 +24,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     Each pair uses the readings in which both are known.
     """
     fleet = Fleet.open(spark, data_dir)
-    rows = attach_flags(fleet.readings, fleet.logs(*LOGS)).join(fleet.machines, MACHINE, "left")
+    segments = fleet.segments(*LOGS)
+    rows = segments.attach(attach_flags(fleet.series(segments), fleet.logs(*LOGS), segments), fleet.machines)
     variables = [*SENSORS, "age", *(log.flag for log in LOGS)]
     triangle = pairwise_correlations(rows, list(combinations_with_replacement(variables, 2)))
     both_orders = F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))

@@ -27,10 +27,11 @@ def failure_series(fleet: Fleet) -> DataFrame:
     return attach_flags(fleet.series(segments), fleet.logs(FAILURES), segments)
 
 
-def labelled(fleet: Fleet) -> DataFrame:
-    """The readings with `rul` and `rul_imputed`."""
-    rows = label(failure_series(fleet), fleet.segments(FAILURES), [RUL], fleet.machines, fleet.cohort_rules)
-    return rows.select(*KEY, *SENSORS, RUL.hours, RUL.imputed)
+def labelled(fleet: Fleet, *sensors: str) -> DataFrame:
+    """The readings' machine and time and the sensors named, with `rul` and `rul_imputed`."""
+    series = failure_series(fleet).drop(*set(SENSORS) - set(sensors))
+    rows = label(series, fleet.segments(FAILURES), [RUL], fleet.machines, fleet.cohort_rules)
+    return rows.select(*KEY, *sensors, RUL.hours, RUL.imputed)
 
 
 def with_actual_rul(fleet: Fleet) -> DataFrame:
@@ -65,7 +66,7 @@ def rul_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only failures at which a reading was taken count. See `wearline.operators.labels` for the imputation.
     """
-    return labelled(Fleet.open(spark, data_dir)).select(*KEY, RUL.hours, RUL.imputed)
+    return labelled(Fleet.open(spark, data_dir))
 
 
 def label_audit(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """First looks at the input: sizes, gaps, spellings and the distribution of each sensor."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,19 +156,23 @@ def reporting_machines_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def slice_rows(spark: SparkSession, data_dir: str, ends: int = 3, start: int = 100, stop: int = 150) -> DataFrame:
     """A preview of the readings by time and machine: the `ends` first and last rows, and rows `start` to `stop` - 1.
 
-    Only top-k scans are needed; the table is not sorted.
+    Only the keys are shuffled, to count the readings at each time. That shows which few times have to be read whole.
     """
-    readings = Fleet.open(spark, data_dir).readings
-    row_no = F.col("row_no")
+    telemetry, row_no = tidy_telemetry(Fleet.open(spark, data_dir).telemetry), F.col("row_no")
+    per_time = materialize(telemetry.select(*KEY).distinct().groupBy(TIME).count())
 
     def outermost(count: int, ascending: bool) -> DataFrame:
+        nearest = per_time.orderBy(TIME, ascending=ascending).limit(count).collect()
+        earlier = accumulate((size for _, size in nearest), initial=0)
+        needed = [times.moment(time) for (time, _), before in zip(nearest, earlier) if before < count]
+        readings = telemetry.where(F.col(TIME).isin(needed)).dropDuplicates(KEY)
         chosen = readings.orderBy(TIME, MACHINE, ascending=ascending).limit(count)
         in_order = F.sort_array(F.collect_list(F.struct(TIME, MACHINE, *SENSORS)), asc=ascending)
         return chosen.select(F.posexplode(in_order).alias("row_no", "reading")).select("row_no", "reading.*")
 
     pieces = F.array(F.when(row_no < ends, "head"), F.when(row_no.between(start, stop - 1), "range"))
     front = outermost(max(ends, stop), True).withColumn("piece", F.explode(F.array_compact(pieces)))
-    total = readings.agg(F.count("*")).scalar()
+    total = per_time.agg(F.sum("count")).scalar()
     back = outermost(ends, False).withColumns({"piece": F.lit("tail"), "row_no": total - 1 - row_no})
     return front.unionByName(back).select("piece", "row_no", *KEY, *SENSORS)
 
