@@ -5,14 +5,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, hour, reading, rows_of, write_fleet
+from wearline.models.additive import additive_steps
 from wearline.models.autoregression import fit_autoregression
 from wearline.models.huber import huber_steps
 from wearline.models.isolation import IsolationForest
-from wearline.models.recurrent import ARCHITECTURES, RecurrentNetwork
+from wearline.models.recurrent import DENSE_UNITS, LAYERS, RecurrentNetwork, Regimen, recurrent_epochs
 from wearline.models.stopping import Progress, stop_early
+from wearline.plans.anomalies import isolation_anomalies
 from wearline.plans.forests import select_by_importance
 from wearline.plans.rul_models import huber_rul_fit
+from wearline.schema import KEY
+from wearline.session import settings
 
 
 @pytest.mark.parametrize(
@@ -79,12 +83,45 @@ def test_backpropagation_agrees_with_finite_differences():
     assert backward(2 * prediction) == pytest.approx(expected, abs=1e-7)
 
 
-@pytest.mark.parametrize("size", ARCHITECTURES)
-def test_a_new_network_predicts_the_mean(size):
-    network = RecurrentNetwork(["a"], 3, [0], [1], *ARCHITECTURES[size], []).initialised(4.5)
+def test_a_new_network_predicts_the_mean():
+    network = RecurrentNetwork(["a"], 3, [0], [1], LAYERS, DENSE_UNITS, []).initialised(4.5)
     assert network.predict(np.ones((2, 3, 1))).tolist() == [[4.5], [4.5]]
 
 
+@pytest.mark.parametrize("shards", [1, 6])
+def test_few_and_many_shards_learn_whatever_the_partitions(spark, shards):
+    rows = spark.range(1_800).selectExpr(
+        "id AS machineid", "0 AS datetime", "array(array(cos(id)), array(sin(id))) AS features", "sin(id) AS y"
+    )
+    network = RecurrentNetwork(["a"], 2, [0], [1], [[4, 2, 0.0]], 8, []).initialised(0)
+
+    def after_two_epochs(train):
+        regimen = Regimen(shards, local_steps=120 // shards, batch_size=10, rate=0.02)
+        return stop_early(recurrent_epochs(network, train, None, "y", regimen), most=2)
+
+    training = after_two_epochs(rows)
+    assert training.loss < 0.1 * training.history[0]["train_loss"]
+    assert after_two_epochs(rows.repartition(3)).model.weights == pytest.approx(training.model.weights, abs=1e-5)
+
+
+def test_knots_lie_at_the_quantiles_of_all_windows_despite_an_outlier(spark):
+    columns = ("if(id = 0, 1e6, double(id)) AS a_mean", "7d AS a_last", "1d AS y", "'train' AS split")
+    rows = spark.range(100_000).selectExpr(*columns)
+    knots = next(additive_steps(rows, ["a"], 1, "y")).model.knots
+    assert knots["a_mean"] == pytest.approx([1, 5_000, 25_000, 75_000, 95_000, 1e6], abs=300)
+    assert knots["a_last"] == [7]
+    assert next(additive_steps(rows.repartition(3), ["a"], 1, "y")).model.knots == knots
+
+
+def test_a_twentieth_is_flagged_even_if_more_readings_tie_as_the_most_unusual(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    telemetry = [reading(1, at, *rng.normal(100, 5, 4)) for at in range(1_880)] + [reading(2, at, 0) for at in range(120)]
+    for name, rows, partitions in (("forward", telemetry, 8), ("backward", telemetry[::-1], 3)):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            result = isolation_anomalies(spark, write_fleet(tmp_path / name, telemetry=rows))
+            assert rows_of(result.where("anomaly_flag = 1"), *KEY) == [(2, hour(at)) for at in range(100)]
+
+
 def _cloud(spark, rows: int):
     return spark.range(rows).selectExpr(
         "id AS machineid",

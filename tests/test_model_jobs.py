@@ -1,35 +1,46 @@
 """The training jobs on the sample fleet: they must beat simple baselines on held-out data and save their models."""
 
+import inspect
 import json
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.csv as csv
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import run_ahead, run_sql
+from tests.support import assert_same_rows, run_ahead, run_sql
 from wearline.models.additive import AdditiveModel
 from wearline.models.recurrent import RecurrentNetwork
-from wearline.models.store import load_model, load_scaler
+from wearline.models.store import load_forest, load_model, load_scaler
 from wearline.operators.windows import as_windows
 from wearline.plans import anomalies, forests, next_reading_models, rul_models
-from wearline.plans.common_sql import READINGS
-from wearline.plans.datasets_sql import FORECAST_SEQUENCES, PAST_ONLY_TRAINING_SET, RUL_TRAINING_SET, windows
-from wearline.plans.features_sql import ASOF_FEATURE_TABLE
-from wearline.schema import FILE_WORDS, KEY, SENSORS
+from wearline.plans.common_sql import READINGS, logged
+from wearline.plans.datasets_sql import (
+    FORECAST_SEQUENCES,
+    PAST_ONLY_TRAINING_SET,
+    RUL_TRAINING_SET,
+    STANDARD_SCALE,
+    windows,
+)
+from wearline.plans.features_sql import ASOF_FEATURE_TABLE, RUL_FEATURE_TABLE
+from wearline.plans.labelling_sql import FAILURE_READINGS, RUL_LABELS
+from wearline.schema import FILE_WORDS, KEY, SENSORS, TABLES, TIME
 
 JOBS_WITH_OUTPUT = (
     rul_models.validated_training,
     rul_models.calendar_year_rul_model,
     rul_models.asof_rul_model,
-    rul_models.recurrent_network_training,
+    rul_models.saved_model_score,
+    next_reading_models.saved_forecast_score,
     next_reading_models.telemetry_forecast,
     forests.forest_rul_regression,
     forests.forest_failure_classifier,
     anomalies.isolation_anomalies,
 )
+RUL_INPUTS = [*SENSORS, "age", "hours_to_next_maint", "hours_to_next_error"]
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +73,22 @@ def _huber_loss(model, statement: str, split: str, folder: str) -> float:
     return _mean_huber(model.predict(as_windows(batch))[:, 0] - batch["target"].to_numpy())
 
 
+def _part_of_fleet(source: str, target: Path, condition: str) -> str:
+    """A copy of a fleet with only the readings and events that meet a condition."""
+    target.mkdir()
+    for name, columns in TABLES.items():
+        rows = run_sql(f"FROM {name} WHERE {condition if TIME in columns else 'true'}", source)
+        pq.write_table(rows, target / f"{name}.parquet")
+    return str(target)
+
+
+def _assert_rows(rows: pd.DataFrame, statement: str, folder: str) -> None:
+    """The rows are those of a statement, in the columns that it has."""
+    expected = run_sql(statement, folder)
+    assert expected.num_rows
+    assert_same_rows(pa.Table.from_pandas(rows, expected.schema, preserve_index=False), expected)
+
+
 def _distance_from_centre(features):
     return np.sqrt((((features - features.mean()) / features.std()) ** 2).sum(axis=1))
 
@@ -99,8 +126,11 @@ def test_validated_training_stops_early_and_saves_the_kept_model(spark, sample,
     assert _mean_huber(np.log1p(scored.predicted_rul) - np.log1p(scored.actual_rul)) == pytest.approx(loss)
 
 
-def test_the_calendar_year_model_predicts_november_and_december(trained):
+def test_the_calendar_year_model_predicts_november_and_december(sample, trained, tmp_path):
     rows, output = trained(rul_models.calendar_year_rul_model)
+    tested = windows(f"FROM ({RUL_FEATURE_TABLE}) WHERE datetime >= '2015-11-01'", RUL_INPUTS, 24, series="machineid")
+    year_alone = _part_of_fleet(sample, tmp_path / "year", "year(datetime) = 2015")
+    _assert_rows(rows, f"SELECT machineid, datetime, rul AS actual_rul FROM {tested} WHERE rul IS NOT NULL", year_alone)
     assert set(rows.datetime.dt.strftime("%Y-%m")) == {"2015-11", "2015-12"}
     assert (rows.is_latest == (rows.datetime == rows.groupby("machineid").datetime.transform("max"))).all()
     error = abs(np.log1p(rows.predicted_rul) - np.log1p(rows.actual_rul)).mean()
@@ -108,7 +138,7 @@ def test_the_calendar_year_model_predicts_november_and_december(trained):
     assert error < 0.8 * _evaluation(output, "test")["baseline_mae"]
 
 
-def test_the_asof_model_scores_every_complete_test_window(spark, sample, trained):
+def test_the_asof_model_scores_every_complete_test_window(spark, sample, trained, tmp_path):
     rows, output = trained(rul_models.asof_rul_model)
     period = f"FROM ({ASOF_FEATURE_TABLE}) WHERE datetime >= '2015-11-01' AND datetime < '2016-01-01'"
     complete = windows(period, [*SENSORS, "age"], 36, series="machineid")
@@ -122,13 +152,52 @@ def test_the_asof_model_scores_every_complete_test_window(spark, sample, trained
     again = rul_models.saved_model_score(spark, sample, _report(output)["model"]).toPandas()
     assert rows[KEY].merge(again, how="left").predicted_rul.to_numpy() == pytest.approx(rows.predicted_rul.to_numpy())
 
+    model, fewer = _report(output)["model"], _part_of_fleet(sample, tmp_path / "fewer", "machineid % 3 = 0")
+    alone = rul_models.saved_model_score(spark, fewer, model).toPandas().merge(again, how="left", on=KEY)
+    assert len(alone) == (again.machineid % 3 == 0).sum() and load_forest(spark, model).sample_size == 256
+    assert alone.predicted_log_x.to_numpy() == pytest.approx(alone.predicted_log_y.to_numpy())
+
+
+def test_scoring_trains_a_model_if_it_gets_none_and_then_covers_every_window(spark, sample, trained):
+    rows, output = trained(rul_models.saved_model_score)
+    every_window = windows(RUL_FEATURE_TABLE, RUL_INPUTS, 24, series="machineid")
+    _assert_rows(rows, f"SELECT machineid, datetime, rul AS actual_rul FROM {every_window}", sample)
+    cases = run_sql(f"SELECT * EXCLUDE (features) FROM ({RUL_TRAINING_SET})", sample).to_pandas()
+    test, mean = cases[cases.split == "test"].merge(rows, how="left"), cases.target[cases.split == "train"].mean()
+    assert abs(test.predicted_log - test.target).mean(skipna=False) < 0.8 * abs(mean - test.target).mean()
+
+    machine = int(rows.machineid.mode()[0])
+    chosen = rul_models.saved_model_score(spark, sample, str(*output.glob("model_*")), None, [machine], "2015-06-01")
+    expected = rows[(rows.machineid == machine) & (rows.datetime >= "2015-06-01")]
+    assert_same_rows(chosen, pa.Table.from_pandas(expected, chosen.toArrow().schema, preserve_index=False))
+
+
+def test_the_saved_forecast_covers_every_window_and_equals_the_trained_one(spark, sample, trained):
+    rows, output = trained(next_reading_models.saved_forecast_score)
+    every_window = windows(f"FROM {READINGS}", SENSORS, 4, series="machineid")
+    _assert_rows(rows, f"SELECT * EXCLUDE (features) FROM {every_window}", sample)
+    tested, _ = trained(next_reading_models.telemetry_forecast)
+    pd.testing.assert_frame_equal(tested[KEY].merge(rows, how="left"), tested)
+
+    machine, model = int(rows.machineid.mode()[0]), _report(output)["model"]
+    chosen = next_reading_models.saved_forecast_score(spark, sample, model, None, [machine], "2015-03-01", "2015-10-01")
+    expected = rows[(rows.machineid == machine) & rows.datetime.between("2015-03-01", "2015-10-01", "left")]
+    assert_same_rows(chosen, pa.Table.from_pandas(expected, chosen.toArrow().schema, preserve_index=False))
+
+
+def test_the_recurrent_network_trains_up_to_fifty_epochs_with_a_patience_of_five():
+    defaults = inspect.signature(rul_models.recurrent_network_training).parameters
+    assert (defaults["epochs"].default, defaults["patience"].default) == (50, 5)
+
 
-def test_the_recurrent_network_learns_and_can_be_scored_from_its_saved_weights(spark, sample, trained):
-    history, output = trained(rul_models.recurrent_network_training)
+def test_the_full_recurrent_network_learns_and_can_be_scored_from_its_saved_weights(spark, sample, tmp_path):
+    output = tmp_path / "out"
+    history = rul_models.recurrent_network_training(spark, sample, str(output), epochs=3).toPandas()
     assert history.validation_loss[history.kept == 1].item() < 0.7 * history.validation_loss[0]
     tested = _evaluation(output, "test")
     assert tested["mae"] < 0.85 * tested["baseline_mae"]
     network = load_model(spark, _report(output)["model"], RecurrentNetwork)
+    assert [layer[:2] for layer in network.layers] == [[128, 2], [64, 2], [50, 1], [50, 1]]
     assert _huber_loss(network, RUL_TRAINING_SET, "test", sample) == pytest.approx(tested["huber_loss"], rel=1e-4)
 
 
@@ -147,10 +216,18 @@ def test_every_failure_model_ranks_failing_windows_high(spark, sample):
     rows = next_reading_models.failure_window_models(spark, sample).toPandas()
     assert sorted(rows.candidate) == [1, 2, 3] and rows.family.nunique() == 3
     assert (rows.test_auc > 0.75).all() and np.isfinite(rows.test_loss).all()
+    flagged = f"SELECT *, {logged('failure_log')}::INT AS target FROM ({STANDARD_SCALE}) r"
+    truth = run_sql(f"SELECT target FROM {windows(flagged, SENSORS, 24)} WHERE split = 'test'", sample).to_pandas().target
+    assert set(zip(rows.test_windows, rows.test_failures, strict=True)) == {(len(truth), truth.sum())}
+    # A wrong answer costs at least ln 2, and the best model must beat always giving the share of failures.
+    assert (rows.test_accuracy > 0.9).all() and (rows.test_loss >= (1 - rows.test_accuracy) * np.log(2)).all()
+    assert rows.test_loss.min() < -np.log(np.where(truth, truth.mean(), 1 - truth.mean())).mean()
 
 
-def test_the_rul_forest_beats_the_mean(trained):
+def test_the_rul_forest_beats_the_mean(sample, trained):
     rows, output = trained(forests.forest_rul_regression)
+    complete = f"FROM {READINGS} NATURAL JOIN ({RUL_LABELS}) WHERE COLUMNS(*) IS NOT NULL"
+    _assert_rows(rows, f"SELECT machineid, datetime, rul {complete}", sample)
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert 0.19 < len(test) / len(rows) < 0.21
     assert rows.predicted_rul.between(train.rul.min(), train.rul.max()).all()
@@ -160,8 +237,10 @@ def test_the_rul_forest_beats_the_mean(trained):
     assert len(_report(output)["importances"]) == 10
 
 
-def test_the_failure_forest_recalls_both_classes(trained):
+def test_the_failure_forest_recalls_both_classes(sample, trained):
     rows, output = trained(forests.forest_failure_classifier)
+    complete = f"FROM {FAILURE_READINGS} WHERE COLUMNS(*) IS NOT NULL"
+    _assert_rows(rows, f"SELECT machineid, datetime, failed AS failure_flag {complete}", sample)
     test = rows[rows.split == "test"]
     assert (test.predicted == test.failure_flag).groupby(test.failure_flag).mean().mean() > 0.7
     confusion = test.groupby(["failure_flag", "predicted"]).size().unstack(fill_value=0)
@@ -200,6 +279,8 @@ def test_isolation_on_all_features_flags_a_minority(spark, sample):
         rul_models.asof_rul_model,
         next_reading_models.telemetry_forecast,
         next_reading_models.failure_window_models,
+        rul_models.saved_model_score,
+        next_reading_models.saved_forecast_score,
         forests.forest_failure_classifier,
     ],
 )

@@ -1,5 +1,7 @@
 """Scoring with the stored networks agrees with evaluating them one window at a time."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -7,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import TINY_SEGMENTS, assert_same_rows, rows_of, run_ahead, run_sql
+from tests.support import TINY_SEGMENTS, assert_same_rows, hour, rows_of, run_ahead, run_sql
 from wearline.cli import batch_jobs
 from wearline.models.stored import StoredNetwork
 from wearline.plans import scoring
+from wearline.plans.signals import fleet_rolling_mean
 from wearline.schema import COMPONENTS, KEY, SENSORS
 from wearline.session import settings
 from wearline.sources.fleet import Fleet
+from wearline.sources.scores import Selection, read_scores, store_scores
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +62,46 @@ def test_prediction_comparison(result, predictions):
     _assert_equal(result(scoring.prediction_comparison), daily)
 
 
+def test_choosing_machines_and_times_changes_no_value(spark, result, awkward):
+    whole = result(scoring.prediction_comparison).to_pandas()
+    chosen = scoring.prediction_comparison(spark, awkward, [1, 3], "2015-01-03", "2015-11-01")
+    _assert_equal(chosen, whole[whole.machineid.isin([1, 3]) & whole.date.astype(str).between("2015-01-03", "2015-10-31")])
+    assert rows_of(fleet_rolling_mean(spark, awkward, machines=[7]), "hour_start") == [(hour(12),)]
+
+
+def test_one_machine_and_month_of_a_score_table_lie_in_one_file(spark, tmp_path):
+    time = "TIMESTAMP_NTZ '2015-01-01' + make_dt_interval(id div 50) AS datetime"
+    path = tmp_path / "scores"
+    assert store_scores(spark.range(6_000).selectExpr("id % 50 AS machineid", time), str(path), 16).count() == 6_000
+    chosen = read_scores(spark, str(path), Selection([7], "2015-02-01", "2015-03-01"))
+    assert sorted(chosen.collect()) == [(7, hour(24 * day)) for day in range(31, 59)]
+    scan = chosen._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert (scan.metrics().apply("numFiles").value(), len(list(path.rglob("*.parquet")))) == (1, 16)
+
+
+@pytest.mark.parametrize("horizon", [24, 100])
+def test_failure_alert_backtest(spark, awkward, predictions, tmp_path, horizon):
+    reach, lines = pd.Timedelta(hours=horizon), []
+    failures = run_sql("SELECT DISTINCT machineid, datetime FROM failure_log", awkward).to_pandas().dropna()
+    low = predictions.predicted_rul <= horizon
+    begins = (low != low.shift()) | ~(predictions.groupby("machineid").datetime.diff() <= reach)
+    missed = pd.Series(True, failures.index)
+    for _, run in predictions[low].groupby(begins.cumsum()):
+        machine, first, last = run.machineid.iloc[0], run.datetime.min(), run.datetime.max()
+        covered = (failures.machineid == machine) & failures.datetime.between(first, last + reach, "right")
+        missed, failure = missed & ~covered, failures.datetime[covered].min()
+        outcome, lead = "confirmed" if covered.any() else "false_alarm", (failure - first) / pd.Timedelta(hours=1)
+        lines.append((machine, first, outcome, last, len(run), run.predicted_rul.min(), failure, lead))
+    lines += [(machine, time, "missed", None, 0, None, time, None) for machine, time in failures[missed].values]
+
+    with settings(spark, TINY_SEGMENTS):
+        outcomes = scoring.failure_alert_backtest(spark, awkward, str(tmp_path), horizon).toArrow()
+    expected = pd.DataFrame(lines, columns=outcomes.column_names)
+    assert_same_rows(outcomes, pa.Table.from_pandas(expected, outcomes.schema))
+    assert horizon == 24 or expected.outcome.nunique() == 3
+    assert json.loads((tmp_path / "report.json").read_text())["failures_covered"] == pytest.approx(1 - missed.mean())
+
+
 def test_regression_metrics(result, predictions):
     known = predictions.dropna()
     errors = {"log": known.predicted_log - np.log1p(known.actual_rul), "hours": known.predicted_rul - known.actual_rul}

@@ -13,6 +13,7 @@ from wearline import plans
 from wearline.operators.splits import Periods
 from wearline.session import build_session
 from wearline.sources.fleet import Fleet
+from wearline.storage import scratch_scope
 from wearline.streaming.events import DailyEventCounts, ReadingsAtEvents, RecentEventFlags
 from wearline.streaming.files import FileIngest
 from wearline.streaming.labels import LabelRefresh
@@ -35,6 +36,8 @@ _PARSERS = {
     str: str,
     str | None: str,
     int: int,
+    int | None: int,
+    Sequence[int]: lambda numbers: [int(number) for number in numbers.split(",")],
     float: float,
     Fleet: str,
     Periods: lambda dates: Periods(*dates.split(",")),
@@ -44,7 +47,10 @@ _HELP = {
     "exports": "the folder of the fleet's CSV exports",
     "inbox": "the folder of delivered files",
     "output": "where to keep tables, models and reports; default: a new folder under spark.checkpoint.dir",
-    "model": "the folder of a saved model",
+    "model": "the folder of a saved model; default: train and save one first",
+    "machines": "machine numbers with commas between; default: all",
+    "start": "the first time to include",
+    "end": "the first time to leave out",
     "periods": "four dates with commas between: the first days of train, validation and test, and the day after test",
     "folder": "where the job keeps its checkpoint and tables",
     "history": "the folder of the fleet's stored Parquet tables",
@@ -118,8 +124,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wearline").setLevel(logging.INFO)
-    result = _run(SparkSession.getActiveSession() or build_session(), arguments)
-    if arguments.result:
-        result.write.parquet(arguments.result)
-    else:
-        result.show()
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_scope(spark):
+        result = _run(spark, arguments)
+        if arguments.result:
+            result.write.parquet(arguments.result)
+        else:
+            result.show()

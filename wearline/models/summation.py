@@ -26,9 +26,9 @@ def sum_over_tasks(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]
     totals = (
         rows.mapInArrow(in_pieces, "piece bigint, values array<double>")
         .groupBy("piece")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("values"))))
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values"))
     )
-    return np.concatenate([values for _, values in sorted(totals.collect())])
+    return totals.toArrow().sort_by("piece")["values"].combine_chunks().flatten().to_numpy()
 
 
 def sum_over_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -46,8 +46,23 @@ def sliding_windows(
 
 
 def latest_windows(rows: DataFrame, segments: Segments, columns: Sequence[str], steps: int) -> DataFrame:
-    """Each series' last row that has a window: its keys, its order column and `features`."""
-    windows = sliding_windows(segments.assign(rows), segments, columns, steps)
+    """Each series' last row that has a window: its keys, its order column and `features`.
+
+    A running count finds the last such row of each segment, and only that one's window is built.
+    """
+    in_order, place = segments.window(), F.col("_place")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    last_gap = F.zeroifnull(F.max(F.when(~all_present(columns), place)).over(earlier))
+    window = F.collect_list(F.array(*(F.col(name).cast("double") for name in columns))).over(earlier)
+    windows = (
+        segments.with_history(segments.assign(rows), steps)
+        .withColumn("_place", F.row_number().over(in_order))
+        .withColumn("_last", F.when(~F.col(BORROWED) & (place - last_gap > steps), place))
+        .withColumn("_last", F.max("_last").over(Window.partitionBy(*segments.partition)))
+        .where(place.between(F.col("_last") - steps, F.col("_last")))
+        .withColumn(FEATURES, window)
+        .where(place == F.col("_last"))
+    )
     latest = [F.max(segments.order).alias(segments.order), F.max_by(FEATURES, segments.order).alias(FEATURES)]
     return windows.groupBy(*segments.partition).agg(*latest).groupBy(*segments.keys).agg(*latest)
 

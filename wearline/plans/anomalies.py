@@ -9,6 +9,7 @@ from wearline.models.isolation import IsolationForest
 from wearline.operators.asof import Lookup, asof_join
 from wearline.operators.distributions import exact_quantile
 from wearline.operators.events import attach_flags
+from wearline.operators.running import number_rows
 from wearline.plans.features import ROLLING_MEANS, asof_features
 from wearline.schema import FAILURES, KEY, LOGS, MACHINE, MAINTENANCE, SENSORS, TIME
 from wearline.sources.fleet import Fleet
@@ -65,10 +66,22 @@ def _count_at_events(flagged_anomalies: DataFrame) -> DataFrame:
     return flagged_anomalies.agg(*named({name: F.count_if(kind) for name, kind in kinds.items()}))
 
 
-def with_feature_anomalies(features: DataFrame) -> DataFrame:
-    """Add `score` and `anomaly_flag` to a stored as-of feature table; see `isolation_feature_anomalies`."""
-    scored = IsolationForest.fit(features, ISOLATION_FEATURES).transform(features)
-    return scored.withColumn(ANOMALY_FLAG, flag(F.col("score") > 0.5))
+def with_feature_anomalies(features: DataFrame, forest: IsolationForest) -> DataFrame:
+    """Add `score` and `anomaly_flag` to an as-of feature table; see `isolation_feature_anomalies`."""
+    return forest.transform(features).withColumn(ANOMALY_FLAG, flag(F.col("score") > 0.5))
+
+
+def _highest(scored: DataFrame, share: float) -> Column:
+    """True for that share of the stored rows which scores highest. A tie at the cut goes by machine and time."""
+    score, cut = F.col("score"), exact_quantile(scored, "score", 1 - share)
+    total, above, tied = scored.agg(F.count("*"), F.count_if(score > cut), F.count_if(score == cut)).first()
+    missing = min(round(share * total) - above, tied)
+    if missing <= 0:
+        return score > cut
+    in_order = number_rows(scored.where(score == cut), KEY, "place")
+    machine, time = in_order.where(F.col("place") == missing).select(*KEY).first()
+    early = (F.col(MACHINE) < machine) | ((F.col(MACHINE) == machine) & (F.col(TIME) <= times.moment(time)))
+    return (score > cut) | ((score == cut) & early)
 
 
 def zscore_anomalies(spark: SparkSession, data_dir: str, limit: float = 3) -> DataFrame:
@@ -103,13 +116,14 @@ def isolation_anomalies(
 ) -> DataFrame:
     """Score every complete reading by an isolation forest on its sensors, and flag the most unusual 5%.
 
+    Of equal scores at the cut, as a stuck machine gives them, the first by machine and time fill the share.
     Writes the flagged rows per machine, day and month as `counts`, and reports those at failures and maintenance.
     """
     output = output_folder(spark, output)
     fleet = Fleet.open(spark, data_dir)
     rows = materialize(attach_flags(fleet.readings.dropna(), fleet.logs(FAILURES, MAINTENANCE)))
     scored = materialize(IsolationForest.fit(rows, SENSORS).transform(rows).drop(*SENSORS))
-    unusual = F.col("score") > exact_quantile(scored, "score", 1 - share)
+    unusual = _highest(scored, share)
     _count_by_grain(scored.where(unusual)).write.parquet(f"{output}/counts")
     report(spark, output, **_count_at_events(scored.where(unusual)).first().asDict())
     return scored.select(*KEY, "score", flag(unusual).alias(ANOMALY_FLAG), FAILURES.flag, MAINTENANCE.flag)
@@ -122,4 +136,5 @@ def isolation_feature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame
     """
     features = materialize(asof_features(Fleet.open(spark, data_dir)).select(TIME, *ISOLATION_FEATURES))
     scored = flag(F.col("score").isNotNull()).alias("scored")
-    return with_feature_anomalies(features).select(*KEY, scored, "score", ANOMALY_FLAG)
+    forest = IsolationForest.fit(features, ISOLATION_FEATURES)
+    return with_feature_anomalies(features, forest).select(*KEY, scored, "score", ANOMALY_FLAG)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions import times
 from wearline.functions.numbers import all_present
+from wearline.models.isolation import IsolationForest
 from wearline.operators.asof import Lookup
 from wearline.operators.events import attach_flags
 from wearline.operators.labels import NEXT_ERROR, NEXT_MAINTENANCE, RUL
@@ -26,7 +27,7 @@ from wearline.operators.splits import (
 from wearline.operators.windows import FEATURES, WindowFunction, map_windows, sliding_windows
 from wearline.plans.features import exact_features
 from wearline.schema import ERRORS, FAILURES, KEY, MACHINE, MAINTENANCE, MODELS, SENSORS, TIME, Log
-from wearline.sources.fleet import Fleet
+from wearline.sources.fleet import Fleet, tidy_telemetry
 from wearline.storage import materialize, output_folder
 
 TARGET = "target"
@@ -55,6 +56,8 @@ class Dataset:
     steps: int
     scaler: Scaler = field(default_factory=lambda: Scaler({}))
     usable: Column | None = None
+    # Like the scaler, the forest behind an anomaly flag was fitted to these rows and must be saved with a model.
+    forest: IsolationForest | None = None
 
     def only(self, *splits: str) -> "Dataset":
         """The part of the dataset in these splits."""
@@ -163,10 +166,11 @@ def minmax_scale(spark: SparkSession, data_dir: str, output: str | None = None)
     Later values are not clipped, so those outside 0..1 show where the fleet has left its training range. Saves the
     fitted minima and maxima as `scaling.json`.
     """
-    rows = split_before_latest(Fleet.open(spark, data_dir).readings).select(*KEY, SPLIT, *SENSORS)
+    # Copies change neither the latest time nor a range, so they are dropped only from the result.
+    rows = split_before_latest(tidy_telemetry(Fleet.open(spark, data_dir).telemetry)).select(*KEY, SPLIT, *SENSORS)
     scaler = Scaler.min_max(rows.where(in_split(TRAIN)), SENSORS)
     scaler.save(spark, f"{output_folder(spark, output)}/scaling.json")
-    return scaler.transform(rows)
+    return scaler.transform(rows.dropDuplicates([*KEY, SPLIT]))
 
 
 def sequences_without_maintenance(spark: SparkSession, data_dir: str, periods: Periods = WHOLE_HISTORY) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.numbers import SEED, cross_entropy, flag
+from wearline.models.isolation import IsolationForest
 from wearline.operators.events import attach_flags
 from wearline.operators.frames import small_frame
 from wearline.operators.labels import RUL
@@ -28,8 +29,9 @@ from wearline.storage import materialize, output_folder, report
 CANDIDATE_FEATURES = (*ISOLATION_FEATURES, *MODELS, ANOMALY_FLAG)
 ALWAYS_SELECTED = (MAINTENANCE.flag, ERRORS.flag)
 IMPORTANCE_KEPT = 0.99
-# MLlib reads the training rows once per level of its trees.
-DEPTH = 8
+# The depths with the lowest held-out error on the sample fleets. Deeper trees learn noise and single machines.
+REGRESSION_DEPTH = 8
+RANKING_DEPTH = 8
 
 
 def vectorised(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -59,13 +61,14 @@ def select_by_importance(ranked: Mapping[str, float]) -> list[str]:
     return [feature for feature, total in totals if total <= IMPORTANCE_KEPT or feature in ALWAYS_SELECTED]
 
 
-def candidate_rows(fleet: Fleet, periods: Periods) -> DataFrame:
-    """The as-of feature table with its anomaly flag, split by dates and stored."""
-    flagged = with_feature_anomalies(materialize(asof_features(fleet)))
-    return materialize(split_by_dates(flagged, periods))
+def candidate_rows(fleet: Fleet, periods: Periods) -> tuple[DataFrame, IsolationForest]:
+    """The as-of feature table with its anomaly flag, split by dates and stored, and the forest behind that flag."""
+    features = materialize(asof_features(fleet))
+    forest = IsolationForest.fit(features, ISOLATION_FEATURES)
+    return materialize(split_by_dates(with_feature_anomalies(features, forest), periods)), forest
 
 
-def rank_features(rows: DataFrame, trees: int = 40, depth: int = DEPTH) -> tuple[dict[str, float], int]:
+def rank_features(rows: DataFrame, trees: int = 40, depth: int = RANKING_DEPTH) -> tuple[dict[str, float], int]:
     """The importance for RUL of each candidate feature, largest first, and the number of complete train rows used."""
     train = rows.where(in_split(TRAIN)).dropna(subset=[*CANDIDATE_FEATURES, RUL.hours])
     n = train.count()
@@ -75,9 +78,12 @@ def rank_features(rows: DataFrame, trees: int = 40, depth: int = DEPTH) -> tuple
     return _largest_first(CANDIDATE_FEATURES, forest.featureImportances.toArray()), n
 
 
-def forest_feature_selection(spark: SparkSession, data_dir: str, periods: Periods = CALENDAR_YEAR) -> DataFrame:
+def forest_feature_selection(
+    spark: SparkSession, data_dir: str, periods: Periods = CALENDAR_YEAR, depth: int = RANKING_DEPTH
+) -> DataFrame:
     """Rank the as-of features by random-forest importance for RUL, and select those that make up 99% of it."""
-    ranked, n = rank_features(candidate_rows(Fleet.open(spark, data_dir), periods))
+    candidates, _ = candidate_rows(Fleet.open(spark, data_dir), periods)
+    ranked, n = rank_features(candidates, depth=depth)
     selected = select_by_importance(ranked)
     rows = [
         (feature, n, ranked[feature], place, total, int(feature in selected))
@@ -88,13 +94,14 @@ def forest_feature_selection(spark: SparkSession, data_dir: str, periods: Period
 
 
 def forest_rul_regression(
-    spark: SparkSession, data_dir: str, output: str | None = None, trees: int = 20, depth: int = DEPTH
+    spark: SparkSession, data_dir: str, output: str | None = None, trees: int = 20, depth: int = REGRESSION_DEPTH
 ) -> DataFrame:
     """Predict RUL in hours from one reading's sensors and their products, trained on a random 80% of the readings.
 
     Reports the feature importances and the mean absolute test error. Without train rows predictions are null.
     """
-    rows, features = with_products(materialize(split_at_random(labelled(Fleet.open(spark, data_dir)).dropna())))
+    complete = labelled(Fleet.open(spark, data_dir), *SENSORS).dropna()
+    rows, features = with_products(materialize(split_at_random(complete)))
     train, columns = rows.where(in_split(TRAIN)), [*KEY, SPLIT, RUL.hours]
     if train.isEmpty():
         return rows.select(*columns, F.lit(None).cast("double").alias("predicted_rul"))

@@ -1,5 +1,7 @@
 """Learning what the next reading brings: its sensor values, or a failure."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
@@ -9,19 +11,28 @@ from pyspark.sql import functions as F
 from wearline.functions import named
 from wearline.functions.numbers import SEED, cross_entropy, flag, huber
 from wearline.models.additive import summarise, summary_names
-from wearline.models.autoregression import CANDIDATES, cross_products, fit_autoregression
-from wearline.models.store import save_model
+from wearline.models.autoregression import CANDIDATES, Autoregression, cross_products, fit_autoregression
+from wearline.models.store import load_model, save_model
 from wearline.operators.frames import small_frame, union_all
 from wearline.operators.metrics import area_under_curve
 from wearline.operators.splits import SPLIT, TEST, TRAIN, VALIDATION, Periods, in_split
-from wearline.operators.windows import map_stored_windows
-from wearline.plans.datasets import TARGET, WHOLE_HISTORY, failure_dataset, forecast_dataset, store_windows
+from wearline.operators.windows import map_stored_windows, map_windows
+from wearline.plans.datasets import (
+    FORECAST_STEPS,
+    TARGET,
+    WHOLE_HISTORY,
+    failure_dataset,
+    forecast_dataset,
+    store_windows,
+)
 from wearline.plans.forests import probability_of_one, vectorised
 from wearline.plans.scoring import PREDICTED_SENSORS
-from wearline.schema import KEY, SENSORS
+from wearline.schema import KEY, READING_COLUMNS, SENSORS, ddl
 from wearline.sources.fleet import Fleet
+from wearline.sources.scores import Selection, store_scores
 from wearline.storage import materialize, output_folder, report
 
+_FORECASTS = ddl(READING_COLUMNS | dict.fromkeys(PREDICTED_SENSORS, "double"))
 _COMPARISON = (
     "candidate int, family string, test_windows bigint, test_failures bigint, "
     "validation_loss double, test_loss double, test_accuracy double, test_auc double"
@@ -34,12 +45,43 @@ def telemetry_forecast(spark: SparkSession, data_dir: str, output: str | None =
     Three autoregressions are fitted on train and compared by Huber loss on validation; the best is refitted on both.
     Writes the `windows` and the refitted model, and reports every candidate's losses.
     """
-    output = output_folder(spark, output)
-    data = forecast_dataset(Fleet.open(spark, data_dir))
+    windows, path = _train_forecast(Fleet.open(spark, data_dir), output_folder(spark, output))
+    if path is None:
+        return small_frame(spark, [], _FORECASTS)
+    model = load_model(spark, path, Autoregression)
+    return map_stored_windows(windows.where(in_split(TEST)), model.predict, PREDICTED_SENSORS, keep=[*KEY, *SENSORS])
+
+
+def saved_forecast_score(
+    spark: SparkSession,
+    data_dir: str,
+    model: str | None = None,
+    output: str | None = None,
+    machines: Sequence[int] = (),
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """Forecast beside measured sensor values at every reading that follows four complete ones, from a saved model.
+
+    Without a `model`, `telemetry_forecast` first saves one. `machines`, `start` and `end` choose readings without
+    changing their forecasts. Writes `forecasts`, which `read_scores` reads by machine and time range.
+    """
+    output, fleet, chosen = output_folder(spark, output), Fleet.open(spark, data_dir), Selection(machines, start, end)
+    if (model := model or _train_forecast(fleet, output)[1]) is None:
+        return small_frame(spark, [], _FORECASTS)
+    fleet, predict = fleet.where(chosen.of_machines()), load_model(spark, model, Autoregression).predict
+    segments, keep = fleet.segments(), [*KEY, *SENSORS]
+    rows = map_windows(fleet.series(segments), segments, SENSORS, FORECAST_STEPS, predict, PREDICTED_SENSORS, keep=keep)
+    return store_scores(rows.where(chosen.cover()), f"{output}/forecasts", segments.tasks)
+
+
+def _train_forecast(fleet: Fleet, output: str) -> tuple[DataFrame, str | None]:
+    """The stored windows, and the path of the model saved from them unless there are no train windows."""
+    data = forecast_dataset(fleet)
     windows = store_windows(data.windows(), f"{output}/windows")
     windows = windows.withColumns({sensor: F.col(TARGET)[number] for number, sensor in enumerate(SENSORS)})
     if windows.where(in_split(TRAIN)).isEmpty():
-        return windows.limit(0).select(*KEY, *SENSORS, *named(dict.fromkeys(PREDICTED_SENSORS, F.lit(0.0))))
+        return windows, None
 
     products = cross_products(windows, TARGET, [TRAIN, VALIDATION])
     candidates = [fit_autoregression(name, products[TRAIN], len(SENSORS)) for name in CANDIDATES]
@@ -50,8 +92,11 @@ def telemetry_forecast(spark: SparkSession, data_dir: str, output: str | None =
         for number, name in enumerate(CANDIDATES)
     ]
     model = fit_autoregression(best, products[TRAIN] + products[VALIDATION], len(SENSORS))
-    report(spark, output, model=save_model(spark, output, model, data.scaler, history), chosen=best, candidates=history)
-    return map_stored_windows(windows.where(in_split(TEST)), model.predict, PREDICTED_SENSORS, keep=[*KEY, *SENSORS])
+    path = save_model(fleet.spark, output, model, data.scaler, history)
+    if load_model(fleet.spark, path, Autoregression) != model:
+        raise RuntimeError(f"The model read back from {path} differs from the one that was saved")
+    report(fleet.spark, output, model=path, chosen=best, candidates=history)
+    return windows, path
 
 
 def _forecast_losses(windows: DataFrame, models: list) -> dict[str, list[float]]:

@@ -1,17 +1,24 @@
 """Scoring the fleet with the networks in the `networks` table, and measuring their errors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions import named, times
 from wearline.functions.numbers import all_present, cross_entropy_of_logit, flag
 from wearline.models.stored import StoredNetwork
+from wearline.operators.asof import Lookup, asof_join
+from wearline.operators.frames import union_all
 from wearline.operators.metrics import classification_report, error_measures
+from wearline.operators.running import Nearest, running
+from wearline.operators.segments import Segments
 from wearline.operators.windows import latest_windows, map_stored_windows, map_windows
 from wearline.plans.labelling import failure_series, with_actual_rul
 from wearline.schema import COMPONENTS, FAILURES, KEY, MACHINE, SENSORS, TIME
 from wearline.sources.fleet import Fleet
-from wearline.storage import output_folder, store
+from wearline.sources.scores import Selection, store_scores
+from wearline.storage import materialize, output_folder, report, store
 
 PREDICTED_SENSORS = [f"predicted_{sensor}" for sensor in SENSORS]
 
@@ -33,10 +40,11 @@ def _forecasts(fleet: Fleet) -> DataFrame:
 def rul_batch_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predicted beside actual hours to failure at every reading that follows 24 complete ones.
 
-    `actual_rul` is null where no failure lies ahead. Writes `predictions`; each file is in machine and time order, so
-    a filter on either skips most of it.
+    `actual_rul` is null where no failure lies ahead. Writes `predictions`, which `read_scores` reads by machine and
+    time range.
     """
-    return store(_rul_predictions(Fleet.open(spark, data_dir)), f"{output_folder(spark, output)}/predictions")
+    fleet = Fleet.open(spark, data_dir)
+    return store_scores(_rul_predictions(fleet), f"{output_folder(spark, output)}/predictions", fleet.segments().tasks)
 
 
 def latest_rul_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +57,16 @@ def latest_rul_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*KEY, F.expm1("predicted_log").alias("predicted_rul"))
 
 
-def prediction_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily means of actual and predicted RUL per machine, where a failure lies ahead: the curves to chart together."""
-    known = _rul_predictions(Fleet.open(spark, data_dir)).dropna(subset="actual_rul")
+def prediction_comparison(
+    spark: SparkSession, data_dir: str, machines: Sequence[int] = (), start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Daily means of actual and predicted RUL per machine, where a failure lies ahead: the curves to chart together.
+
+    `machines`, `start` and `end` narrow the chart without changing a prediction.
+    """
+    chosen = Selection(machines, start, end)
+    predictions = _rul_predictions(Fleet.open(spark, data_dir).where(chosen.of_machines()))
+    known = predictions.where(chosen.cover()).dropna(subset="actual_rul")
     return known.groupBy(MACHINE, times.day_of(TIME).alias("date")).agg(
         F.count("*").alias("n"),
         F.avg("actual_rul").alias("actual_rul"),
@@ -81,9 +96,10 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_forecast_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Forecast beside measured sensor values at every reading that follows four complete ones.
 
-    Writes `forecasts`; each file is in machine and time order.
+    Writes `forecasts`, which `read_scores` reads by machine and time range.
     """
-    return store(_forecasts(Fleet.open(spark, data_dir)), f"{output_folder(spark, output)}/forecasts")
+    fleet = Fleet.open(spark, data_dir)
+    return store_scores(_forecasts(fleet), f"{output_folder(spark, output)}/forecasts", fleet.segments().tasks)
 
 
 def forecast_error_before_failure(spark: SparkSession, data_dir: str, horizon_hours: int = 24) -> DataFrame:
@@ -115,13 +131,61 @@ def forecast_error_before_failure(spark: SparkSession, data_dir: str, horizon_ho
         )
         for sensor, predicted in zip(SENSORS, PREDICTED_SENSORS, strict=True)
     ]
+    hour = {"hour": times.hour_floor(TIME)}
+    bursts = Segments.plan(fleet.telemetry.withColumns(hour), keys=[MACHINE, "hour"])
     return (
-        _forecasts(fleet)
-        .withColumn("hour", times.hour_floor(TIME))
-        .join(reach, [MACHINE, "hour"])
+        bursts.attach(_forecasts(fleet).withColumns(hour), reach)
         .where((F.col(TIME) <= F.col("failure_time")) & (hours_before < horizon_hours))
         .groupBy("failure", hours_before.cast("int").alias("hours_before"))
         .agg(F.array(*sensors).alias("sensors"))
         .select("failure", "hours_before", F.inline("sensors"))
         .where(F.col("n") > 0)
     )
+
+
+def failure_alert_backtest(
+    spark: SparkSession, data_dir: str, output: str | None = None, horizon_hours: float = 24
+) -> DataFrame:
+    """Would acting on predicted RUL have caught the failures? Lists every alert and every failure without one.
+
+    An alert is a run of successive predictions of at most 24 hours, with no more than 24 hours between two of them. It
+    is `confirmed` by a failure after its first reading and up to 24 hours after its last, else a `false_alarm`; a failure
+    that confirms no alert is `missed`. Writes `outcomes`, and reports the shares covered and confirmed and the mean lead.
+    """
+    output, fleet = output_folder(spark, output), Fleet.open(spark, data_dir)
+    segments = fleet.segments(FAILURES)
+    alerts = materialize(_alerts(materialize(_rul_predictions(fleet)), segments, horizon_hours))
+    failures = fleet.log(FAILURES).select(*KEY).dropna().distinct()
+    in_time = F.col("failure_time") <= F.col("alert_end") + times.interval(horizon_hours * times.HOUR)
+
+    judged = asof_join(alerts, segments, {"failure_time": Lookup(failures, strict=True)}, forward=True).withColumns(
+        {
+            "outcome": F.when(in_time, "confirmed").otherwise("false_alarm"),
+            "failure_time": F.when(in_time, F.col("failure_time")),
+            "lead_hours": F.when(in_time, times.hours_between(TIME, "failure_time")),
+        }
+    )
+    # Alerts do not overlap, so the last one to start before a failure also reaches furthest.
+    preceded = asof_join(failures, segments, {"alert": Lookup(alerts, strict=True, value="alert_end")})
+    missed = preceded.withColumn("failure_time", F.col(TIME)).where(~in_time.eqNullSafe(True))
+    missed = missed.select(*KEY, "failure_time", F.lit("missed").alias("outcome"), F.lit(0).alias("readings"))
+    columns = [*KEY, "outcome", "alert_end", "readings", "lowest_rul", "failure_time", "lead_hours"]
+    outcomes = store(union_all([judged, missed]).select(*columns), f"{output}/outcomes")
+
+    figures = {
+        "failures_covered": 1 - F.try_divide(F.count_if(F.col("outcome") == "missed"), F.lit(failures.count())),
+        "alerts_confirmed": F.try_divide(F.count("lead_hours"), F.count("alert_end")),
+        "mean_lead_hours": F.avg("lead_hours"),
+    }
+    report(spark, output, **outcomes.agg(*named(figures)).first().asDict())
+    return outcomes
+
+
+def _alerts(predictions: DataFrame, segments: Segments, horizon_hours: float) -> DataFrame:
+    low = F.col("predicted_rul") <= horizon_hours
+    before = {"before": Nearest(F.struct(TIME, low.alias("low")))}
+    rows = running(segments.spread(predictions), segments, before, inclusive=False, contributors=predictions)
+    continues = F.col("before.low") & (times.hours_between(f"before.{TIME}", TIME) <= horizon_hours)
+    rows = running(rows.where(low), segments, {"first": Nearest(F.when(~continues.eqNullSafe(True), F.col(TIME)))})
+    figures = {"alert_end": F.max(TIME), "readings": F.count("*"), "lowest_rul": F.min("predicted_rul")}
+    return rows.groupBy(MACHINE, "first").agg(*named(figures)).withColumnRenamed("first", TIME)

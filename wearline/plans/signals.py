@@ -1,20 +1,45 @@
 """The sensor series themselves: gaps, filled values, rolling statistics and fleet-wide averages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.functions import named, times
 from wearline.functions.numbers import flag, interactions
+from wearline.operators.frames import COPIES, restore_copies
 from wearline.operators.rolling import backfill, rolling_row_means, rolling_time_moments
 from wearline.operators.running import Nearest, running
 from wearline.operators.segments import Segments
 from wearline.schema import KEY, MACHINE, SENSORS, TIME
 from wearline.sources.fleet import Fleet, tidy_telemetry
-from wearline.storage import materialize
+from wearline.sources.scores import Selection
+from wearline.storage import materialize, output_folder, store
 
 SLOW_SENSORS = ("pressure", "vibration")
 
 
+def hourly_telemetry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn readings of any rate into hourly means, one row per machine and clock hour from its first to its last.
+
+    An hour without readings has `readings` 0 and null sensors; nothing is filled in. Writes `telemetry.parquet`, so
+    that an `output` folder which also holds the logs and the register is a fleet for the other jobs.
+    """
+    readings = Fleet.open(spark, data_dir).readings.withColumn(TIME, times.hour_floor(TIME))
+    hours = readings.groupBy(*KEY).agg(*named({name: F.avg(name) for name in SENSORS}), F.count("*").alias("readings"))
+    # However often a machine reports, it has no more of these rows than the calendar has hours.
+    following = F.lead(TIME).over(Window.partitionBy(MACHINE).orderBy(TIME))
+    span = F.coalesce(times.whole_units_between(TIME, following, times.HOUR), F.lit(1))
+    measured = F.col("copy_no") == 0
+    filled = restore_copies(hours.withColumn(COPIES, span)).select(
+        MACHINE,
+        (F.col(TIME) + F.col("copy_no") * times.interval(times.HOUR)).alias(TIME),
+        *named({name: F.when(measured, F.col(name)) for name in SENSORS}),
+        F.when(measured, F.col("readings")).otherwise(0).alias("readings"),
+    )
+    return store(filled, f"{output_folder(spark, output)}/telemetry.parquet")
+
+
 def gap_to_next_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's time minus that of the machine's next one, in hours: -1 in an unbroken hourly series."""
     fleet = Fleet.open(spark, data_dir)
@@ -52,15 +77,17 @@ def fleet_average(spark: SparkSession, data_dir: str, hours: float = 2) -> DataF
     return rolling.groupBy(TIME).agg(F.count("*").alias("machine_count"), *named(averages))
 
 
-def fleet_rolling_mean(spark: SparkSession, data_dir: str, points: int = 72) -> DataFrame:
+def fleet_rolling_mean(spark: SparkSession, data_dir: str, points: int = 72, machines: Sequence[int] = ()) -> DataFrame:
     """Hourly fleet means of pressure and vibration, and their mean over the last 72 such points, to show slow trends.
 
     Every machine weighs the same within an hour, however often it reports. A smooth value needs all its points.
+    `machines` narrows the fleet to those named.
     """
     means = named({sensor: F.avg(sensor) for sensor in SLOW_SENSORS})
     hourly = materialize(
         Fleet.open(spark, data_dir)
-        .readings.groupBy(times.hour_floor(TIME).alias("hour_start"), MACHINE)
+        .readings.where(Selection(machines).of_machines())
+        .groupBy(times.hour_floor(TIME).alias("hour_start"), MACHINE)
         .agg(*means)
         .groupBy("hour_start")
         .agg(*means)

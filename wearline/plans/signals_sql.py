@@ -4,6 +4,16 @@ from wearline.plans.common_sql import BY_MACHINE, FROM_HERE_ON, PRODUCT_LIST, RE
 
 _SLOW = ("pressure", "vibration")
 
+HOURLY_TELEMETRY = f"""
+WITH measured AS (
+    SELECT machineid, date_trunc('hour', datetime) AS datetime, {each("avg($) AS $")}, count(*) AS readings
+    FROM {READINGS} GROUP BY 1, 2)
+SELECT machineid, datetime, {each("$")}, coalesce(readings, 0) AS readings
+FROM (SELECT machineid, unnest(generate_series(min(datetime), max(datetime), INTERVAL 1 HOUR)) AS datetime
+      FROM measured GROUP BY machineid)
+LEFT JOIN measured USING (machineid, datetime)
+"""
+
 GAP_TO_NEXT_ROW = f"""
 SELECT *, {hours("next_time", "datetime")} AS gap_hours
 FROM (SELECT machineid, datetime, lead(datetime) OVER ({BY_MACHINE}) AS next_time FROM {READINGS})
