@@ -1,7 +1,8 @@
 """Document fingerprints from a locally consistent parsing (Cole and Vishkin, 1986; Mehlhorn, Sundar and Uhrig, 1997).
 
-A text is cut into short phrases, each phrase is named by a hash, and the names are parsed again until one is left. A cut
-depends only on the few symbols around it, so a passage has the same inner phrases wherever it stands, in any document.
+A text is cut into short phrases, each phrase is named by a hash, and the names are parsed again until one is left. A
+cut depends only on the few symbols around it, so a passage has the same inner phrases wherever it stands, in any
+document.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,10 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wearline.llm.batches import bounds_of, over_texts, ranges, run_starts, scramble
+from wearline.llm.batches import bounds_of, chunks, over_texts, ranges, run_starts, scramble, whole_text
 
 MIN_CHARS = 8
 SLOTS = 128
+# Few enough for the arrays of one level to stay in the processor's cache.
+_CHUNK_BYTES = 128 << 10
 # Four tosses take 64-bit names to six colours, whose local minima lie at most ten symbols apart.
 _TOSSES = 4
 _PLACE_FACTORS = scramble(np.arange(1, 17, dtype=np.uint64)) | 1
@@ -33,12 +36,25 @@ class Phrases(NamedTuple):
     names: np.ndarray
 
 
-def fingerprint(text: Column | str, slots: int = SLOTS, min_chars: int = MIN_CHARS) -> Column:
-    """A one-permutation MinHash of a whole text's phrase names, as eight hex digits per slot.
+def fingerprints(*texts: Column | str, slots: int = SLOTS, min_chars: int = MIN_CHARS) -> Column:
+    """An array with a one-permutation MinHash of each whole text's phrase names, as eight hex digits per slot.
 
-    Equal texts have equal fingerprints whatever the other rows and columns hold. Null is the empty text: all zeros.
+    Equal texts have equal fingerprints whatever the other rows and columns hold, and within a batch they are parsed
+    once. Null is the empty text, whose fingerprint is all zeros.
     """
-    return over_texts(text, lambda: partial(sketches, slots=slots, min_chars=min_chars), "string")
+
+    def apply(rows: pa.Array) -> pa.Array:
+        coded = rows.flatten().dictionary_encode()
+        parts = (coded.dictionary[chunk].to_pylist() for chunk in chunks(coded.dictionary, _CHUNK_BYTES))
+        found = pa.array([sketch for part in parts for sketch in sketches(part, slots, min_chars)], pa.string())
+        return pa.ListArray.from_arrays(bounds_of(rows.value_lengths().to_numpy()), found.take(coded.indices))
+
+    return F.arrow_udf(apply, "array<string>")(F.array(*map(whole_text, texts)))
+
+
+def fingerprint(text: Column | str, slots: int = SLOTS, min_chars: int = MIN_CHARS) -> Column:
+    """What `fingerprints` gives for a single text."""
+    return fingerprints(text, slots=slots, min_chars=min_chars)[0]
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
