@@ -1,12 +1,16 @@
-"""Token ids of whole texts, with each distinct word tokenised once per task."""
+"""Token ids of whole texts, with each distinct word tokenised once per Python worker."""
 
+import codecs
 import os
+import re
+import struct
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -16,9 +20,12 @@ from wearline.llm.batches import bounds_of, chunks, pack, ranges, unpack, whole_
 
 ID_TYPE = np.dtype("<u4")
 _CHUNK_BYTES = 4 << 20
-_WORDS_PER_CALL = 1024
-_MOST_KNOWN_WORDS = 1_000_000
-_MOST_KNOWN_IDS = 8_000_000
+_MOST_KNOWN_BYTES = 128 << 20
+_BYTES_PER_ENTRY = 160
+# A word that the byte-level pre-tokenizer leaves whole, and the letter that it writes for each byte.
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_BLANK_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = "".join(chr(256 + _BLANK_BYTES.index(byte) if byte in _BLANK_BYTES else byte) for byte in range(256))
 
 
 def default_tokenizer() -> str:
@@ -32,12 +39,16 @@ def tokenise(rows: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     Null is the empty text, and the spelling of a special token is ordinary text. Only the submitter needs the file.
     """
     schema = StructType(list(rows.drop("text").schema)).add("ids", "binary").add("doc_tokens", "long")
-    encode = partial(_encode_batches, definition=Path(tokenizer_file).read_text("utf-8"), end_id=end_id)
+    shared = rows.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+    encode = partial(_encode_batches, shared=shared, end_id=end_id)
     return rows.withColumn("text", whole_text("text")).mapInArrow(encode, schema)
 
 
-def _encode_batches(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(definition)
+def _encode_batches(batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
+    # A worker keeps its copy of a broadcast value from task to task, and with it the words that the encoder knows.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = WordEncoder(shared.value["definition"])
+    encoder = shared.value["encoder"]
     for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"], _CHUNK_BYTES)):
         ids, bounds = encoder.encode(rows["text"])
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -64,35 +75,35 @@ class WordEncoder:
             and tokenizer.normalizer is None
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words, self._ids, self._lengths = pa.array([], pa.binary()), np.empty(0, ID_TYPE), np.empty(0, np.int64)
+        self._model = tokenizer.model
+        self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text among them."""
-        if len(self._words) > _MOST_KNOWN_WORDS or len(self._ids) > _MOST_KNOWN_IDS:
-            self._forget()
         data, text_bounds = unpack(texts, np.uint8)
         is_cut = _sure_cuts(data) if self._by_words else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
-        cuts, known = np.flatnonzero(is_cut), len(self._words)
-        coded = pa.concat_arrays([self._words, pack(data, cuts)]).dictionary_encode()
-        self._words, words = coded.dictionary, coded.indices.to_numpy()[known:]
-        self._learn(self._words[known:].cast(pa.string()).to_pylist())
-
-        lengths = self._lengths[words]
-        ids = self._ids[ranges(bounds_of(self._lengths)[words], lengths)]
-        return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
-
-    def _learn(self, words: list[str]) -> None:
-        ids, lengths = [self._ids], [self._lengths]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        cuts = np.flatnonzero(is_cut)
+        coded = pack(data, cuts).view(pa.string()).dictionary_encode()
+        packed = [self._known.get(word) or self._learn(word) for word in coded.dictionary.to_numpy(False)]
+
+        (ids, bounds), words = unpack(pa.array(packed, pa.binary()), ID_TYPE), coded.indices.to_numpy()
+        lengths = np.diff(bounds)[words]
+        return ids[ranges(bounds[words], lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+
+    def _learn(self, word: str) -> bytes:
+        if self._by_words and _LATIN_WORD.fullmatch(word):
+            spelled, _ = codecs.charmap_decode(word.encode(), "strict", _BYTE_LETTERS)
+            ids = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        # Frequent words turn up early, so a full memory is simply kept.
+        if self._known_bytes < _MOST_KNOWN_BYTES:
+            self._known[word] = packed
+            self._known_bytes += _BYTES_PER_ENTRY + len(word) + len(packed)
+        return packed
 
 
 def _sure_cuts(data: np.ndarray) -> np.ndarray:
