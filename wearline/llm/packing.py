@@ -20,6 +20,7 @@ from wearline.llm.batches import bounds_of, chunks, pack, ranges, unpack
 from wearline.llm.frames import stored
 from wearline.llm.round_robin import RoundRobin
 from wearline.llm.tokens import ID_TYPE, default_tokenizer, tokenise
+from wearline.operators.frames import small_frame
 from wearline.session import shuffle_partitions
 
 _RANGES_PER_TASK = 8
@@ -56,10 +57,10 @@ class MixturePacker:
     def pieces(self, docs: DataFrame) -> DataFrame:
         """Cut rows (doc_id, source, text) into pieces that fill every sequence but the last without a gap.
 
-        A piece has its document's doc_id, source and doc_tokens, its start and length there, its sequence_id and offset,
-        and its `ids` as `tokenise` packs them. A null text is empty, and so is just the end id; a null source is the
-        source ""; a long text spans many sequences. Rows with null or repeated ids are all packed, other columns are
-        ignored, and no rows give no pieces. The result does not depend on partitioning.
+        A piece has its document's doc_id, source and doc_tokens, its start and length there, its sequence_id and
+        offset, and its `ids` as `tokenise` packs them. A null text is empty, and so is just the end id; a null source
+        is the source ""; a long text spans many sequences. Rows with null or repeated ids are all packed, other columns
+        are ignored, and no rows give no pieces. The result does not depend on partitioning.
         """
         source = F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source")
         rows = docs.select(F.col("doc_id").cast("long"), source, F.xxhash64("doc_id", "text").alias("draw"), "text")
@@ -113,9 +114,13 @@ def _queued(tokens: DataFrame, sources: list[str], lengths: list[int]) -> DataFr
     tokens = tokens.withColumn("range", F.floor((F.col("draw") / 2.0**64 + 0.5) * F.get(n_ranges, "queue")))
 
     # At most `most_ranges` rows and two more for each queue, whatever the size of the corpus.
-    loads = tokens.groupBy("queue", "range").agg(F.sum("doc_tokens").alias("load"))
-    before_range = F.sum("load").over(Window.partitionBy("queue").orderBy("range")) - F.col("load")
-    tokens = tokens.join(F.broadcast(loads.select("queue", "range", before_range.alias("base"))), ["queue", "range"])
+    loads = sorted(tokens.groupBy("queue", "range").agg(F.sum("doc_tokens")).collect())
+    bases, filled = [], [0] * len(lengths)
+    for number, hash_range, load in loads:
+        bases.append((number, hash_range, filled[number]))
+        filled[number] += load
+    bases = small_frame(tokens.sparkSession, bases, "queue int, range long, base long")
+    tokens = tokens.join(F.broadcast(bases), ["queue", "range"])
     so_far = Window.partitionBy("queue", "range").orderBy("draw", "doc_id", "source", "ids")
     in_range = F.sum("doc_tokens").over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col("doc_tokens")
     return tokens.select("doc_id", "source", "doc_tokens", "ids", "queue", (F.col("base") + in_range).alias("place"))
