@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 
 from tests.llm.support import documents, frame, prose, with_clashes
 from tests.support import rows_of
+from wearline.llm.components import connected_components
 from wearline.llm.divide_skip import InvertedIndex
-from wearline.llm.frames import connected_components
 from wearline.llm.jaccard import JaccardJoin
 from wearline.llm.shingles import shingle_sets
 
@@ -57,11 +57,12 @@ def test_divide_skip_finds_exactly_the_sets_with_enough_overlap(density):
         assert found.tolist() == np.flatnonzero(wanted & (overlap >= required)).tolist()
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize("edges_per_task", [3, 1_000])
+def test_components_of_a_long_chain_and_a_hub(spark, edges_per_task):
     chain = random.Random(2).sample(range(40), 40)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 130)), (500, 500)]
     expected = [(node, 0) for node in range(1, 40)] + [(node, 100) for node in [*range(101, 130), 999]]
-    assert rows_of(connected_components(frame(spark, edges, "node long, other long"))) == expected
+    assert rows_of(connected_components(frame(spark, edges, "node long, other long"), edges_per_task)) == expected
 
 
 def awkward_rows() -> list[tuple]:
@@ -90,6 +91,12 @@ def test_components_and_link_counts_equal_brute_force(spark, join):
     assert rows_of(join.components(docs)) == brute_force(rows, join.width, join.percent)
 
 
+def test_components_alone_lose_nothing_by_skipping_settled_pairs(spark):
+    rows = awkward_rows()
+    found = JaccardJoin(block_profiles=2).components(frame(spark, rows), count_links=False)
+    assert rows_of(found) == [row[:3] for row in brute_force(rows)]
+
+
 def test_one_row_of_each_component_stays(spark):
     rng = random.Random(4)
     a, b, c = (prose(rng, 80) for _ in range(3))

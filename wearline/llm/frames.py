@@ -1,4 +1,4 @@
-"""DataFrame steps that several operators share: stored results, skew-proof lookups, samples and components."""
+"""DataFrame steps that several operators share: stored results, skew-proof lookups and samples."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,35 +51,3 @@ def sample_per_label(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     drawn = rows.join(sizes, "label").where(early).dropDuplicates(["label", "draw"])
     before = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw")) - F.col("bytes")
     return drawn.withColumn("before", before).where(F.col("before") < share).select("label", "text")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges (node, other): (node, root) for every node but the smallest of its component, which is the root.
-
-    Alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014) until only stars are left.
-    """
-    edges = _downward(edges, "node", "other")
-    while not _only_stars(edges):
-        of_parent = _lowest_parents(edges).withColumnRenamed("node", "parent")
-        edges = _downward(salted_lookup(edges, of_parent, "parent", "node"), "node", "parent", "lowest")
-        joined = salted_lookup(edges, _lowest_parents(edges), "node", "parent")
-        moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-        edges = _downward(joined.withColumn("moved", moved), "moved", "lowest")
-    return edges.withColumnRenamed("parent", "root")
-
-
-def _downward(rows: DataFrame, *ends: str) -> DataFrame:
-    """Distinct edges from the largest to the smallest of each row's ends."""
-    edges = rows.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    return stored(edges.where(F.col("node") != F.col("parent")).distinct())
-
-
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent lies on that one edge only."""
-    ends = edges.select(F.stack(F.lit(2), "node", F.lit(True), "parent", F.lit(False)).alias("end", "has_parent"))
-    tangled = ends.groupBy("end").agg((F.bool_or("has_parent") & (F.count("*") > 1)).alias("tangled"))
-    return tangled.where("tangled").count() == 0

@@ -5,6 +5,10 @@
    profiles to the shard named after the smallest of them, so that a family of near copies needs few shards.
 3. A shard too large for one task is cut into blocks, and a task searches one block's index for the profiles of another.
 4. Tasks find links with DivideSkip (`divide_skip`) but return only their counts and a spanning forest, never pairs.
+
+Counting links needs every pair of a shard's blocks. Components alone do not: neighbouring blocks are searched first,
+and the members that this joins into the shard's largest component are not compared again. A family of near copies then
+costs in proportion to its size.
 """
 
 from collections import defaultdict
@@ -18,14 +22,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearline.functions import named
 from wearline.llm.batches import whole_text
+from wearline.llm.components import connected_components
 from wearline.llm.divide_skip import InvertedIndex
-from wearline.llm.frames import connected_components, salted_lookup, stored
+from wearline.llm.frames import salted_lookup, stored
 from wearline.llm.shingles import BATCH_BYTES, shared_shingles
 from wearline.session import shuffle_partitions
 from wearline.storage import scratch_folder, scratch_scope
 from wearline.tasks import stream_rows
 
+_PROFILE = ("profile", "copies", "n_shingles", "shared")
 _TILE = ("shard", "indexed_block", "query_block")
 
 
@@ -46,25 +53,26 @@ class JaccardJoin:
         if self.width < 1 or not 0 < self.percent <= 100:
             raise ValueError("width must be at least 1, and percent from 1 to 100")
 
-    def components(self, docs: DataFrame) -> DataFrame:
+    def components(self, docs: DataFrame, count_links: bool = True) -> DataFrame:
         """Per row of (doc_id, text): doc_id, n_shingles, component_id (the smallest id reachable by links), n_links.
 
         A null or blank text has no shingles and no links; a text of any length is used whole. Rows that repeat an id
         are separate documents, a null id names no component, and other columns are ignored. No rows give no rows.
         """
-        return self._classes(docs).select("doc_id", "n_shingles", F.col("head.doc_id").alias("component_id"), "n_links")
+        columns = ["doc_id", "n_shingles", F.col("head.doc_id").alias("component_id")]
+        return self._classes(docs, count_links).select(*columns, *["n_links"] if count_links else [])
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Keep the row with the smallest id of each component, with all its columns.
 
         Documents without words all stay, except that of rows equal in both id and text only one does.
         """
-        heads = self._classes(docs).where(F.col("head") == _identity("doc_id", "text_hash")).select("head").distinct()
+        heads = self._classes(docs, count_links=False).select("head").distinct()
         key = _identity(F.col("doc_id").cast("long"), F.xxhash64(whole_text("text")))
         rows = docs.select(key.alias("head"), F.struct("*").alias("row")).dropDuplicates(["head"])
         return rows.join(heads, "head", "left_semi").select("row.*")
 
-    def _classes(self, docs: DataFrame) -> DataFrame:
+    def _classes(self, docs: DataFrame, count_links: bool) -> DataFrame:
         """One stored row per document, with the identity of its component's first document as `head`."""
         spark, text = docs.sparkSession, whole_text("text")
         docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
@@ -76,14 +84,13 @@ class JaccardJoin:
             profiles = rows.where(F.col("profile").isNotNull()).groupBy("profile")
             profiles = profiles.agg(F.count("*").alias("copies"), F.min("identity").alias("first"), *any_of)
             profiles = stored(profiles.withColumn("n_shared", F.expr("octet_length(shared) div 8")))
-            classes = salted_lookup(rows.drop("shared", "prefix"), self._linked(profiles), "profile", "identity")
+            found = (self._every_link if count_links else self._enough_links)(profiles, _routes(profiles))
+            classes = salted_lookup(rows.drop("shared", "prefix"), self._linked(profiles, found), "profile", "identity")
             classes = classes.withColumn("head", F.coalesce("head", "identity")).fillna({"n_links": 0})
-            return stored(classes.select("doc_id", "text_hash", "n_shingles", "head", "n_links"), result)
+            return stored(classes.select("doc_id", "n_shingles", "head", "n_links"), result)
 
-    def _linked(self, profiles: DataFrame) -> DataFrame:
+    def _linked(self, profiles: DataFrame, found: DataFrame) -> DataFrame:
         """(profile, head, n_links) for the profiles whose documents have any link."""
-        search = partial(_search, percent=self.percent)
-        found = stored(stream_rows(self._tiles(profiles), search, "node binary, other binary, links long"))
         roots = connected_components(found).withColumnRenamed("node", "profile")
         outside = found.groupBy(F.col("node").alias("profile")).agg(F.sum("links").alias("outside"))
         alike = 100 * F.col("n_shared") >= self.percent * (2 * F.col("n_shingles") - F.col("n_shared"))
@@ -94,26 +101,61 @@ class JaccardJoin:
         heads = linked.groupBy("root").agg(F.min("first").alias("head"))
         return salted_lookup(linked, heads, "root", "profile").select("profile", "head", "n_links")
 
-    def _tiles(self, profiles: DataFrame) -> DataFrame:
-        """Each profile once for every pair of blocks in which it takes part, with the rows of such a tile together."""
-        prefixes = profiles.select("profile", "n_shared", F.explode("prefix").alias("shingle"))
-        shards = prefixes.groupBy("shingle").agg(F.min(F.xxhash64("profile")).alias("shard"), F.count("*").alias("n"))
-        routes = salted_lookup(prefixes, shards.where(F.col("n") > 1), "shingle", "profile").dropna(subset="shard")
-        routes = stored(routes.select("profile", "n_shared", "shard").distinct())
-
-        load = F.greatest(F.count("*") / self.block_profiles, F.sum("n_shared") / self.block_shingles)
-        routes = salted_lookup(routes, routes.groupBy("shard").agg(F.ceil(load).alias("blocks")), "shard", "profile")
-        routes = routes.groupBy("profile").agg(F.collect_list(F.struct("shard", "blocks")).alias("routes"))
-        members = profiles.join(routes, "profile").select(
-            "profile", "copies", "n_shingles", "shared", F.col("routes.shard").alias("shards"), F.inline("routes")
-        )
-        return (
-            members.withColumn("block", F.pmod(F.xxhash64("profile", "shard"), "blocks"))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    def _every_link(self, profiles: DataFrame, routes: DataFrame) -> DataFrame:
+        """Search every pair of a shard's blocks, unless both are `settled`."""
+        partners = F.when(F.col("settled"), F.col("open_blocks")).otherwise(F.col("blocks"))
+        return self._search_tiles(profiles, self._in_blocks(routes).where(partners > 0), F.lit(0), partners - 1)
+
+    def _enough_links(self, profiles: DataFrame, routes: DataFrame) -> DataFrame:
+        """Links that form the same components as all links do."""
+        placed, block, last = stored(self._in_blocks(routes)), F.col("block"), F.col("blocks") - 1
+        found = self._search_tiles(profiles, placed, F.greatest(block - 1, F.lit(0)), F.least(block + 1, last))
+        unfinished = placed.where(last > 1).select(*routes.columns)
+        if unfinished.isEmpty():
+            return found
+        roots = connected_components(found).withColumnRenamed("node", "profile")
+        members = stored(unfinished.join(roots, "profile", "left").withColumn("root", F.coalesce("root", "profile")))
+        sizes = members.groupBy("shard", "root").count()
+        largest = sizes.groupBy("shard").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+        members = salted_lookup(members, largest, "shard", "profile")
+        members = stored(members.withColumn("settled", F.col("root") == F.col("largest")))
+        return found.union(self._every_link(profiles, members))
+
+    def _in_blocks(self, routes: DataFrame) -> DataFrame:
+        """Add a member's `block` among its shard's `blocks`, of which the first `open_blocks` are not settled."""
+
+        def blocks_for(chosen: Column) -> Column:
+            shingles = F.sum(F.when(chosen, F.col("n_shared")))
+            return F.ceil(F.greatest(F.count_if(chosen) / self.block_profiles, shingles / self.block_shingles))
+
+        settled, first_settled, draw = F.col("settled"), F.col("open_blocks"), F.xxhash64("profile", "shard")
+        counts = {"open_blocks": blocks_for(~settled), "blocks": blocks_for(~settled) + blocks_for(settled)}
+        block = F.when(settled, first_settled + F.pmod(draw, F.col("blocks") - first_settled))
+        routes = salted_lookup(routes, routes.groupBy("shard").agg(*named(counts)), "shard", "profile")
+        return routes.withColumn("block", block.otherwise(F.pmod(draw, first_settled)))
+
+    def _search_tiles(self, profiles: DataFrame, placed: DataFrame, lowest: Column, highest: Column) -> DataFrame:
+        """(node, other, links) from the tiles that each member's block forms with the blocks `lowest` to `highest`."""
+        route = F.struct("shard", "block", lowest.alias("lowest"), highest.alias("highest"))
+        routes = placed.groupBy("profile").agg(F.collect_list(route).alias("routes"))
+        tiles = (
+            profiles.join(routes, "profile")
+            .select(*_PROFILE, F.col("routes.shard").alias("shards"), F.inline("routes"))
+            .withColumn("partner", F.explode(F.sequence("lowest", "highest")))
             .withColumns({"indexed_block": F.least("block", "partner"), "query_block": F.greatest("block", "partner")})
             .repartition(shuffle_partitions(profiles.sparkSession), *_TILE)
             .sortWithinPartitions(*_TILE, "block", "shared")
         )
+        search = partial(_search, percent=self.percent)
+        return stored(stream_rows(tiles, search, "node binary, other binary, links long"))
+
+
+def _routes(profiles: DataFrame) -> DataFrame:
+    """(profile, n_shared, shard, settled) for every shard that a profile's prefix sends it to. None is settled yet."""
+    prefixes = profiles.select("profile", "n_shared", F.explode("prefix").alias("shingle"))
+    shards = prefixes.groupBy("shingle").agg(F.min(F.xxhash64("profile")).alias("shard"), F.count("*").alias("n"))
+    routes = salted_lookup(prefixes, shards.where(F.col("n") > 1), "shingle", "profile").dropna(subset="shard")
+    return stored(routes.select("profile", "n_shared", "shard").distinct()).withColumn("settled", F.lit(False))
 
 
 def _search(rows: Iterator[dict], percent: int) -> Iterator[tuple]:
