@@ -32,6 +32,7 @@ from wearline.session import shuffle_partitions
 from wearline.storage import scratch_folder, scratch_scope
 from wearline.tasks import stream_rows
 
+_SMALLEST_BLOCK = 100
 _PROFILE = ("profile", "copies", "n_shingles", "shared")
 _TILE = ("shard", "indexed_block", "query_block")
 
@@ -45,7 +46,7 @@ class JaccardJoin:
 
     width: int = 5
     percent: int = 80
-    block_profiles: int = 512
+    block_profiles: int = 2048
     block_shingles: int = 1_000_000
     batch_bytes: int = BATCH_BYTES
 
@@ -123,10 +124,13 @@ class JaccardJoin:
 
     def _in_blocks(self, routes: DataFrame) -> DataFrame:
         """Add a member's `block` among its shard's `blocks`, of which the first `open_blocks` are not settled."""
+        # Large blocks are copied into fewer tiles, but none should be more than one task's share of all members.
+        share = routes.count() / shuffle_partitions(routes.sparkSession)
+        members = min(max(share, _SMALLEST_BLOCK), self.block_profiles)
 
         def blocks_for(chosen: Column) -> Column:
             shingles = F.sum(F.when(chosen, F.col("n_shared")))
-            return F.ceil(F.greatest(F.count_if(chosen) / self.block_profiles, shingles / self.block_shingles))
+            return F.ceil(F.greatest(F.count_if(chosen) / members, shingles / self.block_shingles))
 
         settled, first_settled, draw = F.col("settled"), F.col("open_blocks"), F.xxhash64("profile", "shard")
         counts = {"open_blocks": blocks_for(~settled), "blocks": blocks_for(~settled) + blocks_for(settled)}
