@@ -79,10 +79,13 @@ def test_no_languages_and_tied_languages(spark, rows, expected):
 def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
     rows = [("common", f"{number:010}") for number in range(2000)] + [("rare", "x" * 50_000)]
     sample = sample_per_label(frame(spark, rows, "label string, text string"), 1000)
-    assert Counter(row.label for row in sample.collect()) == {"common": 50, "rare": 1}
+    sizes = Counter(row.label for row in sample.collect())
+    assert 40 <= sizes["common"] <= 50 and sizes["rare"] == 1
+    assert set(sample_per_label(frame(spark, rows[::-1] * 2, sample.schema), 1000).collect()) == set(sample.collect())
 
 
 def test_held_out_accuracy(spark, sample):
-    held_out = language_predictions(spark, sample).where("held_out").join(read_table(spark, sample, "documents"), "doc_id")
+    docs = read_table(spark, sample, "documents")
+    held_out = language_predictions(spark, sample).where("held_out").join(docs, "doc_id")
     right = [row.lang == row.lang_pred for row in held_out.collect()]
     assert len(right) > 200 and np.mean(right) > 0.97

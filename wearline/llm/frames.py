@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wearline.session import settings, shuffle_partitions
 from wearline.storage import materialize, store
 
+_BINS_PER_DOUBLING = 8
 # Once a step's rows are stored nothing reads its shuffle files again, so they need not wait for garbage collection.
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -37,17 +38,17 @@ def salted_lookup(rows: DataFrame, values: DataFrame, key: str, spread_by: str)
 def sample_per_label(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     """Whole non-empty texts of (label, text) rows, an equal share of `sample_bytes` for each label.
 
-    Texts are taken in the order of their hash until the share is reached, so the sample does not depend on ids or
-    partitioning, holds no text twice, and exceeds a share by less than one text.
+    Texts are taken in the order of their hash, so the sample does not depend on ids or partitioning and holds no text
+    twice. It never exceeds a label's share, unless that label's first text alone does.
     """
     rows = labelled.select("label", "text", F.octet_length("text").alias("bytes"), F.xxhash64("text").alias("draw"))
     rows = rows.where(F.col("label").isNotNull() & (F.col("bytes") > 0))
-    sizes = rows.select("label", "draw", "bytes").distinct().groupBy("label")
-    sizes = stored(sizes.agg(F.sum("bytes").alias("total"), F.min("draw").alias("first_draw")))
-    share = sample_bytes / max(sizes.count(), 1)
-
-    # Only about four shares per label are shuffled, however large the label is.
-    early = (F.col("draw") / 2.0**64 + 0.5 <= 4 * share / F.col("total")) | (F.col("draw") == F.col("first_draw"))
-    drawn = rows.join(sizes, "label").where(early).dropDuplicates(["label", "draw"])
-    before = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw")) - F.col("bytes")
-    return drawn.withColumn("before", before).where(F.col("before") < share).select("label", "text")
+    # Bins that widen geometrically locate the end of a share among a few hundred sums, however large the label is.
+    draw_bin = F.floor(_BINS_PER_DOUBLING * F.log2(F.col("draw") + 2.0**63 + 1)).alias("bin")
+    bins = rows.drop("text").distinct().groupBy("label", draw_bin)
+    bins = bins.agg(F.sum("bytes").alias("bytes"), F.min("draw").alias("first"), F.max("draw").alias("last"))
+    bins = stored(bins.withColumn("so_far", F.sum("bytes").over(Window.partitionBy("label").orderBy("bin"))))
+    fits = F.col("so_far") <= sample_bytes / max(bins.select("label").distinct().count(), 1)
+    limits = bins.groupBy("label").agg(F.coalesce(F.max(F.when(fits, F.col("last"))), F.min("first")).alias("limit"))
+    drawn = rows.join(stored(limits), "label").where(F.col("draw") <= F.col("limit"))
+    return drawn.dropDuplicates(["label", "draw"]).select("label", "text")
