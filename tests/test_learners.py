@@ -115,7 +115,8 @@ def test_knots_lie_at_the_quantiles_of_all_windows_despite_an_outlier(spark):
 
 def test_a_twentieth_is_flagged_even_if_more_readings_tie_as_the_most_unusual(spark, tmp_path):
     rng = np.random.default_rng(0)
-    telemetry = [reading(1, at, *rng.normal(100, 5, 4)) for at in range(1_880)] + [reading(2, at, 0) for at in range(120)]
+    telemetry = [reading(1, at, *rng.normal(100, 5, 4)) for at in range(1_880)]
+    telemetry += [reading(2, at, 0) for at in range(120)]
     for name, rows, partitions in (("forward", telemetry, 8), ("backward", telemetry[::-1], 3)):
         with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
             result = isolation_anomalies(spark, write_fleet(tmp_path / name, telemetry=rows))

@@ -217,7 +217,8 @@ def test_every_failure_model_ranks_failing_windows_high(spark, sample):
     assert sorted(rows.candidate) == [1, 2, 3] and rows.family.nunique() == 3
     assert (rows.test_auc > 0.75).all() and np.isfinite(rows.test_loss).all()
     flagged = f"SELECT *, {logged('failure_log')}::INT AS target FROM ({STANDARD_SCALE}) r"
-    truth = run_sql(f"SELECT target FROM {windows(flagged, SENSORS, 24)} WHERE split = 'test'", sample).to_pandas().target
+    tested = f"SELECT target FROM {windows(flagged, SENSORS, 24)} WHERE split = 'test'"
+    truth = run_sql(tested, sample).to_pandas().target
     assert set(zip(rows.test_windows, rows.test_failures, strict=True)) == {(len(truth), truth.sum())}
     # A wrong answer costs at least ln 2, and the best model must beat always giving the share of failures.
     assert (rows.test_accuracy > 0.9).all() and (rows.test_loss >= (1 - rows.test_accuracy) * np.log(2)).all()

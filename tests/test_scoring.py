@@ -65,7 +65,8 @@ def test_prediction_comparison(result, predictions):
 def test_choosing_machines_and_times_changes_no_value(spark, result, awkward):
     whole = result(scoring.prediction_comparison).to_pandas()
     chosen = scoring.prediction_comparison(spark, awkward, [1, 3], "2015-01-03", "2015-11-01")
-    _assert_equal(chosen, whole[whole.machineid.isin([1, 3]) & whole.date.astype(str).between("2015-01-03", "2015-10-31")])
+    in_range = whole.date.astype(str).between("2015-01-03", "2015-10-31")
+    _assert_equal(chosen, whole[whole.machineid.isin([1, 3]) & in_range])
     assert rows_of(fleet_rolling_mean(spark, awkward, machines=[7]), "hour_start") == [(hour(12),)]
 
 

@@ -148,4 +148,4 @@ def test_a_tiled_join_gives_each_pair_once(spark):
     left = spark.range(60).selectExpr("id % 2 AS k", "id % 7 AS a")
     right = spark.range(45).selectExpr("id % 3 AS k", "id % 5 AS b")
     condition = F.col("a") < F.col("b")
-    assert_same_rows(tiled_join(left, right, "k", condition, tile_rows=4), left.join(right, "k").where(condition))
+    assert_same_rows(tiled_join(left, right, "k", "a", "b", tile_rows=4), left.join(right, "k").where(condition))

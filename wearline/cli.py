@@ -5,7 +5,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +44,7 @@ _PARSERS = {
     Periods: lambda dates: Periods(*dates.split(",")),
 }
 _HELP = {
-    "data_dir": "the folder of the fleet's Parquet tables",
+    "data_dir": "the folder of the Parquet tables",
     "exports": "the folder of the fleet's CSV exports",
     "inbox": "the folder of delivered files",
     "output": "where to keep tables, models and reports; default: a new folder under spark.checkpoint.dir",
@@ -58,8 +59,13 @@ _HELP = {
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in `wearline.plans` that takes a session first, by name."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "wearline.plans."))
+    """The jobs of `wearline.plans`."""
+    names = (found.name for found in pkgutil.iter_modules(plans.__path__, "wearline.plans."))
+    return jobs_in(map(importlib.import_module, names))
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of these modules that takes a session, by name."""
     return {
         name: function
         for module in modules
@@ -72,10 +78,10 @@ def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
     return dict(inspect.signature(job).parameters)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wearline", description="Equipment-health analytics on Spark.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wearline", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted({**batch_jobs(), **STREAM_JOBS}.items()):
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -119,9 +125,9 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return stream.result()
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. Any error ends the process with a traceback and a non-zero status."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the `jobs`, by default those on fleets. Any error ends the process with a non-zero status."""
+    arguments = _parser(jobs or batch_jobs() | STREAM_JOBS).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wearline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()

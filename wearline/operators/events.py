@@ -12,6 +12,7 @@ from wearline.operators.running import Nearest, Sum, running
 from wearline.operators.segments import Segments
 from wearline.schema import KEY, MACHINE, TIME, Log
 from wearline.session import shuffle_partitions
+from wearline.storage import materialize
 
 _TILE_ROWS = 1_000
 
@@ -95,31 +96,30 @@ def number_occurrences(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, condition: Column, tile_rows: int = _TILE_ROWS
+    left: DataFrame, right: DataFrame, key: str, earlier: str, later: str, tile_rows: int = _TILE_ROWS
 ) -> DataFrame:
-    """Many-to-many inner join on a key and a further condition, for results that are the pairs themselves.
+    """Every pair of rows with equal keys in which the left one's `earlier` is below the right one's `later`.
 
-    Both sides of a key are dealt into bands of about `tile_rows` rows, and each band meets each band of the other side
-    in a tile of its own. A key with long histories is thus shared among as many tasks as its output calls for.
+    A key with long histories is cut by time into bands of about `tile_rows` rows, and each band of the left side meets
+    each band from its own on in a tile. The key is thus shared among as many tasks as its output calls for.
     """
 
-    def bands(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
-
-    grid = bands(left, "_left_band").join(bands(right, "_right_band"), key)
-    tile = [key, "_left_band", "_right_band"]
-
-    def deal(side: DataFrame, own: str, other: str) -> DataFrame:
-        # With its copy number every row has a hash of its own, so repeated rows spread like any others.
-        dealt = restore_copies(count_copies(side)).withColumn("_card", F.xxhash64(*side.columns, "copy_no"))
-        return (
-            Segments.plan(dealt, keys=[key], order="_card")
-            .attach(dealt, grid)
-            .withColumn(own, F.pmod("_card", F.col(f"{own}s")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .select(*side.columns, own, other)
-            .repartition(shuffle_partitions(side.sparkSession), *tile)
+    def placed(side: DataFrame, time: str) -> DataFrame:
+        # With its copy number every row has a place of its own, so a crowd at one time is cut like any other stretch.
+        place = F.struct(F.col(time).alias("time"), F.xxhash64(*side.columns, "copy_no").alias("card"))
+        return materialize(restore_copies(count_copies(side)).select(*side.columns, place.alias("_place")))
+
+    sides = placed(left, earlier), placed(right, later)
+    bands = Segments.plan(*sides, keys=[key], order="_place", segment_rows=tile_rows)
+    tile = [key]
+    if bands.is_cut:
+        tile, band = [key, "_left_band", "_right_band"], F.col(bands.column)
+        last = F.broadcast(bands.listing().groupBy(key).agg(F.max(band).alias("_last")))
+        onwards, up_to = F.explode(F.sequence(band, F.zeroifnull("_last"))), F.explode(F.sequence(F.lit(0), band))
+        sides = (
+            bands.assign(sides[0]).join(last, key, "left").withColumns({"_left_band": band, "_right_band": onwards}),
+            bands.assign(sides[1]).withColumns({"_left_band": up_to, "_right_band": band}),
         )
-
-    pairs = deal(left, "_left_band", "_right_band").join(deal(right, "_right_band", "_left_band"), tile)
-    return pairs.where(condition).drop("_left_band", "_right_band")
+    first, second = (side.repartition(shuffle_partitions(side.sparkSession), *tile) for side in sides)
+    pairs = first.join(second, tile).where(F.col(earlier) < F.col(later))
+    return pairs.select(*dict.fromkeys([*left.columns, *right.columns]))

@@ -61,8 +61,8 @@ def label(
 ) -> DataFrame:
     """Add each countdown's `next_time`, `hours` and `imputed` to distinct readings that carry its log's flag.
 
-    Only RUL is filled from cohorts; other labels stay null on machines that never had the event. A cohort's mean depends
-    on all machines, so the sorted readings are stored once, summarised, and then read again to be filled.
+    Only RUL is filled from cohorts; other labels stay null on machines that never had the event. A cohort's mean
+    depends on all machines, so the sorted readings are stored once, summarised, and then read again to be filled.
     """
     ahead = look_ahead(flagged, segments, countdowns, backfilled, store=True)
     summary = summarise(ahead, countdowns)

@@ -34,9 +34,9 @@ _MIN_SEGMENT_ROWS = 2_500
 _CUTS = "_cuts"
 
 
-def _rows_per_segment(spark: SparkSession, total: int) -> int:
+def _rows_per_segment(spark: SparkSession, total: int, wanted: int | None) -> int:
     share = math.ceil(total / (shuffle_partitions(spark) * _SEGMENTS_PER_TASK))
-    wanted = int(spark.conf.get(SEGMENT_ROWS_SETTING, None) or max(share, _MIN_SEGMENT_ROWS))
+    wanted = int(spark.conf.get(SEGMENT_ROWS_SETTING, None) or wanted or max(share, _MIN_SEGMENT_ROWS))
     return max(wanted, math.ceil(total / MAX_CUTS), 1)
 
 
@@ -59,15 +59,18 @@ class Segments:
     column: str = field(default_factory=lambda: f"_segment_{uuid.uuid4().hex[:8]}")
 
     @classmethod
-    def plan(cls, *frames: DataFrame, keys: Sequence[str] = (MACHINE,), order: str = TIME) -> "Segments":
+    def plan(
+        cls, *frames: DataFrame, keys: Sequence[str] = (MACHINE,), order: str = TIME, segment_rows: int | None = None
+    ) -> "Segments":
         """Choose cuts from a count and a sample of the frames' key and order columns.
 
         Pass stored tables where possible, as they are read twice. The cuts then serve any rows derived from them.
+        `segment_rows` suits work that grows faster than its input; by default a segment is a part of one task's share.
         """
         keys = list(keys)
         points = union_all(frame.select(*keys, order) for frame in frames)
         spark, total = points.sparkSession, points.count()
-        segment_rows = _rows_per_segment(spark, total)
+        segment_rows = _rows_per_segment(spark, total, segment_rows)
         task_rows = min(segment_rows, _MIN_SEGMENT_ROWS) * _SEGMENTS_PER_TASK
         tasks = max(min(math.ceil(total / task_rows), shuffle_partitions(spark)), 1)
         if tasks == 1:

@@ -116,7 +116,7 @@ def maintenance_failure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet.open(spark, data_dir)
     services = fleet.log(MAINTENANCE).dropna(subset=TIME).withColumnRenamed(TIME, "maint_time")
     failures = fleet.log(FAILURES).dropna(subset=TIME).withColumnRenamed(TIME, "failure_time")
-    pairs = tiled_join(services, failures, MACHINE, F.col("maint_time") < F.col("failure_time"))
+    pairs = tiled_join(services, failures, MACHINE, "maint_time", "failure_time")
     gap = times.hours_between("maint_time", "failure_time")
     return pairs.select(MACHINE, "maint_time", "comp", "failure_time", "failure", gap.alias("gap_hours"))
 

@@ -149,8 +149,9 @@ def failure_alert_backtest(
     """Would acting on predicted RUL have caught the failures? Lists every alert and every failure without one.
 
     An alert is a run of successive predictions of at most 24 hours, with no more than 24 hours between two of them. It
-    is `confirmed` by a failure after its first reading and up to 24 hours after its last, else a `false_alarm`; a failure
-    that confirms no alert is `missed`. Writes `outcomes`, and reports the shares covered and confirmed and the mean lead.
+    is `confirmed` by a failure after its first reading and up to 24 hours after its last, else a `false_alarm`; a
+    failure that confirms no alert is `missed`. Writes `outcomes`, and reports the shares covered and confirmed and the
+    mean lead.
     """
     output, fleet = output_folder(spark, output), Fleet.open(spark, data_dir)
     segments = fleet.segments(FAILURES)

@@ -1,9 +1,9 @@
 """The tables that describe a fleet."""
 
-from collections import defaultdict
 from collections.abc import Callable, Mapping
 from functools import cache, cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +11,10 @@ from wearline.functions.numbers import nan_to_null
 from wearline.operators.frames import small_frame
 from wearline.operators.segments import Segments
 from wearline.schema import FILE_WORDS, KEY, SENSORS, TABLES, TIME, Log, ddl
-from wearline.storage import exists, glob, materialize
+from wearline.storage import exists, materialize
 
 EXPORT_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_EXPORT_WORDS = {"cohort_rules": "cohort_rules", **FILE_WORDS}
 # By default a stream ignores files modified a week before the newest. A moved or restored file keeps its old time.
 ANY_FILE_AGE = {"maxFileAge": "3650000d"}
 
@@ -27,14 +28,27 @@ def tidy_telemetry(telemetry: DataFrame) -> DataFrame:
     return telemetry.select(*KEY, *(nan_to_null(sensor).alias(sensor) for sensor in SENSORS))
 
 
-def _read_export(spark: SparkSession, table: str, paths: list[str], line_breaks: bool) -> DataFrame:
+def _read_export(spark: SparkSession, table: str, folder: str, line_breaks: bool) -> DataFrame | None:
+    """The stored rows of the files, or folders of files, whose name has a table's word and no earlier word."""
+    *preferred, word = list(_EXPORT_WORDS)[: list(_EXPORT_WORDS.values()).index(table) + 1]
+    pattern = f"{folder}/*{''.join(f'[{letter}{letter.upper()}]' for letter in word)}*.csv"
+    name = F.lower(F.regexp_extract("_metadata.file_path", r"([^/]*\.csv)(/[^/]*)?\z", 1))
+    is_own = ~name.rlike("|".join(preferred)) if preferred else F.lit(True)
+    try:
+        if spark.read.load(pattern, "binaryFile").where(is_own).isEmpty():
+            return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
     columns = TABLES[table]
     # The CSV reader knows one spelling of NaN and a cast knows them all. Only tables with text can hold line breaks.
     doubles = [name for name, kind in columns.items() if kind == "double"]
     reader = spark.read.schema(ddl(columns | dict.fromkeys(doubles, "string"))).options(**EXPORT_FORMAT)
     whole_files = line_breaks and "string" in columns.values()
-    rows = reader.csv(paths, enforceSchema=False, mode="FAILFAST", multiLine=whole_files)
-    return rows.withColumns({name: F.col(name).cast("double") for name in doubles})
+    rows = reader.csv(pattern, enforceSchema=False, mode="FAILFAST", multiLine=whole_files).where(is_own)
+    return materialize(rows.withColumns({name: F.col(name).cast("double") for name in doubles}))
 
 
 class Fleet:
@@ -73,14 +87,9 @@ class Fleet:
         `wearline.sources.loading`. Each table is parsed once, however often the job reads it. Files are split among
         tasks unless quoted fields may hold `line_breaks`.
         """
-        words = {"cohort_rules": "cohort_rules", **FILE_WORDS}
-        paths = defaultdict(list)
-        for path in glob(spark, f"{folder}/*.csv"):
-            file_name = path.rsplit("/", 1)[1].lower()
-            paths[next((table for word, table in words.items() if word in file_name), None)].append(path)
 
         def find(name: str) -> DataFrame | None:
-            return materialize(_read_export(spark, name, paths[name], line_breaks)) if name in paths else None
+            return _read_export(spark, name, folder, line_breaks) if name in _EXPORT_WORDS.values() else None
 
         return cls(spark, find)
 

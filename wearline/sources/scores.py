@@ -43,7 +43,7 @@ def _bucket(machine: Column, buckets: int) -> Column:
 
 
 def store_scores(rows: DataFrame, path: str, tasks: int) -> DataFrame:
-    """Write the rows of so many tasks in folders by month and by a hash of the machine, and return them as read back."""
+    """Write the rows of so many tasks in folders by month and by a hash of the machine, and read them back."""
     buckets = max(tasks // _TASKS_PER_BUCKET, 2)
     placed = rows.withColumns({"month": times.month_of(TIME), "bucket": _bucket(F.col(MACHINE), buckets)})
     placed.hint("rebalance", *_FOLDERS).sortWithinPartitions(*_FOLDERS, *KEY).write.partitionBy(*_FOLDERS).parquet(path)

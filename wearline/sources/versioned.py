@@ -150,7 +150,7 @@ class VersionedTable:
         writer.parquet(f"{self.folder}/{attempt}", mode="append")
 
     def _history(self, before: int | None) -> tuple[dict[str, str], list[str]]:
-        """Where each part of the last snapshot before a version lies, and the versions since. No older one is listed."""
+        """Where each part of the last snapshot before a version lies, and the versions since. None older is listed."""
         before, later = max(self.versions(), default=-1) + 1 if before is None else before, []
         for stop in range(before, 0, -_VERSIONS_PER_LOOK):
             attempts = self._attempts(range(max(stop - _VERSIONS_PER_LOOK, 0), stop))

@@ -25,7 +25,8 @@ class FileIngest(StreamJob[str]):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         name = {"file_name": "string"}
-        delivery = {**name, "file_id": "bigint", "arrived_at": "timestamp_ntz", "size_bytes": "bigint", "path": "string"}
+        delivery = {**name, "file_id": "bigint", "arrived_at": "timestamp_ntz"}
+        delivery |= {"size_bytes": "bigint", "path": "string"}
         self.ledger = self._bucketed("ledger", delivery, ["file_name"], upserts=False)
         rejected = {**name, "reason": "string", "line": "string"}
         self.quarantine = self._table("quarantine", rejected, ["file_name"], time=None)
