@@ -13,7 +13,8 @@ from wearline.llm.chat import format_chats, transcript_digests
 from wearline.llm.chat_template import END, TEXT, TURN, read_back, render, unescape
 
 EVENTS = "conv_id long, turn long, message_id string, seq long, kind string, role string, text string"
-HOSTILE = st.lists(st.sampled_from([TURN, TEXT, END, "\\", "<", "turn>", "/", "\n", "a", "😀"]), max_size=8).map("".join)
+FRAGMENTS = [TURN, TEXT, END, "\\", "<", "turn>", "/", "\n", "a", "😀"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 
 @given(st.lists(st.tuples(HOSTILE | st.just("assistant"), HOSTILE), max_size=5))

@@ -79,8 +79,14 @@ def test_held_out_precision_and_recall(model):
     "text, expected",
     [
         ("Write to kim [at] example [dot] org today.", [("likely_email", "kim [at] example [dot] org")]),
-        ("Call (202) 555-0143, or +1 (202) 555-0199.", [("likely_phone", "(202) 555-0143"), ("phone", "+1 (202) 555-0199")]),
-        ("We met Dr. Robin Example at 12 Sample Street once.", [("name", "Robin Example"), ("address", "12 Sample Street")]),
+        (
+            "Call (202) 555-0143, or +1 (202) 555-0199.",
+            [("likely_phone", "(202) 555-0143"), ("phone", "+1 (202) 555-0199")],
+        ),
+        (
+            "We met Dr. Robin Example at 12 Sample Street once.",
+            [("name", "Robin Example"), ("address", "12 Sample Street")],
+        ),
         ("They were born on 3 May 1980 and moved on 4 June 1999.", [("birthdate", "3 May 1980")]),
         ("Number 000-12-3456 paid $1,250.00 in 2019.", [("ssn", "000-12-3456")]),
         ("Licensed under version 3. See pages 120-134 and order 4111111111111112 at 10:30:00.", []),
@@ -92,7 +98,8 @@ def test_the_model_adds_what_the_rules_miss(model, text, expected):
 
 def test_odd_rows_and_redaction(spark, model):
     far = 2_000_000
-    rows = [(None, f"😀 {CARD}"), (1, None), (2, ""), (3, "@"), (4, "x" * far + " 192.0.2.1"), *[(5, "a@example.org")] * 2]
+    rows = [(None, f"😀 {CARD}"), (1, None), (2, ""), (3, "@"), (4, "x" * far + " 192.0.2.1")]
+    rows += [(5, "a@example.org")] * 2
     docs = with_clashes(frame(spark, [*rows, (6, "7" * 50_000), (7, "1 and " * 5000)]), "found", "spans")
     summary = rows_of(span_summary(docs, model.spans("text"), BASE_KINDS), "doc_id", "spans")
     expected = ["card:2:21", "", "", "", f"ip:{far + 1}:{far + 10}", "email:0:13", "email:0:13", "", ""]

@@ -54,7 +54,8 @@ def test_the_index_rules_out_texts_and_only_hex_reads_them_all():
 
 
 def test_every_rule_finds_its_example_in_code_points(spark):
-    found = documents(spark, [f"😀é {example} z" for example in EXAMPLES.values()]).select("doc_id", secret_spans("text"))
+    docs = documents(spark, [f"😀é {example} z" for example in EXAMPLES.values()])
+    found = docs.select("doc_id", secret_spans("text"))
     expected = [[(kind, 3, 3 + len(example))] for kind, example in EXAMPLES.items()]
     assert [[tuple(span) for span in spans] for _, spans in sorted(found.collect())] == expected
 

@@ -86,7 +86,8 @@ def test_a_folder_without_archives(spark, tmp_path):
 
 def test_a_version_block_may_count_its_blank_line():
     counted = b"filedesc://made-up.arc 0.0.0.0 19990101000000 text/plain 13\n1 0 Example\n\n"
-    assert [record.offset for record in read_arc(io.BytesIO(counted + capture(1, "a", 2000, b"x")))] == [0, len(counted)]
+    records = read_arc(io.BytesIO(counted + capture(1, "a", 2000, b"x")))
+    assert [record.offset for record in records] == [0, len(counted)]
 
 
 @pytest.mark.parametrize(

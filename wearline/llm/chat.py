@@ -45,9 +45,9 @@ def format_chats(
         *(whole_text(name).alias(name) for name in ("role", "text")),
     )
     # One row without a kind tells the first part of a long conversation that others follow.
-    notices = events.where("part > 0").select("conv_id", F.lit(0).alias("part"), F.lit(True).alias("goes_on")).distinct()
+    notices = events.where("part > 0").select("conv_id", F.lit(0).alias("part"), F.lit(True).alias("goes_on"))
     ordered = (
-        events.unionByName(notices, allowMissingColumns=True)
+        events.unionByName(notices.distinct(), allowMissingColumns=True)
         .repartition("conv_id", "part")
         .sortWithinPartitions("conv_id", "part", "goes_on", "turn", "message_id", *_EVENT)
     )

@@ -1,7 +1,7 @@
 """A chat template that no message can break out of, and its exact inverse.
 
-A turn is written `<turn>role<text>message</turn>` and a line feed. Inside roles and messages, a backslash is doubled and
-each of the three control strings gets a backslash after its `<`, so the control strings occur only as markers.
+A turn is written `<turn>role<text>message</turn>` and a line feed. Inside roles and messages, a backslash is doubled
+and each of the three control strings gets a backslash after its `<`, so the control strings occur only as markers.
 """
 
 import re

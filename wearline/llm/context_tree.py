@@ -1,7 +1,7 @@
 """Frozen PPM statistics over bytes, held level by level in sorted arrays.
 
-A gram is a byte together with the bytes before it, as one integer whose lowest byte is the latest. Shifting it gives its
-context, and masking it gives the same byte in a shorter context, so the tree needs no pointers.
+A gram is a byte together with the bytes before it, as one integer whose lowest byte is the latest. Shifting it gives
+its context, and masking it gives the same byte in a shorter context, so the tree needs no pointers.
 """
 
 from collections.abc import Iterator, Sequence

@@ -1,6 +1,7 @@
 """Find the documents that contain a benchmark item, word for word or with a few edits.
 
-Documents are never shuffled. The benchmark is sent to them in blocks of bounded size, one pass over the corpus for each.
+Documents are never shuffled. The benchmark is sent to them in blocks of bounded size, one pass over the corpus for
+each.
 """
 
 from collections.abc import Iterator

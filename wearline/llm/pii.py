@@ -22,7 +22,7 @@ def _is_card(match: re.Match) -> bool:
 
 
 BASE_RULES = (
-    # Words without a domain are matched and then refused, so that a very long word is read once and not once per letter.
+    # Words without a domain are matched and then refused, so that a very long word is read once, not once per letter.
     Rule("email", re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"), lambda match: bool(match[1])),
     Rule("ip", re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), _is_address),
     Rule("card", re.compile(r"[0-9](?:[\x20-]?[0-9])+"), _is_card),

@@ -52,7 +52,8 @@ ENTITIES = {
 LOOKALIKES = (
     *("<digits>", "<digits>", "order <digits>", "<octet>", "<octet> <Word>", "<octet> <Word> <Word>", "<year>"),
     *("<year>-<year>", "<year>-0#-1#", "<day>/<day>/<year>", "on <day> <month> <year>", "##:##:##", "$#,###.##"),
-    *("version #.", "Version #.#", "v#.##.#", "<octet>.<octet>.<octet>", "<octet>.9##.<octet>.7##", "##.####, -##.####"),
+    *("version #.", "Version #.#", "v#.##.#", "<octet>.<octet>.<octet>", "<octet>.9##.<octet>.7##"),
+    "##.####, -##.####",
     *("###############!", "###############!", "#### #### #### ###!", "ISBN ###-#-##-######-#", "pages ###-###"),
     *("<hex>", 'id = "<hex>"', "@<word>", "<word>#", "(c) <year> <Word> <Word>", "### ### ###", "<country>-###"),
 )

@@ -1,7 +1,7 @@
 """A semi-Markov conditional random field (Sarawagi and Cohen, NIPS 2004) over hashed features of whole segments.
 
-A segmentation picks candidate segments that do not overlap and gives each a label. Its score is the sum of their feature
-weights; tokens outside all segments add nothing.
+A segmentation picks candidate segments that do not overlap and gives each a label. Its score is the sum of their
+feature weights; tokens outside all segments add nothing.
 """
 
 import math

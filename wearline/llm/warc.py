@@ -50,11 +50,11 @@ def convert_arc_files(
 ) -> DataFrame:
     """Convert every `.arc` and `.arc.gz` file of a folder into a `.warc.gz` file of the new folder `target`.
 
-    Version blocks become `warcinfo` records, HTTP captures `response` records and other captures `resource` records.
-    Of responses with equal payloads of at least `min_revisit_bytes`, the first keeps the payload and the others
-    `revisit` it. First means by the integer in the HTTP header `rank_header`, if named (a capture without one comes
-    last), then by time, then by record id. Ids are derived from file name, offset, time and address, so converting again
-    gives the same bytes. A malformed file stops the job with its name. Returns (source, target, records, revisits).
+    Version blocks become `warcinfo` records, HTTP captures `response` records and other captures `resource` records. Of
+    responses with equal payloads of at least `min_revisit_bytes`, the first keeps the payload and the others `revisit`
+    it. First means by the integer in the HTTP header `rank_header`, if named (a capture without one comes last), then
+    by time, then by record id. Ids are derived from file name, offset, time and address, so converting again gives the
+    same bytes. A malformed file stops the job with its name. Returns (source, target, records, revisits).
     """
     if exists(spark, target):
         raise FileExistsError(target)
