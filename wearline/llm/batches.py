@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 1 << 20
 
-type TextFunction = Callable[[list[str]], Sequence]
+TextFunction = Callable[[list[str]], Sequence]
 
 
 def whole_text(text: Column | str) -> Column:

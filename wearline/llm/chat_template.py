@@ -12,7 +12,7 @@ _TO_ESCAPE = re.compile(r"\\|<(?=turn>|text>|/turn>)")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _WRITTEN_TURN = re.compile(f"{TURN}(.*?){TEXT}(.*?){END}\n", re.DOTALL)
 
-type Message = tuple[str, str]
+Message = tuple[str, str]
 
 
 def escape(text: str) -> str:

@@ -17,7 +17,7 @@ from wearline.llm.frames import stored
 
 _MATCHES = "array<struct<item_id long, distance int>>"
 
-type Item = tuple[int | None, str]
+Item = tuple[int | None, str]
 
 
 @dataclass(frozen=True)

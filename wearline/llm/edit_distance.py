@@ -55,7 +55,7 @@ class PigeonholeMatcher:
 
     def distances(self, text: str) -> dict[int, int]:
         """The smallest distance of each pattern that occurs within its budget, by the pattern's number."""
-        found, verdicts = {}, {}
+        found, verified = {}, {}
         for last, owned in self._pieces.iter(text) if self._patterns else ():
             for number, piece in owned:
                 if found.get(number) == 0:
@@ -64,10 +64,10 @@ class PigeonholeMatcher:
                 origin = last + 1 - cuts[piece + 1]
                 for low, high in _enclosing_halves(piece, len(cuts) - 1):
                     budget, key = high - low - 1, (number, low, high)
-                    if verdicts.get(key, (None,))[0] != origin:
+                    if verified.get(key, (None,))[0] != origin:
                         window = text[max(origin + cuts[low] - budget, 0) : origin + cuts[high] + budget]
-                        verdicts[key] = origin, substring_distance(pattern[cuts[low] : cuts[high]], window)
-                    if (distance := verdicts[key][1]) > budget:
+                        verified[key] = origin, substring_distance(pattern[cuts[low] : cuts[high]], window)
+                    if (distance := verified[key][1]) > budget:
                         break
                 else:
                     found[number] = min(distance, found.get(number, distance))

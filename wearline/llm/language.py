@@ -86,9 +86,9 @@ def _count_grams(texts: pa.Table, order: int) -> pa.Table:
 def _predictor(model: LanguageModel) -> TextFunction:
     languages = list(model.trees)
 
-    def verdict(text: str, bits: np.ndarray) -> tuple:
+    def choose(text: str, bits: np.ndarray) -> tuple:
         if not languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, None
         return languages[bits.argmin()], 1 / np.exp2(bits.min() - bits).sum(), bits.min()
 
-    return lambda texts: list(map(verdict, texts, model.code_lengths(texts)))
+    return lambda texts: list(map(choose, texts, model.code_lengths(texts)))

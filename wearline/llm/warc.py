@@ -150,13 +150,13 @@ def _capture(record: ArcRecord, original: dict | None) -> tuple[dict, bytes]:
     }
     if not original:
         return fields, record.block
-    reference = {
+    pointer = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": original["record_id"],
         "WARC-Refers-To-Target-URI": original["uri"],
         "WARC-Refers-To-Date": original["date"],
     }
-    return fields | reference, head
+    return fields | pointer, head
 
 
 def _read(files: Iterator[dict]) -> Iterator[tuple]:
