@@ -49,7 +49,7 @@ def trained(spark, sample, tmp_path_factory):
     root = tmp_path_factory.mktemp("outputs")
 
     def train(job) -> tuple[pd.DataFrame, Path]:
-        return job(spark, sample, str(root / job.__name__)).toPandas(), root / job.__name__
+        return job(spark, sample, output=str(root / job.__name__)).toPandas(), root / job.__name__
 
     with run_ahead(train, JOBS_WITH_OUTPUT) as wait:
         yield wait
