@@ -24,6 +24,7 @@ _CHUNK_BYTES = 128 << 10
 _TOSSES = 4
 _PLACE_FACTORS = scramble(np.arange(1, 17, dtype=np.uint64)) | 1
 _RUN_FACTOR = 0x9E3779B97F4A7C15
+_UNUSED = "0" * 8
 _NO_PHRASE = np.iinfo(np.uint64).max
 
 
@@ -59,7 +60,17 @@ def fingerprint(text: Column | str, slots: int = SLOTS, min_chars: int = MIN_CHA
 
 def likeness(one: Column | str, other: Column | str) -> Column:
     """The share of phrases that two fingerprints have in common, from 0 to 1. It is 1 for two empty or null ones."""
-    return F.arrow_udf(_likeness, "double")(one, other)
+
+    def agreement(left: Column, right: Column) -> Column:
+        """`=` or `x` for a slot that either side uses, else null."""
+        return F.when((left != _UNUSED) | (right != _UNUSED), F.when(left == right, "=").otherwise("x"))
+
+    def share(marks: Column) -> Column:
+        return F.coalesce(F.try_divide(F.length(F.replace(marks, F.lit("x"))), F.length(marks)), F.lit(1.0))
+
+    slots = (F.regexp_extract_all(F.coalesce(side, F.lit("")), F.lit(".{8}"), 0) for side in (one, other))
+    # Bound to a lambda variable, the marks are computed once.
+    return F.transform(F.array(F.array_join(F.zip_with(*slots, agreement), "")), share)[0]
 
 
 def phrases(text: Column | str, min_chars: int = MIN_CHARS) -> Column:
@@ -119,15 +130,6 @@ def sketches(texts: Sequence[str], slots: int = SLOTS, min_chars: int = MIN_CHAR
     return [row.tobytes().hex() for row in values.reshape(-1, slots)]
 
 
-def _likeness(one: pa.Array, other: pa.Array) -> pa.Array:
-    return pa.array(map(_shared_slots, one.to_pylist(), other.to_pylist()), pa.float64())
-
-
-def _shared_slots(one: str | None, other: str | None) -> float:
-    left, right = (np.frombuffer(bytes.fromhex(digits or "0" * 8), np.uint32) for digits in (one, other))
-    return 1 - np.count_nonzero(left != right) / max(np.count_nonzero(left | right), 1)
-
-
 def _listed(texts: Sequence[str], min_chars: int) -> list[list[tuple]]:
     found = [[] for _ in texts]
     for *places, names in parse(texts, min_chars):
