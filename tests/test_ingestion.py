@@ -16,7 +16,7 @@ from wearline.operators.cleaning import with_inferred_types, with_standard_names
 from wearline.plans import ingestion
 from wearline.session import settings
 from wearline.sources.delimited import BLOCK_BYTES_SETTING, parse, read_blocks
-from wearline.sources.fleet import MissingTableError
+from wearline.sources.fleet import Fleet, MissingTableError
 from wearline.sources.inbox import list_files, stamped_name
 from wearline.streaming.files import FileIngest
 
@@ -329,3 +329,13 @@ def test_csv_files_and_workbooks_are_reconciled_into_the_feature_table(spark, tm
         (8, "file is unreadable", None),
     ]
     assert all(words in caplog.text for words in ("no errors file", "canteen.csv", "cut off maint.xlsx"))
+
+
+def test_exports_go_to_the_table_of_their_first_word_and_may_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "Maint_ERRORS.csv").write_text('datetime,machineid,errorid\n2015-01-01 01:00:00,1,"two\nlines"\n')
+    (tmp_path / "all machines.csv").write_text("machineid,model,age\n1,model1,2\n")
+    (tmp_path / "machines_failures.csv").write_text("datetime,machineid,failure\n")
+    fleet = Fleet.from_exports(spark, str(tmp_path), line_breaks=True)
+    assert rows_of(fleet.table("error_log")) == [(hour(1), 1, "two\nlines")]
+    assert rows_of(fleet.machines) == [(1, "model1", 2)]
+    assert fleet.table("failure_log").isEmpty() and not fleet.has("maint_log") and not fleet.has("telemetry")

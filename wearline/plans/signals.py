@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wearline.functions import named, times
 from wearline.functions.numbers import flag, interactions
-from wearline.operators.frames import COPIES, restore_copies
 from wearline.operators.rolling import backfill, rolling_row_means, rolling_time_moments
 from wearline.operators.running import Nearest, running
 from wearline.operators.segments import Segments
@@ -17,6 +16,7 @@ from wearline.sources.scores import Selection
 from wearline.storage import materialize, output_folder, store
 
 SLOW_SENSORS = ("pressure", "vibration")
+_HOURS_PER_ARRAY = 1_000
 
 
 def hourly_telemetry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -25,17 +25,31 @@ def hourly_telemetry(spark: SparkSession, data_dir: str, output: str | None = No
     An hour without readings has `readings` 0 and null sensors; nothing is filled in. Writes `telemetry.parquet`, so
     that an `output` folder which also holds the logs and the register is a fleet for the other jobs.
     """
-    readings = Fleet.open(spark, data_dir).readings.withColumn(TIME, times.hour_floor(TIME))
-    hours = readings.groupBy(*KEY).agg(*named({name: F.avg(name) for name in SENSORS}), F.count("*").alias("readings"))
-    # However often a machine reports, it has no more of these rows than the calendar has hours.
+    fleet = Fleet.open(spark, data_dir)
+    segments = fleet.segments()
+    # A segment sums its hours where it lies. However often a machine reports, the calendar bounds what is left of it.
+    sums = {name: F.struct(F.sum(name).alias("total"), F.count(name).alias("n")) for name in SENSORS}
+    means = {name: F.try_divide(F.sum(f"{name}.total"), F.sum(f"{name}.n")) for name in SENSORS}
+    hours = (
+        fleet.series(segments)
+        .groupBy(*segments.partition, times.hour_floor(TIME).alias(TIME))
+        .agg(*named(sums), F.count("*").alias("readings"))
+        .repartition(segments.tasks, MACHINE)
+        .groupBy(*KEY)
+        .agg(*named(means), F.sum("readings").alias("readings"))
+    )
     following = F.lead(TIME).over(Window.partitionBy(MACHINE).orderBy(TIME))
-    span = F.coalesce(times.whole_units_between(TIME, following, times.HOUR), F.lit(1))
-    measured = F.col("copy_no") == 0
-    filled = restore_copies(hours.withColumn(COPIES, span)).select(
-        MACHINE,
-        (F.col(TIME) + F.col("copy_no") * times.interval(times.HOUR)).alias(TIME),
-        *named({name: F.when(measured, F.col(name)) for name in SENSORS}),
-        F.when(measured, F.col("readings")).otherwise(0).alias("readings"),
+    silent, first, later = F.col("silent_hours"), F.col("first"), F.col("later")
+    filled = (
+        hours.withColumn("silent_hours", F.zeroifnull(times.whole_units_between(TIME, following, times.HOUR) - 1))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), silent, F.lit(_HOURS_PER_ARRAY))))
+        .withColumn("later", F.explode(F.sequence(first, F.least(first + _HOURS_PER_ARRAY - 1, silent))))
+        .select(
+            MACHINE,
+            (F.col(TIME) + later * times.interval(times.HOUR)).alias(TIME),
+            *named({name: F.when(later == 0, F.col(name)) for name in SENSORS}),
+            F.when(later == 0, F.col("readings")).otherwise(0).alias("readings"),
+        )
     )
     return store(filled, f"{output_folder(spark, output)}/telemetry.parquet")
 
