@@ -53,10 +53,12 @@ def test_deltas_edits_regenerations_and_deletions_fold_in_sequence_order(spark):
     assert (part, whole) == (0, True)
     assert text == "<turn>user<text>What is 2+2?</turn>\n<turn>assistant<text>Four!!</turn>\n"
     assert [text[start:end] for start, end in spans] == ["Four!!"]
+    in_parts = rows_of(format_chats(frame(spark, events, EVENTS), part_bytes=1), "part", "text")
+    assert "".join(piece for _, piece in in_parts) == text
 
 
-@pytest.mark.parametrize("turns_per_part", [3, 1024])
-def test_digests_do_not_depend_on_how_conversations_are_cut(spark, turns_per_part):
+@pytest.mark.parametrize("part_bytes, fewest_parts, most_parts", [(1, 20, 20), (200, 7, 14), (4 << 20, 1, 1)])
+def test_digests_do_not_depend_on_how_conversations_are_cut(spark, part_bytes, fewest_parts, most_parts):
     conversations = {
         None: [(0, "user", "no id")],
         1: [(turn, ("user", "assistant")[turn % 2], f"\\ {END} é{turn}") for turn in range(20)],
@@ -71,10 +73,27 @@ def test_digests_do_not_depend_on_how_conversations_are_cut(spark, turns_per_par
         listed = "".join(f"{role}\n{text}\n" for role, text in messages)
         of_turns, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (listed, learnt))
         expected.append((conv_id, len(turns), of_turns, len(learnt), of_loss, len(render(messages, ())[0])))
-    parts = format_chats(frame(spark, events, EVENTS), turns_per_part=turns_per_part)
-    assert parts.where("conv_id = 1").count() == -(-20 // turns_per_part)
+    parts = format_chats(frame(spark, events, EVENTS), part_bytes=part_bytes)
+    assert fewest_parts <= parts.where("conv_id = 1").count() <= most_parts
     assert rows_of(transcript_digests(parts)) == expected
 
 
+def test_a_third_of_all_messages_under_one_id_and_turn_are_shared_among_tasks(spark):
+    events = spark.range(30_000).selectExpr(
+        *(f"if(id % 3 = 0, NULL, id) AS {name}" for name in ("conv_id", "turn")),
+        *("id AS message_id", "0 AS seq", "'message' AS kind", "'user' AS role", "'same' AS text"),
+    )
+    parts = format_chats(events, part_bytes=20_000).selectExpr("*", "spark_partition_id() AS task")
+    hot = parts.where("conv_id IS NULL").collect()
+    assert "".join(row.text for row in hot) == render([("user", "same")] * 10_000, ())[0]
+    assert max(len(row.text) for row in hot) < 20_000 and len({row.task for row in hot}) > 4
+
+
+@pytest.mark.parametrize("part_bytes", [1, 4 << 20])
+def test_a_conversation_whose_messages_are_all_withdrawn_is_empty(spark, part_bytes):
+    events = frame(spark, [(1, 0, "a", 0, "message", "user", "oops"), (1, 0, "a", 1, "delete", None, None)], EVENTS)
+    assert rows_of(format_chats(events, part_bytes=part_bytes), "conv_id", "text") == [(1, "")]
+
+
 def test_no_events(spark):
     assert transcript_digests(format_chats(frame(spark, [], EVENTS))).collect() == []

@@ -16,42 +16,75 @@ from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.batches import whole_text
 from wearline.llm.chat_template import Message, read_back, render, unescape
+from wearline.llm.frames import stored
+from wearline.session import shuffle_partitions
 from wearline.tasks import stream_rows
 
+# A large conversation holds more than one such part of all events, which bounds the list of them that is broadcast.
+_MOST_LARGE = 1 << 22
+_BYTES_PER_ROW = 64
+_MESSAGE = ("conv_id", "turn", "message_id")
 _EVENT = ("seq", "kind", "role", "text")
-_PARTS = "conv_id long, part long, whole boolean, text string, loss_spans array<struct<start long, end long>>"
+_MESSAGES = "conv_id long, turn long, role string, text string, message_id string"
+_PARTS = "conv_id long, part long, text string, loss_spans array<struct<start long, end long>>"
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
 def format_chats(
-    events: DataFrame, loss_roles: Collection[str] = ("assistant",), turns_per_part: int = 1024
+    events: DataFrame, loss_roles: Collection[str] = ("assistant",), part_bytes: int = 4 << 20
 ) -> DataFrame:
     """Rows (conv_id, part, whole, text, loss_spans). A transcript is the `text` of a conversation's parts in order.
 
-    Nearly all conversations are one `whole` part. Those with turns from `turns_per_part` on are folded in several, so
-    that no task or row has to hold them. Messages are ordered by turn with null first, then by role and text. Events
-    are ordered by `seq` with null first, then by kind, role and text, and a repeated event counts once. Null texts and
-    roles are empty, a null id is an id like any other, events of an unknown kind and other columns are ignored.
+    Nearly all conversations are one `whole` part. One whose events exceed `part_bytes` is folded message by message and
+    rendered in parts of about that size, so no task or row has to hold it, even if all its messages share one turn.
+    Messages are ordered by turn with null first, then by role and text. Events are ordered by `seq` with null first,
+    then by kind, role and text, and a repeated event counts once. Null texts and roles are empty, a null id is an id
+    like any other, events of an unknown kind and other columns are ignored. A message of any length stays in one piece,
+    a conversation with no message left has an empty transcript, and no events give no rows.
     """
     events = events.select(
-        F.col("conv_id").cast("long"),
-        F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
-        *("turn", "message_id", "seq", "kind"),
+        *(F.col(name).cast("long") for name in ("conv_id", "turn")),
+        *("message_id", "seq", "kind"),
         *(whole_text(name).alias(name) for name in ("role", "text")),
     )
-    # One row without a kind tells the first part of a long conversation that others follow.
-    notices = events.where("part > 0").select("conv_id", F.lit(0).alias("part"), F.lit(True).alias("goes_on"))
-    ordered = (
-        events.unionByName(notices.distinct(), allowMissingColumns=True)
-        .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", "goes_on", "turn", "message_id", *_EVENT)
-    )
-    return stream_rows(ordered, partial(_render_parts, loss_roles=frozenset(loss_roles)), _PARTS)
+    large, loss_roles = _large_conversations(events, part_bytes), frozenset(loss_roles)
+    if large.isEmpty():
+        return _in_one_part(events, loss_roles)
+    listed = F.col("conv_id").eqNullSafe(F.col("large_id"))
+    of_small, of_large = (events.join(F.broadcast(large), listed, how) for how in ("left_anti", "left_semi"))
+    return _in_one_part(of_small, loss_roles).union(_in_many_parts(of_large, loss_roles, part_bytes))
+
+
+def _large_conversations(events: DataFrame, part_bytes: int) -> DataFrame:
+    size = F.sum(F.octet_length("text") + _BYTES_PER_ROW).alias("bytes")
+    sizes = stored(events.groupBy(F.col("conv_id").alias("large_id")).agg(size))
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    return sizes.where(F.col("bytes") > max(part_bytes, total // _MOST_LARGE)).select("large_id")
+
+
+def _in_one_part(events: DataFrame, loss_roles: Collection[str]) -> DataFrame:
+    ordered = events.repartition("conv_id").sortWithinPartitions(*_MESSAGE, *_EVENT)
+    return _marked(stream_rows(ordered, partial(_render_conversations, loss_roles=loss_roles), _PARTS), whole=True)
+
+
+def _in_many_parts(events: DataFrame, loss_roles: Collection[str], part_bytes: int) -> DataFrame:
+    by_message = events.distinct().repartition(*_MESSAGE).sortWithinPartitions(*_MESSAGE, *_EVENT)
+    messages = stored(stream_rows(by_message, _fold_messages, _MESSAGES))
+    tasks, order = shuffle_partitions(events.sparkSession), messages.columns
+    ordered = messages.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    render_range = partial(_render_range, loss_roles=loss_roles, part_bytes=part_bytes)
+    return _marked(stream_rows(ordered, render_range, _PARTS), whole=False)
+
+
+def _marked(parts: DataFrame, whole: bool) -> DataFrame:
+    """As a constant, `whole` lets Spark skip the other kind of part altogether when a reader filters on it."""
+    return parts.select("conv_id", "part", F.lit(whole).alias("whole"), "text", "loss_spans")
 
 
 def fold(events: Iterable[dict]) -> Message | None:
@@ -73,14 +106,38 @@ def fold(events: Iterable[dict]) -> Message | None:
     return (role, "".join(pieces)) if pieces and not withdrawn else None
 
 
-def _render_parts(events: Iterator[dict], loss_roles: Collection[str]) -> Iterator[tuple]:
-    for (conv_id, part), of_part in groupby(events, itemgetter("conv_id", "part")):
-        messages, whole = [], part == 0
-        for (goes_on, _), of_turn in groupby(of_part, itemgetter("goes_on", "turn")):
-            whole = whole and not goes_on
+def _render_conversations(events: Iterator[dict], loss_roles: Collection[str]) -> Iterator[tuple]:
+    for conv_id, own in groupby(events, itemgetter("conv_id")):
+        messages = []
+        for _, of_turn in groupby(own, itemgetter("turn")):
             folded = (fold(of_message) for _, of_message in groupby(of_turn, itemgetter("message_id")))
             messages += sorted(filter(None, folded))
-        yield conv_id, part, whole, *render(messages, loss_roles)
+        yield conv_id, 0, *render(messages, loss_roles)
+
+
+def _fold_messages(events: Iterator[dict]) -> Iterator[tuple]:
+    """A withdrawn message stays as a row without role and text, so that its conversation is not forgotten."""
+    for (conv_id, turn, message_id), own in groupby(events, itemgetter(*_MESSAGE)):
+        yield conv_id, turn, *(fold(own) or (None, None)), str(message_id)
+
+
+def _render_range(rows: Iterator[dict], loss_roles: Collection[str], part_bytes: int) -> Iterator[tuple]:
+    """Render one range of the ordered messages. Part numbers ascend from range to range, with gaps."""
+    for conv_id, own in groupby(rows, itemgetter("conv_id")):
+        messages = ((row["role"], row["text"]) for row in own if row["text"] is not None)
+        for part, run in enumerate(_runs(messages, part_bytes), TaskContext.get().partitionId() << 32):
+            yield conv_id, part, *render(run, loss_roles)
+
+
+def _runs(messages: Iterable[Message], max_bytes: int) -> Iterator[list[Message]]:
+    run, size = [], 0
+    for role, text in messages:
+        if run and size >= max_bytes:
+            yield run
+            run, size = [], 0
+        run.append((role, text))
+        size += len(text.encode()) + _BYTES_PER_ROW
+    yield run
 
 
 def transcript_digests(parts: DataFrame) -> DataFrame:
