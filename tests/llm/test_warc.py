@@ -7,6 +7,7 @@ import io
 import zlib
 
 import pytest
+from pyspark.errors import PythonException
 
 from wearline.llm.archive_formats import read_arc, read_warc, write_warc
 from wearline.llm.warc import convert_arc_files, read_warc_files
@@ -79,6 +80,25 @@ def test_a_rank_picks_the_original_and_small_payloads_stay(spark, crawl, tmp_pat
     assert records["early"].refers_to == records["middle"].refers_to == records["late"].record_id
 
 
+def test_damage_stops_the_job_unless_the_records_before_it_are_to_be_salvaged(spark, tmp_path):
+    def members(name: str) -> bytes:
+        return gzip.compress(version_block(1)) + gzip.compress(capture(1, name, 2005, b"same"))
+
+    source, lost = tmp_path / "crawl", gzip.compress(capture(1, "lost", 2000, b"same"))
+    source.mkdir()
+    endings = {"intact": b"", "cut": lost[:40], "garbled": lost[:10] + b"\xff" * 40}
+    for name, ending in endings.items():
+        (source / f"{name}.arc.gz").write_bytes(members(name) + ending)
+
+    with pytest.raises(PythonException, match=r"(cut|garbled)\.arc\.gz"):
+        convert_arc_files(spark, str(source), str(tmp_path / "a"))
+    manifest = convert_arc_files(spark, str(source), str(tmp_path / "a"), on_damage="salvage").orderBy("source")
+    assert [(row.records, row.damage is None) for row in manifest.collect()] == [(2, False), (2, False), (2, True)]
+    records = by_name(spark, tmp_path / "a")
+    (original,) = (row.record_id for row in records.values() if row.record_type == "response")
+    assert set(records) == set(endings) and {row.refers_to for row in records.values()} == {None, original}
+
+
 def test_a_folder_without_archives(spark, tmp_path):
     assert convert_arc_files(spark, str(tmp_path), str(tmp_path / "a")).collect() == []
     assert read_warc_files(spark, str(tmp_path)).collect() == []
@@ -99,6 +119,8 @@ def test_a_version_block_may_count_its_blank_line():
         (version_block(1) + capture(1, "a", 2000, b"cut off")[:-3], "follow"),
         (version_block(1) + capture(1, "a", 2000, b"x")[:-1] + b"more\n", "longer"),
         (version_block(1) + b"stray line\n", "no length"),
+        (version_block(1) + b"http://example.org/ 192.0.2.1 20000101000000 text/html " + b"9" * 30 + b"\n", "follow"),
+        (version_block(1) + arc_record(1, "http://example.org/ 192.0.2.1 20001301000000 text/html", b""), "month"),
     ],
 )
 def test_damaged_arc_files_are_refused(content, complaint):

@@ -3,6 +3,7 @@
 import gzip
 import io
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
@@ -15,12 +16,12 @@ _GZIP_LEVEL = 1
 
 @contextmanager
 def open_archive(path: str) -> Iterator[BinaryIO]:
-    """The content of a plain or gzipped file. Errors in reading it name the file."""
+    """The content of a plain or gzipped file. Damage to it raises a ValueError that names the file."""
     file_system, location = locate(path)
     with io.BufferedReader(file_system.open_input_stream(location, compression=None), 1 << 20) as stream:
         try:
             yield gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
-        except (ValueError, EOFError, gzip.BadGzipFile) as error:
+        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
             raise ValueError(f"{path}: {error}") from error
 
 

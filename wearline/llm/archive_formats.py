@@ -17,20 +17,17 @@ _ARC_HEADERS = {
 }
 VERSION_BLOCK = "filedesc:"
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
-_LONGEST_LINE = 1 << 24
+_LONGEST_LINE = _LONGEST_READ = 1 << 24
 
 
 class ArcRecord(NamedTuple):
-    """A record's offset in the uncompressed file, the fields of its header line, and its content."""
+    """A record's offset in the uncompressed file, the fields of its header line, its WARC date and its content."""
 
     offset: int
     fields: dict[str, str]
+    timestamp: str
     block: bytes
 
-    def timestamp(self) -> str:
-        """The capture time, which ARC gives in UTC to the second or the minute, in the notation of WARC."""
-        return f"{datetime.strptime(self.fields['date'].ljust(14, '0'), '%Y%m%d%H%M%S').isoformat()}Z"
-
 
 def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
     """Every record of an ARC file, version blocks included. Raises ValueError at a malformed or cut-off record."""
@@ -52,7 +49,12 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
         if (separator := b"" if text.startswith(VERSION_BLOCK) else stream.read(1)) not in b"\r\n":
             raise ValueError(f"The ARC record at byte {start} is longer than it declares")
         offset += len(separator)
-        yield ArcRecord(start, match.groupdict(), block)
+        yield ArcRecord(start, match.groupdict(), _timestamp(match["date"]), block)
+
+
+def _timestamp(date: str) -> str:
+    """A capture time, which ARC gives in UTC to the second or the minute, in the notation of WARC."""
+    return f"{datetime.fromisoformat(f'{date[:8]}T{date[8:]}').isoformat()}Z"
 
 
 def write_warc(fields: Mapping[str, str | None], block: bytes) -> bytes:
@@ -100,6 +102,11 @@ def digest(content: bytes) -> str:
 
 
 def _read_exactly(stream: BinaryIO, length: int) -> bytes:
-    if len(content := stream.read(length)) != length:
-        raise ValueError(f"A record declares {length} bytes, but only {len(content)} follow")
-    return content
+    """Read in pieces, so that a garbled length asks for no more memory than the file really holds."""
+    pieces, missing = [], length
+    while missing > 0 and (piece := stream.read(min(missing, _LONGEST_READ))):
+        pieces.append(piece)
+        missing -= len(piece)
+    if missing:
+        raise ValueError(f"A record declares {length} bytes, but only {length - missing} follow")
+    return b"".join(pieces)

@@ -7,6 +7,7 @@ payloads, and a second pass streams each ARC file into one WARC file.
 import re
 import uuid
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -46,7 +47,12 @@ _READ_FIELDS = {
 
 
 def convert_arc_files(
-    spark: SparkSession, source: str, target: str, min_revisit_bytes: int = 0, rank_header: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    min_revisit_bytes: int = 0,
+    rank_header: str | None = None,
+    on_damage: str = "fail",
 ) -> DataFrame:
     """Convert every `.arc` and `.arc.gz` file of a folder into a `.warc.gz` file of the new folder `target`.
 
@@ -54,19 +60,25 @@ def convert_arc_files(
     responses with equal payloads of at least `min_revisit_bytes`, the first keeps the payload and the others `revisit`
     it. First means by the integer in the HTTP header `rank_header`, if named (a capture without one comes last), then
     by time, then by record id. Ids are derived from file name, offset, time and address, so converting again gives the
-    same bytes. A malformed file stops the job with its name. Returns (source, target, records, revisits).
+    same bytes. Returns (source, target, records, revisits, damage).
+
+    A malformed or cut-off file stops the job with its name, before anything is written. With `on_damage="salvage"` the
+    records before the damage are converted instead, and `damage` says what was wrong; it is null for an intact file.
     """
+    if on_damage not in ("fail", "salvage"):
+        raise ValueError("on_damage must be 'fail' or 'salvage'")
     if exists(spark, target):
         raise FileExistsError(target)
-    files = _files(spark, source, "*.{arc,arc.gz}")
-    captures = stored(stream_rows(files, partial(_index, min_bytes=min_revisit_bytes, header=rank_header), _CAPTURES))
+    files, salvage = _files(spark, source, "*.{arc,arc.gz}"), on_damage == "salvage"
+    index = partial(_index, min_bytes=min_revisit_bytes, header=rank_header, salvage=salvage)
+    captures = stored(stream_rows(files, index, _CAPTURES))
     order = F.struct(F.isnull("rank").alias("unranked"), "rank", "date", "record_id", "uri")
     originals = captures.groupBy("digest").agg(F.min(order).alias("original"), F.count("*").alias("n")).where("n > 1")
     revisits = salted_lookup(captures, originals, "digest", "record_id").where("record_id != original.record_id")
     work = files.unionByName(revisits.select("path", "offset", "original"), allowMissingColumns=True)
     work = work.repartition(shuffle_partitions(spark), "path").sortWithinPartitions("path")
-    returns = "source string, target string, records long, revisits long"
-    return stored(stream_rows(work, partial(_convert, target=qualified(spark, target)), returns))
+    returns = "source string, target string, records long, revisits long, damage string"
+    return stored(stream_rows(work, partial(_convert, target=qualified(spark, target), salvage=salvage), returns))
 
 
 def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +97,24 @@ def _files(spark: SparkSession, folder: str, names: str) -> DataFrame:
     return listing.repartition(shuffle_partitions(spark))
 
 
+@dataclass
+class _ArcFile:
+    """The records of a file. With `salvage` they end at the first damage, which is then kept instead of raised."""
+
+    path: str
+    salvage: bool
+    damage: str | None = None
+
+    def __iter__(self) -> Iterator[ArcRecord]:
+        try:
+            with open_archive(self.path) as stream:
+                yield from read_arc(stream)
+        except ValueError as error:
+            if not self.salvage:
+                raise
+            self.damage = str(error)
+
+
 def _uri(record: ArcRecord) -> str:
     return quote(record.fields["url"], safe=punctuation, errors="surrogateescape")
 
@@ -94,14 +124,13 @@ def _record_id(path: str, record: ArcRecord) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
-def _index(files: Iterator[dict], min_bytes: int, header: str | None) -> Iterator[tuple]:
+def _index(files: Iterator[dict], min_bytes: int, header: str | None, salvage: bool) -> Iterator[tuple]:
     for path in map(itemgetter("path"), files):
-        with open_archive(path) as stream:
-            for record in read_arc(stream):
-                head, payload = split_http(record.block)
-                if head and len(payload) >= min_bytes:
-                    identity = record.timestamp(), _record_id(path, record), _uri(record)
-                    yield path, record.offset, digest(payload), _rank(head, header) if header else None, *identity
+        for record in _ArcFile(path, salvage):
+            head, payload = split_http(record.block)
+            if head and len(payload) >= min_bytes:
+                identity = record.timestamp, _record_id(path, record), _uri(record)
+                yield path, record.offset, digest(payload), _rank(head, header) if header else None, *identity
 
 
 def _rank(head: bytes, header: str) -> int | None:
@@ -109,26 +138,25 @@ def _rank(head: bytes, header: str) -> int | None:
     return int(value) if re.fullmatch("-?[0-9]{1,19}", value) and -(2**63) <= int(value) < 2**63 else None
 
 
-def _convert(rows: Iterator[dict], target: str) -> Iterator[tuple]:
+def _convert(rows: Iterator[dict], target: str, salvage: bool) -> Iterator[tuple]:
     for path, of_file in groupby(rows, itemgetter("path")):
         originals = {row["offset"]: row["original"] for row in of_file if row["original"]}
-        name = f"{basename(path)}.warc.gz"
-        records = write_archive(f"{target}/{name}", _warc_records(path, name, originals))
-        yield path, f"{target}/{name}", records, len(originals)
+        source, name = _ArcFile(path, salvage), f"{basename(path)}.warc.gz"
+        records = write_archive(f"{target}/{name}", _warc_records(source, name, originals))
+        yield path, f"{target}/{name}", records, len(originals), source.damage
 
 
-def _warc_records(path: str, name: str, originals: Mapping[int, dict]) -> Iterator[bytes]:
+def _warc_records(source: _ArcFile, name: str, originals: Mapping[int, dict]) -> Iterator[bytes]:
     info_id = None
-    with open_archive(path) as stream:
-        for record in read_arc(stream):
-            identity = {"WARC-Record-ID": _record_id(path, record), "WARC-Date": record.timestamp()}
-            if record.fields["url"].startswith(VERSION_BLOCK):
-                info_id = identity["WARC-Record-ID"]
-                fields, block = _warcinfo(record, name)
-            else:
-                fields, block = _capture(record, originals.get(record.offset))
-                fields["WARC-Warcinfo-ID"] = info_id
-            yield write_warc(fields | identity, block)
+    for record in source:
+        identity = {"WARC-Record-ID": _record_id(source.path, record), "WARC-Date": record.timestamp}
+        if record.fields["url"].startswith(VERSION_BLOCK):
+            info_id = identity["WARC-Record-ID"]
+            fields, block = _warcinfo(record, name)
+        else:
+            fields, block = _capture(record, originals.get(record.offset))
+            fields["WARC-Warcinfo-ID"] = info_id
+        yield write_warc(fields | identity, block)
 
 
 def _warcinfo(record: ArcRecord, name: str) -> tuple[dict, bytes]:
