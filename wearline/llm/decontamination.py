@@ -1,7 +1,7 @@
 """Find the documents that contain a benchmark item, word for word or with a few edits.
 
-Documents are never shuffled. The benchmark is sent to them in blocks of bounded size, one pass over the corpus for
-each.
+The benchmark is sent to the documents in blocks of bounded size, one pass over the corpus for each. One block needs no
+shuffle. Any further blocks store only their hits, which are joined to the documents once.
 """
 
 from collections.abc import Iterator
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wearline.llm.batches import TextFunction, over_texts, whole_text
 from wearline.llm.edit_distance import PigeonholeMatcher
 from wearline.llm.frames import stored
+from wearline.operators.frames import union_all
 
 _MATCHES = "array<struct<item_id long, distance int>>"
 
@@ -53,15 +54,24 @@ class Decontaminator:
         )
 
     def keep_clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The rows whose `text` contains no item, with all their columns."""
+        """The rows (doc_id, text) whose text contains no item, with all their columns."""
         return self._matches(docs, benchmark).where(F.size("matches") == 0).select("row.*")
 
     def _matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        rows = docs.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
-        for number, items in enumerate(self._blocks(benchmark)):
-            found = over_texts("row.text", partial(_finder, items, self.error_percent), _MATCHES)
-            rows = (stored(rows) if number else rows).withColumn("matches", F.concat("matches", found))
-        return rows
+        rows = docs.select(F.struct("*").alias("row"))
+        finders = (partial(_finder, items, self.error_percent) for items in self._blocks(benchmark))
+        searches = (over_texts("row.text", finder, _MATCHES) for finder in finders)
+        nothing = F.array().cast(_MATCHES)
+        matched = rows.withColumn("matches", next(searches, nothing))
+
+        # With the id in the key, copies of one text do not meet in one task.
+        key = F.sha2(F.format_string("%s %s", "row.doc_id", whole_text("row.text")), 256).alias("key")
+        hits = [stored(rows.select(key, F.explode(search).alias("match"))) for search in searches]
+        if not hits:
+            return matched
+        further = stored(union_all(hits).groupBy("key").agg(F.collect_set("match").alias("further")))
+        joined = matched.withColumn("key", key).join(further, "key", "left")
+        return joined.select("row", F.concat("matches", F.coalesce("further", nothing)).alias("matches"))
 
     def _blocks(self, benchmark: DataFrame) -> Iterator[list[Item]]:
         items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text"))
