@@ -78,6 +78,14 @@ def test_summaries_of_odd_rows(spark):
     assert span_summary(documents(spark, []), secret_spans("text"), kinds).collect() == []
 
 
+def test_a_private_key_is_found_without_its_last_line_but_a_mention_is_not(spark):
+    begin, lines = "-----BEGIN PRIVATE KEY-----", ("\n" + "MadeUp+/" * 8) * 2
+    armoured = f"-----BEGIN PGP PRIVATE KEY BLOCK-----{lines}\n-----END PGP PRIVATE KEY BLOCK-----"
+    docs = documents(spark, [f"{begin}{lines} and so on", armoured, f"{begin} opens a key"])
+    redacted = docs.withColumn("text", without_secrets("text"))
+    assert rows_of(redacted) == [(0, "[PRIVATE_KEY] and so on"), (1, "[PRIVATE_KEY]"), (2, f"{begin} opens a key")]
+
+
 def test_redaction_merges_overlaps_and_keeps_the_rest(spark):
     docs = documents(spark, [f"a secret={EXAMPLES['hex']} b {EXAMPLES['access']}", "clean", None])
     redacted = docs.withColumn("text", without_secrets("text"))

@@ -24,10 +24,11 @@ BASE_RULES = (
     Rule("hex", re.compile(r"[0-9a-f]{16,}")),
 )
 # The published formats of common credentials.
-_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY, _CUT_OFF_KEY = f"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}", r"(?:\s++[A-Za-z0-9+/=]{20,}+)++"
 RULES = (
     *BASE_RULES,
-    Rule("private_key", re.compile(f"-----BEGIN {_KEY_LABEL}(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}")),
+    Rule("private_key", re.compile(f"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})")),
     Rule("github", re.compile(r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{40,})")),
     Rule("slack", re.compile(r"\bxox[abprs]-[A-Za-z0-9-]{10,}")),
     Rule("stripe", re.compile(r"\b[rs]k_live_[A-Za-z0-9]{16,}")),
