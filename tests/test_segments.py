@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from wearline.functions import moments
-from wearline.operators.frames import count_copies, restore_copies
-from wearline.operators.running import Moments, Nearest, Sum, number_rows, running
+from wearline.operators.frames import count_copies, restore_copies, rows_of_machines
+from wearline.operators.running import Moments, Nearest, Sum, number_rows, rows_at, running
 from wearline.operators.segments import BORROWED, SEGMENT_ROWS_SETTING, Segments
 from wearline.plans.features import asof_features, exact_features
 from wearline.session import settings
@@ -59,6 +59,15 @@ def test_a_crowd_of_copies_is_restored_by_many_tasks(spark):
     assert _largest(restored, F.spark_partition_id()) < ROWS / 3
 
 
+def test_choosing_machines_spreads_a_busy_one_without_adaptive_planning(spark):
+    rows, machines = _fleet_with_rig(spark, "id"), spark.range(0, 600, 2).toDF("machineid")
+    sizes = rows.groupBy("machineid").agg(F.count("*").alias("readings"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}):
+        chosen = rows_of_machines(rows, machines, sizes)
+        assert _largest(chosen, F.spark_partition_id()) < ROWS / 4
+        assert_same_rows(chosen, rows.where("machineid % 2 = 0"))
+
+
 def test_an_even_fleet_is_not_cut(spark):
     assert not Segments.plan(spark.range(ROWS).selectExpr("id % 50 AS machineid", "id AS datetime")).is_cut
 
@@ -115,6 +124,13 @@ def test_a_whole_table_is_numbered_in_order_by_many_tasks(spark):
     assert _largest(numbered, F.spark_partition_id()) < 50_000 / 8
 
 
+@pytest.mark.parametrize("size", [0, 10, 50_000])
+def test_rows_are_found_by_their_numbers(spark, size):
+    rows, numbers = spark.range(size).selectExpr(f"id * 7919 % {size or 1} AS x"), [-1, 0, 9, 9, 31_234, 49_999, 50_000]
+    found = rows_at(rows, ["x"], numbers, "row_no").collect()
+    assert sorted(map(tuple, found)) == [(number, number) for number in sorted(set(numbers)) if 0 <= number < size]
+
+
 @pytest.mark.parametrize("build", [exact_features, asof_features])
 def test_feature_tables_shuffle_the_readings_once_and_stay_in_the_jvm(spark, sample, build):
     with settings(spark, {SEGMENT_ROWS_SETTING: 1_000, "spark.sql.autoBroadcastJoinThreshold": -1}):

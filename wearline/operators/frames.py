@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wearline.functions import times
-from wearline.schema import TIME
+from wearline.schema import MACHINE, TIME
 from wearline.session import shuffle_partitions
 
 COPIES = "copies"
@@ -55,6 +55,20 @@ def restore_copies(rows: DataFrame) -> DataFrame:
     )
 
 
+def rows_of_machines(rows: DataFrame, machines: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The rows of the listed machines, by a semi-join in which the busiest of them are spread over all tasks.
+
+    `sizes` has the machines' numbers of `readings`, and only decides where work is done. As many machines are spread as
+    there are tasks, so none of the others holds more than one task's share.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    busiest = sizes.orderBy(F.desc("readings")).select(MACHINE).take(tasks)
+    salts = F.when(F.col(MACHINE).isin([machine for (machine,) in busiest]), tasks).otherwise(1)
+    wanted = machines.select(MACHINE, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(TIME), salts))
+    return salted.join(wanted, [MACHINE, "_salt"], "left_semi").select(*rows.columns)
+
+
 def with_date_and_time(rows: DataFrame) -> DataFrame:
     """Add `date` and `time` (HH:mm), the form in which database tables hold the timestamp."""
     return rows.withColumns({"date": times.day_of(TIME), "time": times.clock_label(TIME)})

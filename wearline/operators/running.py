@@ -5,12 +5,14 @@ Each segment runs its own window. The totals of the segments before it, one row
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wearline.functions import moments, named
+from wearline.operators.frames import small_frame
 from wearline.operators.segments import Segments
 from wearline.storage import materialize
 
@@ -158,3 +160,23 @@ def number_rows(
     segments = Segments.plan(placed, keys=keys, order="_position")
     counted = running(segments.spread(placed), segments, {name: Sum(F.lit(1))}, inclusive=False, contributors=placed)
     return counted.select(*rows.columns, (F.col(name) + start).alias(name))
+
+
+def rows_at(rows: DataFrame, order: Sequence[Column | str], numbers: Sequence[int], name: str) -> DataFrame:
+    """The stored rows that have a few given numbers, counted from 0 by a unique order. Other numbers find nothing.
+
+    The segments are only counted, and just those that hold one of the numbers are shuffled and sorted.
+    """
+    placed = rows.withColumn("_position", F.struct(*order))
+    segments = Segments.plan(placed, keys=(), order="_position")
+    placed = segments.assign(placed) if segments.is_cut else placed.withColumn(segments.column, F.lit(0))
+    sizes = sorted(placed.groupBy(segments.column).count().collect())
+    needed = [
+        (segment, first)
+        for (segment, size), first in zip(sizes, accumulate((size for _, size in sizes), initial=0))
+        if any(first <= number < first + size for number in numbers)
+    ]
+    firsts = small_frame(rows.sparkSession, needed, f"{segments.column} int, _first bigint")
+    number = F.col("_first") + F.row_number().over(Window.partitionBy(segments.column).orderBy("_position")) - 1
+    numbered = placed.join(F.broadcast(firsts), segments.column).select(*rows.columns, number.alias(name))
+    return numbered.where(F.col(name).isin(list(numbers)))

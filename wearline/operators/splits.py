@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions import times
 from wearline.functions.numbers import SEED, uniform_draw
-from wearline.operators.running import number_rows
+from wearline.operators.running import number_rows, rows_at
 from wearline.schema import KEY, MACHINE, TIME
 from wearline.storage import materialize
 
@@ -69,15 +69,17 @@ def split_by_row_number(rows: DataFrame, shares: Sequence[Fraction] = POSITION_S
     return number_rows(keys, [TIME, MACHINE], "row_no", start=0).withColumn(SPLIT, split).dropna(subset=SPLIT)
 
 
-def split_like(rows: DataFrame, example: DataFrame) -> DataFrame:
-    """Split where an example's splits end in time and machine order, which takes no shuffle of the rows."""
-    last = F.max(F.struct(TIME, MACHINE))
-    ends = example.groupBy(SPLIT).agg(last[TIME].cast("string"), last[MACHINE]).collect()
+def split_at_shares(rows: DataFrame, readings: DataFrame, shares: Sequence[Fraction] = POSITION_SHARES) -> DataFrame:
+    """Split rows where `split_by_row_number` splits the readings, without numbering those or shuffling the rows."""
+    keys = materialize(readings.select(*KEY).distinct())
+    total = keys.count()
+    lasts = [int(total * share) - 1 for share in shares]
+    ends = rows_at(keys, [TIME, MACHINE], lasts, "row_no").select("row_no", F.col(TIME).cast("string"), MACHINE)
     reached = {
-        split: (F.col(TIME) < times.moment(time)) | ((F.col(TIME) == times.moment(time)) & (F.col(MACHINE) <= machine))
-        for split, time, machine in ends
+        last: (F.col(TIME) < times.moment(time)) | ((F.col(TIME) == times.moment(time)) & (F.col(MACHINE) <= machine))
+        for last, time, machine in ends.collect()
     }
-    split = _first_that_holds([reached.get(name, F.lit(False)) for name in SPLITS])
+    split = _first_that_holds([reached.get(last, F.lit(False)) for last in lasts])
     return rows.withColumn(SPLIT, split).dropna(subset=SPLIT)
 
 

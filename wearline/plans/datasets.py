@@ -19,10 +19,10 @@ from wearline.operators.splits import (
     Periods,
     in_split,
     split_at_random,
+    split_at_shares,
     split_before_latest,
     split_by_dates,
     split_by_row_number,
-    split_like,
 )
 from wearline.operators.windows import FEATURES, WindowFunction, map_windows, sliding_windows
 from wearline.plans.features import exact_features
@@ -128,7 +128,7 @@ def failure_dataset(fleet: Fleet, periods: Periods, *also: Log) -> Dataset:
 def forecast_dataset(fleet: Fleet) -> Dataset:
     """Unscaled sensors in windows of four readings, with the next reading's sensors as the target."""
     segments = fleet.segments()
-    rows = split_like(fleet.series(segments), split_by_row_number(fleet.telemetry))
+    rows = split_at_shares(fleet.series(segments), fleet.telemetry)
     rows = rows.withColumn(TARGET, F.when(all_present(SENSORS), F.array(*SENSORS)))
     return Dataset(rows, segments, list(SENSORS), FORECAST_STEPS)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.operators.events import attach_flags
-from wearline.operators.frames import union_all
+from wearline.operators.frames import rows_of_machines, union_all
 from wearline.operators.labels import RUL, borrow_from_cohorts, fill, look_ahead, summarise
 from wearline.operators.segments import Segments
 from wearline.schema import FAILURES, KEY, KEY_COLUMNS, MACHINE, TIME
@@ -65,7 +65,8 @@ class LabelRefresh(StreamJob[Fleet]):
 
     def _held(self, machines: DataFrame, version: int) -> DataFrame:
         """The stored labels of these machines, read from their buckets alone."""
-        return self.labels.read(before=version, near=machines).toDF(*KEY, *_HELD).join(machines, MACHINE, "left_semi")
+        labels = self.labels.read(before=version, near=machines).toDF(*KEY, *_HELD)
+        return rows_of_machines(labels, machines, self.summaries.read(before=version))
 
     def _changed_summaries(self, fresh: DataFrame, named: DataFrame, version: int) -> DataFrame:
         """The fresh summaries, and those of the other machines whose cohort mean has moved."""
