@@ -21,3 +21,11 @@ def test_a_forest_scores_after_an_observed_query(observed):
     rows = vectorised(observed.range(40, numPartitions=1).selectExpr("id % 2 AS label", "id % 2 AS x"), ["x"])
     scored = fit_classifier(RandomForestClassifier(numTrees=2, seed=0), rows).transform(rows)
     assert set(scored.select("label", probability_of_one()).collect()) == {(0, 0), (1, 1)}
+
+
+def test_every_failure_model_scores_after_an_observed_query(observed, tmp_path):
+    hours = [*range(100), *range(8_000, 8_044)]
+    telemetry = [reading(1, at, at % 10 + at % 7 / 100) for at in hours]
+    failures = [(hour(at), 1, "comp1") for at in hours if at % 10 == 0]
+    result = failure_window_models(observed, write_fleet(tmp_path, telemetry=telemetry, failure_log=failures))
+    assert rows_of(result, "candidate", "test_windows", "test_failures") == [(1, 20, 2), (2, 20, 2), (3, 20, 2)]

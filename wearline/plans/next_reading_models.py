@@ -25,7 +25,7 @@ from wearline.plans.datasets import (
     forecast_dataset,
     store_windows,
 )
-from wearline.plans.forests import probability_of_one, vectorised
+from wearline.plans.forests import fit_classifier, probability_of_one, vectorised
 from wearline.plans.scoring import PREDICTED_SENSORS
 from wearline.schema import KEY, READING_COLUMNS, SENSORS, ddl
 from wearline.sources.fleet import Fleet
@@ -138,7 +138,7 @@ def failure_window_models(spark: SparkSession, data_dir: str, periods: Periods =
     classifiers = _failure_classifiers()
     scored = materialize(
         union_all(
-            classifier.fit(train)
+            fit_classifier(classifier, train)
             .transform(held_out)
             .select(F.lit(number).alias("candidate"), SPLIT, TARGET, probability_of_one().alias("probability"))
             for number, classifier in enumerate(classifiers.values(), 1)
