@@ -6,9 +6,9 @@ ranked segment by segment, so a group can be as large as the table.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wearline.functions import named
@@ -18,6 +18,7 @@ from wearline.operators.segments import Segments
 from wearline.storage import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
+_BOX_FIGURES = ("n", "mean", *QUARTILES)
 # A value this close to a fence or a bin edge counts as lying on it.
 _EDGE_TOLERANCE = 1e-9
 _LEAST_DENSITY = 1e-12
@@ -34,26 +35,20 @@ class Distribution:
     segments: Segments
 
     @classmethod
-    def of(cls, values: DataFrame, keys: Sequence[str]) -> "Distribution":
-        """Count the non-null `value`s per group. There must be at least one key."""
-        counts = materialize(count_copies(values.select(*keys, "value").dropna(subset="value")))
+    def of(cls, values: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> "Distribution":
+        """Count the non-null `value`s per group. There must be at least one key.
+
+        Values that are partitioned by the columns `spread_by` are counted where they lie, each part on its own.
+        """
+        placed = values.select(*dict.fromkeys([*keys, *spread_by]), "value").dropna(subset="value")
+        counts = materialize(count_copies(placed).select(*keys, "value", COPIES))
         return cls(counts, Segments.plan(counts, keys=keys, order="value"))
 
     def summary(self, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
         """Per group: `n`, `mean`, sample `std`, `minimum`, the named linearly interpolated quantiles and `maximum`."""
         keys, value, copies, n = self.segments.keys, F.col("value"), F.col(COPIES), F.col("n")
-        mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.sum(value * copies) / F.sum(copies))
-        sizes = self.counts.groupBy(*keys).agg(F.sum(copies).alias("n"), mean.alias("mean"))
+        sizes = self.counts.groupBy(*keys).agg(*named(_size_and_mean()))
         ranked = running(self.segments.assign(self.counts), self.segments, {"below": Sum(copies)}, inclusive=False)
-
-        def at(rank: Column) -> Column:
-            return F.max(F.when(F.col("below") <= rank, value))
-
-        def quantile(probability: float) -> Column:
-            position = (n - 1) * probability
-            lower, upper = at(F.floor(position)), at(F.ceil(position))
-            return lower + (upper - lower) * (position - F.floor(position))
-
         squares = F.sum(copies * F.pow(value - F.col("mean"), 2))
         return (
             self.segments.attach(ranked, sizes)
@@ -61,20 +56,19 @@ class Distribution:
             .agg(
                 F.sqrt(F.try_divide(squares, n - 1)).alias("std"),
                 F.min(value).alias("minimum"),
-                *named({name: quantile(probability) for name, probability in quantiles.items()}),
+                *named({name: _quantile(probability) for name, probability in quantiles.items()}),
                 F.max(value).alias("maximum"),
             )
         )
 
     def box_plot(self) -> DataFrame:
         """Per group: `n`, `mean`, quartiles, the furthest values within 1.5 interquartile ranges, and the outliers."""
-        figures = [*self.segments.keys, "n", "mean", *QUARTILES]
         value = F.col("value")
         reach = 1.5 * (F.col("q3") - F.col("q1"))
         inside = value.between(F.col("q1") - reach - _EDGE_TOLERANCE, F.col("q3") + reach + _EDGE_TOLERANCE)
         return (
-            self.segments.attach(self.counts, materialize(self.summary().select(*figures)))
-            .groupBy(*figures)
+            self._with_box_figures()
+            .groupBy(*self.segments.keys, *_BOX_FIGURES)
             .agg(
                 F.min(F.when(inside, value)).alias("whisker_low"),
                 F.max(F.when(inside, value)).alias("whisker_high"),
@@ -82,6 +76,46 @@ class Distribution:
             )
         )
 
+    def _with_box_figures(self) -> DataFrame:
+        """The counts, shuffled once, with their group's `n`, `mean` and quartiles.
+
+        A group within one segment finds them by windows. The few groups that are cut are summarised beforehand.
+        """
+        segments, keys = self.segments, self.segments.keys
+        segment = Window.partitionBy(*segments.partition)
+        below = Sum(F.col(COPIES)).over(segments.window().rowsBetween(Window.unboundedPreceding, -1))
+        rows = segments.spread(self.counts).withColumn("below", below).withColumns(_size_and_mean(segment))
+        rows = rows.withColumns({name: _quantile(probability, segment) for name, probability in QUARTILES.items()})
+        if not segments.is_cut:
+            return rows
+        cut = replace(self, counts=segments.long_rows(self.counts).join(F.broadcast(segments.cuts), keys, "left_semi"))
+        whole = materialize(cut.summary().select(*keys, F.struct(*_BOX_FIGURES).alias("_whole")))
+        figures = {name: F.coalesce(f"_whole.{name}", name) for name in _BOX_FIGURES}
+        return rows.join(F.broadcast(whole), keys, "left").withColumns(figures)
+
+
+def _over(aggregate: Column, frame: WindowSpec | None) -> Column:
+    return aggregate if frame is None else aggregate.over(frame)
+
+
+def _size_and_mean(frame: WindowSpec | None = None) -> dict[str, Column]:
+    """`n` and `mean` of counted values, as aggregates or over a frame."""
+    value, copies = F.col("value"), F.col(COPIES)
+    aggregates = (F.sum(copies), F.sum(value * copies), F.min(value), F.max(value))
+    n, total, least, greatest = (_over(aggregate, frame) for aggregate in aggregates)
+    return {"n": n, "mean": F.when(least == greatest, least).otherwise(total / n)}
+
+
+def _quantile(probability: float, frame: WindowSpec | None = None) -> Column:
+    """An interpolated quantile of `n` values that have `below` others before them, as an aggregate or over a frame."""
+
+    def at(rank: Column) -> Column:
+        return _over(F.max(F.when(F.col("below") <= rank, F.col("value"))), frame)
+
+    position = (F.col("n") - 1) * probability
+    lower, upper = at(F.floor(position)), at(F.ceil(position))
+    return lower + (upper - lower) * (position - F.floor(position))
+
 
 def exact_quantile(rows: DataFrame, column: str, probability: float) -> float | None:
     """One interpolated quantile of a whole column of stored rows; None if it has no values.

@@ -102,8 +102,10 @@ def sensor_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> Data
 
 def sensor_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of each sensor for every machine: mean, exact quartiles, whiskers and outliers."""
-    values = long_values(Fleet.open(spark, data_dir).readings, [MACHINE], SENSORS)
-    return Distribution.of(values, [MACHINE, "sensor"]).box_plot()
+    fleet = Fleet.open(spark, data_dir)
+    segments = fleet.segments()
+    values = long_values(fleet.series(segments), segments.partition, SENSORS)
+    return Distribution.of(values, [MACHINE, "sensor"], spread_by=segments.partition).box_plot()
 
 
 def event_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
