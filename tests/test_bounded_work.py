@@ -39,3 +39,16 @@ def test_box_plots_shuffle_their_counts_once_and_are_exact_for_cut_machines(spar
         pytest.approx((machine, len(x), np.mean(x), *np.percentile(x, [25, 50, 75]), min(x), max(x[:-1]), 1))
         for machine, x in values.items()
     ]
+
+
+def test_a_failure_is_listed_twice_however_far_its_forecast_errors_reach_back(spark, awkward, monkeypatch):
+    listed, attach = [], Segments.attach
+
+    def count_and_attach(segments, rows, per_series):
+        listed.append((per_series.count(), per_series.select("machineid", "failure", "failure_time").distinct()))
+        return attach(segments, rows, per_series)
+
+    monkeypatch.setattr(Segments, "attach", count_and_attach)
+    forecast_error_before_failure(spark, awkward)
+    ((entries, failures),) = listed
+    assert entries == 2 * failures.count() > 0

@@ -109,12 +109,11 @@ def forecast_error_before_failure(spark: SparkSession, data_dir: str, horizon_ho
     """
     fleet = Fleet.open(spark, data_dir)
     failures = fleet.log(FAILURES).where(F.col("failure").isin(*COMPONENTS)).dropna().distinct()
-    # Each failure is listed under the clock hours that it reaches back to, so a reading meets only nearby failures.
-    reach = failures.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(horizon_hours)))).select(
-        MACHINE,
-        (times.hour_floor(TIME) - F.col("back") * times.interval(times.HOUR)).alias("hour"),
-        "failure",
-        F.col(TIME).alias("failure_time"),
+    # Time is cut into blocks of one horizon. A failure reaches only the readings of its own block and the one before.
+    span, micros = max(horizon_hours, 1) * times.MICROS_PER_HOUR, times.epoch_micros(TIME)
+    block = micros - F.pmod(micros, F.lit(span))
+    reach = failures.select(
+        MACHINE, F.explode(F.array(block, block - span)).alias("block"), "failure", F.col(TIME).alias("failure_time")
     )
     hours_before = times.whole_units_between(TIME, "failure_time", times.HOUR)
     sensors = [
@@ -131,10 +130,9 @@ def forecast_error_before_failure(spark: SparkSession, data_dir: str, horizon_ho
         )
         for sensor, predicted in zip(SENSORS, PREDICTED_SENSORS, strict=True)
     ]
-    hour = {"hour": times.hour_floor(TIME)}
-    bursts = Segments.plan(fleet.telemetry.withColumns(hour), keys=[MACHINE, "hour"])
+    bursts = Segments.plan(fleet.telemetry.withColumn("block", block), keys=[MACHINE, "block"])
     return (
-        bursts.attach(_forecasts(fleet).withColumns(hour), reach)
+        bursts.attach(_forecasts(fleet).withColumn("block", block), reach)
         .where((F.col(TIME) <= F.col("failure_time")) & (hours_before < horizon_hours))
         .groupBy("failure", hours_before.cast("int").alias("hours_before"))
         .agg(F.array(*sensors).alias("sensors"))
