@@ -12,7 +12,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests import awkward_fleet, brute_force
-from tests.support import assert_same_rows, column_of, hour, reading, run_ahead, run_sql, write_fleet, write_table
+from tests.support import (
+    assert_same_rows,
+    column_of,
+    hour,
+    reading,
+    rows_of,
+    run_ahead,
+    run_sql,
+    write_fleet,
+    write_table,
+)
 from wearline.cli import STREAM_JOBS
 from wearline.plans.alignment_sql import READINGS_AT_EVENTS
 from wearline.plans.common_sql import READINGS, logged
@@ -100,6 +110,24 @@ def test_rolling_stats_count_every_reading_in_two_windows(replayed, awkward):
     assert_same_rows(replayed(RollingStats), pa.Table.from_pandas(expected))
 
 
+def test_a_small_batch_upserts_its_windows_and_a_large_one_leaves_nothing_to_merge(spark, tmp_path):
+    job, month_end = RollingStats(spark, str(tmp_path / "job")), 31 * 24
+    batches = [
+        [reading(1, month_end + at, 2) for at in range(-10, 10)],
+        [reading(1, month_end - 1.5, 8)] * 2,
+        [],
+        [reading(2, month_end + at) for at in range(10)] + [reading(1, month_end, 2)],
+    ]
+    corrected = [(1, hour(month_end + at), 3, 4) for at in (-1, 0)]
+    for number, telemetry in enumerate(batches):
+        _arrive(tmp_path, number, telemetry=telemetry)
+        windows = job.catch_up(Fleet.stream(spark, str(tmp_path)))
+        found = rows_of(windows.where("readings > 2"), "machineid", "window_end", "readings", "volt_mean")
+        assert found == (corrected if number else [])
+    assert job.windows.changes(1).count() == 2 and windows.count() == 21 + 11
+    assert all("attempt=snapshot" in path for path in windows.inputFiles())
+
+
 def test_alerts_are_raised_once_and_not_during_maintenance(replayed, awkward):
     rows = run_sql(f"SELECT *, {logged('maint_log')} AS serviced FROM {READINGS} r", awkward).to_pandas()
     normal = rows[rows.datetime < "2015-09-01"][list(SENSORS)]

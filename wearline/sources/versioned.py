@@ -10,6 +10,7 @@ notes where the others lie, so that a read opens only the parts it asks for and
 
 import re
 import uuid
+from calendar import monthrange
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -45,6 +46,12 @@ class Days:
         numbers = {day.toordinal() + shift for day in self.dates for shift in range(-back, ahead + 1)}
         return Days(frozenset(date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()))
 
+    def whole_months(self) -> "Days":
+        """With all other days of their months."""
+        firsts = {day.replace(day=1) for day in self.dates}
+        lengths = {first: monthrange(first.year, first.month)[1] for first in firsts}
+        return Days(frozenset(first.replace(day=1 + later) for first in firsts for later in range(lengths[first])))
+
     def months(self) -> list[str]:
         return sorted({day.isoformat()[:7] for day in self.dates})
 
@@ -68,6 +75,7 @@ class VersionedTable:
 
     With `upserts`, a key's row in a later version replaces the earlier one; otherwise versions simply add up. If `time`
     names a column, the parts are its months and files are sorted by it; else they are `buckets` of the first key.
+    Without `rebalance`, committed rows are written by the tasks that hold them, each task's in one file per part.
     """
 
     spark: SparkSession
@@ -77,6 +85,7 @@ class VersionedTable:
     time: str | None = TIME
     upserts: bool = False
     buckets: int = 1
+    rebalance: bool = True
 
     def versions(self) -> list[int]:
         """All committed versions, oldest first."""
@@ -85,9 +94,20 @@ class VersionedTable:
     def commit(self, rows: DataFrame, version: int) -> DataFrame:
         """Write rows as a version unless it is there already, and return what that version holds."""
         if (version, "changes") not in self._attempts([version]):
-            self._write(rows, _new_attempt(version, "changes"))
+            self._write(rows, _new_attempt(version, "changes"), self.rebalance)
         return self.changes(version)
 
+    def rewrite(self, rows: DataFrame, parts: Collection[str], version: int) -> None:
+        """Commit a version as a snapshot in which `rows` replace these parts whole. Each part must have a row.
+
+        For an upsert that changes much of its parts this is cheaper, since no read has to merge them afterwards.
+        """
+        if (version, "snapshot") not in self._attempts([version]):
+            self.compact(version - 1)
+            snapshot, _ = self._history(version)
+            self._snapshot(rows.where(self._part().isin(parts)), parts, snapshot, version, self.rebalance)
+        self.commit(self._load([]), version)
+
     def append_new(self, rows: DataFrame, version: int, days: Days | None = None) -> DataFrame:
         """Commit, once each, the rows whose key no earlier version holds. `days` are those of the rows, if known."""
         seen = self.read(before=version, days=days or Days.of(rows, self.time)).alias("seen")
@@ -115,10 +135,16 @@ class VersionedTable:
         version = max(self.versions(), default=-1) if version is None else version
         snapshot, later = self._history(version + 1)
         if later:
-            attempt, changed = _new_attempt(version, "snapshot"), self._parts_of(self._load(later))
-            places = snapshot | {part: f"{attempt}/part={part}" for part in changed}
-            write_json(self.spark, f"{self.folder}/{attempt}/{_PARTS_FILE}", places)
-            self._write(self._merge(snapshot, later, changed), attempt)
+            changed = self._parts_of(self._load(later))
+            self._snapshot(self._merge(snapshot, later, changed), changed, snapshot, version, rebalance=True)
+
+    def _snapshot(
+        self, rows: DataFrame, parts: Collection[str], earlier: dict[str, str], version: int, rebalance: bool
+    ) -> None:
+        attempt = _new_attempt(version, "snapshot")
+        places = earlier | {part: f"{attempt}/part={part}" for part in parts}
+        write_json(self.spark, f"{self.folder}/{attempt}/{_PARTS_FILE}", places)
+        self._write(rows, attempt, rebalance)
 
     def _part(self) -> Column:
         if self.time:
@@ -139,15 +165,18 @@ class VersionedTable:
             rows = rows.where(wanted)
         if self.upserts and bool(snapshot) + len(later) > 1:
             newest = {name: F.max_by(name, "version") for name in self.columns if name not in self.keys}
-            rows = rows.groupBy(*self.keys).agg(*named(newest))
+            # A key has one row per version, so folding before the shuffle would sort whole files to no effect.
+            rows = rows.repartition(*self.keys).groupBy(*self.keys).agg(*named(newest))
         return rows.select(*self.columns)
 
-    def _write(self, rows: DataFrame, attempt: str) -> None:
+    def _write(self, rows: DataFrame, attempt: str, rebalance: bool) -> None:
         rows = rows.selectExpr(*(f"CAST({name} AS {type_}) AS {name}" for name, type_ in self.columns.items()))
-        in_parts = rows.withColumn("part", self._part()).hint("rebalance", "part")
+        in_parts = rows.withColumn("part", self._part())
+        if rebalance:
+            in_parts = in_parts.hint("rebalance", "part")
         writer = in_parts.sortWithinPartitions("part", self.time or self.keys[0]).write.partitionBy("part")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{attempt}", mode="append")
+        writer.parquet(f"{self.folder}/{attempt}", mode="append", compression="zstd")
 
     def _history(self, before: int | None) -> tuple[dict[str, str], list[str]]:
         """Where each part of the last snapshot before a version lies, and the versions since. None older is listed."""

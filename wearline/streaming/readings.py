@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from wearline.functions import moments, named, times
 from wearline.models.stored import StoredNetwork
+from wearline.operators.frames import union_all
 from wearline.operators.rolling import mean_and_deviation
 from wearline.operators.scaling import Scaler
+from wearline.operators.segments import Segments
 from wearline.operators.windows import FEATURES, map_stored_windows
 from wearline.plans.anomalies import Z_COLUMNS, beyond
 from wearline.plans.datasets import WHOLE_HISTORY
@@ -16,6 +18,10 @@ from wearline.sources.versioned import Days
 from wearline.storage import exists
 from wearline.streaming.job import StreamJob
 
+_END = "window_end"
+# Months are rewritten when a batch adds this share to their readings, so rewriting costs a bounded multiple of a batch.
+_REWRITE_SHARE = 0.2
+
 
 class CleanReadings(StreamJob[Fleet]):
     """Land every reading in a table exactly once, however often it is resent and however late it comes."""
@@ -37,38 +43,53 @@ class CleanReadings(StreamJob[Fleet]):
 class RollingStats(StreamJob[Fleet]):
     """Each machine's sensor means and sample deviations over the two hours up to and including every whole hour.
 
-    Windows are stored as mergeable moments, so a late reading corrects its two windows without the others being read.
+    A reading is far smaller than its windows, so the job keeps the readings and computes again the windows that a batch
+    changes. A small batch upserts just these. One that is large for its months upserts by rewriting them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 2):
         super().__init__(spark, folder)
+        if exists(spark, f"{folder}/seen"):
+            raise ValueError(f"{folder} holds windows without their readings and cannot be resumed; use a new folder")
         self.hours = hours
-        self.seen = self._table("seen", KEY_COLUMNS, KEY)
-        columns = {MACHINE: "bigint", "window_end": "timestamp_ntz", "readings": "bigint"}
-        columns |= dict.fromkeys(SENSORS, moments.TYPE)
-        self.windows = self._table("windows", columns, [MACHINE, "window_end"], time="window_end", upserts=True)
+        self.readings = self._table("readings", READING_COLUMNS, KEY)
+        columns = {MACHINE: "bigint", _END: "timestamp_ntz", "readings": "bigint"}
+        columns |= {f"{sensor}_{figure}": "double" for sensor in SENSORS for figure in ("mean", "std")}
+        self.windows = self._table("windows", columns, [MACHINE, _END], time=_END, upserts=True, rebalance=False)
 
     def prepare(self, source: Fleet) -> DataFrame:
-        return tidy_telemetry(source.telemetry)
+        return tidy_telemetry(source.telemetry).dropna(subset=KEY)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        days, keys = Days.of(batch), list(self.windows.keys)
-        new = batch.dropDuplicates(KEY).join(self.seen.append_new(batch, version, days), KEY, "left_semi")
+        batch = self.readings.commit(batch, version)
+        days, reach = Days.of(self._in_windows(batch), _END), self.hours // 24 + 1
+        held = self.readings.read(before=version, days=days.whole_months().widened(back=reach))
+        if batch.count() > _REWRITE_SHARE * held.count():
+            self.windows.rewrite(self._figures(held, batch), days.months(), version)
+        else:
+            held = self.readings.read(before=version, days=days.widened(back=reach))
+            self.windows.commit(self._figures(held, batch).where("changed"), version)
+
+    def _in_windows(self, readings: DataFrame) -> DataFrame:
         ends = [times.hour_ceiling(TIME) + times.interval(later * times.HOUR) for later in range(self.hours)]
-        added = (
-            new.withColumn("window_end", F.explode(F.array(*ends)))
-            .groupBy(*keys)
-            .agg(F.count("*").alias("readings"), *named({sensor: moments.of(sensor) for sensor in SENSORS}))
-        )
-        held = self.windows.read(before=version, days=days.widened(ahead=self.hours // 24 + 1))
-        merged = {"readings": F.col("added.readings") + F.zeroifnull("held.readings")}
-        merged |= {sensor: moments.merge(F.col(f"held.{sensor}"), F.col(f"added.{sensor}")) for sensor in SENSORS}
-        both = added.alias("added").join(held.alias("held"), keys, "left")
-        self.windows.commit(both.select(*keys, *named(merged)), version)
+        return readings.withColumn(_END, F.explode(F.array(*ends)))
+
+    def _figures(self, held: DataFrame, batch: DataFrame) -> DataFrame:
+        """The windows of these readings. At least those with a reading that only the batch has are `changed`."""
+        readings = union_all([held, batch.withColumn("changed", F.lit(True))])
+        segments = Segments.plan(readings)
+        rows = self._in_windows(segments.distinct(readings))
+        totals = {"readings": F.count("*"), "changed": F.count("changed") > 0}
+        totals |= {sensor: moments.of(sensor) for sensor in SENSORS}
+        # Only the windows of machines that are cut can lie in several tasks and need a further shuffle.
+        is_cut = F.col(MACHINE).isin(segments.long_keys.get(MACHINE, []))
+        groups = rows.where(~is_cut).groupBy(*segments.partition, _END), rows.where(is_cut).groupBy(MACHINE, _END)
+        windows = union_all(group.agg(*named(totals)) for group in groups)
+        figures = [column for sensor in SENSORS for column in mean_and_deviation(sensor)]
+        return windows.select(MACHINE, _END, "readings", "changed", *figures)
 
     def result(self) -> DataFrame:
-        figures = [column for sensor in SENSORS for column in mean_and_deviation(sensor)]
-        return self.windows.read().select(*self.windows.keys, "readings", *figures)
+        return self.windows.read()
 
 
 class ZscoreAlerts(StreamJob[Fleet]):
