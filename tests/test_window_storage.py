@@ -19,3 +19,9 @@ def test_a_stored_window_takes_less_room_than_one_of_its_steps(spark, tmp_path):
     assert_same_rows(store_windows(spark.createDataFrame(table).coalesce(1), f"{tmp_path}/windows"), table)
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < len(features) * steps[0].nbytes
     assert len(list(tmp_path.glob("windows/split=*"))) == 3
+
+
+def test_backward_looking_windows_are_stored_as_plain_values_that_can_be_matched(spark, awkward, tmp_path):
+    past_only_training_set(spark, awkward, str(tmp_path))
+    chunks = [pq.read_metadata(file).row_group(0).column(2) for file in tmp_path.rglob("*.parquet")]
+    assert {(chunk.compression, chunk.has_dictionary_page) for chunk in chunks} == {("ZSTD", False)}
