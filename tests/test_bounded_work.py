@@ -41,6 +41,19 @@ def test_box_plots_shuffle_their_counts_once_and_are_exact_for_cut_machines(spar
     ]
 
 
+def test_an_upsert_shuffles_the_starting_table_once_to_write_it(spark, resent, tmp_path, monkeypatch, capsys):
+    shuffles, write = [], VersionedTable._write
+
+    def count_and_write(table, rows, attempt, rebalance):
+        shuffles.append(_plan(rows, capsys).count("Exchange") + rebalance)
+        write(table, rows, attempt, rebalance)
+
+    monkeypatch.setattr(VersionedTable, "_write", count_and_write)
+    (tmp_path / "inbox").mkdir()
+    assert rows_of(telemetry_upsert(spark, resent, str(tmp_path / "inbox")), "outcome") == [("unchanged",)] * 4
+    assert shuffles[0] == 1
+
+
 def test_a_failure_is_listed_twice_however_far_its_forecast_errors_reach_back(spark, awkward, monkeypatch):
     listed, attach = [], Segments.attach
 
