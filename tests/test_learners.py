@@ -56,6 +56,16 @@ def test_huber_steps_recover_from_a_start_where_every_error_is_large(spark):
     assert steps[-1].model == pytest.approx([3, 2])
 
 
+def test_a_huber_step_expands_few_rows_at_a_time_and_counts_them_all(spark):
+    def design(x):
+        if len(x) > 1_024:
+            raise MemoryError
+        return np.insert(x, 0, 1, axis=1)
+
+    rows = spark.range(5_000, numPartitions=1).selectExpr("double(id) AS x", "id + 1d AS y", "'train' AS split")
+    assert next(huber_steps(rows, ["x"], "y", design, np.zeros(2))).train_loss == 2_500
+
+
 def test_an_autoregression_recovers_a_linear_rule_despite_a_stuck_sensor():
     windows = np.random.default_rng(0).normal(1_000, 5, (300, 2, 3))
     windows[:, :, 2] = 6.1
