@@ -54,6 +54,13 @@ def test_an_upsert_shuffles_the_starting_table_once_to_write_it(spark, resent, t
     assert shuffles[0] == 1
 
 
+def test_tasks_grow_in_number_with_the_rows_however_few_the_shuffle_partitions(spark):
+    rows = spark.range(40_000).selectExpr("id % 499 AS machineid", "id AS datetime")
+    with settings(spark, {TASK_ROWS_SETTING: 4_000, "spark.sql.shuffle.partitions": 2}):
+        sizes = Segments.plan(rows).spread(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 6_000
+
+
 def test_a_failure_is_listed_twice_however_far_its_forecast_errors_reach_back(spark, awkward, monkeypatch):
     listed, attach = [], Segments.attach
 
