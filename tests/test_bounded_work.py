@@ -72,3 +72,9 @@ def test_a_failure_is_listed_twice_however_far_its_forecast_errors_reach_back(sp
     forecast_error_before_failure(spark, awkward)
     ((entries, failures),) = listed
     assert entries == 2 * failures.count() > 0
+
+
+def test_a_machines_readings_meet_before_its_correlations_are_summed(spark, resent, capsys):
+    pairs = machine_sensor_correlations(spark, resent)
+    assert _plan(pairs, capsys).count("Exchange") == 1
+    assert rows_of(pairs, "n", "correlation") == [(4, pytest.approx(1))] * 6

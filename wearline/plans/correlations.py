@@ -40,7 +40,9 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def machine_sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every two sensors within each machine."""
-    pairs = pairwise_correlations(Fleet.open(spark, data_dir).readings, list(combinations(SENSORS, 2)), [MACHINE])
+    fleet = Fleet.open(spark, data_dir)
+    # With each machine's readings together, its sums are complete before they are shuffled.
+    pairs = pairwise_correlations(fleet.series(fleet.segments()), list(combinations(SENSORS, 2)), [MACHINE])
     return pairs.withColumnsRenamed({"a": "sensor_a", "b": "sensor_b"})
 
 
