@@ -78,3 +78,10 @@ def test_a_machines_readings_meet_before_its_correlations_are_summed(spark, rese
     pairs = machine_sensor_correlations(spark, resent)
     assert _plan(pairs, capsys).count("Exchange") == 1
     assert rows_of(pairs, "n", "correlation") == [(4, pytest.approx(1))] * 6
+
+
+def test_a_large_table_is_not_held_in_memory_before_its_copies_are_shuffled(spark, resent, capsys):
+    with settings(spark, {TASK_ROWS_SETTING: 4}):
+        scaled = minmax_scale(spark, resent)
+    assert "Aggregate" not in _plan(scaled, capsys).rpartition("Exchange")[2]
+    assert rows_of(scaled, "datetime", "volt") == [(hour(at), at / 2) for at in (0, 1, 2, 8_000)]

@@ -180,11 +180,12 @@ def minmax_scale(spark: SparkSession, data_dir: str, output: str | None = None)
     Later values are not clipped, so those outside 0..1 show where the fleet has left its training range. Saves the
     fitted minima and maxima as `scaling.json`.
     """
+    fleet = Fleet.open(spark, data_dir)
     # Copies change neither the latest time nor a range, so they are dropped only from the result.
-    rows = split_before_latest(tidy_telemetry(Fleet.open(spark, data_dir).telemetry)).select(*KEY, SPLIT, *SENSORS)
+    rows = split_before_latest(tidy_telemetry(fleet.telemetry)).select(*KEY, SPLIT, *SENSORS)
     scaler = Scaler.min_max(rows.where(in_split(TRAIN)), SENSORS)
     scaler.save(spark, f"{output_folder(spark, output)}/scaling.json")
-    return scaler.transform(rows.dropDuplicates([*KEY, SPLIT]))
+    return scaler.transform(fleet.drop_copies(rows, SPLIT))
 
 
 def sequences_without_maintenance(spark: SparkSession, data_dir: str, periods: Periods = WHOLE_HISTORY) -> DataFrame:

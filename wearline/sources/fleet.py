@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions.numbers import nan_to_null
 from wearline.operators.frames import small_frame
-from wearline.operators.segments import Segments
+from wearline.operators.segments import Segments, most_task_rows
 from wearline.schema import FILE_WORDS, KEY, SENSORS, TABLES, TIME, Log, ddl
 from wearline.storage import exists, materialize
 
@@ -140,7 +140,18 @@ class Fleet:
     @cached_property
     def readings(self) -> DataFrame:
         """One row per machine and time, with NaN as null. Rows that share both are taken to be resent copies."""
-        return tidy_telemetry(self.telemetry).dropDuplicates(KEY)
+        return self.drop_copies(tidy_telemetry(self.telemetry))
+
+    def drop_copies(self, rows: DataFrame, *also: str) -> DataFrame:
+        """Of rows derived from the telemetry, one for each machine, time and value of the columns `also`.
+
+        Folding copies before the shuffle holds a whole file split in memory, which only pays for a crowd of them.
+        """
+        if self.telemetry.count() > most_task_rows(self.spark):
+            segments = Segments.plan(self.telemetry)
+            if not segments.crowded:
+                rows = rows.repartition(segments.tasks, *KEY)
+        return rows.dropDuplicates([*KEY, *also])
 
     def series(self, segments: Segments) -> DataFrame:
         """The same readings for ordered work: spread by segments, in a single shuffle."""
