@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.support import assert_same_rows
+from wearline.operators.segments import Segments
 from wearline.operators.splits import SPLITS
+from wearline.operators.windows import sliding_windows
 from wearline.plans.datasets import past_only_training_set, store_windows
 
 
@@ -25,3 +27,9 @@ def test_backward_looking_windows_are_stored_as_plain_values_that_can_be_matched
     past_only_training_set(spark, awkward, str(tmp_path))
     chunks = [pq.read_metadata(file).row_group(0).column(2) for file in tmp_path.rglob("*.parquet")]
     assert {(chunk.compression, chunk.has_dictionary_page) for chunk in chunks} == {("ZSTD", False)}
+
+
+def test_finished_windows_need_no_sort_by_split(spark, capsys):
+    rows = spark.range(99).selectExpr("id % 3 AS machineid", "id AS datetime", "string(id div 50) AS split", "1d AS x")
+    sliding_windows(rows, Segments.plan(rows), ["x"], 4, within=["split"]).sortWithinPartitions("split").explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
