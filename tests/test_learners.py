@@ -126,8 +126,8 @@ def test_knots_lie_at_the_quantiles_of_all_windows_despite_an_outlier(spark):
 def test_knots_are_counted_without_a_row_for_every_value(spark, monkeypatch):
     monkeypatch.delattr(F, "posexplode")
     columns = ("double(id) AS a_mean", "0.1d AS a_last", "1d AS y", "'train' AS split")
-    rows = spark.range(3, numPartitions=5).selectExpr(*columns)
-    assert next(additive_steps(rows, ["a"], 1, "y")).model.knots == {"a_mean": [0, 1, 2], "a_last": [0.1]}
+    rows = spark.range(5, numPartitions=7).selectExpr(*columns)
+    assert next(additive_steps(rows, ["a"], 1, "y")).model.knots == {"a_mean": [0, 1, 3, 4], "a_last": [0.1]}
 
 
 def test_a_twentieth_is_flagged_even_if_more_readings_tie_as_the_most_unusual(spark, tmp_path):
