@@ -3,8 +3,9 @@
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -128,3 +129,10 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None
         np.testing.assert_allclose(actual.drop_null(), expected.drop_null(), 1e-9, 1e-10, False, name)
     else:
         np.testing.assert_array_equal(actual.drop_null(), expected.drop_null(), name)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of a frame, as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
