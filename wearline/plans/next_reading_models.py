@@ -72,7 +72,7 @@ def saved_forecast_score(
     fleet, predict = fleet.where(chosen.of_machines()), load_model(spark, model, Autoregression).predict
     segments, keep = fleet.segments(), [*KEY, *SENSORS]
     rows = map_windows(fleet.series(segments), segments, SENSORS, FORECAST_STEPS, predict, PREDICTED_SENSORS, keep=keep)
-    return store_scores(rows.where(chosen.cover()), f"{output}/forecasts", segments.tasks)
+    return store_scores(rows.where(chosen.cover()), f"{output}/forecasts", segments)
 
 
 def _train_forecast(fleet: Fleet, output: str) -> tuple[DataFrame, str | None]:

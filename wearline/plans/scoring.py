@@ -44,7 +44,7 @@ def rul_batch_score(spark: SparkSession, data_dir: str, output: str | None = Non
     time range.
     """
     fleet = Fleet.open(spark, data_dir)
-    return store_scores(_rul_predictions(fleet), f"{output_folder(spark, output)}/predictions", fleet.segments().tasks)
+    return store_scores(_rul_predictions(fleet), f"{output_folder(spark, output)}/predictions", fleet.segments())
 
 
 def latest_rul_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def sensor_forecast_score(spark: SparkSession, data_dir: str, output: str | None
     Writes `forecasts`, which `read_scores` reads by machine and time range.
     """
     fleet = Fleet.open(spark, data_dir)
-    return store_scores(_forecasts(fleet), f"{output_folder(spark, output)}/forecasts", fleet.segments().tasks)
+    return store_scores(_forecasts(fleet), f"{output_folder(spark, output)}/forecasts", fleet.segments())
 
 
 def forecast_error_before_failure(spark: SparkSession, data_dir: str, horizon_hours: int = 24) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearline.functions import times
+from wearline.operators.segments import Segments
 from wearline.schema import KEY, MACHINE, TIME
 from wearline.storage import read_json, write_json
 
@@ -38,16 +39,28 @@ class Selection:
         return chosen
 
 
-def _bucket(machine: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(machine.cast("bigint")), F.lit(buckets))
+def _bucket(machine: Column, layout: dict) -> Column:
+    machine = machine.cast("bigint")
+    if "tasks" not in layout:
+        return F.pmod(F.xxhash64(machine), F.lit(layout["buckets"]))
+    first_segment = [machine, F.lit(0)] if layout["cut"] else [machine]
+    return (F.pmod(F.hash(*first_segment), F.lit(layout["tasks"])) % layout["buckets"]).cast("bigint")
 
 
-def store_scores(rows: DataFrame, path: str, tasks: int) -> DataFrame:
-    """Write the rows of so many tasks in folders by month and by a hash of the machine, and read them back."""
-    buckets = max(tasks // _TASKS_PER_BUCKET, 2)
-    placed = rows.withColumns({"month": times.month_of(TIME), "bucket": _bucket(F.col(MACHINE), buckets)})
-    placed.hint("rebalance", *_FOLDERS).sortWithinPartitions(*_FOLDERS, *KEY).write.partitionBy(*_FOLDERS).parquet(path)
-    write_json(rows.sparkSession, f"{path}/{_LAYOUT_FILE}", {"buckets": buckets, "schema": placed.schema.jsonValue()})
+def store_scores(rows: DataFrame, path: str, spread: Segments | int) -> DataFrame:
+    """Write rows in folders by month and by a hash of the machine, and read them back.
+
+    Rows that are `spread` by segments are written where they lie: the machines of one task share a bucket, so it writes
+    about one file a month. For any other rows give their number of tasks, and they are shuffled into their folders.
+    """
+    in_place = isinstance(spread, Segments)
+    layout = {"tasks": spread.tasks, "cut": spread.is_cut} if in_place else {}
+    layout["buckets"] = max((spread.tasks if in_place else spread) // _TASKS_PER_BUCKET, 2)
+    placed = rows.withColumns({"month": times.month_of(TIME), "bucket": _bucket(F.col(MACHINE), layout)})
+    if not in_place:
+        placed = placed.hint("rebalance", *_FOLDERS)
+    placed.sortWithinPartitions(*_FOLDERS, *KEY).write.partitionBy(*_FOLDERS).parquet(path, compression="zstd")
+    write_json(rows.sparkSession, f"{path}/{_LAYOUT_FILE}", {**layout, "schema": placed.schema.jsonValue()})
     return read_scores(rows.sparkSession, path)
 
 
@@ -56,7 +69,7 @@ def read_scores(spark: SparkSession, path: str, selection: Selection = Selection
     layout = read_json(spark, f"{path}/{_LAYOUT_FILE}")
     rows = spark.read.schema(StructType.fromJson(layout["schema"])).parquet(path)
     if selection.machines:
-        buckets = [_bucket(F.lit(machine), layout["buckets"]) for machine in selection.machines]
+        buckets = [_bucket(F.lit(machine), layout) for machine in selection.machines]
         rows = rows.where(F.col("bucket").isin(buckets))
     if selection.start:
         rows = rows.where(F.col("month") >= times.month_of(times.moment(selection.start)))
