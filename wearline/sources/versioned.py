@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions import named, times
 from wearline.operators.frames import small_frame
+from wearline.operators.segments import Segments
 from wearline.schema import TIME, ddl
 from wearline.storage import glob, read_json, write_json
 
@@ -55,6 +56,11 @@ class Days:
     def months(self) -> list[str]:
         return sorted({day.isoformat()[:7] for day in self.dates})
 
+    def exactly(self, time: str) -> Column:
+        """True for the times on these days and for no others."""
+        days = ", ".join(f"DATE '{day}'" for day in sorted(self.dates))
+        return F.expr(f"CAST({time} AS DATE) IN ({days})") if days else F.lit(False)
+
     def cover(self, time: str) -> Column:
         """True at least for the times on these days, as a few ranges that Parquet checks against its statistics."""
         days = sorted(self.dates)
@@ -120,15 +126,19 @@ class VersionedTable:
         path = self._attempts([version]).get((version, "changes"))
         return self._load([path] if path else []).select(*self.columns)
 
-    def read(self, before: int | None = None, days: Days | None = None, near: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, days: Days | None = None, near: DataFrame | None = None, merged: bool = True
+    ) -> DataFrame:
         """The table as it stands, or as it stood before a version.
 
         With `days`, rows of other days may be left out; with `near`, rows whose first key that frame does not hold.
+        Unless `merged`, rows come with their `version` and include replaced ones, for `newest_versions` to drop.
         """
         snapshot, later = self._history(before)
+        gather = self._merge if merged else self._stack
         if days is not None:
-            return self._merge(snapshot, later, days.months(), days.cover(self.time))
-        return self._merge(snapshot, later, self._parts_of(near) if near is not None and (snapshot or later) else None)
+            return gather(snapshot, later, days.months(), days.cover(self.time))
+        return gather(snapshot, later, self._parts_of(near) if near is not None and (snapshot or later) else None)
 
     def compact(self, version: int | None = None) -> None:
         """Snapshot the table as of a committed version, by default the latest. Repeating this does nothing."""
@@ -155,7 +165,7 @@ class VersionedTable:
     def _parts_of(self, rows: DataFrame) -> list[str]:
         return [part for (part,) in rows.select(self._part()).distinct().collect()]
 
-    def _merge(
+    def _stack(
         self, snapshot: Mapping[str, str], later: list[str], parts: Collection[str] | None, wanted: Column | None = None
     ) -> DataFrame:
         rows = self._load([path for part, path in snapshot.items() if parts is None or part in parts] + later)
@@ -163,6 +173,12 @@ class VersionedTable:
             rows = rows.where(F.col("part").isin(parts))
         if wanted is not None:
             rows = rows.where(wanted)
+        return rows.select(*self.columns, "version")
+
+    def _merge(
+        self, snapshot: Mapping[str, str], later: list[str], parts: Collection[str] | None, wanted: Column | None = None
+    ) -> DataFrame:
+        rows = self._stack(snapshot, later, parts, wanted)
         if self.upserts and bool(snapshot) + len(later) > 1:
             newest = {name: F.max_by(name, "version") for name in self.columns if name not in self.keys}
             # A key has one row per version, so folding before the shuffle would sort whole files to no effect.
@@ -203,5 +219,16 @@ class VersionedTable:
         return reader.parquet(*(f"{self.folder}/{path}" for path in paths))
 
 
+def newest_versions(rows: DataFrame, segments: Segments) -> DataFrame:
+    """Spread rows by segments and keep, of those with one key and time, that of the highest `version`, null lowest.
+
+    Versions meet in the shuffle that ordered work on the rows needs anyway.
+    """
+    if segments.crowded:
+        rows = rows.dropDuplicates([*segments.keys, segments.order, "version"])
+    replaced = F.lead(segments.order).over(segments.window(ties=["version"])).eqNullSafe(F.col(segments.order))
+    return segments.spread(rows).withColumn("_replaced", replaced).where("NOT _replaced").drop("_replaced", "version")
+
+
 def _new_attempt(version: int, kind: str) -> str:
     return f"version={version}/attempt={kind}-{uuid.uuid4().hex}"

@@ -14,12 +14,13 @@ from wearline.plans.alignment import FAULT_LOGS
 from wearline.schema import KEY, KEY_COLUMNS, LOGS, MACHINE, READING_COLUMNS, TIME
 from wearline.session import settings
 from wearline.sources.fleet import Fleet, tidy_telemetry
-from wearline.sources.versioned import Days
+from wearline.sources.versioned import Days, newest_versions
 from wearline.storage import materialize
 from wearline.streaming.job import StreamJob
 
 _KIND = {"log_name": "string", "category": "string"}
 _FLAGS = [log.flag for log in LOGS]
+_HELD = {name: f"held_{name}" for name in _FLAGS}
 
 
 def _readings_and_events(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -96,23 +97,30 @@ class RecentEventFlags(StreamJob[Fleet]):
         return union_all([source.telemetry.select(*KEY), stack_logs(source.logs(*LOGS)).drop("category")])
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        days, reach = Days.of(batch), max(log.recent for log in LOGS).days + 1
+        furthest = max(log.recent for log in LOGS)
+        days, reach = Days.of(batch), furthest.days + 1
         readings, events = _readings_and_events(batch)
         self.events.append_new(events, version, days)
         known = self.events.read(before=version + 1, days=days.widened(back=reach, ahead=reach))
-        stored = self.flags.read(before=version, days=days.widened(ahead=reach))
-
-        # A reading concerns its machine's stored rows of the same day, and an event also those of the days it reaches.
-        day = times.day_of(TIME)
-        later = F.explode(F.sequence(F.lit(0), F.when(F.col("log_name").isNull(), 0).otherwise(reach)))
-        concerned = batch.withColumn("later", later).select(MACHINE, F.date_add(day, "later").alias("day")).distinct()
-        stored = stored.withColumn("day", day).join(materialize(concerned), [MACHINE, "day"], "left_semi")
-        rows = materialize(union_all([readings, stored]).groupBy(*KEY).agg(F.array(*map(F.max, _FLAGS)).alias("held")))
+        reached = days.widened(ahead=reach)
+        stored = self.flags.read(before=version, days=reached, merged=False)
+        stored = stored.where(reached.exactly(TIME))
+
+        # A reading concerns its machine's stored row of the same time, and an event also those that it reaches.
+        until = F.when(F.col("log_name").isNotNull(), F.col(TIME) + times.interval(furthest)).otherwise(F.col(TIME))
+        spans = batch.groupBy(MACHINE).agg(F.min(TIME).alias("since"), F.max(until).alias("until"))
+        concerned = F.col(TIME).between(F.col("since"), F.col("until"))
+        segments = Segments.plan(readings, stored, known)
+        rows = readings.select(*KEY)
+        if not stored.isEmpty():
+            stored = segments.attach(stored, materialize(spans), stored=True).where(concerned)
+        rows = newest_versions(union_all([segments.assign(rows), segments.assign(stored)]), segments)
+        rows = rows.withColumnsRenamed(_HELD).drop("since", "until")
 
         lookups = {log.flag: Lookup(known.where(from_log(log)), within=log.recent) for log in LOGS}
-        flagged = asof_join(rows, Segments.plan(rows, known), lookups)
+        flagged = asof_join(rows, segments, lookups)
         flagged = flagged.withColumns({name: flag(F.col(name).isNotNull()) for name in _FLAGS})
-        self.flags.commit(flagged.where(F.array(*_FLAGS) != F.col("held")), version)
+        self.flags.commit(flagged.where(F.array(*_FLAGS) != F.array(*_HELD.values())), version)
 
     def result(self) -> DataFrame:
         return self.flags.read()
