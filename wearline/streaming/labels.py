@@ -9,6 +9,7 @@ from wearline.operators.labels import RUL, borrow_from_cohorts, fill, look_ahead
 from wearline.operators.segments import Segments
 from wearline.schema import FAILURES, KEY, KEY_COLUMNS, MACHINE, TIME
 from wearline.sources.fleet import Fleet
+from wearline.sources.versioned import newest_versions
 from wearline.storage import materialize
 from wearline.streaming.job import StreamJob
 
@@ -48,25 +49,27 @@ class LabelRefresh(StreamJob[Fleet]):
         # The machines that the batch names: all their readings, with the labels that the old ones hold.
         named = materialize(batch.select(MACHINE).distinct())
         failures = {FAILURES: self.failures.read(before=version + 1, near=named)}
-        old_and_new = union_all([self._held(named, version), batch.where("NOT failed").select(*KEY)])
-        merged = old_and_new.groupBy(*KEY).agg(*(F.max(name).alias(name) for name in _HELD))
-        rows = materialize(attach_flags(merged, failures))
-        fresh = summarise(look_ahead(rows, Segments.plan(rows), [RUL]), [RUL])
+        rows, segments = self._series(named, version, batch.where("NOT failed").select(*KEY))
+        ahead = look_ahead(attach_flags(rows, failures, segments), segments, [RUL], store=True)
+        fresh = summarise(ahead, [RUL])
         affected = self.summaries.commit(self._changed_summaries(fresh, named, version), version).select(*_SUMMARY)
+        labels = fill(ahead, segments, affected, [RUL])
 
         # Any other machine that is affected borrows from a cohort, so none of its readings is a failure.
         borrowers = materialize(affected.select(MACHINE).join(named, MACHINE, "left_anti"))
         if not borrowers.isEmpty():
-            rows = union_all([rows, materialize(self._held(borrowers, version))])
-        segments = Segments.plan(rows)
-        labels = fill(look_ahead(segments.assign(rows), segments, [RUL]), segments, affected, [RUL])
+            rows, segments = self._series(borrowers, version)
+            ahead = look_ahead(rows.withColumn(FAILURES.flag, F.lit(0)), segments, [RUL])
+            labels = union_all([labels, fill(ahead, segments, affected, [RUL])])
         changed = _differs(RUL.hours, "held_rul") | _differs(RUL.imputed, "held_imputed")
         self.labels.commit(labels.where(changed), version)
 
-    def _held(self, machines: DataFrame, version: int) -> DataFrame:
-        """The stored labels of these machines, read from their buckets alone."""
-        labels = self.labels.read(before=version, near=machines).toDF(*KEY, *_HELD)
-        return rows_of_machines(labels, machines, self.summaries.read(before=version))
+    def _series(self, machines: DataFrame, version: int, *new: DataFrame) -> tuple[DataFrame, Segments]:
+        """The stored labels of these machines, from their buckets alone, and `new` readings, spread by segments."""
+        labels = self.labels.read(before=version, near=machines, merged=False).toDF(*KEY, *_HELD, "version")
+        segments = Segments.plan(labels, *new)
+        held = rows_of_machines(labels, machines, self.summaries.read(before=version), stored=True)
+        return newest_versions(union_all([held, *new]), segments), segments
 
     def _changed_summaries(self, fresh: DataFrame, named: DataFrame, version: int) -> DataFrame:
         """The fresh summaries, and those of the other machines whose cohort mean has moved."""
