@@ -6,13 +6,15 @@ import pytest
 from tests.support import TINY_SEGMENTS, assert_same_rows, column_of, plan_of, reading, write_fleet
 from wearline.operators.frames import BROADCAST_ROWS_SETTING
 from wearline.operators.labels import look_ahead
+from wearline.operators.segments import TASK_ROWS_SETTING
 from wearline.plans.features import asof_features
 from wearline.session import settings
 from wearline.sources.fleet import Fleet
 
 
 def test_stored_readings_are_shuffled_again_only_for_too_many_machines(spark, awkward):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    readings = Fleet.open(spark, awkward).telemetry.count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, TASK_ROWS_SETTING: readings // 2}):
         in_place = asof_features(Fleet.open(spark, awkward))
         with settings(spark, {BROADCAST_ROWS_SETTING: 1}):
             shuffled = asof_features(Fleet.open(spark, awkward))
