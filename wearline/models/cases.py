@@ -51,9 +51,7 @@ class Cases:
                     yield pa.RecordBatch.from_pylist([_packed(split, piece) for piece in pieces])
 
         rows = rows.dropna(subset=SPLIT) if SPLIT in rows.columns else rows.withColumn(SPLIT, F.lit(TRAIN))
-        path = f"{scratch_folder(rows.sparkSession)}/blocks"
-        rows.select(SPLIT, *columns).mapInArrow(pack, _BLOCKS).write.options(**_SMALL_ROW_GROUPS).parquet(path)
-        return cls(rows.sparkSession.read.schema(_BLOCKS).parquet(path), columns)
+        return cls(store_blocks(rows.select(SPLIT, *columns).mapInArrow(pack, _BLOCKS)), columns)
 
     def only(self, *splits: str) -> "Cases":
         """The cases in these splits."""
@@ -87,6 +85,13 @@ class Cases:
         return sum_over_tasks(self.blocks, lambda batches: sum(function(*block) for block in unpack(batches)))
 
 
+def store_blocks(blocks: DataFrame) -> DataFrame:
+    """Store rows with large compressed cells in a scratch folder, and return them as read back."""
+    path = f"{scratch_folder(blocks.sparkSession)}/blocks"
+    blocks.write.options(**_SMALL_ROW_GROUPS).parquet(path)
+    return blocks.sparkSession.read.schema(blocks.schema).parquet(path)
+
+
 def _packed(split: str, by_column: np.ndarray) -> dict[str, object]:
     matrix = pa.compress(by_column.tobytes(), _CODEC, asbytes=True)
     return {SPLIT: split, "n": by_column.shape[1], "sums": by_column.sum(axis=1), "matrix": matrix}
