@@ -4,6 +4,7 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.regression import RandomForestRegressor
 
 from tests.support import hour, reading, write_fleet
@@ -13,6 +14,7 @@ from wearline.models.forest import fit_forest
 from wearline.plans import forests
 from wearline.session import settings
 
+ROWS = 4_000
 FEATURES = ["a", "b", "c", "constant"]
 
 
@@ -20,7 +22,7 @@ FEATURES = ["a", "b", "c", "constant"]
 def rows(spark):
     """Features with so few values that every learner gives each a bin of its own."""
     columns = ("pmod(hash(id, 1), 30) AS a", "pmod(hash(id, 2), 11) AS b", "pmod(hash(id, 3), 2) AS c", "1 AS constant")
-    features = spark.range(4_000, numPartitions=2).selectExpr("id AS machineid", "0 AS datetime", *columns)
+    features = spark.range(ROWS, numPartitions=2).selectExpr("id AS machineid", "0 AS datetime", *columns)
     return features.selectExpr("*", "sin(a / 4) * b + c + sin(machineid) AS y")
 
 
@@ -48,7 +50,7 @@ def test_a_descent_ends_where_a_walk_from_the_root_ends(levels, bins):
 
 
 def test_a_regression_tree_equals_that_of_mllib(rows):
-    forest = fit_forest(rows, FEATURES, "y", trees=1, depth=7)
+    forest = fit_forest(rows, ROWS, FEATURES, "y", trees=1, depth=7)
     scored = forests.vectorised(rows.withColumn("streamed", forest.prediction()), FEATURES)
     expected = RandomForestRegressor(labelCol="y", numTrees=1, maxDepth=7, bootstrap=False).fit(scored)
     both = expected.transform(scored).select("streamed", "prediction").toPandas()
@@ -57,10 +59,10 @@ def test_a_regression_tree_equals_that_of_mllib(rows):
 
 
 def test_trees_have_bootstraps_of_their_own_however_rows_and_trees_are_grouped(rows, monkeypatch):
-    forest = fit_forest(rows, FEATURES, "y", trees=3, depth=2)
+    forest = fit_forest(rows, ROWS, FEATURES, "y", trees=3, depth=2)
     assert len(np.unique(forest.leaf_mean)) == 12
     monkeypatch.setattr(binned, "_HISTOGRAM_BYTES", 1)
-    again = fit_forest(rows.repartition(3), FEATURES, "y", trees=3, depth=2)
+    again = fit_forest(rows.repartition(3), ROWS, FEATURES, "y", trees=3, depth=2)
     assert again.leaf_mean == pytest.approx(forest.leaf_mean) and (again.threshold == forest.threshold).all()
 
 
@@ -72,3 +74,27 @@ def test_a_large_fleets_rul_is_learnt_without_caching_its_rows(spark, wearing, t
     assert report["test_mae_hours"] == pytest.approx(abs(test.predicted_rul - test.rul).mean())
     assert report["test_mae_hours"] < 1
     assert next(iter(report["importances"])) == "volt" and sum(report["importances"].values()) == pytest.approx(1)
+
+
+def test_a_tree_with_weighted_classes_equals_that_of_mllib(rows):
+    rows = rows.selectExpr("*", "int(y > 8) AS label", "if(y > 8, 6.7d, 0.53d) AS weight")
+    forest = fit_forest(rows, ROWS, FEATURES, "label", trees=1, depth=4, class_weights=(0.53, 6.7))
+    scored = forests.vectorised(rows.withColumn("streamed", forest.prediction()), FEATURES)
+    expected = DecisionTreeClassifier(weightCol="weight", maxDepth=4).fit(scored).transform(scored)
+    both = expected.select("streamed", forests.probability_of_one().alias("expected")).toPandas()
+    assert both.expected.nunique() > 3
+    assert both.streamed.to_numpy() == pytest.approx(both.expected.to_numpy(), abs=1e-9)
+
+
+def test_a_rare_class_that_is_weighted_up_gets_its_share_of_the_bins(rows):
+    rare = rows.selectExpr("*", "int(machineid < 10) AS label")
+    forest = fit_forest(rare, ROWS, ["machineid"], "label", trees=1, depth=1, class_weights=(1, 399))
+    assert forest.threshold[0, 1] == 9.5 and forest.leaf_mean.tolist() == [[1, 0]]
+
+
+def test_a_large_fleets_failures_are_learnt_without_caching_its_rows(spark, wearing, tmp_path):
+    rows = forests.forest_failure_classifier(spark, wearing, str(tmp_path / "out")).toPandas()
+    test = rows[rows.split == "test"]
+    assert len(rows) == 2_000 and rows.probability.between(0, 1).all()
+    assert ((test.predicted == test.failure_flag).groupby(test.failure_flag).mean() > 0.9).tolist() == [True, True]
+    assert np.sum(json.loads((tmp_path / "out/report.json").read_text())["test_confusion_matrix"]) == len(test)

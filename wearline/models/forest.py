@@ -21,7 +21,7 @@ from wearline.models.cases import store_blocks
 from wearline.models.descent import Descent
 from wearline.models.summation import sum_over_tasks
 from wearline.operators.windows import as_matrix
-from wearline.schema import KEY
+from wearline.schema import KEY, ddl
 
 # Trees are held complete, so their size doubles with each level.
 DEPTHS = range(1, 17)
@@ -31,6 +31,7 @@ _BINS = 32
 _EDGE_ROWS = 10_000
 # Trees whose histograms exceed this together are grown in several groups.
 _HISTOGRAM_BYTES = 64 << 20
+_BLOCKS = {"n": "bigint", "least": "double", "greatest": "double", "cell": "binary"}
 _BLOCKS_AT_ONCE = 6
 _CODEC = "zstd"
 # The chances that a bootstrap holds a row at most 0, 1, 2, ... times, out of 2**16.
@@ -64,43 +65,46 @@ class BinnedForest:
 
 def fit_forest(
     rows: DataFrame,
+    n: int,
     features: Sequence[str],
     label: str,
     trees: int,
     depth: int,
     *,
     features_per_node: int | None = None,
-    class_weights: tuple[float, float] = (1, 1),
+    class_weights: tuple[float, float] | None = None,
     seed: int = SEED,
 ) -> BinnedForest:
-    """Grow a forest on readings without nulls, of which there must be any. Partitions do not affect its draws.
+    """Grow a forest on `n` readings without nulls, at least one. Partitions do not affect its draws.
 
-    For a 0/1 label, squared error ranks cuts as Gini impurity does and predictions are probabilities of class 1.
-    Only such a label can have `class_weights`. A single tree takes every row once instead of a bootstrap.
+    With `class_weights` the label must be 0 or 1. Squared error then ranks cuts as Gini impurity does, and predictions
+    are probabilities of class 1. A single tree takes every row once instead of a bootstrap.
     """
-    n, *label_range = rows.agg(F.count("*"), F.min(label), F.max(label)).first()
     # The draws for `seed` itself may have chosen the train rows.
-    sample = rows.where(uniform_draw(KEY, seed + 1) < _EDGE_ROWS / n).select(*features).toArrow()
-    edges = np.array([_edges(values) for values in as_matrix(sample, features).T])
+    sample = rows.where(uniform_draw(KEY, seed + 1) < _EDGE_ROWS / n).select(*features, label).toArrow()
+    weights, _ = _weight_and_mean(1 + 1j * sample[label].to_numpy(), class_weights)
+    edges = np.array([_edges(values, weights) for values in as_matrix(sample, features).T])
     blocks = _binned(rows, features, label, edges, seed + 2)
+    label_range = tuple(blocks.agg(F.min("least"), F.max("greatest")).first())
 
     rng = np.random.default_rng(seed)
     dice = rng.integers(2**32, size=trees, dtype=np.uint32) | 1 if trees > 1 else [None]
     at_once = max(_HISTOGRAM_BYTES // (2 ** (depth - 1) * edges.size * np.dtype(complex).itemsize), 1)
     settings = (len(features), depth, features_per_node or len(features), class_weights, rng)
     grown = [_grow(blocks, group, *settings) for group in batched(dice, at_once)]
-    column, cut, leaf_mean, gains = map(np.concatenate, zip(*grown, strict=True))
+    column, cut, leaves, gains = map(np.concatenate, zip(*grown, strict=True))
+    leaf_mean = _probabilities(leaves, class_weights) if class_weights else _weight_and_mean(leaves, None)[1]
     importances = _shares(_shares(gains).sum(axis=0))
-    return BinnedForest(features, column, edges[column, cut], leaf_mean, tuple(label_range), importances)
+    return BinnedForest(features, column, edges[column, cut], leaf_mean, label_range, importances)
 
 
-def _edges(sample: np.ndarray) -> np.ndarray:
+def _edges(sample: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The upper end of each bin: midway between the two values nearest to a quantile, and infinite for the last."""
-    values, counts = np.unique(sample, return_counts=True)
+    values, places = np.unique(sample, return_inverse=True)
     edges = values[:-1] / 2 + values[1:] / 2
     if len(values) > _BINS:
-        quantiles = np.arange(1, _BINS) * len(sample) / _BINS
-        edges = edges[np.unique(np.abs(counts.cumsum()[:-1, None] - quantiles).argmin(axis=0))]
+        share_below = _shares(np.bincount(places, weights)).cumsum()[:-1, None]
+        edges = edges[np.unique(np.abs(share_below - np.arange(1, _BINS) / _BINS).argmin(axis=0))]
     return np.pad(edges, (0, _BINS - len(edges)), constant_values=np.inf)
 
 
@@ -110,12 +114,12 @@ def _binned(rows: DataFrame, features: Sequence[str], label: str, edges: np.ndar
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             bins = np.array(list(map(np.searchsorted, edges, as_matrix(batch, features).T)), np.uint8)
-            parts = (batch["_label"].to_numpy(), batch["_hash"].to_numpy().astype(np.uint32), bins)
-            cell = pa.compress(b"".join(part.tobytes() for part in parts), _CODEC, asbytes=True)
-            yield pa.record_batch({"n": [len(batch)], "cell": [cell]})
+            labels, hashes = batch["_label"].to_numpy(), batch["_hash"].to_numpy().astype(np.uint32)
+            cell = pa.compress(labels.tobytes() + hashes.tobytes() + bins.tobytes(), _CODEC, asbytes=True)
+            yield pa.record_batch([[len(batch)], [labels.min()], [labels.max()], [cell]], list(_BLOCKS))
 
     extras = (F.col(label).cast("double").alias("_label"), F.xxhash64(F.lit(seed), *KEY).alias("_hash"))
-    return store_blocks(rows.select(*features, *extras).mapInArrow(pack, "n bigint, cell binary"))
+    return store_blocks(rows.select(*features, *extras).mapInArrow(pack, ddl(_BLOCKS)))
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list[np.ndarray]]:
@@ -163,10 +167,10 @@ def _grow(
     width: int,
     depth: int,
     features_per_node: int,
-    class_weights: tuple[float, float],
+    class_weights: tuple[float, float] | None,
     rng: np.random.Generator,
 ) -> tuple[np.ndarray, ...]:
-    """One tree per die: each node's column and last bin on the left, each leaf's mean and each feature's gain.
+    """One tree per die: each node's column and last bin on the left, each leaf's entry and each feature's gain.
 
     Only the smaller of two siblings is counted; the other holds what is left of their parent. A node that is not cut
     sends all its rows left, down to the last level.
@@ -188,10 +192,10 @@ def _grow(
             histograms[tree] = own
         growing = (cut[:, nodes] < _BINS - 1).repeat(2, axis=1)
         counted = (children.real.argmin(axis=2, keepdims=True) == [0, 1]).reshape(trees, -1)
-    return column, cut, _weight_and_mean(children.reshape(trees, -1), class_weights)[1], gains
+    return column, cut, children.reshape(trees, -1), gains
 
 
-def _best_cuts(histograms: np.ndarray, offered: np.ndarray, class_weights: tuple[float, float]) -> tuple:
+def _best_cuts(histograms: np.ndarray, offered: np.ndarray, class_weights: tuple[float, float] | None) -> tuple:
     """For each node of one tree's level: the column and bin of its best cut, the error removed, and both sides."""
     left = histograms.cumsum(axis=2)
     sides = np.stack([left, left[:, :, -1:] - left])
@@ -204,8 +208,20 @@ def _best_cuts(histograms: np.ndarray, offered: np.ndarray, class_weights: tuple
     return column, cut, best.max(axis=1), sides[:, column, node, cut].T
 
 
-def _weight_and_mean(entries: np.ndarray, class_weights: tuple[float, float]) -> tuple[np.ndarray, np.ndarray]:
-    of_zero, of_one = class_weights
+def _probabilities(leaves: np.ndarray, class_weights: tuple[float, float]) -> np.ndarray:
+    """Each leaf's share of class 1. As in MLlib, a branch whose leaves all favour one class counts as a single leaf."""
+    weight, share = _weight_and_mean(leaves, class_weights)
+    votes = np.stack([share <= 0.5, share > 0.5]) & (weight > 0)
+    for size in 2 ** np.arange(1, leaves.shape[1].bit_length()):
+        branches = (len(leaves), -1, size)
+        divided = votes.reshape(2, *branches).any(axis=3).all(axis=0)
+        _, merged = _weight_and_mean(leaves.reshape(branches).sum(axis=2), class_weights)
+        share = np.where(divided.repeat(size, axis=1), share, merged.repeat(size, axis=1))
+    return share
+
+
+def _weight_and_mean(entries: np.ndarray, class_weights: tuple[float, float] | None) -> tuple[np.ndarray, np.ndarray]:
+    of_zero, of_one = class_weights or (1, 1)
     weight = of_zero * entries.real + (of_one - of_zero) * entries.imag
     return weight, _ratio(of_one * entries.imag, weight)
 
