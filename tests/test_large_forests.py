@@ -98,3 +98,11 @@ def test_a_large_fleets_failures_are_learnt_without_caching_its_rows(spark, wear
     assert len(rows) == 2_000 and rows.probability.between(0, 1).all()
     assert ((test.predicted == test.failure_flag).groupby(test.failure_flag).mean() > 0.9).tolist() == [True, True]
     assert np.sum(json.loads((tmp_path / "out/report.json").read_text())["test_confusion_matrix"]) == len(test)
+
+
+def test_a_large_fleets_features_are_ranked_without_storing_its_rows_again(spark, wearing, monkeypatch):
+    monkeypatch.delattr(forests, "materialize")
+    rows = forests.forest_feature_selection(spark, wearing).toPandas().set_index("feature")
+    assert set(rows.train_rows) == {2_000} and rows.index[0] == "volt"
+    assert rows.cumulative.iloc[-1] == pytest.approx(1) and rows.importance.min() == 0
+    assert not rows.importance[["machineid", "age", "model1", "maint_flag"]].any()

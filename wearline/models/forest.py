@@ -20,7 +20,7 @@ from wearline.functions.numbers import SEED, uniform_draw
 from wearline.models.cases import store_blocks
 from wearline.models.descent import Descent
 from wearline.models.summation import sum_over_tasks
-from wearline.operators.windows import as_matrix
+from wearline.operators.windows import array_matrix, as_matrix, side_by_side
 from wearline.schema import KEY, ddl
 
 # Trees are held complete, so their size doubles with each level.
@@ -56,11 +56,11 @@ class BinnedForest:
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             descent = Descent(self.column, self.threshold, self.column.shape[1].bit_length() - 1)
             for batch in batches:
-                values = as_matrix(pa.RecordBatch.from_struct_array(batch), self.features)
+                values = array_matrix(batch, len(self.features))
                 # Rounding alone could take a mean past the labels.
                 yield pa.array(descent.mean(values, self.leaf_mean).clip(*self.label_range))
 
-        return predict(F.struct(*self.features))
+        return predict(side_by_side(self.features))
 
 
 def fit_forest(
@@ -113,13 +113,13 @@ def _binned(rows: DataFrame, features: Sequence[str], label: str, edges: np.ndar
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            bins = np.array(list(map(np.searchsorted, edges, as_matrix(batch, features).T)), np.uint8)
-            labels, hashes = batch["_label"].to_numpy(), batch["_hash"].to_numpy().astype(np.uint32)
+            bins = np.array(list(map(np.searchsorted, edges, array_matrix(batch["values"], len(edges)).T)), np.uint8)
+            labels, hashes = batch["label"].to_numpy(), batch["hash"].to_numpy().astype(np.uint32)
             cell = pa.compress(labels.tobytes() + hashes.tobytes() + bins.tobytes(), _CODEC, asbytes=True)
             yield pa.record_batch([[len(batch)], [labels.min()], [labels.max()], [cell]], list(_BLOCKS))
 
-    extras = (F.col(label).cast("double").alias("_label"), F.xxhash64(F.lit(seed), *KEY).alias("_hash"))
-    return store_blocks(rows.select(*features, *extras).mapInArrow(pack, ddl(_BLOCKS)))
+    extras = (F.col(label).cast("double").alias("label"), F.xxhash64(F.lit(seed), *KEY).alias("hash"))
+    return store_blocks(rows.select(side_by_side(features).alias("values"), *extras).mapInArrow(pack, ddl(_BLOCKS)))
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list[np.ndarray]]:

@@ -7,6 +7,7 @@ whatever the size of the table, then scores every row where it lies.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.numbers import SEED, all_present, uniform_draw
-from wearline.operators.windows import as_matrix
+from wearline.models.descent import Descent
+from wearline.operators.windows import array_matrix, as_matrix, side_by_side
 from wearline.schema import KEY
 
 # A tree is offered this many standard deviations more rows than it needs, so that it never runs short.
 _SPARE_DEVIATIONS = 10
-_ROWS_PER_WALK = 256
 
 
 def _expected_depth(rows: int) -> float:
@@ -72,19 +73,13 @@ class IsolationForest:
 
     def score(self, values: np.ndarray) -> np.ndarray:
         """Anomaly scores between 0 and 1 for rows of features; above 0.5 is easier to isolate than average."""
-        trees, leaves = self.leaf_depth.shape
         if self.sample_size < 2:
             return np.full(len(values), 0.5)
-        tree_start = np.arange(trees) * leaves
-        depths = []
-        for piece in np.split(values, range(_ROWS_PER_WALK, len(values), _ROWS_PER_WALK)):
-            row_start = np.arange(len(piece))[:, None] * piece.shape[1]
-            node = np.ones((len(piece), trees), np.intp)
-            for _ in range(leaves.bit_length() - 1):
-                at = node + tree_start
-                node += node + (piece.take(row_start + self.column.take(at)) > self.threshold.take(at))
-            depths.append(self.leaf_depth.take(node - leaves + tree_start).mean(axis=1))
-        return 0.5 ** (np.concatenate(depths) / _expected_depth(self.sample_size))
+        return 0.5 ** (self._descent.mean(values, self.leaf_depth) / _expected_depth(self.sample_size))
+
+    @cached_property
+    def _descent(self) -> Descent:
+        return Descent(self.column, self.threshold, self.leaf_depth.shape[1].bit_length() - 1)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `score`, which is null for a row with a null feature."""
@@ -92,10 +87,10 @@ class IsolationForest:
         @F.arrow_udf("double")
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                values = as_matrix(pa.RecordBatch.from_struct_array(batch), self.features)
+                values = array_matrix(batch, len(self.features))
                 yield pa.array(self.score(values), mask=np.isnan(values).any(axis=1))
 
-        return rows.withColumn("score", score(F.struct(*self.features)))
+        return rows.withColumn("score", score(side_by_side(self.features)))
 
 
 def _grow(sample: np.ndarray, rng: np.random.Generator) -> np.ndarray:

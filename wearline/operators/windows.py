@@ -121,6 +121,16 @@ def as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.nd
     return np.stack([batch[name].to_numpy(zero_copy_only=False) for name in columns], axis=1, dtype=np.float64)
 
 
+def side_by_side(columns: Sequence[str]) -> Column:
+    """Numeric columns as one array of doubles. Spark hands that to Python far faster than as many separate columns."""
+    return F.array(*(F.col(name).cast("double") for name in columns)).cast("array<double>")
+
+
+def array_matrix(arrays: pa.Array, width: int) -> np.ndarray:
+    """Arrays made by `side_by_side` as the rows of a matrix, with NaN for null."""
+    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), width)
+
+
 def as_windows(batch: pa.RecordBatch) -> np.ndarray:
     """The `features` of a batch, shaped (windows, steps, columns)."""
     steps = batch[FEATURES].flatten()
