@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
-from wearline.models.additive import additive_steps
+from wearline.models.additive import additive_steps, summarise, summary_names
 from wearline.models.cases import Cases
 from wearline.models.stopping import stop_early
+from wearline.operators.segments import Segments
+from wearline.plans.datasets import Dataset
 
 
 @pytest.fixture
@@ -33,3 +35,16 @@ def test_training_hands_single_rows_to_python_only_once(rows, monkeypatch):
     training = stop_early(additive_steps(rows, ["x"], 1, "y"), most=2)
     assert training.kept > 0
     assert handed[0] == 6_000 and max(handed[1:]) <= 8
+
+
+def test_windows_are_summarised_and_packed_in_one_trip_to_python(spark, monkeypatch):
+    split, target = "IF(id < 40, 'train', 'validation') AS split", "IF(id % 7 = 0, NULL, id / 2) AS target"
+    rows = spark.range(60).selectExpr("id % 2 AS machineid", "id AS datetime", "nullif(id, 20) AS x", split, target)
+    data, names = Dataset(rows, Segments.plan(rows), ["x"], 3), summary_names(["x"])
+    expected = data.map(summarise, names).select("split", *names, "target").collect()
+    trips, map_in_arrow = [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda *arguments: trips.append(1) or map_in_arrow(*arguments))
+    cases = data.cases(summarise, names)
+    blocks = cases.reader(cases.columns)(cases.blocks.toArrow().to_batches())
+    assert sorted((split, *row) for split, values in blocks for row in values) == sorted(map(tuple, expected))
+    assert len(trips) == 1 and len(expected) > 30

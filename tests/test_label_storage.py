@@ -7,7 +7,7 @@ from tests.support import TINY_SEGMENTS, assert_same_rows, column_of, plan_of, r
 from wearline.operators.frames import BROADCAST_ROWS_SETTING
 from wearline.operators.labels import look_ahead
 from wearline.operators.segments import TASK_ROWS_SETTING
-from wearline.plans.features import asof_features
+from wearline.plans.features import asof_features, exact_features
 from wearline.session import settings
 from wearline.sources.fleet import Fleet
 
@@ -31,3 +31,11 @@ def test_backfilled_values_are_stored_once(spark, tmp_path, cuts):
     assert column_of(filled, "volt") == [*range(10), *[50] * 40, *range(50, 60)]
     stored = pq.read_table([path.removeprefix("file://") for path in filled.inputFiles()]).to_pandas()
     assert stored.filter(like="volt").count(axis=1).max() == 1
+
+
+def test_counts_that_nobody_reads_are_not_stored(spark, awkward):
+    fleet = Fleet.open(spark, awkward)
+    narrow = exact_features(fleet, counts=False)
+    assert_same_rows(narrow, exact_features(fleet).select(*narrow.columns))
+    stored = {name for path in narrow.inputFiles() for name in pq.read_schema(path.removeprefix("file://")).names}
+    assert "volt" in stored and not stored & {"fail_comp1", "error1", "maint_comp1"}
