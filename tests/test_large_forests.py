@@ -11,7 +11,8 @@ from tests.support import hour, reading, write_fleet
 from wearline.models import forest as binned
 from wearline.models.descent import Descent
 from wearline.models.forest import fit_forest
-from wearline.plans import forests
+from wearline.operators.splits import Periods
+from wearline.plans import forests, rul_models
 from wearline.session import settings
 
 ROWS = 4_000
@@ -106,3 +107,13 @@ def test_a_large_fleets_features_are_ranked_without_storing_its_rows_again(spark
     assert set(rows.train_rows) == {2_000} and rows.index[0] == "volt"
     assert rows.cumulative.iloc[-1] == pytest.approx(1) and rows.importance.min() == 0
     assert not rows.importance[["machineid", "age", "model1", "maint_flag"]].any()
+
+
+def test_a_large_fleets_asof_model_is_trained_without_storing_its_rows_again(spark, wearing, tmp_path, monkeypatch):
+    monkeypatch.delattr(forests, "materialize")
+    periods = Periods("2015-01-01", "2015-03-01", "2015-03-15", "2015-04-01")
+    rows = rul_models.asof_rul_model(spark, wearing, str(tmp_path / "out"), periods).toPandas()
+    assert sorted(rows.datetime) == [hour(at) for at in range(73 * 24 + rul_models.ASOF_STEPS, 2_000)]
+    assert np.isfinite(rows.predicted_rul).all()
+    (tested,) = json.loads((tmp_path / "out/report.json").read_text())["evaluation"]
+    assert tested["mae"] == pytest.approx(abs(np.log1p(rows.predicted_rul) - np.log1p(rows.actual_rul)).mean())
